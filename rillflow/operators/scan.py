@@ -84,3 +84,16 @@ def previous_value(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequen
     joined = join_on_keys(local, carry, part)
     prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag"))
     return joined.withColumn(out, prev).drop("__lag", "__first", "__carry")
+
+
+def running_max(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column], value: str,
+                out: str) -> DataFrame:
+    """Running maximum of ``value`` over each key's rows in order, computed chunk-wise."""
+    part = [*keys, chunk]
+    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn("__local", F.max(value).over(w_local))
+    maxes = df.groupBy(*part).agg(F.max(value).alias("__m"))
+    prior = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = maxes.select(*part, F.max("__m").over(prior).alias("__carry"))
+    joined = join_on_keys(local, carry, part)
+    return joined.withColumn(out, F.greatest("__carry", "__local")).drop("__carry", "__local")

@@ -38,3 +38,12 @@ def ad_click_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_click_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return ads.ad_click_hourly(read_table(spark, folder, "ad_clicks"))
+
+
+# Clicks whose city contains 'City'.
+CONTAINS_FILTER_SQL = "SELECT user_id, ad_id, province, city, ts FROM ad_clicks WHERE strpos(city, 'City') > 0"
+
+
+def contains_filter(spark: SparkSession, folder: str) -> DataFrame:
+    from rillflow.operators import filters
+    return filters.contains_filter(read_table(spark, folder, "ad_clicks"), "city", "City")
