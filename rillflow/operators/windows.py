@@ -61,21 +61,27 @@ def session_sum(df: DataFrame, ts: str = "ts", value: str = "vc", gap_ms: int =
                       *keys, F.col("total").cast("bigint").alias("total"))
 
 
-def trailing_max(df: DataFrame, key: str = "id", ts: str = "ts", value: str = "vc",
-                 range_ms: int = DAY_MS, row_id: str = "reading_id") -> DataFrame:
-    """Per row, the maximum ``value`` of its key over ``[ts - range_ms, ts]`` (ties included).
+def trailing_frame(df: DataFrame, key: str, ts: str, value: str, range_len: int, agg, out: str,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """Per row, ``agg(value)`` over its key's rows with time in ``[ts - range_len, ts]`` (ties included).
 
     Rows are cut into chunks one range wide. Each row is also copied, as history, into the next
     chunk, so a window partitioned by ``(key, chunk)`` sees every row a frame can reach while no
     partition holds more than two ranges of one key.
     """
-    base = df.where(F.col(ts).isNotNull()).select(row_id, key, ts, value)
-    chunk = F.floor(F.col(ts) / range_ms)
+    base = df.where(F.col(ts).isNotNull()).select(*carry, key, ts, value)
+    chunk = F.floor(F.col(ts) / range_len)
     own = base.withColumn("__chunk", chunk).withColumn("__own", F.lit(True))
     hist = base.withColumn("__chunk", chunk + 1).withColumn("__own", F.lit(False))
-    both = own.unionByName(hist)
-    frame = Window.partitionBy(key, "__chunk").orderBy(ts).rangeBetween(-range_ms, 0)
-    out = both.withColumn("max_v", F.max(value).over(frame)).where(F.col("__own"))
+    frame = Window.partitionBy(key, "__chunk").orderBy(ts).rangeBetween(-range_len, 0)
+    out_df = own.unionByName(hist).withColumn(out, agg(value).over(frame)).where(F.col("__own"))
+    return out_df.drop("__chunk", "__own")
+
+
+def trailing_max(df: DataFrame, key: str = "id", ts: str = "ts", value: str = "vc",
+                 range_ms: int = DAY_MS, row_id: str = "reading_id") -> DataFrame:
+    """Per row, the maximum ``value`` of its key over ``[ts - range_ms, ts]`` (ties included)."""
+    out = trailing_frame(df, key, ts, value, range_ms, F.max, "max_v", [row_id])
     return out.select(row_id, key, ts, "max_v")
 
 
