@@ -21,10 +21,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Streaming read of one landed table, with the schema taken from the data already there."""
+    """Streaming read of one landed table, with the schema taken from the data already there.
+
+    The table may be a single file or a folder of files; new files matching the name are picked up
+    as they land.
+    """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    # A one-character class turns the name into a pattern, which the file stream source lists
+    # whether the table is one file or a folder.
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
