@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import applog
 from rillflow.operators.windows import window_sum
-from rillflow.functions.time import epoch_to_instant
+from rillflow.functions.time import DEFAULT_NOW, epoch_to_instant
 from rillflow.session import _join, work_dir
-from rillflow.sources import topics
+from rillflow.sources import jdbc, topics
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.streaming import applog as applog_stream
+from rillflow.streaming import cdc as cdc_stream
 from rillflow.streaming.sinks import read_latest, run_until_caught_up
 
 # Default query of the stream-SQL job: readings of at least 10 over the registered view.
@@ -94,3 +95,51 @@ def event_time_watermark(spark: SparkSession, folder: str, delay: str = "20 seco
     out = work_dir(spark, "watermark")
     run_until_caught_up(sums, _join(out, "_checkpoint"), path=_join(out, "data"))
     return spark.read.parquet(_join(out, "data"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Change-capture jobs
+# ---------------------------------------------------------------------------------------------
+
+def _order_changes(spark: SparkSession, folder: str, tables, max_files: int | None = None) -> DataFrame:
+    return cdc_stream.change_stream(stream_table(spark, folder, "db_changes", max_files), tables)
+
+
+def cdc_snapshot(spark: SparkSession, folder: str, out: str, status: str = "1",
+                 now=DEFAULT_NOW, max_files: int | None = None) -> DataFrame:
+    """Streams ``order_info`` changes into its current state and keeps rows with ``status``."""
+    snap = cdc_stream.snapshot_dir(out)
+    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), _join(out, "_checkpoint"),
+                        sink=cdc_stream.snapshot_sink(snap, cdc_stream.ORDER_INFO_TEXT))
+    return cdc_stream.snapshot_with_status(spark, snap, status, now)
+
+
+def cdc_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cdc_snapshot(spark, folder, work_dir(spark, "cdc_snapshot"))
+
+
+def jdbc_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
+                table: str = "order_info", max_files: int | None = None) -> DataFrame:
+    """Streams ``order_info`` changes into a database table keyed by ``id`` and reads it back."""
+    db = db or jdbc.embedded_database(_join(out, "db"))
+    sink = cdc_stream.jdbc_upsert_sink(db, table, cdc_stream.ORDER_INFO_TEXT)
+    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), _join(out, "_checkpoint"),
+                        sink=sink, options={"maxFilesPerTrigger": max_files} if max_files else None)
+    return jdbc.read_keyed(spark, db, table, cdc_stream.ORDER_INFO_TEXT)
+
+
+def jdbc_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
+    return jdbc_upsert(spark, folder, work_dir(spark, "jdbc_upsert"))
+
+
+def order_wide_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
+                      paid: str = "1", max_files: int | None = None) -> DataFrame:
+    """Streams the order changelog and keeps the paid-order wide table current in a database."""
+    db = db or jdbc.embedded_database(_join(out, "db"))
+    changes = _order_changes(spark, folder, ["order_info", "order_detail"], max_files)
+    run_until_caught_up(changes, _join(out, "_checkpoint"), sink=cdc_stream.order_wide_sink(db, paid))
+    return jdbc.read_keyed(spark, db, "order_wide", cdc_stream.WIDE_COLUMNS)
+
+
+def order_wide_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    return order_wide_upsert(spark, folder, work_dir(spark, "order_wide"))

@@ -36,11 +36,14 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.option("basePath", path).parquet(_join(path, f"{BATCH}=*"))
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Live rows of a keyed result table: the latest batch's row per key, removals hidden."""
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
+                order: Sequence[str] = (BATCH,)) -> DataFrame:
+    """Live rows of a keyed result table: per key the row with the greatest ``order`` (by default
+    the latest micro-batch), removals hidden."""
     df = read_batches(spark, path)
     others = [c for c in columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others, DELETED), F.col(BATCH)).alias("__r"))
+    rank = F.struct(*[F.col(c) for c in order])
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others, DELETED), rank).alias("__r"))
     live = latest.where(~F.coalesce(F.col(f"__r.{DELETED}"), F.lit(False)))
     return live.select(*[F.col(c) if c in keys else F.col(f"__r.{c}").alias(c) for c in columns])
 

@@ -76,3 +76,54 @@ def test_layering_job_with_late_files_and_restart(spark, odd):
         part.to_parquet(os.path.join(table, f"part-{i}.parquet"), index=False)
     final = streams.app_log_layering(spark, root, out, max_files=1)
     assert {tuple(r) for r in final.collect()} == batch_layering(spark, odd)
+
+
+def _split_changes(odd, pieces=4):
+    import tempfile
+    src = pd.read_parquet(f"{odd}/db_changes.parquet")
+    shuffled = src.sample(frac=1.0, random_state=11).reset_index(drop=True)
+    root = tempfile.mkdtemp(prefix="rillflow-changes-")
+    table = os.path.join(root, "db_changes.parquet")
+    os.makedirs(table)
+    parts = [shuffled.iloc[i::pieces] for i in range(pieces)]
+    return root, table, parts
+
+
+def test_cdc_snapshot_job_out_of_order_batches(spark, odd):
+    from rillflow.plans import cdc
+    root, table, parts = _split_changes(odd)
+    out = work_dir(spark, "snapshot-test")
+    for i, part in enumerate(parts):
+        part.to_parquet(os.path.join(table, f"part-{i}.parquet"), index=False)
+        got = streams.cdc_snapshot(spark, root, out, max_files=1)
+    want = {(str(r.id), str(r.user_id) if r.user_id is not None else None, r.order_status)
+            for r in cdc.cdc_table(spark, odd).collect() if r.order_status == "1"}
+    assert {(r.id, r.user_id, r.order_status) for r in got.collect()} == want
+
+
+def test_jdbc_upsert_sink_matches_current_state(spark, odd):
+    from rillflow.plans import cdc
+    root, table, parts = _split_changes(odd, 3)
+    out = work_dir(spark, "upsert-test")
+    for i, part in enumerate(parts):
+        part.to_parquet(os.path.join(table, f"part-{i}.parquet"), index=False)
+    got = streams.jdbc_upsert(spark, root, out, max_files=1)
+    from rillflow.operators import cdc as cdc_ops
+    from rillflow.sources.tables import read_table
+    records = cdc_ops.changelog_scan(read_table(spark, odd, "db_changes"), None, ["order_info"])
+    current = {r.key_id: r.image for r in cdc_ops.current_images(records).collect() if r.key_id is not None}
+    got_rows = {r.id: r for r in got.collect()}
+    assert set(got_rows) == set(current)
+    for key, image in current.items():
+        assert got_rows[key].order_status == (image or {}).get("order_status")
+
+
+def test_order_wide_job_equals_batch_join(spark, odd):
+    from rillflow.plans import cdc
+    root, table, parts = _split_changes(odd, 3)
+    out = work_dir(spark, "wide-test")
+    for i, part in enumerate(parts):
+        part.to_parquet(os.path.join(table, f"part-{i}.parquet"), index=False)
+        got = streams.order_wide_upsert(spark, root, out, max_files=1)
+    want = {tuple(r) for r in cdc.paid_order_wide(spark, odd).collect()}
+    assert {tuple(r) for r in got.collect()} == want
