@@ -144,3 +144,7 @@ def sensor_alert_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_record_count(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.running_record_count(_readings(spark, folder))
+
+
+# Every reading, as written to and read back from a database table.
+JDBC_APPEND_SINK_SQL = "SELECT reading_id, id, ts, vc FROM sensor_readings"

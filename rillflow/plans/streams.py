@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.operators import applog
+from rillflow.functions.time import DEFAULT_NOW, day_label, epoch_to_instant
+from rillflow.operators import ads, applog, binlog, routing, sensors, tracking
 from rillflow.operators.windows import window_sum
-from rillflow.functions.time import DEFAULT_NOW, epoch_to_instant
 from rillflow.session import _join, work_dir
-from rillflow.sources import jdbc, topics
+from rillflow.sources import dimensions, files, jdbc, olap, topics
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.streaming import applog as applog_stream
 from rillflow.streaming import cdc as cdc_stream
-from rillflow.streaming.sinks import read_latest, run_until_caught_up
+from rillflow.streaming import sensors as sensor_stream
+from rillflow.streaming.sinks import read_latest, run_until_caught_up, write_batch
 
 # Default query of the stream-SQL job: readings of at least 10 over the registered view.
 DEFAULT_READINGS_SQL = "SELECT reading_id, id, ts, vc FROM readings WHERE vc >= 10"
@@ -143,3 +144,215 @@ def order_wide_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Datab
 
 def order_wide_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_wide_upsert(spark, folder, work_dir(spark, "order_wide"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Routing, archiving and loading jobs
+# ---------------------------------------------------------------------------------------------
+
+def load_dimensions(spark: SparkSession, rows: DataFrame, rules: DataFrame, db: jdbc.Database) -> list[tuple]:
+    """Creates and merges every dimension table named by the rules; returns ``(table, pk)`` pairs.
+
+    Rows carry ``sink_table, pk, data, ts, shard, log_offset``. The rule table is configuration of
+    fixed size, so its few dimension entries are read on the driver to name the tables.
+    """
+    cur = routing.current_rules(rules)
+    dims = (cur.where((F.col("operate_type") == "insert") & (F.col("sink_type") == routing.DIMENSION_SINK))
+               .select("sink_table", "sink_columns", "sink_pk").collect())
+    layout = {}
+    for r in dims:
+        layout.setdefault(r.sink_table, (r.sink_columns, r.sink_pk))
+    rows = rows.persist()
+    for table, (columns, pk) in layout.items():
+        dimensions.merge_dimension_rows(spark, rows.where(F.col("sink_table") == table), db, table, columns, pk)
+    rows.unpersist()
+    return [(t, pk) for t, (_, pk) in layout.items()]
+
+
+def read_dimensions(spark: SparkSession, db: jdbc.Database, tables: list[tuple]) -> DataFrame:
+    out = None
+    for table, pk in tables:
+        df = dimensions.read_dimension(spark, db, table, pk)
+        out = df if out is None else out.unionByName(df)
+    if out is None:
+        return spark.createDataFrame([], "sink_table string, pk string, data map<string,string>")
+    return out
+
+
+def dim_table_sink(spark: SparkSession, folder: str, db: jdbc.Database | None = None) -> DataFrame:
+    """Creates each dimension table and merges the change messages routed to it, keyed by its rule's
+    primary key; returns the tables read back as ``(sink_table, pk, data)``."""
+    msgs, rules = read_table(spark, folder, "topic_msgs"), read_table(spark, folder, "routing_rules")
+    db = db or jdbc.embedded_database(_join(work_dir(spark, "dimensions"), "db"))
+    rows = routing.dimension_rows_with_order(msgs, rules)
+    tables = load_dimensions(spark, rows, rules, db)
+    return read_dimensions(spark, db, tables)
+
+
+def db_layering(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
+                max_files: int | None = None) -> DataFrame:
+    """Consumes the change topic, routes messages by the current rules and writes dimension tables
+    and fact topics; returns the routed messages. Rules are re-read for every micro-batch."""
+    db = db or jdbc.embedded_database(_join(out, "db"))
+    ckpt = _join(out, "_checkpoint")
+    stream = topics.read_topic_stream(spark, folder, "topic_msgs", checkpoint=ckpt, max_files=max_files)
+    routed_dir, topics_dir = _join(out, "routed"), _join(out, "topics")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rules = read_table(spark, folder, "routing_rules")
+        routed = routing.routed_messages(batch, rules).select(
+            "shard", "log_offset", "sink_type", "sink_table", routing.whitelist().alias("data"), "ts",
+            F.col("data").alias("__full"), "sink_pk").persist()
+        write_batch(routed.select("shard", "log_offset", "sink_type", "sink_table", "data",
+                                  F.lit(False).alias("_deleted")), routed_dir, batch_id)
+        dims = routed.where(F.col("sink_type") == routing.DIMENSION_SINK)
+        pk_name = F.when(F.col("sink_pk").isNull() | (F.col("sink_pk") == ""), F.lit("id")).otherwise(F.col("sink_pk"))
+        load_dimensions(spark, dims.select("sink_table", F.col("__full")[pk_name].alias("pk"), "data", "ts",
+                                           "shard", "log_offset").where(F.col("pk").isNotNull()), rules, db)
+        facts = routed.where(F.col("sink_type") == "kafka")
+        topics.publish(facts.select(F.col("sink_table").alias("topic"),
+                                    F.concat_ws("-", F.col("shard").cast("string"),
+                                                F.col("log_offset").cast("string")).alias("key"),
+                                    F.to_json("data").alias("value")), topics_dir, batch_id)
+        routed.unpersist()
+
+    run_until_caught_up(stream, ckpt, sink=sink)
+    return read_latest(spark, routed_dir, ["shard", "log_offset"],
+                       ["shard", "log_offset", "sink_type", "sink_table", "data"])
+
+
+def db_layering_job(spark: SparkSession, folder: str) -> DataFrame:
+    return db_layering(spark, folder, work_dir(spark, "db_layering"))
+
+
+def binlog_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Archives flattened binlog rows as text in day folders (by business time); reads them back."""
+    ckpt = _join(out, "_checkpoint")
+    stream = topics.read_topic_stream(spark, folder, "topic_msgs", checkpoint=ckpt, max_files=max_files)
+    lines = binlog.archive_lines(stream)
+    q = files.stream_day_buckets(lines, _join(out, "archive"), ckpt, available_now=True)
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+    return files.read_day_buckets(spark, _join(out, "archive"))
+
+
+def binlog_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    return binlog_archive(spark, folder, work_dir(spark, "binlog_archive"))
+
+
+def bucketed_file_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each reading as ``id,ts,vc`` into the folder of its UTC day and reads the files back."""
+    readings = read_table(spark, folder, "sensor_readings").where(F.col("ts").isNotNull())
+    lines = readings.select(day_label("ts").alias("dt"),
+                            F.concat_ws(",", F.col("id"), F.col("ts").cast("string"),
+                                        F.coalesce(F.col("vc").cast("string"), F.lit(""))).alias("line"))
+    path = _join(work_dir(spark, "day_buckets"), "files")
+    files.write_day_buckets(lines, path)
+    return files.read_day_buckets(spark, path)
+
+
+def jdbc_append_sink(spark: SparkSession, folder: str, db: jdbc.Database | None = None,
+                     table: str = "sensor_readings") -> DataFrame:
+    """Inserts every reading into a database table and reads the table back."""
+    db = db or jdbc.embedded_database(_join(work_dir(spark, "jdbc_append"), "db"))
+    jdbc.append(read_table(spark, folder, "sensor_readings"), db, table)
+    return jdbc.jdbc_scan(spark, db, table=table, to_camel=False, partition_column="reading_id")
+
+
+def jdbc_append_stream(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
+                       table: str = "sensor_readings", max_files: int | None = None) -> DataFrame:
+    """The streaming form: every micro-batch of readings is appended (at-least-once)."""
+    db = db or jdbc.embedded_database(_join(out, "db"))
+    stream = stream_table(spark, folder, "sensor_readings", max_files)
+    run_until_caught_up(stream, _join(out, "_checkpoint"), sink=lambda df, _: jdbc.append(df, db, table))
+    return jdbc.jdbc_scan(spark, db, table=table, to_camel=False)
+
+
+def batched_olap(spark: SparkSession, folder: str, out: str, max_rows: int = olap.MAX_ROWS,
+                 max_files: int | None = None) -> DataFrame:
+    """Loads tracking events into the analytics store in micro-batches and reads the table back."""
+    env = stream_table(spark, folder, "tracking_envelopes", max_files)
+    events = tracking.tracking_events(env).select("recv_id", "idx", "time", "event")
+    table = _join(out, "table")
+    run_until_caught_up(events, _join(out, "_checkpoint"), sink=olap.bulk_loader(table, max_rows=max_rows))
+    return olap.read_loaded(spark, table)
+
+
+def batched_olap_sink(spark: SparkSession, folder: str) -> DataFrame:
+    return batched_olap(spark, folder, work_dir(spark, "olap"))
+
+
+def tracking_etl(spark: SparkSession, folder: str, out: str, now=DEFAULT_NOW,
+                 max_files: int | None = None) -> DataFrame:
+    """Whole tracking job: envelopes to wide rows, bulk-loaded per micro-batch, with counters.
+
+    The product dimension is loaded before the first batch and reloaded whole once it is older than
+    the refresh interval. Counters of each batch are appended to a ``counters`` table and also
+    published as observed metrics of the streaming query.
+    """
+    env = stream_table(spark, folder, "tracking_envelopes", max_files)
+    table, counters = _join(out, "table"), _join(out, "counters")
+    dim = DimensionCache(lambda: read_table(spark, folder, "product_dim"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        wide = tracking.wide_row(tracking.tracking_events(batch), dim.get(), now)
+        write_batch(wide, table, batch_id)
+        write_batch(tracking.etl_counters(batch, now), counters, batch_id)
+        batch.unpersist()
+
+    run_until_caught_up(env, _join(out, "_checkpoint"), sink=sink)
+    return olap.read_loaded(spark, table)
+
+
+def tracking_etl_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking_etl(spark, folder, work_dir(spark, "tracking_etl"))
+
+
+class DimensionCache:
+    """A small dimension read once and replaced whole when older than ``refresh_seconds``."""
+
+    def __init__(self, load, refresh_seconds: int = 4 * 3600):
+        self._load, self._refresh, self._df, self._at = load, refresh_seconds, None, 0.0
+
+    def get(self) -> DataFrame:
+        import time as _time
+        if self._df is None or _time.monotonic() - self._at > self._refresh:
+            if self._df is not None:
+                self._df.unpersist()
+            self._df = self._load().persist()
+            self._at = _time.monotonic()
+        return self._df
+
+
+def running_record_count_stream(spark: SparkSession, folder: str, out: str, keys=("id",),
+                                max_files: int | None = None) -> DataFrame:
+    """Streaming record counts per key; counts live in the checkpointed state and survive restarts."""
+    stream = stream_table(spark, folder, "sensor_readings", max_files)
+    counts = sensors.running_record_count(stream, keys)
+    result = _join(out, "counts")
+    run_until_caught_up(counts, _join(out, "_checkpoint"), output_mode="update",
+                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    return read_latest(spark, result, list(keys), [*keys, "n"])
+
+
+def ad_click_count_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Streaming click counts per province and ad, updated every trigger and resumable."""
+    counts = ads.ad_click_count(stream_table(spark, folder, "ad_clicks", max_files))
+    result = _join(out, "counts")
+    run_until_caught_up(counts, _join(out, "_checkpoint"), output_mode="update",
+                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    return read_latest(spark, result, ["province", "ad_id"], ["province", "ad_id", "clicks"])
+
+
+def resumable_jump_alerts(spark: SparkSession, topic_folder: str, out: str, threshold: int = 10,
+                          max_files: int | None = None) -> DataFrame:
+    """Topic-to-topic jump alerts over ``id,ts,vc`` text lines keyed by reading id.
+
+    ``topic_folder`` holds a landed topic table ``sensor_lines`` with ``key`` and ``value`` columns.
+    """
+    stream = stream_table(spark, topic_folder, "sensor_lines", max_files)
+    parsed = sensor_stream.parse_lines(stream)
+    run_until_caught_up(parsed, _join(out, "_checkpoint"), sink=sensor_stream.alert_sink(out, threshold))
+    return sensor_stream.read_alerts(spark, out)

@@ -29,6 +29,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(_join(path, f"{BATCH}={batch_id}"))
 
 
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether any micro-batch has been written under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(_join(path, f"{BATCH}=*")))) > 0
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -37,10 +45,13 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
-                order: Sequence[str] = (BATCH,)) -> DataFrame:
+                order: Sequence[str] = (BATCH,), before_batch: int | None = None) -> DataFrame:
     """Live rows of a keyed result table: per key the row with the greatest ``order`` (by default
-    the latest micro-batch), removals hidden."""
+    the latest micro-batch), removals hidden. ``before_batch`` reads the table as it was before
+    that micro-batch."""
     df = read_batches(spark, path)
+    if before_batch is not None:
+        df = df.where(F.col(BATCH) < before_batch)
     others = [c for c in columns if c not in keys]
     rank = F.struct(*[F.col(c) for c in order])
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others, DELETED), rank).alias("__r"))
