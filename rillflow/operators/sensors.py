@@ -47,47 +47,49 @@ def jump_alert(df: DataFrame, threshold: int = 10, key: str = "id", ts: str = "t
     return r.where(F.abs("diff") >= threshold).select(row_id, key, ts, value, "prev_vc", "diff")
 
 
-def _fire_run(times: list[int], terminator: int | None, hold: int) -> list[int]:
-    """Deadlines fired by one run of rises followed by an optional non-rise reading."""
-    fired: list[int] = []
-    deadline = None
-    for t in times:
-        if deadline is not None and t > deadline:
-            fired.append(deadline)
-            deadline = None
-        if deadline is None:
-            deadline = t + hold
-    if deadline is not None and (terminator is None or terminator > deadline):
-        fired.append(deadline)
-    return fired
-
-
 def rising_alert(df: DataFrame, hold_ms: int = 5_000, key: str = "id", ts: str = "ts",
-                 value: str = "vc", row_id: str = "reading_id", chunk_ms: int = HOUR_MS) -> DataFrame:
+                 value: str = "vc", row_id: str = "reading_id", chunk_ms: int = HOUR_MS,
+                 runs_per_group: int = 256) -> DataFrame:
     """``(id, deadline)`` for every rise not followed by a flat or falling reading within ``hold_ms``.
 
     A reading above the previous value arms a deadline ``ts + hold_ms`` unless one is armed; a flat or
     falling reading cancels it, unless it comes after the deadline, which then fires. A deadline still
     armed after the last reading fires. Since a flat or falling reading always leaves nothing armed,
     each run of consecutive rises (with the reading that ends it) is independent of the others.
+
+    Runs are numbered per sensor with a chunked running count, and blocks of ``runs_per_group``
+    consecutive runs are walked together in pandas, so a sensor's history is never one group.
     """
     r = with_previous(df, key, ts, value, row_id, chunk_ms)
     r = r.withColumn("__rise", F.col(value) > F.col("prev_vc"))
     r = r.withColumn("__flat", F.when(F.col("__rise"), F.lit(0)).otherwise(F.lit(1)))
     r = running_sum(r, [key], "__chunk", [F.col(ts), F.col(row_id)], "__flat", "__runs")
     r = r.withColumn("__run", F.col("__runs") - F.col("__flat"))
-    runs = r.select(key, "__run", ts, row_id, "__rise")
+    runs = r.select(key, "__run", F.floor(F.col("__run") / runs_per_group).alias("__block"), ts, row_id, "__rise")
 
     def fire(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts, row_id])
-        rises = pdf[pdf["__rise"]]
-        ends = pdf[~pdf["__rise"]]
-        terminator = int(ends[ts].iloc[0]) if len(ends) else None
-        fired = _fire_run([int(t) for t in rises[ts]], terminator, hold_ms)
-        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(fired), dtype=object),
-                             "deadline": pd.Series(fired, dtype="int64")})
-
-    return runs.groupBy(key, "__run").applyInPandas(fire, f"{key} string, deadline bigint")
+        pdf = pdf.sort_values(["__run", ts, row_id])
+        deadlines: list[int] = []
+        deadline, current = None, None
+        for run, t, rise in zip(pdf["__run"].to_numpy(), pdf[ts].to_numpy(), pdf["__rise"].to_numpy()):
+            if run != current:
+                if deadline is not None:  # the previous run had no ending reading
+                    deadlines.append(deadline)
+                deadline, current = None, run
+            if deadline is not None and t > deadline:
+                deadlines.append(deadline)
+                deadline = None
+            if rise:
+                if deadline is None:
+                    deadline = int(t) + hold_ms
+            else:
+                deadline = None
+        if deadline is not None:
+            deadlines.append(deadline)
+        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(deadlines), dtype=object),
+                             "deadline": pd.Series(deadlines, dtype="int64")})
+
+    return runs.groupBy(key, "__block").applyInPandas(fire, f"{key} string, deadline bigint")
 
 
 def _top_k_fold(k: int, key: str):
