@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import day_label
+from rillflow.operators.filters import unique_copies
 
 MESSAGE_ID = ["shard", "log_offset"]
 
@@ -72,31 +73,47 @@ def json_log_scan(lines: DataFrame) -> DataFrame:
                     "start_keys", "display_count")
 
 
+def parsed_logs(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Narrow parsed fields of JSON-object messages, replayed copies still included."""
+    cols = ["shard", "log_offset", "mid", "is_new", "ts", "page_id", "start_keys", *(extra or [])]
+    p = parse_app_log(lines.select("shard", "log_offset", "value")).where(F.col("parsed"))
+    return p.select(*cols)
+
+
 def unique_parsed_logs(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Parsed JSON-object messages, one per ``(shard, log_offset)``.
 
     Messages are parsed and narrowed before the de-duplicating shuffle, so only the needed fields
     (not the raw text) cross the network.
     """
-    cols = ["shard", "log_offset", "mid", "is_new", "ts", "page_id", "start_keys", *(extra or [])]
-    p = parse_app_log(lines.select("shard", "log_offset", "value")).where(F.col("parsed"))
-    return p.select(*cols).dropDuplicates(MESSAGE_ID)
+    return unique_copies(parsed_logs(lines, extra), MESSAGE_ID)
+
+
+def first_claims(msgs: DataFrame) -> DataFrame:
+    """Per device, the ``(ts, shard, log_offset)`` of its first exact ``"1"`` claim.
+
+    A grouped ``min``, pre-aggregated on every mapper; replayed copies do not change a minimum, so
+    the input need not be de-duplicated first.
+    """
+    order = F.struct("ts", "shard", "log_offset")
+    return (msgs.where((F.col("is_new") == "1") & F.col("mid").isNotNull() & F.col("ts").isNotNull())
+                .groupBy("mid").agg(F.min(order).alias("__first")))
 
 
-def repair_new_visitor(msgs: DataFrame, by_day: bool = False, zone: str = "UTC") -> DataFrame:
+def repair_new_visitor(msgs: DataFrame, claims: DataFrame | None = None, by_day: bool = False,
+                       zone: str = "UTC") -> DataFrame:
     """Adds ``is_new_raw`` and the repaired ``is_new``.
 
     Per device ``mid`` in ``(ts, shard, log_offset)`` order, only the first exact ``"1"`` claim keeps
     ``"1"``; later ``"1"`` claims become ``"0"``. With ``by_day`` a later claim is rewritten only when
     it falls on a later local day than the first claim. Other values pass through unchanged.
 
-    The first claim per device is a grouped ``min`` (pre-aggregated on every mapper) joined back on
-    ``mid``; adaptive execution broadcasts the per-device side when it is small and splits the
-    partition of a hot device when it is not, so no single task holds one device's whole history.
+    The per-device first claims are joined back on ``mid``; adaptive execution broadcasts them when
+    they are small and otherwise splits the partition of a hot device across tasks, so no single
+    task holds one device's whole history.
     """
+    claims = first_claims(msgs) if claims is None else claims
     order = F.struct("ts", "shard", "log_offset")
-    claims = (msgs.where(F.col("is_new") == "1")
-                  .groupBy("mid").agg(F.min(order).alias("__first")))
     joined = msgs.withColumnRenamed("is_new", "is_new_raw").join(claims, "mid", "left")
     later = order > F.col("__first")
     if by_day:
@@ -109,8 +126,9 @@ def repair_new_visitor(msgs: DataFrame, by_day: bool = False, zone: str = "UTC")
 
 def new_visitor_fix(lines: DataFrame, by_day: bool = False, zone: str = "UTC") -> DataFrame:
     """Repaired new-visitor flags of every message with a device id and an integer ``ts``."""
-    msgs = unique_parsed_logs(lines).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    out = repair_new_visitor(msgs, by_day=by_day, zone=zone)
+    parsed = parsed_logs(lines).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    msgs = unique_copies(parsed, MESSAGE_ID)
+    out = repair_new_visitor(msgs, first_claims(parsed), by_day=by_day, zone=zone)
     return out.select("shard", "log_offset", "mid", "ts", "is_new_raw", "is_new")
 
 
@@ -148,8 +166,9 @@ def display_explode(lines: DataFrame) -> DataFrame:
 
 def daily_new_devices(lines: DataFrame) -> DataFrame:
     """Per UTC day: active devices, devices with a repaired new-visitor flag, and start logs."""
-    msgs = unique_parsed_logs(lines).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    repaired = repair_new_visitor(msgs).withColumn("dt", day_label("ts"))
+    parsed = parsed_logs(lines).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    msgs = unique_copies(parsed, MESSAGE_ID)
+    repaired = repair_new_visitor(msgs, first_claims(parsed)).withColumn("dt", day_label("ts"))
     return repaired.groupBy("dt").agg(
         F.count_distinct("mid").alias("active_devices"),
         F.count_distinct(F.when(F.col("is_new") == "1", F.col("mid"))).alias("new_devices"),

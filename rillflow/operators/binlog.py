@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import day_label
+from rillflow.operators.filters import unique_copies
 
 BINLOG_TOPIC = "ods_binlog"
 MESSAGE_ID = ["topic", "shard", "log_offset"]
@@ -22,8 +23,8 @@ _BINLOG = ("id string, es string, ts string, type string, table string, isDdl bo
 
 def binlog_messages(msgs: DataFrame, topic: str = BINLOG_TOPIC) -> DataFrame:
     """Distinct binlog messages whose ``isDdl`` is boolean false, with parsed members."""
-    m = (msgs.where(F.col("topic") == topic).select("topic", "shard", "log_offset", "value")
-             .dropDuplicates(MESSAGE_ID))
+    m = unique_copies(msgs.where(F.col("topic") == topic).select("topic", "shard", "log_offset", "value"),
+                      MESSAGE_ID)
     p = F.from_json(F.col("value"), _BINLOG, {"columnNameOfCorruptRecord": "_corrupt"})
     parsed = m.select("shard", "log_offset", p.alias("b"))
     keep = F.col("b").isNotNull() & F.col("b._corrupt").isNull() & (F.col("b.isDdl") == F.lit(False))

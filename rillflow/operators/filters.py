@@ -19,3 +19,14 @@ def filter_project(df: DataFrame, column: str, value, columns: Sequence[str]) ->
 def contains_filter(df: DataFrame, column: str, needle: str) -> DataFrame:
     """Rows whose text ``column`` contains ``needle`` (case-sensitive); repeats are kept."""
     return df.where(F.col(column).contains(needle))
+
+
+def unique_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` for tables whose rows with equal keys are exact copies (replays).
+
+    On a batch this is a ``distinct`` over the (already narrowed) columns: a hash aggregation with
+    map-side pre-aggregation and no sort. On a stream it is Spark's keyed streaming de-duplication.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates(list(keys))
+    return df.distinct()

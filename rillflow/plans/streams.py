@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.time import DEFAULT_NOW, day_label, epoch_to_instant
 from rillflow.operators import ads, applog, binlog, routing, sensors, tracking
+from rillflow.operators.filters import unique_copies
 from rillflow.operators.windows import window_sum
 from rillflow.session import _join, work_dir
 from rillflow.sources import dimensions, files, jdbc, olap, topics
@@ -48,7 +49,8 @@ def topic_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None =
     """Publishes each JSON-object app log to ``start_log`` or ``page_log``, keyed ``shard-log_offset``."""
     lines = read_table(spark, folder, "app_log_lines")
     p = applog.parse_app_log(lines.select("shard", "log_offset", "value"), keep_value=True)
-    msgs = p.where(F.col("parsed")).dropDuplicates(["shard", "log_offset"])
+    msgs = unique_copies(p.where(F.col("parsed")).select("shard", "log_offset", "value", "start_keys"),
+                         ["shard", "log_offset"])
     out = msgs.select(F.when(applog.is_start(), F.lit("start_log")).otherwise(F.lit("page_log")).alias("topic"),
                       F.concat_ws("-", F.col("shard").cast("string"), F.col("log_offset").cast("string")).alias("key"),
                       "value")
