@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import DEFAULT_NOW, day_label, epoch_to_instant
-from rillflow.operators import ads, applog, binlog, routing, sensors, tracking
+from rillflow.operators import ads, applog, binlog, control, payments, routing, sensors, tracking, windows
 from rillflow.operators.filters import unique_copies
 from rillflow.operators.windows import window_sum
 from rillflow.session import _join, work_dir
@@ -20,6 +20,8 @@ from rillflow.sources import dimensions, files, jdbc, olap, topics
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.streaming import applog as applog_stream
 from rillflow.streaming import cdc as cdc_stream
+from rillflow.streaming import payments as payment_stream
+from rillflow.streaming import recompute
 from rillflow.streaming import sensors as sensor_stream
 from rillflow.streaming.sinks import read_latest, run_until_caught_up, write_batch
 
@@ -358,3 +360,70 @@ def resumable_jump_alerts(spark: SparkSession, topic_folder: str, out: str, thre
     parsed = sensor_stream.parse_lines(stream)
     run_until_caught_up(parsed, _join(out, "_checkpoint"), sink=sensor_stream.alert_sink(out, threshold))
     return sensor_stream.read_alerts(spark, out)
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming forms of ordered per-key operators
+# ---------------------------------------------------------------------------------------------
+
+def payment_reconcile_stream(spark: SparkSession, folder: str, out: str, expire_after_ms: int | None = None,
+                             max_files: int | None = None) -> DataFrame:
+    """Reconciles pay and receipt streams with per-transaction state; returns the current matches."""
+    pays = payments.pays(stream_table(spark, folder, "order_events", max_files))
+    receipts = payments.receipts_with_id(stream_table(spark, folder, "receipts", max_files))
+    matches = payment_stream.reconcile_stream(payment_stream.tagged(pays, receipts), expire_after_ms)
+    result = _join(out, "matches")
+    run_until_caught_up(matches, _join(out, "_checkpoint"), sink=lambda df, bid: write_batch(df, result, bid))
+    return read_latest(spark, result, ["pay_line_no"], payment_stream.MATCH_COLUMNS)
+
+
+def readings_recomputed(spark: SparkSession, folder: str, out: str, operator, result_key, columns,
+                        max_files: int | None = None) -> DataFrame:
+    """Keeps ``operator`` over a readings stream exact by recomputing the sensors each batch touches."""
+    stream = stream_table(spark, folder, "sensor_readings", max_files)
+    sink = recompute.recompute_sink(out, operator, ["id"], result_key, ["reading_id"])
+    run_until_caught_up(stream, _join(out, "_checkpoint"), sink=sink)
+    return recompute.read_result(spark, out, result_key, columns)
+
+
+def trailing_max_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    return readings_recomputed(spark, folder, out, windows.trailing_max, ["reading_id"],
+                               ["reading_id", "id", "ts", "max_v"], max_files)
+
+
+def cumulative_sum_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    return readings_recomputed(spark, folder, out, windows.cumulative_sum, ["reading_id"],
+                               ["reading_id", "id", "ts", "sum_vc"], max_files)
+
+
+def running_top_k_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    return readings_recomputed(spark, folder, out, sensors.running_top_k, ["reading_id"],
+                               ["reading_id", "id", "top_vc"], max_files)
+
+
+def rising_alert_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Rising alerts on a stream; a deadline fires when a later reading (or the end of the data
+    landed so far) shows that nothing cancelled it, and is retracted if a late reading cancels it."""
+    return readings_recomputed(spark, folder, out, sensors.rising_alert, ["id", "deadline"],
+                               ["id", "deadline"], max_files)
+
+
+def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Labels a readings stream by the control table as it stands at each micro-batch."""
+    stream = stream_table(spark, folder, "sensor_readings", max_files)
+    result = _join(out, "modes")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        controls = read_table(spark, folder, "control_signals")
+        modes = control.control_switch(batch, controls).withColumn("_deleted", F.lit(False))
+        write_batch(modes, result, batch_id)
+
+    run_until_caught_up(stream, _join(out, "_checkpoint"), sink=sink)
+    return read_latest(spark, result, ["reading_id"], ["reading_id", "mode"])
+
+
+def log_split_outputs(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Writes the start and page streams to separate folders (``stream=start``, ``stream=page``)."""
+    applog.log_split(read_table(spark, folder, "app_log_lines")).write.mode("overwrite").partitionBy(
+        "stream").parquet(out)
+    return spark.read.parquet(out)

@@ -1,0 +1,84 @@
+"""Streaming payment reconciliation with per-transaction state.
+
+State per ``tx_id`` holds the transaction's pay and receipt records seen so far (a handful) and the
+matches already published. Every micro-batch that brings records for a transaction replays its
+walk in ``(event_time, pays first, line_no)`` order, so late records are placed where they belong;
+new matches are published as upserts keyed by pay line and matches that no longer hold as
+retractions. Pending records never expire unless ``expire_after`` is given, in which case a
+transaction's state is dropped after that much processing time without new records.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+MATCH_COLUMNS = ["tx_id", "order_id", "pay_line_no", "receipt_line_no", "pay_channel", "pay_time", "receipt_time"]
+OUTPUT_SCHEMA = ("tx_id string, order_id bigint, pay_line_no bigint, receipt_line_no bigint, "
+                 "pay_channel string, pay_time bigint, receipt_time bigint, _deleted boolean")
+STATE_SCHEMA = "records string, published string"
+
+
+def walk(records: list[dict]) -> list[dict]:
+    """Matches of one transaction's records (each side holds at most one pending record)."""
+    pending: dict[int, dict] = {}
+    matches = []
+    for r in sorted(records, key=lambda x: (x["event_time"], x["side"], x["line_no"])):
+        other = pending.pop(1 - r["side"], None)
+        if other is None:
+            pending[r["side"]] = r
+            continue
+        pay, rcp = (r, other) if r["side"] == 0 else (other, r)
+        matches.append({"tx_id": pay["tx_id"], "order_id": pay["order_id"], "pay_line_no": pay["line_no"],
+                        "receipt_line_no": rcp["line_no"], "pay_channel": rcp["pay_channel"],
+                        "pay_time": pay["event_time"], "receipt_time": rcp["event_time"]})
+    return matches
+
+
+def _reconcile(expire_ms: int | None):
+    def fn(key, batches, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        records, published = ([], []) if not state.exists else (json.loads(state.get[0]), json.loads(state.get[1]))
+        seen = {(r["side"], r["line_no"]) for r in records}
+        for pdf in batches:
+            for r in pdf.to_dict("records"):
+                rec = {k: (None if pd.isna(v) else (int(v) if k in ("side", "line_no", "event_time", "order_id") else v))
+                       for k, v in r.items()}
+                if (rec["side"], rec["line_no"]) not in seen:
+                    seen.add((rec["side"], rec["line_no"]))
+                    records.append(rec)
+        matches = walk(records)
+        now = {m["pay_line_no"]: m for m in matches}
+        before = {m["pay_line_no"]: m for m in published}
+        out = [dict(m, _deleted=False) for line, m in now.items() if before.get(line) != m]
+        out += [dict(m, _deleted=True) for line, m in before.items() if line not in now]
+        state.update((json.dumps(records), json.dumps(matches)))
+        if expire_ms:
+            state.setTimeoutDuration(expire_ms)
+        if out:
+            yield pd.DataFrame(out, columns=[*MATCH_COLUMNS, "_deleted"]).astype(
+                {"pay_line_no": "int64", "receipt_line_no": "int64", "pay_time": "int64", "receipt_time": "int64"})
+    return fn
+
+
+def reconcile_stream(records: DataFrame, expire_after_ms: int | None = None) -> DataFrame:
+    """Match upserts and retractions from a stream of tagged records
+    (``tx_id, side (0 pay / 1 receipt), line_no, event_time, order_id, pay_channel``)."""
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if expire_after_ms else GroupStateTimeout.NoTimeout
+    return records.groupBy("tx_id").applyInPandasWithState(
+        _reconcile(expire_after_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
+
+
+def tagged(pays: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One stream of pay (side 0) and receipt (side 1) records."""
+    p = pays.select("tx_id", F.lit(0).alias("side"), "line_no", "event_time", "order_id",
+                    F.lit(None).cast("string").alias("pay_channel"))
+    r = receipts.select("tx_id", F.lit(1).alias("side"), "line_no", "event_time",
+                        F.lit(None).cast("bigint").alias("order_id"), "pay_channel")
+    return p.unionByName(r)
