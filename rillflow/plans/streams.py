@@ -427,3 +427,10 @@ def log_split_outputs(spark: SparkSession, folder: str, out: str) -> DataFrame:
     applog.log_split(read_table(spark, folder, "app_log_lines")).write.mode("overwrite").partitionBy(
         "stream").parquet(out)
     return spark.read.parquet(out)
+
+
+def trailing_revenue_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Trailing revenue kept exact over a stream of revenue-order changes."""
+    changes = cdc_stream.change_stream(stream_table(spark, folder, "db_changes", max_files), ["order_copy"])
+    run_until_caught_up(changes, _join(out, "_checkpoint"), sink=cdc_stream.trailing_revenue_sink(out))
+    return read_latest(spark, _join(out, "result"), ["id"], ["id", "t", "groupbase", "sum_cost"])

@@ -141,3 +141,20 @@ def test_sensor_streams_equal_batch(spark, odd):
     assert norm(rise) == norm(sensors.rising_alert(spark, odd))
     from rillflow.plans import payments
     assert norm(ctl_modes) == norm(payments.control_switch(spark, odd))
+
+
+def test_trailing_revenue_stream_equals_batch(spark, odd):
+    root, table, parts = _split_table(odd, "db_changes", 3, seed=9)
+    out = work_dir(spark, "revenue-stream")
+    for i, part in enumerate(parts):
+        part.to_parquet(os.path.join(table, f"p{i}.parquet"), index=False)
+        got = streams.trailing_revenue_stream(spark, root, out, max_files=1)
+    want = {tuple(r) for r in cdc.trailing_revenue(spark, odd).collect()}
+    assert {tuple(r) for r in got.collect()} == want
+
+
+def test_log_split_outputs(spark, odd):
+    out = os.path.join(work_dir(spark, "split").replace("file:", ""), "streams")
+    got = streams.log_split_outputs(spark, odd, out)
+    assert {d for d in os.listdir(out) if d.startswith("stream=")} == {"stream=page", "stream=start"}
+    assert got.count() == streams.applog.log_split(streams.read_table(spark, odd, "app_log_lines")).count()
