@@ -158,6 +158,33 @@ def wide_row(events: DataFrame, dim: DataFrame, now: dt.datetime = DEFAULT_NOW,
         F.col("bd_activity").alias("_bd_activity"))
 
 
+def envelope_rows(envelopes: DataFrame) -> DataFrame:
+    """Every envelope with each of its elements, keeping envelopes without elements as one row.
+
+    ``__parsed`` marks bodies that hold a JSON-array ``sa``; ``idx`` is null on the row of an
+    envelope without elements. Works on a stream as well as a batch.
+    """
+    sa = F.from_json(F.col("body"), "sa string").getField("sa")
+    arr = F.from_json(sa, "array<string>")
+    return (envelopes.select("recv_id", "recv_ts", arr.alias("__arr"))
+                     .select("recv_id", "recv_ts", F.col("__arr").isNotNull().alias("__parsed"),
+                             F.posexplode_outer("__arr").alias("idx", "__elem"))
+                     .withColumn("idx", F.col("idx").cast("int")))
+
+
+def counter_columns(now: dt.datetime = DEFAULT_NOW, past_ms: int = 10 * DAY_MS,
+                    future_ms: int = HOUR_MS) -> list[Column]:
+    """The five job counters as aggregate expressions over parsed :func:`envelope_rows`."""
+    head = F.col("idx").isNull() | (F.col("idx") == 0)
+    has_elem = F.col("idx").isNotNull()
+    kept = has_elem & F.col("is_event") & in_time_range(now, past_ms, future_ms) & ~ft.short_sku()
+    return [F.count_if(head).alias("raw_envelopes"),
+            F.count_if(head & F.col("__parsed")).alias("parsed_envelopes"),
+            F.count_if(has_elem).alias("raw_events"),
+            F.count_if(has_elem & F.col("is_event")).alias("parsed_events"),
+            F.count_if(F.coalesce(kept, F.lit(False))).alias("kept_events")]
+
+
 def etl_counters(envelopes: DataFrame, now: dt.datetime = DEFAULT_NOW, past_ms: int = 10 * DAY_MS,
                  future_ms: int = HOUR_MS) -> DataFrame:
     """Raw and parsed envelopes, and raw, parsed and kept events, as one row.
@@ -166,21 +193,7 @@ def etl_counters(envelopes: DataFrame, now: dt.datetime = DEFAULT_NOW, past_ms:
     with a missing or empty array still gives a row; a single partial-then-final aggregation then
     counts everything, with no join and no shuffle of the envelope bodies.
     """
-    sa = F.from_json(F.col("body"), "sa string").getField("sa")
-    arr = F.from_json(sa, "array<string>")
-    rows = (envelopes.select(arr.alias("__arr"))
-                     .select(F.col("__arr").isNotNull().alias("__parsed"),
-                             F.posexplode_outer("__arr").alias("idx", "__elem")))
-    elements = parse_elements(rows)
-    head = F.col("idx").isNull() | (F.col("idx") == 0)
-    has_elem = F.col("idx").isNotNull()
-    kept = has_elem & F.col("is_event") & in_time_range(now, past_ms, future_ms) & ~ft.short_sku()
-    return elements.agg(
-        F.count_if(head).alias("raw_envelopes"),
-        F.count_if(head & F.col("__parsed")).alias("parsed_envelopes"),
-        F.count_if(has_elem).alias("raw_events"),
-        F.count_if(has_elem & F.col("is_event")).alias("parsed_events"),
-        F.count_if(F.coalesce(kept, F.lit(False))).alias("kept_events"))
+    return parse_elements(envelope_rows(envelopes)).agg(*counter_columns(now, past_ms, future_ms))
 
 
 def tracking_event_hourly_counts(events: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:

@@ -291,22 +291,25 @@ def tracking_etl(spark: SparkSession, folder: str, out: str, now=DEFAULT_NOW,
                  max_files: int | None = None) -> DataFrame:
     """Whole tracking job: envelopes to wide rows, bulk-loaded per micro-batch, with counters.
 
-    The product dimension is loaded before the first batch and reloaded whole once it is older than
-    the refresh interval. Counters of each batch are appended to a ``counters`` table and also
-    published as observed metrics of the streaming query.
+    The counters are published as observed metrics of the streaming query (``tracking_counters`` in
+    each progress report) and also appended per micro-batch to a ``counters`` table. The product
+    dimension is loaded before the first batch and reloaded whole once it is older than the
+    refresh interval.
     """
     env = stream_table(spark, folder, "tracking_envelopes", max_files)
+    rows = tracking.parse_elements(tracking.envelope_rows(env))
+    observed = rows.observe("tracking_counters", *tracking.counter_columns(now))
     table, counters = _join(out, "table"), _join(out, "counters")
     dim = DimensionCache(lambda: read_table(spark, folder, "product_dim"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        wide = tracking.wide_row(tracking.tracking_events(batch), dim.get(), now)
-        write_batch(wide, table, batch_id)
-        write_batch(tracking.etl_counters(batch, now), counters, batch_id)
+        events = batch.where(F.col("idx").isNotNull() & F.col("is_event"))
+        write_batch(tracking.wide_row(events, dim.get(), now), table, batch_id)
+        write_batch(batch.agg(*tracking.counter_columns(now)), counters, batch_id)
         batch.unpersist()
 
-    run_until_caught_up(env, _join(out, "_checkpoint"), sink=sink)
+    run_until_caught_up(observed, _join(out, "_checkpoint"), sink=sink)
     return olap.read_loaded(spark, table)
 
 

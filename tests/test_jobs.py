@@ -158,3 +158,14 @@ def test_log_split_outputs(spark, odd):
     got = streams.log_split_outputs(spark, odd, out)
     assert {d for d in os.listdir(out) if d.startswith("stream=")} == {"stream=page", "stream=start"}
     assert got.count() == streams.applog.log_split(streams.read_table(spark, odd, "app_log_lines")).count()
+
+
+def test_tracking_job_counters_add_up(spark, odd):
+    out = work_dir(spark, "etl-counters")
+    root, table, parts = _split_table(odd, "tracking_envelopes", 2)
+    for i, part in enumerate(parts):
+        part.to_parquet(os.path.join(table, f"p{i}.parquet"), index=False)
+    pd.read_parquet(f"{odd}/product_dim.parquet").to_parquet(os.path.join(root, "product_dim.parquet"), index=False)
+    streams.tracking_etl(spark, root, out, max_files=1)
+    sums = spark.read.parquet(os.path.join(out, "counters")).drop("batch_id").groupBy().sum().collect()[0]
+    assert tuple(sums) == tuple(tracking.etl_counters(spark, odd).collect()[0])
