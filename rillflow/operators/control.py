@@ -1,10 +1,11 @@
 """Control switch: label readings by the latest control signal at or before their time.
 
-This is an as-of join without a key. Time is cut into buckets; inside a bucket, readings and
-controls are unioned and ordered by time (controls first on ties), and each reading takes the last
-control seen so far. A reading whose bucket has no earlier control takes the carry-in: the latest
-control of any earlier bucket, found over per-bucket summaries (one row per bucket). Nothing is
-broadcast, so the control stream may grow as large as the readings.
+This is an as-of join without a key. Time is cut into buckets. A reading takes the latest control of
+its own bucket at or before its time if there is one, else the carry-in: the latest control of any
+earlier bucket, found over per-bucket summaries (one row per bucket). Controls are sparse, so most
+buckets hold none; their readings only join the small carry-in table. Readings of buckets that do
+hold controls are unioned with those controls and ordered by time (controls first on ties) in a
+window per bucket. Nothing depends on the control stream being small.
 """
 
 from __future__ import annotations
@@ -31,12 +32,16 @@ def control_switch(readings: DataFrame, controls: DataFrame, bucket_ms: int = MI
                     "reading_id", F.lit(None).cast(c.schema["__ctl"].dataType).alias("__ctl"))
     ctls = c.select("__b", F.col("__ctl.ts").alias("__t"), F.lit(0).alias("__kind"),
                     F.col("__ctl.ctl_id").alias("__cid"), F.lit(None).cast("bigint").alias("reading_id"), "__ctl")
+    ctl_buckets = c.select("__b").distinct()
     w = (Window.partitionBy("__b").orderBy("__t", "__kind", "__cid")
          .rowsBetween(Window.unboundedPreceding, 0))
-    local = (rows.unionByName(ctls)
+    quiet = (r.join(ctl_buckets, "__b", "left_anti")
+              .select("reading_id", "__b", F.lit(None).cast(c.schema["__ctl"].dataType).alias("__local")))
+    busy = (rows.join(ctl_buckets, "__b", "left_semi").unionByName(ctls)
                  .withColumn("__local", F.last("__ctl", ignorenulls=True).over(w))
                  .where(F.col("__kind") == 1)
                  .select("reading_id", "__b", "__local"))
+    local = quiet.unionByName(busy)
 
     # Carry-in per reading bucket: latest control from strictly earlier buckets.
     summaries = c.groupBy("__b").agg(F.max("__ctl").alias("__ctl")).select(
