@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import day_label
-from rillflow.operators.filters import unique_copies
+from rillflow.operators.filters import parsed_once, unique_copies
 
 MESSAGE_ID = ["shard", "log_offset"]
 
@@ -57,7 +57,7 @@ def parse_app_log(df: DataFrame, value: str = "value", keep_value: bool = False)
     out = out.drop("__s", "__t", "__c")
     if not keep_value:
         out = out.drop(value)
-    return out
+    return parsed_once(out)
 
 
 def is_start(start_keys: Column | str = "start_keys") -> Column:

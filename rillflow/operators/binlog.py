@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import day_label
-from rillflow.operators.filters import unique_copies
+from rillflow.operators.filters import parsed_once, unique_copies
 
 BINLOG_TOPIC = "ods_binlog"
 MESSAGE_ID = ["topic", "shard", "log_offset"]
@@ -28,7 +28,8 @@ def binlog_messages(msgs: DataFrame, topic: str = BINLOG_TOPIC) -> DataFrame:
     p = F.from_json(F.col("value"), _BINLOG, {"columnNameOfCorruptRecord": "_corrupt"})
     parsed = m.select("shard", "log_offset", p.alias("b"))
     keep = F.col("b").isNotNull() & F.col("b._corrupt").isNull() & (F.col("b.isDdl") == F.lit(False))
-    return parsed.where(F.coalesce(keep, F.lit(False))).select("shard", "log_offset", "b.*").drop("_corrupt")
+    return parsed_once(parsed.where(F.coalesce(keep, F.lit(False))).select("shard", "log_offset", "b.*")
+                       .drop("_corrupt"))
 
 
 def binlog_dml_filter(msgs: DataFrame) -> DataFrame:

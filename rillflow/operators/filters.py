@@ -30,3 +30,10 @@ def unique_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     if df.isStreaming:
         return df.dropDuplicates(list(keys))
     return df.distinct()
+
+
+def parsed_once(df: DataFrame) -> DataFrame:
+    """Returns ``df`` with its columns produced by a generator, so that filters written later on
+    derived columns are evaluated on the computed values instead of being pushed below the
+    projection, where each filter would re-run the (expensive) parsing that derives them."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

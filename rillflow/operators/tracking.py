@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rillflow.functions import tracking as ft
 from rillflow.functions.text import scrub
 from rillflow.functions.time import DEFAULT_NOW, epoch_to_wall_clock, instant_to_wall_clock
+from rillflow.operators.filters import parsed_once
 
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 _ELEMENT = "time bigint, event string, properties string, _corrupt string"
@@ -49,12 +50,12 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     parsed = elements.withColumn("__e", e)
     ok = (F.col("__e").isNotNull() & F.col("__e._corrupt").isNull() & F.col("__e.time").isNotNull()
           & F.col("__e.event").isNotNull() & F.json_object_keys(F.col("__e.properties")).isNotNull())
-    return (parsed.withColumn("is_event", F.coalesce(ok, F.lit(False)))
-                  .withColumn("time", F.col("__e.time"))
-                  .withColumn("event", F.col("__e.event"))
-                  .withColumn("properties", F.col("__e.properties"))
-                  .withColumn("props", F.from_json(F.col("__e.properties"), ft.PROPERTIES_SCHEMA))
-                  .drop("__e"))
+    return parsed_once(parsed.withColumn("is_event", F.coalesce(ok, F.lit(False)))
+                             .withColumn("time", F.col("__e.time"))
+                             .withColumn("event", F.col("__e.event"))
+                             .withColumn("properties", F.col("__e.properties"))
+                             .withColumn("props", F.from_json(F.col("__e.properties"), ft.PROPERTIES_SCHEMA))
+                             .drop("__e"))
 
 
 def tracking_events(envelopes: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ FROM r GROUP BY 1
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "app_log_lines")
+    return read_table(spark, folder, "app_log_lines", spread=True)
 
 
 def json_log_scan(spark: SparkSession, folder: str) -> DataFrame:

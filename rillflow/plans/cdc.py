@@ -117,11 +117,11 @@ WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.isDdl') = 'BOOLEAN' AND NOT CA
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "db_changes")
+    return read_table(spark, folder, "db_changes", spread=True)
 
 
 def _topics(spark: SparkSession, folder: str):
-    return read_table(spark, folder, "topic_msgs"), read_table(spark, folder, "routing_rules")
+    return read_table(spark, folder, "topic_msgs", spread=True), read_table(spark, folder, "routing_rules")
 
 
 def cdc_changelog_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,7 @@ def trailing_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_validity_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return routing.cdc_validity_filter(read_table(spark, folder, "topic_msgs"))
+    return routing.cdc_validity_filter(read_table(spark, folder, "topic_msgs", spread=True))
 
 
 def config_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,8 +161,8 @@ def dim_table_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binlog_dml_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return binlog.binlog_dml_filter(read_table(spark, folder, "topic_msgs"))
+    return binlog.binlog_dml_filter(read_table(spark, folder, "topic_msgs", spread=True))
 
 
 def binlog_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    return binlog.binlog_flatten(read_table(spark, folder, "topic_msgs"))
+    return binlog.binlog_flatten(read_table(spark, folder, "topic_msgs", spread=True))

@@ -34,7 +34,7 @@ def payment_match_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
-    records = cdc.changelog_scan(read_table(spark, folder, "db_changes"), "shopdb", ["order_info"])
+    records = cdc.changelog_scan(read_table(spark, folder, "db_changes", spread=True), "shopdb", ["order_info"])
     return reports.order_status_daily(records)
 
 

@@ -14,12 +14,12 @@ DOC_TIME_ORIGIN = "2024-01-01 00:00:00"
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents", spread=True).select("doc_id", "text")
     return text.tokenize(docs, "text", keep=["doc_id"])
 
 
 def sliding_token_count(spark: SparkSession, folder: str) -> DataFrame:
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents", spread=True).select("doc_id", "text")
     tokens = text.tokenize(docs, "text", keep=["doc_id"])
     origin = F.unix_seconds(F.to_timestamp(F.lit(DOC_TIME_ORIGIN + "Z"), "yyyy-MM-dd HH:mm:ssX"))
     timed = tokens.select(F.timestamp_seconds(origin + F.col("doc_id")).alias("time"), "token")

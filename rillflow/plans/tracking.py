@@ -11,11 +11,11 @@ from rillflow.sources.tables import read_table
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return tracking.tracking_events(read_table(spark, folder, "tracking_envelopes"))
+    return tracking.tracking_events(read_table(spark, folder, "tracking_envelopes", spread=True))
 
 
 def tracking_explode(spark: SparkSession, folder: str) -> DataFrame:
-    return tracking.tracking_explode(read_table(spark, folder, "tracking_envelopes"))
+    return tracking.tracking_explode(read_table(spark, folder, "tracking_envelopes", spread=True))
 
 
 def time_range_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def tracking_wide_row(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def etl_counters(spark: SparkSession, folder: str) -> DataFrame:
-    return tracking.etl_counters(read_table(spark, folder, "tracking_envelopes"))
+    return tracking.etl_counters(read_table(spark, folder, "tracking_envelopes", spread=True))
 
 
 def tracking_event_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:

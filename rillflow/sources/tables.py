@@ -15,9 +15,19 @@ def table_path(folder: str, name: str) -> str:
     return _join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one landed table."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of one landed table.
+
+    With ``spread``, a table stored in fewer splits than the cluster has cores (a small table in one
+    file) is spread round-robin over the cores, so that CPU-heavy per-row work such as JSON
+    parsing runs in parallel. A large table already has many splits and is read as it is.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
