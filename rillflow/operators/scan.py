@@ -17,14 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
     """Join on columns that may hold nulls, treating null as an ordinary key value."""
     r = right.select([F.col(c).alias(f"__r_{c}") for c in cols]

@@ -64,10 +64,10 @@ def topic_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None =
 def app_log_layering(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
     """Runs (or resumes) the layering job into ``out`` and returns the keyed records."""
     ckpt = _join(out, "_checkpoint")
-    lines = topics.read_topic_stream(spark, folder, "app_log_lines", checkpoint=ckpt, max_files=max_files)
-    sink = applog_stream.write_layered_batch(_join(out, "records"), _join(out, "topics"),
-                                             _join(out, "quarantine"))
-    run_until_caught_up(applog_stream.layering_stream(lines), ckpt, sink=sink)
+    # Every output is keyed by message, so replays need no streaming de-duplication state.
+    lines = topics.read_topic_stream(spark, folder, "app_log_lines", checkpoint=ckpt, max_files=max_files,
+                                     dedupe=False)
+    run_until_caught_up(lines, ckpt, sink=applog_stream.layering_sink(out))
     return read_latest(spark, _join(out, "records"), applog_stream.RECORD_KEYS, applog_stream.RECORD_COLUMNS)
 
 

@@ -68,3 +68,10 @@ def _join(base: str, leaf: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + leaf
     return os.path.join(base, leaf)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))

@@ -23,10 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     parsing runs in parallel. A large table already has many splits and is read as it is.
     """
     df = spark.read.parquet(table_path(folder, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin spreads a batch DataFrame held in fewer partitions than there are cores (for
+    example one small file, or a micro-batch of one topic partition), so CPU-heavy per-row work
+    runs on every core; larger inputs are returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 

@@ -1,71 +1,30 @@
 """The app-log layering job: repair new-visitor flags and publish start, page and display topics.
 
 The repair keeps, per device, the first message that claims to be new, in ``(ts, shard,
-log_offset)`` order. On a stream that state lives in Spark's state store (one small record per
-device: the current first claim and its message). A claim that arrives late but is earlier than the
-stored one takes over, and the message that held the claim is re-published with ``is_new = "0"``;
-every output is keyed, so the latest publication of a record wins and the final result equals the
-batch result for any trigger, stop and restart.
+log_offset)`` order. Every micro-batch appends its claim messages (few: about one per device) to a
+claims table beside the checkpoint, and the first claim of each device it touches is the minimum
+over that table. A claim that arrives late but is earlier than the device's previous first claim
+takes over, and the message that held the claim is published again with ``is_new = "0"``. Every
+output is keyed, so the latest publication of a record wins and the final result equals the batch
+result for any trigger, arrival order, stop and restart. All of it is DataFrame work on the batch:
+no per-device Python.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from rillflow.operators.applog import explode_displays, is_start, parse_app_log
-from rillflow.streaming.sinks import write_batch
+from rillflow.session import _join
+from rillflow.sources.tables import spread_small
 from rillflow.sources.topics import publish
-
-REPAIRED_SCHEMA = ("shard int, log_offset bigint, mid string, ts bigint, value string, "
-                   "is_new_raw string, is_new string")
-_CLAIM_STATE = "ts bigint, shard int, log_offset bigint, value string"
+from rillflow.streaming.sinks import read_batches, write_batch
 
 RECORD_COLUMNS = ["stream", "shard", "log_offset", "pos", "mid", "is_new", "page_id"]
 RECORD_KEYS = ["stream", "shard", "log_offset", "pos"]
 TOPICS = {"start": "dwd_start_log", "page": "dwd_page_log", "display": "dwd_display_log"}
-
-
-def _repair_device(key, batches, state: GroupState):
-    mid = key[0]
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "shard", "log_offset"])
-    first = state.get if state.exists else None
-    out = []
-    claims = pdf[pdf["is_new_raw"] == "1"]
-    if len(claims):
-        c = claims.iloc[0]
-        candidate = (int(c["ts"]), int(c["shard"]), int(c["log_offset"]))
-        if first is None or candidate < tuple(first[:3]):
-            if first is not None:
-                # The stored claim is no longer the first: publish its message again, repaired.
-                out.append({"shard": first[1], "log_offset": first[2], "mid": mid, "ts": first[0],
-                            "value": first[3], "is_new_raw": "1", "is_new": "0"})
-            first = (*candidate, c["value"])
-            state.update(first)
-    head = tuple(first[:3]) if first is not None else None
-    for row in pdf.itertuples(index=False):
-        later = head is not None and (int(row.ts), int(row.shard), int(row.log_offset)) != head
-        repaired = "0" if row.is_new_raw == "1" and later else row.is_new_raw
-        out.append({"shard": row.shard, "log_offset": row.log_offset, "mid": mid, "ts": row.ts,
-                    "value": row.value, "is_new_raw": row.is_new_raw, "is_new": repaired})
-    frame = pd.DataFrame(out, columns=["shard", "log_offset", "mid", "ts", "value", "is_new_raw", "is_new"])
-    yield frame.astype({"shard": "int32", "log_offset": "int64", "ts": "int64"})
-
-
-def repair_stream(msgs: DataFrame) -> DataFrame:
-    """Repaired flags for parsed JSON-object messages of a stream (``mid``, ``ts``, ``is_new``,
-    ``value`` columns); messages without a device or an integer ``ts`` keep their raw flag."""
-    keyed = msgs.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
-    unkeyed = msgs.where(F.col("mid").isNull() | F.col("ts").isNull())
-    repaired = (keyed.select("shard", "log_offset", "mid", "ts", "value", F.col("is_new").alias("is_new_raw"))
-                     .groupBy("mid")
-                     .applyInPandasWithState(_repair_device, REPAIRED_SCHEMA, _CLAIM_STATE, "append",
-                                             "NoTimeout"))
-    passthrough = unkeyed.select("shard", "log_offset", "mid", "ts", "value",
-                                 F.col("is_new").alias("is_new_raw"), F.col("is_new"))
-    return repaired.unionByName(passthrough)
+_PARSED = ["shard", "log_offset", "value", "mid", "ts", "is_new", "start_keys", "page_id", "_displays"]
 
 
 def with_repaired_flag(value: Column, is_new: Column, is_new_raw: Column) -> Column:
@@ -84,55 +43,74 @@ def with_repaired_flag(value: Column, is_new: Column, is_new_raw: Column) -> Col
     return F.when(changed, rewritten).otherwise(value)
 
 
-def layered_records(repaired: DataFrame) -> DataFrame:
-    """Start, page and display records of repaired messages, with the published text."""
-    p = parse_app_log(repaired.select("shard", "log_offset", "value", F.col("is_new").alias("__is_new"),
-                                      "is_new_raw", F.col("mid").alias("__mid")), keep_value=True)
-    p = (p.withColumn("mid", F.col("__mid")).withColumn("is_new", F.col("__is_new"))
-          .drop("__mid", "__is_new"))
-    p = p.withColumn("__out", with_repaired_flag(F.col("value"), F.col("is_new"), F.col("is_new_raw")))
+def layered_records(msgs: DataFrame) -> DataFrame:
+    """Start, page and display records, with their published text, of parsed messages carrying the
+    raw (``is_new_raw``) and repaired (``is_new``) flags."""
+    p = msgs.withColumn("__out", with_repaired_flag(F.col("value"), F.col("is_new"), F.col("is_new_raw")))
     logs = p.select(F.when(is_start(), F.lit("start")).otherwise(F.lit("page")).alias("stream"),
                     "shard", "log_offset", F.lit(-1).alias("pos"), "mid", "is_new", "page_id",
                     F.col("__out").alias("published"))
-    displays = explode_displays(p, keep=["shard", "log_offset", "mid", "is_new", "page_id", "__out"])
-    display_json = F.to_json(F.struct(
-        F.col("page_id"), F.col("display_type"), F.col("item"), F.col("item_type"), F.col("pos_id"),
-        F.col("pos"), F.col("mid"), F.col("is_new")))
+    displays = explode_displays(p, keep=["shard", "log_offset", "mid", "is_new", "page_id"])
+    display_json = F.to_json(F.struct("page_id", "display_type", "item", "item_type", "pos_id", "pos", "mid",
+                                      "is_new"))
     disp = displays.select(F.lit("display").alias("stream"), "shard", "log_offset", "pos", "mid", "is_new",
                            "page_id", display_json.alias("published"))
     return logs.unionByName(disp)
 
 
-def write_layered_batch(out_dir: str, topics_dir: str, quarantine_dir: str):
-    """``foreachBatch`` function: records to the keyed result, texts to topics, rejects to quarantine."""
+def repair_batch(msgs: DataFrame, claims_dir: str, batch_id: int) -> DataFrame:
+    """Repaired messages of one micro-batch plus re-publications of displaced first claims.
+
+    ``msgs`` are parsed JSON-object messages; the batch's claims are appended to ``claims_dir``
+    (replacing a failed attempt of the same batch) before the devices' first claims are read.
+    """
+    spark = msgs.sparkSession
+    order = F.struct("ts", "shard", "log_offset")
+    keyed = msgs.where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    write_batch(keyed.where(F.col("is_new") == "1").select("mid", "ts", "shard", "log_offset", "value"),
+                claims_dir, batch_id)
+    touched = keyed.select("mid").distinct()
+    claims = read_batches(spark, claims_dir).join(touched, "mid", "left_semi")
+    first = claims.groupBy("mid").agg(F.min(order).alias("__first"))
+    earlier = (claims.where(F.col("batch_id") < batch_id).groupBy("mid")
+                     .agg(F.min_by(F.struct("ts", "shard", "log_offset", "value"), order).alias("__prev")))
+    displaced = (earlier.join(first, "mid")
+                        .where(F.col("__first") < F.struct("__prev.ts", "__prev.shard", "__prev.log_offset"))
+                        .select("mid", "__prev.*"))
+    redo = parse_app_log(displaced.select("shard", "log_offset", "value"), keep_value=True)
+    redo = (redo.drop("mid").join(displaced.select("shard", "log_offset", "mid"), ["shard", "log_offset"])
+                .select(*_PARSED).withColumnRenamed("is_new", "is_new_raw")
+                .withColumn("is_new", F.lit("0")))
+    joined = keyed.withColumnRenamed("is_new", "is_new_raw").join(first, "mid", "left")
+    later = F.col("__first").isNotNull() & (order != F.col("__first"))
+    repaired = joined.withColumn("is_new", F.when((F.col("is_new_raw") == "1") & later, F.lit("0"))
+                                          .otherwise(F.col("is_new_raw"))).drop("__first")
+    unkeyed = (msgs.where(F.col("mid").isNull() | F.col("ts").isNull())
+                   .withColumnRenamed("is_new", "is_new_raw").withColumn("is_new", F.col("is_new_raw")))
+    cols = [c if c != "is_new" else "is_new_raw" for c in _PARSED] + ["is_new"]
+    return repaired.select(*cols).unionByName(unkeyed.select(*cols)).unionByName(redo.select(*cols))
+
+
+def layering_sink(out: str):
+    """``foreachBatch`` function: keyed records, topic texts, quarantined rejects."""
+    records_dir, topics_dir = _join(out, "records"), _join(out, "topics")
+    quarantine_dir, claims_dir = _join(out, "quarantine"), _join(out, "claims")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        lines = spread_small(batch.select("shard", "log_offset", "value"))
+        parsed = parse_app_log(lines, keep_value=True).persist()
         try:
-            good = batch.where(F.col("parsed"))
-            records = layered_records(good.drop("parsed")).persist()
-            write_batch(records.select(*RECORD_COLUMNS, F.lit(False).alias("_deleted")), out_dir, batch_id)
+            msgs = parsed.where(F.col("parsed")).select(*_PARSED)
+            records = layered_records(repair_batch(msgs, claims_dir, batch_id)).persist()
+            write_batch(records.select(*RECORD_COLUMNS, F.lit(False).alias("_deleted")), records_dir, batch_id)
             topic = F.create_map(*[x for k, v in TOPICS.items() for x in (F.lit(k), F.lit(v))])[F.col("stream")]
             key = F.concat_ws("-", F.col("shard").cast("string"), F.col("log_offset").cast("string"),
                               F.col("pos").cast("string"))
             publish(records.select(topic.alias("topic"), key.alias("key"), F.col("published").alias("value")),
                     topics_dir, batch_id)
-            write_batch(batch.where(~F.col("parsed")).select("shard", "log_offset", "value"),
+            write_batch(parsed.where(~F.col("parsed")).select("shard", "log_offset", "value"),
                         quarantine_dir, batch_id)
             records.unpersist()
         finally:
-            batch.unpersist()
+            parsed.unpersist()
     return sink
-
-
-def layering_stream(lines: DataFrame) -> DataFrame:
-    """Parsed, de-duplicated and repaired messages of a landed app-log stream (``parsed`` marks
-    JSON objects; the others are kept only to be quarantined)."""
-    parsed = parse_app_log(lines.select("shard", "log_offset", "value"), keep_value=True)
-    good = parsed.where(F.col("parsed"))
-    bad = parsed.where(~F.col("parsed")).select("shard", "log_offset", F.lit(None).cast("string").alias("mid"),
-                                                F.lit(None).cast("bigint").alias("ts"), "value",
-                                                F.lit(None).cast("string").alias("is_new_raw"),
-                                                F.lit(None).cast("string").alias("is_new"),
-                                                F.lit(False).alias("parsed"))
-    repaired = repair_stream(good).withColumn("parsed", F.lit(True))
-    return repaired.unionByName(bad)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.session import _join
+from rillflow.session import _join, path_exists
 
 DELETED = "_deleted"
 BATCH = "batch_id"
@@ -31,10 +31,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
 
 def has_batches(spark: SparkSession, path: str) -> bool:
     """Whether any micro-batch has been written under ``path``."""
+    if not path_exists(spark, path):
+        return False
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(_join(path, f"{BATCH}=*")))) > 0
+    pattern = jvm.org.apache.hadoop.fs.Path(_join(path, f"{BATCH}=*"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
