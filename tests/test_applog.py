@@ -28,6 +28,7 @@ def _lines(spark, values):
 
 
 def test_parse_edge_cases(spark):
+    # made-up messages for the test, several deliberately malformed
     values = ['{"common":{"mid":"m"},"ts":"12","start":{}}', '[1]', '{"ts":1.5,"displays":[null,{}]}',
               '{"common":"x","ts":7,"start":{"a":1}}', '{"ts":12', None]
     got = {r.log_offset: r for r in ops.json_log_scan(_lines(spark, values)).collect()}
@@ -39,6 +40,7 @@ def test_parse_edge_cases(spark):
 
 
 def test_repair_keeps_first_claim_only(spark):
+    # made-up messages for the test
     values = ['{"common":{"mid":"a","is_new":"0"},"ts":1}', '{"common":{"mid":"a","is_new":"1"},"ts":2}',
               '{"common":{"mid":"a","is_new":"1"},"ts":3}', '{"common":{"mid":"a","is_new":null},"ts":4}',
               '{"common":{"mid":"b","is_new":"1"},"ts":86400000}',
