@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.functions import text as text_fn
 from rillflow.functions.time import DEFAULT_NOW, day_label, epoch_to_instant
 from rillflow.operators import ads, applog, binlog, control, payments, routing, sensors, tracking, windows
 from rillflow.operators.filters import unique_copies
@@ -437,3 +438,59 @@ def trailing_revenue_stream(spark: SparkSession, folder: str, out: str, max_file
     changes = cdc_stream.change_stream(stream_table(spark, folder, "db_changes", max_files), ["order_copy"])
     run_until_caught_up(changes, _join(out, "_checkpoint"), sink=cdc_stream.trailing_revenue_sink(out))
     return read_latest(spark, _join(out, "result"), ["id"], ["id", "t", "groupbase", "sum_cost"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Windowed streams with watermarks
+# ---------------------------------------------------------------------------------------------
+
+def tumbling_sum_stream(spark: SparkSession, folder: str, out: str, size: str = "10 seconds",
+                        delay: str = "20 seconds", max_files: int | None = None) -> DataFrame:
+    """Tumbling sums on a readings stream; a window is emitted once the watermark passes its end."""
+    stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
+    timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
+    run_until_caught_up(window_sum(timed, "event_ts", "vc", size), _join(out, "_checkpoint"),
+                        path=_join(out, "data"))
+    return spark.read.parquet(_join(out, "data"))
+
+
+def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5 seconds",
+                       delay: str = "20 seconds", max_files: int | None = None) -> DataFrame:
+    """Keyless event-time sessions on a readings stream.
+
+    Spark's streaming session windows need a grouping key, so a constant key stands in; that puts
+    every session of the stream in one state partition, which is why the batch form
+    (:func:`rillflow.operators.windows.session_sum`) is the one to use at scale, or a real key.
+    """
+    stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
+    timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
+    # A column-derived constant; a literal key would be folded away by the optimizer.
+    one_key = (F.col("ts") * 0).alias("__all")
+    sessions = (timed.groupBy(one_key, F.session_window("event_ts", gap).alias("w"))
+                     .agg(F.sum("vc").cast("bigint").alias("total"))
+                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total"))
+    run_until_caught_up(sessions, _join(out, "_checkpoint"), path=_join(out, "data"))
+    return spark.read.parquet(_join(out, "data"))
+
+
+def window_join_stream(spark: SparkSession, folder: str, out: str, size_s: int = 5,
+                       max_files: int | None = None) -> DataFrame:
+    """Pay/receipt pairs per tumbling window joined as two streams (an inner stream-stream join)."""
+    orders = stream_table(spark, folder, "order_events", max_files)
+    receipts = stream_table(spark, folder, "receipts", max_files)
+    pairs = payments.window_join(orders, receipts, size_s)
+    run_until_caught_up(pairs, _join(out, "_checkpoint"), path=_join(out, "data"))
+    return spark.read.parquet(_join(out, "data"))
+
+
+def sliding_token_count_stream(spark: SparkSession, folder: str, out: str, size: str = "10 seconds",
+                               slide: str = "5 seconds") -> DataFrame:
+    """Token counts per processing-time sliding window over a documents stream: each micro-batch's
+    tokens are stamped with the batch's processing time."""
+    docs = stream_table(spark, folder, "documents").select("doc_id", "text")
+    tokens = text_fn.tokenize(docs, "text", keep=["doc_id"]).withColumn("time", F.current_timestamp())
+    counts = windows.sliding_count(tokens, "time", "token", size, slide)
+    result = _join(out, "counts")
+    run_until_caught_up(counts, _join(out, "_checkpoint"), output_mode="update",
+                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    return read_latest(spark, result, ["window_start", "token"], ["window_start", "window_end", "token", "n"])

@@ -169,3 +169,19 @@ def test_tracking_job_counters_add_up(spark, odd):
     streams.tracking_etl(spark, root, out, max_files=1)
     sums = spark.read.parquet(os.path.join(out, "counters")).drop("batch_id").groupBy().sum().collect()[0]
     assert tuple(sums) == tuple(tracking.etl_counters(spark, odd).collect()[0])
+
+
+def test_windowed_streams(spark, odd, sf001):
+    from rillflow.plans import payments
+    tum = streams.tumbling_sum_stream(spark, odd, work_dir(spark, "tum"))
+    batch = {tuple(r) for r in sensors.tumbling_sum(spark, odd).collect()}
+    got = {tuple(r) for r in tum.collect()}
+    assert got <= batch and len(got) >= len(batch) - 5
+    ses = {tuple(r) for r in streams.session_sum_stream(spark, odd, work_dir(spark, "ses")).collect()}
+    assert ses <= {tuple(r) for r in sensors.session_sum(spark, odd).collect()}
+    wj = streams.window_join_stream(spark, odd, work_dir(spark, "wj"))
+    assert {tuple(r) for r in wj.collect()} == {tuple(r) for r in payments.window_join(spark, odd).collect()}
+    slide = streams.sliding_token_count_stream(spark, sf001, work_dir(spark, "slide"))
+    from rillflow.plans import text
+    tokens = text.tokenize(spark, sf001).count()
+    assert sum(r.n for r in slide.collect()) == 2 * tokens
