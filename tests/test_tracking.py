@@ -123,3 +123,14 @@ def test_wide_row_shape(spark, folder):
     assert sorted((x.recv_id, x.idx) for x in rows) == sorted(kept)
     assert {x.project for x in rows} <= {"parents_product"}
     assert all(x.dt == "2025-03-17" and x.hour == "00" for x in rows)
+
+
+SQL_CASES = ["TRACKING_EXPLODE", "TIME_RANGE_FILTER", "SCRUB_TEXT_COLUMNS", "NORMALIZE_DEVICE_COLUMNS",
+             "CAMPAIGN_CODE_SPLIT", "PRODUCT_ID_RESOLVE", "JSON_PROPERTY_COLUMNS", "DIM_ENRICH", "ETL_COUNTERS",
+             "TRACKING_EVENT_HOURLY_COUNTS"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_matches_sql(spark, folder, name):
+    from tests.oracle import assert_same_rows
+    assert_same_rows(getattr(tracking, name.lower())(spark, folder), folder, getattr(tracking, name + "_SQL"))
