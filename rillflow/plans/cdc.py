@@ -166,3 +166,72 @@ def binlog_dml_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def binlog_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return binlog.binlog_flatten(read_table(spark, folder, "topic_msgs", spread=True))
+
+
+# One delimited line per non-null changed row of each binlog message.
+BINLOG_FLATTEN_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, shard, log_offset) shard, log_offset,
+                  CASE WHEN json_valid(value) THEN value END AS v
+           FROM topic_msgs WHERE topic = 'ods_binlog'),
+b AS (SELECT shard, log_offset, v,
+             coalesce(json_extract_string(v, '$.id'), 'null') || ',' || coalesce(json_extract_string(v, '$.es'), 'null')
+             || ',' || coalesce(json_extract_string(v, '$.ts'), 'null') || ',' || coalesce(json_extract_string(v, '$.type'), 'null')
+             || '-->' || coalesce(json_extract_string(v, '$.sqlType.id'), 'null') AS head,
+             json_extract(v, '$.data[*]') AS rows
+      FROM m WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.isDdl') = 'BOOLEAN'
+                   AND NOT CAST(json_extract(v, '$.isDdl') AS BOOLEAN)),
+r AS (SELECT shard, log_offset, head, CAST(i AS INTEGER) AS row_pos, rows[i + 1] AS e
+      FROM b, range(CASE WHEN rows IS NULL THEN 0 ELSE len(rows) END) AS t(i))
+SELECT shard, log_offset, row_pos,
+       head || array_to_string(list_transform(range(len(json_keys(e))), lambda j:
+           ',' || json_keys(e)[j + 1] || '-->' || coalesce(json_extract_string(json_extract(e, '$.*')[j + 1], '$'), 'null')), '')
+       AS line
+FROM r WHERE json_type(e) <> 'NULL'
+"""
+
+# Binlog lines with the UTC day of the message's business time.
+BINLOG_ARCHIVE_JOB_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, shard, log_offset) shard, log_offset,
+                  CASE WHEN json_valid(value) THEN value END AS v
+           FROM topic_msgs WHERE topic = 'ods_binlog'),
+b AS (SELECT v,
+             coalesce(json_extract_string(v, '$.id'), 'null') || ',' || coalesce(json_extract_string(v, '$.es'), 'null')
+             || ',' || coalesce(json_extract_string(v, '$.ts'), 'null') || ',' || coalesce(json_extract_string(v, '$.type'), 'null')
+             || '-->' || coalesce(json_extract_string(v, '$.sqlType.id'), 'null') AS head,
+             json_extract(v, '$.data[*]') AS rows, TRY_CAST(json_extract_string(v, '$.es') AS BIGINT) AS es
+      FROM m WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.isDdl') = 'BOOLEAN'
+                   AND NOT CAST(json_extract(v, '$.isDdl') AS BOOLEAN)),
+r AS (SELECT head, es, rows[i + 1] AS e FROM b, range(CASE WHEN rows IS NULL THEN 0 ELSE len(rows) END) AS t(i))
+SELECT strftime(make_timestamp(es * 1000), '%Y-%m-%d') AS dt,
+       head || array_to_string(list_transform(range(len(json_keys(e))), lambda j:
+           ',' || json_keys(e)[j + 1] || '-->' || coalesce(json_extract_string(json_extract(e, '$.*')[j + 1], '$'), 'null')), '')
+       AS line
+FROM r WHERE json_type(e) <> 'NULL'
+"""
+
+# Current orders with the chosen status, as stored text, stamped with the fixed processing time.
+CDC_SNAPSHOT_JOB_SQL = """
+WITH c AS (SELECT DISTINCT ON (binlog_file, binlog_pos, row_in_event) * FROM db_changes WHERE tbl = 'order_info'),
+l AS (SELECT * FROM (
+        SELECT *, coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS k,
+               row_number() OVER (PARTITION BY coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id'))
+                                  ORDER BY binlog_file DESC, binlog_pos DESC, row_in_event DESC) AS rn
+        FROM c) WHERE rn = 1 AND op <> 'd')
+SELECT k AS id, json_extract_string(after, '$.user_id') AS user_id, json_extract_string(after, '$.order_status') AS order_status,
+       json_extract_string(after, '$.total_amount') AS total_amount, TIMESTAMP '2025-03-17 00:00:00' AS proc_ts
+FROM l WHERE json_extract_string(after, '$.order_status') = '1'
+"""
+
+# The keyed order table after every change: text columns of the current after image.
+JDBC_UPSERT_SINK_SQL = """
+WITH c AS (SELECT DISTINCT ON (binlog_file, binlog_pos, row_in_event) * FROM db_changes WHERE tbl = 'order_info'),
+l AS (SELECT * FROM (
+        SELECT *, coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS k,
+               row_number() OVER (PARTITION BY coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id'))
+                                  ORDER BY binlog_file DESC, binlog_pos DESC, row_in_event DESC) AS rn
+        FROM c) WHERE rn = 1 AND op <> 'd' AND k IS NOT NULL)
+SELECT k AS id, json_extract_string(after, '$.user_id') AS user_id, json_extract_string(after, '$.create_time') AS create_time,
+       json_extract_string(after, '$.operate_time') AS operate_time, json_extract_string(after, '$.province_id') AS province_id,
+       json_extract_string(after, '$.order_status') AS order_status, json_extract_string(after, '$.total_amount') AS total_amount
+FROM l
+"""

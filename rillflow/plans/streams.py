@@ -494,3 +494,17 @@ def sliding_token_count_stream(spark: SparkSession, folder: str, out: str, size:
     run_until_caught_up(counts, _join(out, "_checkpoint"), output_mode="update",
                         sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
     return read_latest(spark, result, ["window_start", "token"], ["window_start", "window_end", "token", "n"])
+
+
+# Every distinct landed app-log message, unchanged.
+TOPIC_SOURCE_SQL = """
+SELECT DISTINCT ON (shard, log_offset) shard, log_offset, CAST(timezone('UTC', recv_ts) AS TIMESTAMP) AS recv_ts, value
+FROM app_log_lines
+"""
+
+# Every reading with a time, as an id,ts,vc line in the folder of its UTC day.
+BUCKETED_FILE_SINK_SQL = """
+SELECT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS dt,
+       id || ',' || CAST(ts AS VARCHAR) || ',' || coalesce(CAST(vc AS VARCHAR), '') AS line
+FROM sensor_readings WHERE ts IS NOT NULL
+"""

@@ -118,6 +118,9 @@ SELECT (SELECT count(*) FROM tracking_envelopes) AS raw_envelopes,
        (SELECT count(*) FROM e WHERE {_IN_RANGE_SQL} AND NOT {_SHORT_SKU_SQL}) AS kept_events
 """
 
+# Event rows loaded into the analytics table.
+BATCHED_OLAP_SINK_SQL = _EVENTS_SQL + "SELECT recv_id, idx, time, event FROM e"
+
 # Kept events and distinct devices per UTC hour and scrubbed event name.
 TRACKING_EVENT_HOURLY_COUNTS_SQL = _EVENTS_SQL + f"""
 SELECT strftime(make_timestamp(time * 1000), '%Y-%m-%d %H') AS hour, {_scrub_sql('event')} AS event_clean,
