@@ -140,3 +140,31 @@ def daily_new_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_display_counts(spark: SparkSession, folder: str) -> DataFrame:
     return applog.page_display_counts(_lines(spark, folder))
+
+
+# Published start, page and display records of the layering job, with repaired flags.
+APP_LOG_LAYERING_JOB_SQL = _PARSED_SQL + """,
+r AS (
+  SELECT shard, log_offset,
+         CASE WHEN mid IS NOT NULL AND ts IS NOT NULL AND is_new_raw = '1'
+                   AND coalesce(sum(CASE WHEN is_new_raw = '1' THEN 1 ELSE 0 END) OVER (
+                         PARTITION BY mid, (ts IS NOT NULL) ORDER BY ts, shard, log_offset
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0
+              THEN '0' ELSE is_new_raw END AS is_new
+  FROM p
+),
+d AS (
+  SELECT shard, log_offset, CAST(i AS INTEGER) AS pos, arr[i + 1] AS e
+  FROM (SELECT shard, log_offset, json_extract(value, '$.displays[*]') AS arr FROM p
+        WHERE NOT coalesce(start_keys > 0, false) AND json_type(value, '$.displays') = 'ARRAY'),
+       range(len(arr)) AS t(i)
+)
+SELECT CASE WHEN coalesce(p.start_keys > 0, false) THEN 'start' ELSE 'page' END AS stream, p.shard, p.log_offset,
+       -1 AS pos, p.mid, r.is_new, p.page_id
+FROM p JOIN r ON p.shard = r.shard AND p.log_offset = r.log_offset
+UNION ALL
+SELECT 'display' AS stream, d.shard, d.log_offset, d.pos, p.mid, r.is_new, p.page_id
+FROM d JOIN p ON d.shard = p.shard AND d.log_offset = p.log_offset
+       JOIN r ON d.shard = r.shard AND d.log_offset = r.log_offset
+WHERE json_type(d.e) <> 'NULL'
+"""
