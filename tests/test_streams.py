@@ -127,3 +127,14 @@ def test_order_wide_job_equals_batch_join(spark, odd):
         got = streams.order_wide_upsert(spark, root, out, max_files=1)
     want = {tuple(r) for r in cdc.paid_order_wide(spark, odd).collect()}
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_topic_stream_bounded_dedupe(spark, odd):
+    from rillflow.sources import topics
+    from rillflow.streaming.sinks import run_until_caught_up
+    out = work_dir(spark, "bounded-dedupe")
+    stream = topics.read_topic_stream(spark, odd, "app_log_lines", dedupe_within="1 day")
+    run_until_caught_up(stream, os.path.join(out, "_checkpoint"), path=os.path.join(out, "data"))
+    got = spark.read.parquet(os.path.join(out, "data"))
+    pdf = pd.read_parquet(f"{odd}/app_log_lines.parquet")
+    assert got.count() == len(pdf.drop_duplicates(["shard", "log_offset"]))
