@@ -16,7 +16,7 @@ from rillflow.functions.time import DEFAULT_NOW, day_label, epoch_to_instant
 from rillflow.operators import ads, applog, binlog, control, payments, routing, sensors, tracking, windows
 from rillflow.operators.filters import unique_copies
 from rillflow.operators.windows import window_sum
-from rillflow.session import _join, work_dir
+from rillflow.session import join_path, work_dir
 from rillflow.sources import dimensions, files, jdbc, olap, topics
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.streaming import applog as applog_stream
@@ -36,9 +36,9 @@ STREAM_SQL_QUERY_SQL = "SELECT reading_id, id, ts, vc FROM sensor_readings WHERE
 def consume_topic(spark: SparkSession, folder: str, table: str, out: str, start: str = "earliest",
                   max_files: int | None = None) -> DataFrame:
     """Consumes a landed topic into Parquet files under ``out`` (resumable) and reads them back."""
-    ckpt = _join(out, "_checkpoint")
+    ckpt = join_path(out, "_checkpoint")
     stream = topics.read_topic_stream(spark, folder, table, start=start, checkpoint=ckpt, max_files=max_files)
-    data = _join(out, "data")
+    data = join_path(out, "data")
     run_until_caught_up(stream, ckpt, path=data)
     return spark.read.parquet(data)
 
@@ -64,12 +64,12 @@ def topic_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None =
 
 def app_log_layering(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
     """Runs (or resumes) the layering job into ``out`` and returns the keyed records."""
-    ckpt = _join(out, "_checkpoint")
+    ckpt = join_path(out, "_checkpoint")
     # Every output is keyed by message, so replays need no streaming de-duplication state.
     lines = topics.read_topic_stream(spark, folder, "app_log_lines", checkpoint=ckpt, max_files=max_files,
                                      dedupe=False)
     run_until_caught_up(lines, ckpt, sink=applog_stream.layering_sink(out))
-    return read_latest(spark, _join(out, "records"), applog_stream.RECORD_KEYS, applog_stream.RECORD_COLUMNS)
+    return read_latest(spark, join_path(out, "records"), applog_stream.RECORD_KEYS, applog_stream.RECORD_COLUMNS)
 
 
 def app_log_layering_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +83,8 @@ def stream_sql_query(spark: SparkSession, folder: str, sql: str = DEFAULT_READIN
     stream.createOrReplaceTempView(view)
     result = spark.sql(sql)
     out = work_dir(spark, "stream_sql")
-    run_until_caught_up(result, _join(out, "_checkpoint"), path=_join(out, "data"))
-    return spark.read.parquet(_join(out, "data"))
+    run_until_caught_up(result, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    return spark.read.parquet(join_path(out, "data"))
 
 
 def event_time_watermark(spark: SparkSession, folder: str, delay: str = "20 seconds",
@@ -99,8 +99,8 @@ def event_time_watermark(spark: SparkSession, folder: str, delay: str = "20 seco
     timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
     sums = window_sum(timed, "event_ts", "vc", size)
     out = work_dir(spark, "watermark")
-    run_until_caught_up(sums, _join(out, "_checkpoint"), path=_join(out, "data"))
-    return spark.read.parquet(_join(out, "data"))
+    run_until_caught_up(sums, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    return spark.read.parquet(join_path(out, "data"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -115,7 +115,7 @@ def cdc_snapshot(spark: SparkSession, folder: str, out: str, status: str = "1",
                  now=DEFAULT_NOW, max_files: int | None = None) -> DataFrame:
     """Streams ``order_info`` changes into its current state and keeps rows with ``status``."""
     snap = cdc_stream.snapshot_dir(out)
-    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), _join(out, "_checkpoint"),
+    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), join_path(out, "_checkpoint"),
                         sink=cdc_stream.snapshot_sink(snap, cdc_stream.ORDER_INFO_TEXT))
     return cdc_stream.snapshot_with_status(spark, snap, status, now)
 
@@ -127,9 +127,9 @@ def cdc_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
 def jdbc_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
                 table: str = "order_info", max_files: int | None = None) -> DataFrame:
     """Streams ``order_info`` changes into a database table keyed by ``id`` and reads it back."""
-    db = db or jdbc.embedded_database(_join(out, "db"))
+    db = db or jdbc.embedded_database(join_path(out, "db"))
     sink = cdc_stream.jdbc_upsert_sink(db, table, cdc_stream.ORDER_INFO_TEXT)
-    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), _join(out, "_checkpoint"),
+    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), join_path(out, "_checkpoint"),
                         sink=sink, options={"maxFilesPerTrigger": max_files} if max_files else None)
     return jdbc.read_keyed(spark, db, table, cdc_stream.ORDER_INFO_TEXT)
 
@@ -141,9 +141,9 @@ def jdbc_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
 def order_wide_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
                       paid: str = "1", max_files: int | None = None) -> DataFrame:
     """Streams the order changelog and keeps the paid-order wide table current in a database."""
-    db = db or jdbc.embedded_database(_join(out, "db"))
+    db = db or jdbc.embedded_database(join_path(out, "db"))
     changes = _order_changes(spark, folder, ["order_info", "order_detail"], max_files)
-    run_until_caught_up(changes, _join(out, "_checkpoint"), sink=cdc_stream.order_wide_sink(db, paid))
+    run_until_caught_up(changes, join_path(out, "_checkpoint"), sink=cdc_stream.order_wide_sink(db, paid))
     return jdbc.read_keyed(spark, db, "order_wide", cdc_stream.WIDE_COLUMNS)
 
 
@@ -188,7 +188,7 @@ def dim_table_sink(spark: SparkSession, folder: str, db: jdbc.Database | None =
     """Creates each dimension table and merges the change messages routed to it, keyed by its rule's
     primary key; returns the tables read back as ``(sink_table, pk, data)``."""
     msgs, rules = read_table(spark, folder, "topic_msgs", spread=True), read_table(spark, folder, "routing_rules")
-    db = db or jdbc.embedded_database(_join(work_dir(spark, "dimensions"), "db"))
+    db = db or jdbc.embedded_database(join_path(work_dir(spark, "dimensions"), "db"))
     rows = routing.dimension_rows_with_order(msgs, rules)
     tables = load_dimensions(spark, rows, rules, db)
     return read_dimensions(spark, db, tables)
@@ -198,10 +198,10 @@ def db_layering(spark: SparkSession, folder: str, out: str, db: jdbc.Database |
                 max_files: int | None = None) -> DataFrame:
     """Consumes the change topic, routes messages by the current rules and writes dimension tables
     and fact topics; returns the routed messages. Rules are re-read for every micro-batch."""
-    db = db or jdbc.embedded_database(_join(out, "db"))
-    ckpt = _join(out, "_checkpoint")
+    db = db or jdbc.embedded_database(join_path(out, "db"))
+    ckpt = join_path(out, "_checkpoint")
     stream = topics.read_topic_stream(spark, folder, "topic_msgs", checkpoint=ckpt, max_files=max_files)
-    routed_dir, topics_dir = _join(out, "routed"), _join(out, "topics")
+    routed_dir, topics_dir = join_path(out, "routed"), join_path(out, "topics")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rules = read_table(spark, folder, "routing_rules")
@@ -232,14 +232,14 @@ def db_layering_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def binlog_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
     """Archives flattened binlog rows as text in day folders (by business time); reads them back."""
-    ckpt = _join(out, "_checkpoint")
+    ckpt = join_path(out, "_checkpoint")
     stream = topics.read_topic_stream(spark, folder, "topic_msgs", checkpoint=ckpt, max_files=max_files)
     lines = binlog.archive_lines(stream)
-    q = files.stream_day_buckets(lines, _join(out, "archive"), ckpt, available_now=True)
+    q = files.stream_day_buckets(lines, join_path(out, "archive"), ckpt, available_now=True)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return files.read_day_buckets(spark, _join(out, "archive"))
+    return files.read_day_buckets(spark, join_path(out, "archive"))
 
 
 def binlog_archive_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +252,7 @@ def bucketed_file_sink(spark: SparkSession, folder: str) -> DataFrame:
     lines = readings.select(day_label("ts").alias("dt"),
                             F.concat_ws(",", F.col("id"), F.col("ts").cast("string"),
                                         F.coalesce(F.col("vc").cast("string"), F.lit(""))).alias("line"))
-    path = _join(work_dir(spark, "day_buckets"), "files")
+    path = join_path(work_dir(spark, "day_buckets"), "files")
     files.write_day_buckets(lines, path)
     return files.read_day_buckets(spark, path)
 
@@ -260,7 +260,7 @@ def bucketed_file_sink(spark: SparkSession, folder: str) -> DataFrame:
 def jdbc_append_sink(spark: SparkSession, folder: str, db: jdbc.Database | None = None,
                      table: str = "sensor_readings") -> DataFrame:
     """Inserts every reading into a database table and reads the table back."""
-    db = db or jdbc.embedded_database(_join(work_dir(spark, "jdbc_append"), "db"))
+    db = db or jdbc.embedded_database(join_path(work_dir(spark, "jdbc_append"), "db"))
     jdbc.append(read_table(spark, folder, "sensor_readings"), db, table)
     return jdbc.jdbc_scan(spark, db, table=table, to_camel=False, partition_column="reading_id")
 
@@ -268,9 +268,9 @@ def jdbc_append_sink(spark: SparkSession, folder: str, db: jdbc.Database | None
 def jdbc_append_stream(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
                        table: str = "sensor_readings", max_files: int | None = None) -> DataFrame:
     """The streaming form: every micro-batch of readings is appended (at-least-once)."""
-    db = db or jdbc.embedded_database(_join(out, "db"))
+    db = db or jdbc.embedded_database(join_path(out, "db"))
     stream = stream_table(spark, folder, "sensor_readings", max_files)
-    run_until_caught_up(stream, _join(out, "_checkpoint"), sink=lambda df, _: jdbc.append(df, db, table))
+    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=lambda df, _: jdbc.append(df, db, table))
     return jdbc.jdbc_scan(spark, db, table=table, to_camel=False)
 
 
@@ -279,8 +279,8 @@ def batched_olap(spark: SparkSession, folder: str, out: str, max_rows: int = ola
     """Loads tracking events into the analytics store in micro-batches and reads the table back."""
     env = stream_table(spark, folder, "tracking_envelopes", max_files)
     events = tracking.tracking_events(env).select("recv_id", "idx", "time", "event")
-    table = _join(out, "table")
-    run_until_caught_up(events, _join(out, "_checkpoint"), sink=olap.bulk_loader(table, max_rows=max_rows))
+    table = join_path(out, "table")
+    run_until_caught_up(events, join_path(out, "_checkpoint"), sink=olap.bulk_loader(table, max_rows=max_rows))
     return olap.read_loaded(spark, table)
 
 
@@ -300,7 +300,7 @@ def tracking_etl(spark: SparkSession, folder: str, out: str, now=DEFAULT_NOW,
     env = stream_table(spark, folder, "tracking_envelopes", max_files)
     rows = tracking.parse_elements(tracking.envelope_rows(env))
     observed = rows.observe("tracking_counters", *tracking.counter_columns(now))
-    table, counters = _join(out, "table"), _join(out, "counters")
+    table, counters = join_path(out, "table"), join_path(out, "counters")
     dim = DimensionCache(lambda: read_table(spark, folder, "product_dim"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -310,7 +310,7 @@ def tracking_etl(spark: SparkSession, folder: str, out: str, now=DEFAULT_NOW,
         write_batch(batch.agg(*tracking.counter_columns(now)), counters, batch_id)
         batch.unpersist()
 
-    run_until_caught_up(observed, _join(out, "_checkpoint"), sink=sink)
+    run_until_caught_up(observed, join_path(out, "_checkpoint"), sink=sink)
     return olap.read_loaded(spark, table)
 
 
@@ -339,8 +339,8 @@ def running_record_count_stream(spark: SparkSession, folder: str, out: str, keys
     """Streaming record counts per key; counts live in the checkpointed state and survive restarts."""
     stream = stream_table(spark, folder, "sensor_readings", max_files)
     counts = sensors.running_record_count(stream, keys)
-    result = _join(out, "counts")
-    run_until_caught_up(counts, _join(out, "_checkpoint"), output_mode="update",
+    result = join_path(out, "counts")
+    run_until_caught_up(counts, join_path(out, "_checkpoint"), output_mode="update",
                         sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
     return read_latest(spark, result, list(keys), [*keys, "n"])
 
@@ -348,8 +348,8 @@ def running_record_count_stream(spark: SparkSession, folder: str, out: str, keys
 def ad_click_count_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
     """Streaming click counts per province and ad, updated every trigger and resumable."""
     counts = ads.ad_click_count(stream_table(spark, folder, "ad_clicks", max_files))
-    result = _join(out, "counts")
-    run_until_caught_up(counts, _join(out, "_checkpoint"), output_mode="update",
+    result = join_path(out, "counts")
+    run_until_caught_up(counts, join_path(out, "_checkpoint"), output_mode="update",
                         sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
     return read_latest(spark, result, ["province", "ad_id"], ["province", "ad_id", "clicks"])
 
@@ -362,7 +362,7 @@ def resumable_jump_alerts(spark: SparkSession, topic_folder: str, out: str, thre
     """
     stream = stream_table(spark, topic_folder, "sensor_lines", max_files)
     parsed = sensor_stream.parse_lines(stream)
-    run_until_caught_up(parsed, _join(out, "_checkpoint"), sink=sensor_stream.alert_sink(out, threshold))
+    run_until_caught_up(parsed, join_path(out, "_checkpoint"), sink=sensor_stream.alert_sink(out, threshold))
     return sensor_stream.read_alerts(spark, out)
 
 
@@ -376,8 +376,8 @@ def payment_reconcile_stream(spark: SparkSession, folder: str, out: str, expire_
     pays = payments.pays(stream_table(spark, folder, "order_events", max_files))
     receipts = payments.receipts_with_id(stream_table(spark, folder, "receipts", max_files))
     matches = payment_stream.reconcile_stream(payment_stream.tagged(pays, receipts), expire_after_ms)
-    result = _join(out, "matches")
-    run_until_caught_up(matches, _join(out, "_checkpoint"), sink=lambda df, bid: write_batch(df, result, bid))
+    result = join_path(out, "matches")
+    run_until_caught_up(matches, join_path(out, "_checkpoint"), sink=lambda df, bid: write_batch(df, result, bid))
     return read_latest(spark, result, ["pay_line_no"], payment_stream.MATCH_COLUMNS)
 
 
@@ -386,7 +386,7 @@ def readings_recomputed(spark: SparkSession, folder: str, out: str, operator, re
     """Keeps ``operator`` over a readings stream exact by recomputing the sensors each batch touches."""
     stream = stream_table(spark, folder, "sensor_readings", max_files)
     sink = recompute.recompute_sink(out, operator, ["id"], result_key, ["reading_id"])
-    run_until_caught_up(stream, _join(out, "_checkpoint"), sink=sink)
+    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
     return recompute.read_result(spark, out, result_key, columns)
 
 
@@ -415,14 +415,14 @@ def rising_alert_stream(spark: SparkSession, folder: str, out: str, max_files: i
 def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
     """Labels a readings stream by the control table as it stands at each micro-batch."""
     stream = stream_table(spark, folder, "sensor_readings", max_files)
-    result = _join(out, "modes")
+    result = join_path(out, "modes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         controls = read_table(spark, folder, "control_signals")
         modes = control.control_switch(batch, controls).withColumn("_deleted", F.lit(False))
         write_batch(modes, result, batch_id)
 
-    run_until_caught_up(stream, _join(out, "_checkpoint"), sink=sink)
+    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
     return read_latest(spark, result, ["reading_id"], ["reading_id", "mode"])
 
 
@@ -436,8 +436,8 @@ def log_split_outputs(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def trailing_revenue_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
     """Trailing revenue kept exact over a stream of revenue-order changes."""
     changes = cdc_stream.change_stream(stream_table(spark, folder, "db_changes", max_files), ["order_copy"])
-    run_until_caught_up(changes, _join(out, "_checkpoint"), sink=cdc_stream.trailing_revenue_sink(out))
-    return read_latest(spark, _join(out, "result"), ["id"], ["id", "t", "groupbase", "sum_cost"])
+    run_until_caught_up(changes, join_path(out, "_checkpoint"), sink=cdc_stream.trailing_revenue_sink(out))
+    return read_latest(spark, join_path(out, "result"), ["id"], ["id", "t", "groupbase", "sum_cost"])
 
 
 # ---------------------------------------------------------------------------------------------
@@ -449,9 +449,9 @@ def tumbling_sum_stream(spark: SparkSession, folder: str, out: str, size: str =
     """Tumbling sums on a readings stream; a window is emitted once the watermark passes its end."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
     timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
-    run_until_caught_up(window_sum(timed, "event_ts", "vc", size), _join(out, "_checkpoint"),
-                        path=_join(out, "data"))
-    return spark.read.parquet(_join(out, "data"))
+    run_until_caught_up(window_sum(timed, "event_ts", "vc", size), join_path(out, "_checkpoint"),
+                        path=join_path(out, "data"))
+    return spark.read.parquet(join_path(out, "data"))
 
 
 def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5 seconds",
@@ -469,8 +469,8 @@ def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5
     sessions = (timed.groupBy(one_key, F.session_window("event_ts", gap).alias("w"))
                      .agg(F.sum("vc").cast("bigint").alias("total"))
                      .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total"))
-    run_until_caught_up(sessions, _join(out, "_checkpoint"), path=_join(out, "data"))
-    return spark.read.parquet(_join(out, "data"))
+    run_until_caught_up(sessions, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    return spark.read.parquet(join_path(out, "data"))
 
 
 def window_join_stream(spark: SparkSession, folder: str, out: str, size_s: int = 5,
@@ -479,8 +479,8 @@ def window_join_stream(spark: SparkSession, folder: str, out: str, size_s: int =
     orders = stream_table(spark, folder, "order_events", max_files)
     receipts = stream_table(spark, folder, "receipts", max_files)
     pairs = payments.window_join(orders, receipts, size_s)
-    run_until_caught_up(pairs, _join(out, "_checkpoint"), path=_join(out, "data"))
-    return spark.read.parquet(_join(out, "data"))
+    run_until_caught_up(pairs, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    return spark.read.parquet(join_path(out, "data"))
 
 
 def sliding_token_count_stream(spark: SparkSession, folder: str, out: str, size: str = "10 seconds",
@@ -490,8 +490,8 @@ def sliding_token_count_stream(spark: SparkSession, folder: str, out: str, size:
     docs = stream_table(spark, folder, "documents").select("doc_id", "text")
     tokens = text_fn.tokenize(docs, "text", keep=["doc_id"]).withColumn("time", F.current_timestamp())
     counts = windows.sliding_count(tokens, "time", "token", size, slide)
-    result = _join(out, "counts")
-    run_until_caught_up(counts, _join(out, "_checkpoint"), output_mode="update",
+    result = join_path(out, "counts")
+    run_until_caught_up(counts, join_path(out, "_checkpoint"), output_mode="update",
                         sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
     return read_latest(spark, result, ["window_start", "token"], ["window_start", "window_end", "token", "n"])
 

@@ -61,10 +61,10 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of a job."""
     base = shared_dir(spark)
-    return _join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return join_path(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def _join(base: str, leaf: str) -> str:
+def join_path(base: str, leaf: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + leaf
     return os.path.join(base, leaf)

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.session import _join
+from rillflow.session import join_path
 
 
 def table_path(folder: str, name: str) -> str:
-    return _join(folder, f"{name}.parquet")
+    return join_path(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.applog import explode_displays, is_start, parse_app_log
-from rillflow.session import _join
+from rillflow.session import join_path
 from rillflow.sources.tables import spread_small
 from rillflow.sources.topics import publish
 from rillflow.streaming.sinks import read_batches, write_batch
@@ -93,8 +93,8 @@ def repair_batch(msgs: DataFrame, claims_dir: str, batch_id: int) -> DataFrame:
 
 def layering_sink(out: str):
     """``foreachBatch`` function: keyed records, topic texts, quarantined rejects."""
-    records_dir, topics_dir = _join(out, "records"), _join(out, "topics")
-    quarantine_dir, claims_dir = _join(out, "quarantine"), _join(out, "claims")
+    records_dir, topics_dir = join_path(out, "records"), join_path(out, "topics")
+    quarantine_dir, claims_dir = join_path(out, "quarantine"), join_path(out, "claims")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = spread_small(batch.select("shard", "log_offset", "value"))

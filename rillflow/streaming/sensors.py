@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import render
 from rillflow.operators.sensors import jump_alert
-from rillflow.session import _join
+from rillflow.session import join_path
 from rillflow.streaming.sinks import DELETED, has_batches, read_batches, read_latest, write_batch
 
 ALERT_COLUMNS = ["reading_id", "id", "ts", "vc", "prev_vc", "diff"]
@@ -34,7 +34,7 @@ def parse_lines(msgs: DataFrame) -> DataFrame:
 
 
 def alert_sink(out: str, threshold: int = 10):
-    readings_dir, alerts_dir = _join(out, "readings"), _join(out, "alerts")
+    readings_dir, alerts_dir = join_path(out, "readings"), join_path(out, "alerts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -54,4 +54,4 @@ def alert_sink(out: str, threshold: int = 10):
 
 
 def read_alerts(spark, out: str) -> DataFrame:
-    return read_latest(spark, _join(out, "alerts"), ["reading_id"], ALERT_COLUMNS)
+    return read_latest(spark, join_path(out, "alerts"), ["reading_id"], ALERT_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.session import _join, path_exists
+from rillflow.session import join_path, path_exists
 
 DELETED = "_deleted"
 BATCH = "batch_id"
@@ -26,7 +26,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(_join(path, f"{BATCH}={batch_id}"))
+    writer.parquet(join_path(path, f"{BATCH}={batch_id}"))
 
 
 def has_batches(spark: SparkSession, path: str) -> bool:
@@ -34,7 +34,7 @@ def has_batches(spark: SparkSession, path: str) -> bool:
     if not path_exists(spark, path):
         return False
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(_join(path, f"{BATCH}=*"))
+    pattern = jvm.org.apache.hadoop.fs.Path(join_path(path, f"{BATCH}=*"))
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
     return found is not None and len(found) > 0
 
@@ -43,7 +43,7 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("basePath", path).parquet(_join(path, f"{BATCH}=*"))
+    return reader.option("basePath", path).parquet(join_path(path, f"{BATCH}=*"))
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
