@@ -30,8 +30,9 @@ def parse_app_log(df: DataFrame, value: str = "value", keep_value: bool = False)
 
     ``parsed`` is true when ``value`` is a JSON object. ``ts`` is null unless it is a JSON integer.
     ``start_keys`` counts the members of ``start`` (null when it is not an object) and
-    ``display_count`` the entries of ``displays`` (null when it is not an array). The raw ``start``,
-    ``page`` and ``displays`` texts stay available as ``_start``, ``_page`` and ``_displays``.
+    ``display_count`` the entries of ``displays`` (null when it is not an array). The raw ``start``
+    and ``displays`` texts stay available as ``_start`` and ``_displays``. The parsed columns come
+    out of a generator (:func:`parsed_once`), so later filters never re-run the parsing.
     """
     strict = F.from_json(F.col(value), _TOP_STRICT, _CORRUPT)
     loose = F.from_json(F.col(value), _TOP_LOOSE, _CORRUPT)
@@ -39,7 +40,8 @@ def parse_app_log(df: DataFrame, value: str = "value", keep_value: bool = False)
     # Only messages whose ts is not an integer need the second, ts-free parse.
     strict_members = F.struct(*[F.col(f"__s.{m}").alias(m)
                                 for m in ("common", "start", "page", "displays", "_corrupt")])
-    top = top.withColumn("__t", F.when(F.col("__s").isNotNull() & F.col("__s._corrupt").isNull(), strict_members).otherwise(loose))
+    strict_ok = F.col("__s").isNotNull() & F.col("__s._corrupt").isNull()
+    top = top.withColumn("__t", F.when(strict_ok, strict_members).otherwise(loose))
     parsed = F.col("__t").isNotNull() & F.col("__t._corrupt").isNull()
     common = F.from_json(F.col("__t.common"), _COMMON)
     start_keys = F.json_object_keys(F.col("__t.start"))

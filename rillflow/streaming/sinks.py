@@ -83,3 +83,12 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[Data
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+def start_live(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
+               every: str = "2 seconds", output_mode: str = "append") -> StreamingQuery:
+    """Starts a long-running query that hands a micro-batch to ``sink`` every ``every`` (the flush
+    interval of the database and analytics sinks); stop it with ``query.stop()``, resume it by
+    starting again on the same ``checkpoint``."""
+    return (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+            .foreachBatch(sink).trigger(processingTime=every).start())

@@ -138,3 +138,34 @@ def test_topic_stream_bounded_dedupe(spark, odd):
     got = spark.read.parquet(os.path.join(out, "data"))
     pdf = pd.read_parquet(f"{odd}/app_log_lines.parquet")
     assert got.count() == len(pdf.drop_duplicates(["shard", "log_offset"]))
+
+
+def test_topic_source_latest_skips_existing_messages(spark, odd):
+    import datetime as dt
+    import tempfile
+    root = tempfile.mkdtemp(prefix="rillflow-latest-")
+    table = os.path.join(root, "app_log_lines.parquet")
+    os.makedirs(table)
+    pd.read_parquet(f"{odd}/app_log_lines.parquet").to_parquet(os.path.join(table, "old.parquet"), index=False)
+    out = work_dir(spark, "latest")
+    assert streams.consume_topic(spark, root, "app_log_lines", out, start="latest").count() == 0
+    later = pd.DataFrame({"log_offset": [10**9], "shard": [0],
+                          "recv_ts": [pd.Timestamp(dt.datetime.now(dt.timezone.utc) + dt.timedelta(minutes=5))],
+                          "value": ['{"ts":1}']}).astype({"shard": "int32"})
+    later["recv_ts"] = later["recv_ts"].astype("datetime64[us, UTC]")
+    later.to_parquet(os.path.join(table, "new.parquet"), index=False)
+    got = streams.consume_topic(spark, root, "app_log_lines", out, start="latest").collect()
+    assert [(r.log_offset, r.value) for r in got] == [(10**9, '{"ts":1}')]
+
+
+def test_live_trigger_flushes_on_interval(spark, odd):
+    from rillflow.sources.tables import stream_table
+    from rillflow.streaming.sinks import read_batches, start_live, write_batch
+    out = work_dir(spark, "live")
+    q = start_live(stream_table(spark, odd, "sensor_readings"), os.path.join(out, "_checkpoint"),
+                   lambda df, bid: write_batch(df, os.path.join(out, "rows"), bid), every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert read_batches(spark, os.path.join(out, "rows")).count() == len(pd.read_parquet(f"{odd}/sensor_readings.parquet"))
