@@ -100,19 +100,24 @@ def type_label(code: Column) -> Column:
     return label
 
 
-def dim_enrich(events: DataFrame, dim: DataFrame, key: str = "spu_id") -> DataFrame:
+def dim_enrich(events: DataFrame, dim: DataFrame, key: str = "spu_id",
+               row_id: tuple[str, ...] = ("recv_id", "idx")) -> DataFrame:
     """Left lookup of ``spu_type`` for every event; no event is dropped.
 
-    Events with an empty product id cannot match and skip the join, so they never pile onto one
-    join task. The dimension side is one row per product; adaptive execution broadcasts it when its
-    runtime size is under the broadcast threshold and falls back to a shuffled join otherwise.
+    Events with an empty product id cannot match. Rather than sharing one empty (or null) join key,
+    which would pile them onto a single join task, each gets a key made from its own ``row_id`` on a
+    side of the join that no dimension row is on. The dimension side is one row per product;
+    adaptive execution broadcasts it when its run-time size is under the broadcast threshold and
+    uses a shuffled join otherwise.
     """
-    types = product_types(dim)
+    types = product_types(dim).select(F.lit(0).alias("__side"), F.col("spuid").alias("__k"), "sputype")
     empty = F.col(key).isNull() | (F.col(key) == "")
-    blank = events.where(empty).withColumn("spu_type", F.lit(""))
-    keyed = events.where(~empty).join(types, events[key] == types["spuid"], "left")
-    keyed = keyed.withColumn("spu_type", type_label(F.col("sputype"))).drop("spuid", "sputype")
-    return blank.unionByName(keyed)
+    own = F.concat_ws("-", *[F.col(c).cast("string") for c in row_id])
+    keyed = events.withColumn("__side", F.when(empty, F.lit(1)).otherwise(F.lit(0))) \
+                  .withColumn("__k", F.when(empty, own).otherwise(F.col(key)))
+    joined = keyed.join(types, ["__side", "__k"], "left")
+    label = F.when(F.col("__side") == 1, F.lit("")).otherwise(type_label(F.col("sputype")))
+    return joined.withColumn("spu_type", label).drop("__side", "__k", "sputype")
 
 
 def wide_row(events: DataFrame, dim: DataFrame, now: dt.datetime = DEFAULT_NOW, zone: str = "UTC",
