@@ -51,3 +51,17 @@ def test_repair_keeps_first_claim_only(spark):
     assert plain == {0: "0", 1: "1", 2: "0", 3: None, 4: "1", 5: "0", 6: "0"}
     by_day = {r.log_offset: r.is_new for r in ops.new_visitor_fix(df, by_day=True).collect()}
     assert by_day == {0: "0", 1: "1", 2: "1", 3: None, 4: "1", 5: "1", 6: "0"}
+
+
+def test_json_log_scan_on_a_stream_equals_batch(spark, odd):
+    import os
+
+    from rillflow.session import work_dir
+    from rillflow.sources.tables import read_table, stream_table
+    from rillflow.streaming.sinks import run_until_caught_up
+    out = work_dir(spark, "scan-stream")
+    run_until_caught_up(ops.json_log_scan(stream_table(spark, odd, "app_log_lines")),
+                        os.path.join(out, "_checkpoint"), path=os.path.join(out, "data"))
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "data")).collect())
+    want = sorted(tuple(r) for r in ops.json_log_scan(read_table(spark, odd, "app_log_lines")).collect())
+    assert got == want
