@@ -427,8 +427,9 @@ def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files:
 
 
 def log_split_outputs(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Writes the start and page streams to separate folders (``stream=start``, ``stream=page``)."""
-    applog.log_split(read_table(spark, folder, "app_log_lines", spread=True)).write.mode("overwrite").partitionBy(
+    """Writes the start and page streams to separate folders (``stream=start``, ``stream=page``) under
+    ``out``, which must not exist yet."""
+    applog.log_split(read_table(spark, folder, "app_log_lines", spread=True)).write.mode("error").partitionBy(
         "stream").parquet(out)
     return spark.read.parquet(out)
 

@@ -38,13 +38,13 @@ def records_per_file(roll_bytes: int = ROLL_BYTES, line_bytes: int = 256) -> int
 
 def write_day_buckets(df: DataFrame, path: str, dt: str = "dt", line: str = "line",
                       roll_bytes: int = ROLL_BYTES, line_bytes: int = 256) -> None:
-    """Writes the ``line`` column as text into one folder per ``dt`` value.
+    """Appends the ``line`` column as text into one folder per ``dt`` value.
 
-    Only the day folders present in ``df`` are replaced, so re-running a failed or repeated load
-    leaves each day's lines once and other days untouched.
+    A load is committed as a whole (Spark's commit protocol), so a failed load leaves nothing; the
+    streaming form (:func:`stream_day_buckets`) adds exactly-once delivery across restarts.
     """
     (df.select(F.col(line).alias("value"), F.col(dt).alias("dt"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
+       .write.mode("append").partitionBy("dt")
        .option("maxRecordsPerFile", records_per_file(roll_bytes, line_bytes)).text(path))
 
 
