@@ -1,11 +1,10 @@
 """The resumable jump-alert job: sensor text lines from a topic to alert messages.
 
 Alerts must equal those of the batch operator, which walks each sensor in ``(ts, reading_id)`` order,
-while lines arrive in any order. A new reading changes at most its own alert and that of the reading
-that follows it in time, so each micro-batch lands its readings, recomputes the alerts of the
-sensors it touched, and publishes upserts and retractions to a keyed alert topic. Landed readings
-and alerts live in batch-id folders beside the checkpoint, so a stop and restart resumes without
-losing or repeating alerts.
+while lines arrive in any order. The job keeps them exact with :mod:`rillflow.streaming.recompute`:
+each micro-batch lands its readings beside the checkpoint, recomputes the alerts of the sensors it
+touched, and publishes upserts and retractions to a keyed alert topic, so a stop and restart resumes
+without losing or repeating alerts.
 """
 
 from __future__ import annotations
@@ -15,8 +14,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import render
 from rillflow.operators.sensors import jump_alert
-from rillflow.session import join_path
-from rillflow.streaming.sinks import DELETED, has_batches, read_batches, read_latest, write_batch
+from rillflow.streaming import recompute
 
 ALERT_COLUMNS = ["reading_id", "id", "ts", "vc", "prev_vc", "diff"]
 ALERT_TEMPLATE = "sensor {id} jumped by {diff} at {ts} (from {prev_vc} to {vc})"
@@ -33,25 +31,15 @@ def parse_lines(msgs: DataFrame) -> DataFrame:
                                  vc.cast("int").alias("vc"))
 
 
+def alert_messages(readings: DataFrame, threshold: int = 10) -> DataFrame:
+    """Jump alerts with their published text."""
+    return jump_alert(readings, threshold).withColumn("message", render(ALERT_TEMPLATE))
+
+
 def alert_sink(out: str, threshold: int = 10):
-    readings_dir, alerts_dir = join_path(out, "readings"), join_path(out, "alerts")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, readings_dir, batch_id)
-        touched = batch.select("id").distinct()
-        history = read_batches(spark, readings_dir).drop("batch_id").dropDuplicates(["reading_id"])
-        fresh = jump_alert(history.join(touched, "id", "left_semi"), threshold)
-        rows = fresh.select(*ALERT_COLUMNS, F.lit(False).alias(DELETED))
-        if has_batches(spark, alerts_dir):
-            before = read_latest(spark, alerts_dir, ["reading_id"], ALERT_COLUMNS, before_batch=batch_id)
-            before = before.join(touched, "id", "left_semi")
-            retracted = before.join(fresh.select("reading_id"), "reading_id", "left_anti")
-            rows = rows.unionByName(retracted.select(*ALERT_COLUMNS, F.lit(True).alias(DELETED)))
-        rows = rows.withColumn("message", F.when(~F.col(DELETED), render(ALERT_TEMPLATE)))
-        write_batch(rows, alerts_dir, batch_id)
-    return sink
+    return recompute.recompute_sink(out, lambda rows: alert_messages(rows, threshold), ["id"],
+                                    ["reading_id"], ["reading_id"])
 
 
 def read_alerts(spark, out: str) -> DataFrame:
-    return read_latest(spark, join_path(out, "alerts"), ["reading_id"], ALERT_COLUMNS)
+    return recompute.read_result(spark, out, ["reading_id"], ALERT_COLUMNS)
