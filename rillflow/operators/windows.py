@@ -61,27 +61,45 @@ def session_sum(df: DataFrame, ts: str = "ts", value: str = "vc", gap_ms: int =
                       *keys, F.col("total").cast("bigint").alias("total"))
 
 
-def trailing_frame(df: DataFrame, key: str, ts: str, value: str, range_len: int, agg, out: str,
+def trailing_frame(df: DataFrame, key: str, ts: str, value: str, range_len: int, agg: str, out: str,
                    carry: Sequence[str] = ()) -> DataFrame:
-    """Per row, ``agg(value)`` over its key's rows with time in ``[ts - range_len, ts]`` (ties included).
-
-    Rows are cut into chunks one range wide. Each row is also copied, as history, into the next
-    chunk, so a window partitioned by ``(key, chunk)`` sees every row a frame can reach while no
-    partition holds more than two ranges of one key.
+    """Per row, ``agg`` (``"max"`` or ``"sum"``) of ``value`` over its key's rows with time in
+    ``[ts - range_len, ts]``, ties included.
+
+    Time is cut into chunks one range wide, so a frame covers the row's own chunk up to the row and
+    the tail of the previous chunk. The first part is a running aggregate over the chunk; the second
+    is the previous chunk's suffix aggregate at the first time not before ``ts - range_len``, found by
+    ordering shifted suffix rows and query rows together. Both are running (unbounded-preceding)
+    frames over one ``(key, chunk)`` partition, so no frame buffer grows with the data and a key
+    holding a large share of the rows is spread over its chunks.
     """
-    base = df.where(F.col(ts).isNotNull()).select(*carry, key, ts, value)
-    chunk = F.floor(F.col(ts) / range_len)
-    own = base.withColumn("__chunk", chunk).withColumn("__own", F.lit(True))
-    hist = base.withColumn("__chunk", chunk + 1).withColumn("__own", F.lit(False))
-    frame = Window.partitionBy(key, "__chunk").orderBy(ts).rangeBetween(-range_len, 0)
-    out_df = own.unionByName(hist).withColumn(out, agg(value).over(frame)).where(F.col("__own"))
-    return out_df.drop("__chunk", "__own")
+    fn = {"max": F.max, "sum": F.sum}[agg]
+    chunk = "__chunk"
+    base = (df.where(F.col(ts).isNotNull()).select(*carry, key, ts, value)
+              .withColumn(chunk, F.floor(F.col(ts) / range_len)))
+    upto = Window.partitionBy(key, chunk).orderBy(ts).rangeBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(key, chunk).orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, 0)
+    queries = base.withColumn("__head", fn(value).over(upto))
+    tails = base.select(key, (F.col(chunk) + 1).alias(chunk), (F.col(ts) + range_len).alias("__t"),
+                        fn(value).over(down).alias("__tail"))
+    both = (queries.withColumn("__t", F.col(ts)).withColumn("__kind", F.lit(1))
+                   .withColumn("__tail", F.lit(None).cast(tails.schema["__tail"].dataType))
+                   .unionByName(tails.withColumn("__kind", F.lit(0)), allowMissingColumns=True))
+    lookup = (Window.partitionBy(key, chunk).orderBy(F.col("__t").desc(), F.col("__kind"))
+              .rowsBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn("__prev", F.last("__tail", ignorenulls=True).over(lookup)).where(F.col("__kind") == 1)
+    if agg == "max":
+        total = F.greatest("__head", "__prev")
+    else:
+        total = F.when(F.col("__head").isNull() & F.col("__prev").isNull(), F.lit(None)).otherwise(
+            F.coalesce("__head", F.lit(0)) + F.coalesce("__prev", F.lit(0)))
+    return found.withColumn(out, total).select(*carry, key, ts, value, out)
 
 
 def trailing_max(df: DataFrame, key: str = "id", ts: str = "ts", value: str = "vc",
                  range_ms: int = DAY_MS, row_id: str = "reading_id") -> DataFrame:
     """Per row, the maximum ``value`` of its key over ``[ts - range_ms, ts]`` (ties included)."""
-    out = trailing_frame(df, key, ts, value, range_ms, F.max, "max_v", [row_id])
+    out = trailing_frame(df, key, ts, value, range_ms, "max", "max_v", [row_id])
     return out.select(row_id, key, ts, "max_v")
 
 

@@ -80,3 +80,20 @@ def test_payment_reconcile_model(spark, evs):
             want.add((other, line) if side == 1 else (line, other))
     got = {(m.pay_line_no, m.receipt_line_no) for m in payments.payment_reconcile(o, r).collect()}
     assert got == want
+
+
+frames = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30), st.one_of(st.none(), st.integers(-5, 9))),
+                  min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(rows=frames, width=st.integers(1, 8))
+def test_trailing_frames_model(spark, rows, width):
+    from rillflow.operators.windows import trailing_frame
+    data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "rid bigint, k string, t bigint, v int")
+    for agg, fn in (("max", max), ("sum", sum)):
+        got = {r.rid: r.out for r in trailing_frame(df, "k", "t", "v", width, agg, "out", ["rid"]).collect()}
+        for rid, k, t, v in data:
+            vals = [v2 for _, k2, t2, v2 in data if k2 == k and t - width <= t2 <= t and v2 is not None]
+            assert got[rid] == (fn(vals) if vals else None), (agg, rid)
