@@ -60,7 +60,13 @@ def rising_alert(df: DataFrame, hold_ms: int = 5_000, key: str = "id", ts: str =
     Runs are numbered per sensor with a chunked running count, and blocks of ``runs_per_group``
     consecutive runs are walked together in pandas, so a sensor's history is never one group.
     """
-    r = with_previous(df, key, ts, value, row_id, chunk_ms)
+    return rises_from_previous(with_previous(df, key, ts, value, row_id, chunk_ms), hold_ms, key, ts, value,
+                               row_id, runs_per_group)
+
+
+def rises_from_previous(r: DataFrame, hold_ms: int = 5_000, key: str = "id", ts: str = "ts",
+                        value: str = "vc", row_id: str = "reading_id", runs_per_group: int = 256) -> DataFrame:
+    """:func:`rising_alert` over used readings that already carry ``prev_vc`` and ``__chunk``."""
     r = r.withColumn("__rise", F.col(value) > F.col("prev_vc"))
     r = r.withColumn("__flat", F.when(F.col("__rise"), F.lit(0)).otherwise(F.lit(1)))
     r = running_sum(r, [key], "__chunk", [F.col(ts), F.col(row_id)], "__flat", "__runs")
@@ -162,9 +168,10 @@ def sensor_alert_monitor(df: DataFrame, k: int = 3, threshold: int = 10, hold_ms
     """Per sensor: readings, jump alerts, rising alerts, the top ``k`` values and the latest time."""
     used = df.where(F.col(value).isNotNull() & F.col(ts).isNotNull())
     basics = used.groupBy(key).agg(F.count(F.lit(1)).alias("readings"), F.max(ts).alias("last_ts"))
-    jumps = jump_alert(df, threshold, key, ts, value, row_id).groupBy(key).agg(
-        F.count(F.lit(1)).alias("jump_alerts"))
-    rises = rising_alert(df, hold_ms, key, ts, value, row_id).groupBy(key).agg(
+    prev = with_previous(df, key, ts, value, row_id)
+    jumps = (prev.where(F.abs(F.col(value) - F.col("prev_vc")) >= threshold)
+                 .groupBy(key).agg(F.count(F.lit(1)).alias("jump_alerts")))
+    rises = rises_from_previous(prev, hold_ms, key, ts, value, row_id).groupBy(key).agg(
         F.count(F.lit(1)).alias("rising_alerts"))
     tops = top_k_values(used, k, key, value)
     out = (basics.join(jumps, key, "left").join(rises, key, "left").join(tops, key, "left"))
