@@ -382,17 +382,17 @@ def payment_reconcile_stream(spark: SparkSession, folder: str, out: str, expire_
 
 
 def readings_recomputed(spark: SparkSession, folder: str, out: str, operator, result_key, columns,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, lookback: int | None = None) -> DataFrame:
     """Keeps ``operator`` over a readings stream exact by recomputing the sensors each batch touches."""
-    stream = stream_table(spark, folder, "sensor_readings", max_files)
-    sink = recompute.recompute_sink(out, operator, ["id"], result_key, ["reading_id"])
+    stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
+    sink = recompute.recompute_sink(out, operator, ["id"], result_key, ["reading_id"], lookback=lookback)
     run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
     return recompute.read_result(spark, out, result_key, columns)
 
 
 def trailing_max_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
     return readings_recomputed(spark, folder, out, windows.trailing_max, ["reading_id"],
-                               ["reading_id", "id", "ts", "max_v"], max_files)
+                               ["reading_id", "id", "ts", "max_v"], max_files, lookback=windows.DAY_MS)
 
 
 def cumulative_sum_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:

@@ -36,9 +36,11 @@ def alert_messages(readings: DataFrame, threshold: int = 10) -> DataFrame:
     return jump_alert(readings, threshold).withColumn("message", render(ALERT_TEMPLATE))
 
 
-def alert_sink(out: str, threshold: int = 10):
+def alert_sink(out: str, threshold: int = 10, lookback_ms: int = 86_400_000):
+    """A jump alert depends only on the reading before it, so each batch rereads about a day before
+    a sensor's earliest new reading (or the sensor's whole history when that day is empty)."""
     return recompute.recompute_sink(out, lambda rows: alert_messages(rows, threshold), ["id"],
-                                    ["reading_id"], ["reading_id"])
+                                    ["reading_id"], ["reading_id"], lookback=lookback_ms, needs_previous=True)
 
 
 def read_alerts(spark, out: str) -> DataFrame:

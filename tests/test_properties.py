@@ -97,3 +97,24 @@ def test_trailing_frames_model(spark, rows, width):
         for rid, k, t, v in data:
             vals = [v2 for _, k2, t2, v2 in data if k2 == k and t - width <= t2 <= t and v2 is not None]
             assert got[rid] == (fn(vals) if vals else None), (agg, rid)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 60), st.integers(0, 30)),
+                     min_size=2, max_size=20),
+       splits=st.lists(st.integers(0, 2), min_size=20, max_size=20))
+def test_recompute_sink_with_lookback_matches_batch(spark, rows, splits):
+    from rillflow.session import work_dir
+    from rillflow.streaming import recompute
+    data = [(i, k, t * 1000, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "reading_id bigint, id string, ts bigint, vc int")
+    out = work_dir(spark, "lookback")
+    sink = recompute.recompute_sink(out, sensors.jump_alert, ["id"], ["reading_id"], ["reading_id"],
+                                    lookback=3000, needs_previous=True)
+    for b in range(3):
+        part = [d for d, s in zip(data, splits) if s == b]
+        if part:
+            sink(spark.createDataFrame(part, df.schema), b)
+    cols = ["reading_id", "id", "ts", "vc", "prev_vc", "diff"]
+    got = {tuple(r) for r in recompute.read_result(spark, out, ["reading_id"], cols).collect()}
+    assert got == {tuple(r) for r in sensors.jump_alert(df).collect()}
