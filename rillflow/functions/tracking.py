@@ -55,7 +55,8 @@ def scrub_text_columns(df: DataFrame, event: str = "event", props: str = "props"
 def _ceil_number(col: Column) -> Column:
     number = col.try_cast("double")
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    return F.when(finite, F.ceil(number)).otherwise(F.lit(0)).cast("bigint")
+    rounded = F.when(finite, F.ceil(number)).try_cast("bigint")
+    return F.coalesce(rounded, F.lit(0).cast("bigint"))
 
 
 def _flag(col: Column) -> Column:

@@ -43,8 +43,9 @@ def jump_alert(df: DataFrame, threshold: int = 10, key: str = "id", ts: str = "t
                row_id: str = "reading_id", chunk_ms: int = HOUR_MS) -> DataFrame:
     """Readings whose value differs from the sensor's previous one by at least ``threshold``."""
     r = with_previous(df, key, ts, value, row_id, chunk_ms)
-    r = r.withColumn("diff", (F.col(value) - F.col("prev_vc")).cast("int"))
-    return r.where(F.abs("diff") >= threshold).select(row_id, key, ts, value, "prev_vc", "diff")
+    wide = F.col(value).cast("bigint") - F.col("prev_vc").cast("bigint")
+    r = r.withColumn("__diff", wide).withColumn("diff", wide.try_cast("int"))
+    return r.where(F.abs("__diff") >= threshold).select(row_id, key, ts, value, "prev_vc", "diff")
 
 
 def rising_alert(df: DataFrame, hold_ms: int = 5_000, key: str = "id", ts: str = "ts",
@@ -169,7 +170,7 @@ def sensor_alert_monitor(df: DataFrame, k: int = 3, threshold: int = 10, hold_ms
     used = df.where(F.col(value).isNotNull() & F.col(ts).isNotNull())
     basics = used.groupBy(key).agg(F.count(F.lit(1)).alias("readings"), F.max(ts).alias("last_ts"))
     prev = with_previous(df, key, ts, value, row_id)
-    jumps = (prev.where(F.abs(F.col(value) - F.col("prev_vc")) >= threshold)
+    jumps = (prev.where(F.abs(F.col(value).cast("bigint") - F.col("prev_vc").cast("bigint")) >= threshold)
                  .groupBy(key).agg(F.count(F.lit(1)).alias("jump_alerts")))
     rises = rises_from_previous(prev, hold_ms, key, ts, value, row_id).groupBy(key).agg(
         F.count(F.lit(1)).alias("rising_alerts"))

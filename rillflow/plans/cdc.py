@@ -64,14 +64,15 @@ WHERE json_extract_string(o.after, '$.order_status') = '1'
 
 # Trailing one-day revenue per group of current revenue orders.
 TRAILING_REVENUE_SQL = "WITH " + _CURRENT_SQL.format(name="c", table="order_copy") + """,
-u AS (SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
-             CAST(json_extract_string(after, '$.createtimestamp') AS BIGINT) AS ts,
-             CAST(json_extract_string(after, '$.true_cost') AS BIGINT) AS cost,
-             CAST(json_extract_string(after, '$.groupbase') AS BIGINT) AS groupbase
-      FROM c
-      WHERE regexp_full_match(json_extract_string(after, '$.createtimestamp'), '[+-]?[0-9]+')
-        AND regexp_full_match(json_extract_string(after, '$.true_cost'), '[+-]?[0-9]+')
-        AND regexp_full_match(json_extract_string(after, '$.groupbase'), '[+-]?[0-9]+'))
+u0 AS (SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+              TRY_CAST(json_extract_string(after, '$.createtimestamp') AS BIGINT) AS ts,
+              TRY_CAST(json_extract_string(after, '$.true_cost') AS BIGINT) AS cost,
+              TRY_CAST(json_extract_string(after, '$.groupbase') AS BIGINT) AS groupbase
+       FROM c
+       WHERE regexp_full_match(json_extract_string(after, '$.createtimestamp'), '[+-]?[0-9]+')
+         AND regexp_full_match(json_extract_string(after, '$.true_cost'), '[+-]?[0-9]+')
+         AND regexp_full_match(json_extract_string(after, '$.groupbase'), '[+-]?[0-9]+')),
+u AS (SELECT * FROM u0 WHERE ts IS NOT NULL AND cost IS NOT NULL AND groupbase IS NOT NULL)
 SELECT id, strftime(make_timestamp(ts * 1000000), '%Y-%m-%d') AS t, groupbase,
        CAST(sum(cost) OVER (PARTITION BY groupbase ORDER BY ts RANGE BETWEEN 86400 PRECEDING AND CURRENT ROW)
             AS BIGINT) AS sum_cost

@@ -60,7 +60,7 @@ SELECT recv_id, idx, {_scrub_sql('event')} AS event_clean,
 
 def _ceil_sql(key: str) -> str:
     x = f"TRY_CAST({_prop_sql(key)} AS DOUBLE)"
-    return f"CAST(CASE WHEN isfinite({x}) THEN ceil({x}) ELSE 0 END AS BIGINT)"
+    return f"coalesce(TRY_CAST(CASE WHEN isfinite({x}) THEN ceil({x}) ELSE 0 END AS BIGINT), 0)"
 
 
 def _flag_sql(key: str) -> str:

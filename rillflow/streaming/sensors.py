@@ -26,9 +26,11 @@ def parse_lines(msgs: DataFrame) -> DataFrame:
     parts = F.split(F.col("value"), ",", -1)
     ts, vc = F.element_at(parts, 2), F.element_at(parts, 3)
     ok = (F.size(parts) == 3) & ts.rlike(_INTEGER) & vc.rlike(_INTEGER)
-    return msgs.where(ok).select(F.col("key").cast("bigint").alias("reading_id"),
-                                 F.element_at(parts, 1).alias("id"), ts.cast("bigint").alias("ts"),
-                                 vc.cast("int").alias("vc"))
+    rows = msgs.where(ok).select(F.col("key").try_cast("bigint").alias("reading_id"),
+                                 F.element_at(parts, 1).alias("id"), ts.try_cast("bigint").alias("ts"),
+                                 vc.try_cast("int").alias("vc"))
+    # Digits that overflow their column's type are not valid integers either.
+    return rows.where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
 
 
 def alert_messages(readings: DataFrame, threshold: int = 10) -> DataFrame:
