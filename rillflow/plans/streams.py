@@ -159,7 +159,7 @@ def load_dimensions(spark: SparkSession, rows: DataFrame, rules: DataFrame, db:
     """Creates and merges every dimension table named by the rules; returns ``(table, pk)`` pairs.
 
     Rows carry ``sink_table, pk, data, ts, shard, log_offset``. The rule table is configuration of
-    fixed size, so its few dimension entries are read on the driver to name the tables.
+    fixed size, so its few dimension entries are read on the Spark driver to name the tables.
     """
     cur = routing.current_rules(rules)
     dims = (cur.where((F.col("operate_type") == "insert") & (F.col("sink_type") == routing.DIMENSION_SINK))
