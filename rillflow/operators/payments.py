@@ -9,15 +9,17 @@ other side pending exactly when the previous run ended with something pending; i
 first record with the previous run's last record. A run ends with something pending unless it is a
 single record that was consumed by a match. So, counting from the most recent run that is the
 first of its ``tx_id`` or has two or more records (which always ends pending), single-record runs
-alternate between ending pending and not. Everything is window functions and grouping; no record
-stream is replayed in Python.
+alternate between ending pending and not. Everything is chunked window scans and grouping; no
+record stream is replayed in Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.operators.scan import previous_value, running_max, running_sum
+
 PAY, RECEIPT = 0, 1
 
 
@@ -42,25 +44,33 @@ def _records(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     return p.unionByName(r)
 
 
-def _runs(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
-    """One row per run of same-side records: its first and last record and whether a match starts it."""
-    rec = _records(order_events, receipts)
-    order = Window.partitionBy("tx_id").orderBy("event_time", "side", "line_no")
-    rec = rec.withColumn("__new", F.coalesce(F.lag("side").over(order) != F.col("side"), F.lit(True)))
-    rec = rec.withColumn("__run", F.sum(F.col("__new").cast("int")).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    key = F.struct("event_time", "side", "line_no")
+def _runs(order_events: DataFrame, receipts: DataFrame, chunk_s: int = 3600, runs_per_chunk: int = 1024) -> DataFrame:
+    """One row per run of same-side records: its first and last record and whether a match starts it.
+
+    Every step is a chunked scan (:mod:`rillflow.operators.scan`): records are chunked by event hour
+    and runs by blocks of ``runs_per_chunk``, so even a transaction id holding a large share of the
+    records is spread over many window partitions.
+    """
+    order = ["event_time", "side", "line_no"]
+    rec = _records(order_events, receipts).withColumn("__c", F.floor(F.col("event_time") / chunk_s))
+    rec = previous_value(rec, ["tx_id"], "__c", order, "side", "__prev_side")
+    rec = rec.withColumn("__new", F.when(F.col("__prev_side").isNull() | (F.col("__prev_side") != F.col("side")),
+                                         F.lit(1)).otherwise(F.lit(0)))
+    rec = running_sum(rec, ["tx_id"], "__c", [F.col(c) for c in order], "__new", "__run")
+    key = F.struct(*order)
     record = F.struct("side", "line_no", "event_time", "order_id", "pay_channel")
     runs = rec.groupBy("tx_id", "__run").agg(
         F.count(F.lit(1)).alias("__len"), F.min_by(record, key).alias("__first"),
         F.max_by(record, key).alias("__last"))
-    by_run = Window.partitionBy("tx_id").orderBy("__run")
+    runs = runs.withColumn("__rc", F.floor(F.col("__run") / runs_per_chunk))
     anchor = (F.col("__run") == 1) | (F.col("__len") >= 2)
-    runs = runs.withColumn("__anchor", F.max(F.when(anchor, F.col("__run"))).over(
-        by_run.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.withColumn("__anchor_run", F.when(anchor, F.col("__run")))
+    runs = running_max(runs, ["tx_id"], "__rc", [F.col("__run")], "__anchor_run", "__anchor")
     runs = runs.withColumn("__pending", anchor | (((F.col("__run") - F.col("__anchor")) % 2) == 0))
-    return (runs.withColumn("__match", F.coalesce(F.lag("__pending").over(by_run), F.lit(False)))
-                .withColumn("__prev_last", F.lag("__last").over(by_run)))
+    runs = runs.withColumn("__end", F.struct(F.col("__pending").alias("pending"), F.col("__last").alias("last")))
+    runs = previous_value(runs, ["tx_id"], "__rc", ["__run"], "__end", "__prev_end")
+    return (runs.withColumn("__prev_last", F.col("__prev_end.last"))
+                .withColumn("__match", F.coalesce(F.col("__prev_end.pending"), F.lit(False))))
 
 
 def payment_reconcile(order_events: DataFrame, receipts: DataFrame) -> DataFrame:

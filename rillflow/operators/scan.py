@@ -7,6 +7,11 @@ window partitioned by ``(key, chunk)``, so a hot key is spread over many small w
 Across chunks, a per-``(key, chunk)`` summary (one row per chunk, far fewer than the rows) is
 prefix-aggregated per key and joined back as the carry-in of each chunk. No window partition ever
 holds more than one chunk of one key, plus the chunk summaries of one key.
+
+The ``(key, chunk)`` pair travels as one struct column. A struct is never null and compares its
+fields null-safely, so null key values form ordinary groups, and the summary and the join back reuse
+the window's partitioning: the rows are shuffled once per scan, and only the small summaries move
+again.
 """
 
 from __future__ import annotations
@@ -16,16 +21,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PART = "__part"
+
+
+def _with_part(df: DataFrame, keys: Sequence[str], chunk: str) -> DataFrame:
+    return df.withColumn(_PART, F.struct(*[F.col(k) for k in keys], F.col(chunk).alias("__chunk")))
+
+
+def _carry_back(local: DataFrame, summary: DataFrame, keys: Sequence[str], chunk: str, carry: Column,
+                name: str) -> DataFrame:
+    """Joins each chunk's carry-in (``carry`` over the summaries of earlier chunks) back to its rows."""
+    by_key = Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]).orderBy(F.col(f"{_PART}.__chunk"))
+    carried = summary.select(_PART, carry.over(by_key).alias(name))
+    return local.join(carried, _PART, "left")
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
     """Join on columns that may hold nulls, treating null as an ordinary key value."""
-    r = right.select([F.col(c).alias(f"__r_{c}") for c in cols]
-                     + [F.col(c) for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
+    lk = left.withColumn("__jk", F.struct(*[F.col(c) for c in cols]))
+    rk = right.withColumn("__jk", F.struct(*[F.col(c) for c in cols])).drop(*cols)
+    return lk.join(rk, "__jk", how).drop("__jk")
 
 
 def running_count(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column],
@@ -34,29 +49,31 @@ def running_count(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequenc
 
     ``chunk`` names a column that is non-decreasing along ``order`` within each key.
     """
-    part = [*keys, chunk]
-    local = df.withColumn("__local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-    sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
-    prior = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*part, F.coalesce(F.sum("__n").over(prior), F.lit(0)).alias("__off"))
-    joined = join_on_keys(local, offsets, part)
-    return joined.withColumn(out, (F.col("__off") + F.col("__local")).cast("bigint")).drop("__off", "__local")
+    local = _with_part(df, keys, chunk)
+    local = local.withColumn("__rc_local", F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
+    sizes = local.groupBy(_PART).agg(F.max("__rc_local").alias("__rc_n"))
+    by_key = Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]).orderBy(F.col(f"{_PART}.__chunk"))
+    carried = sizes.select(_PART, F.coalesce(F.sum("__rc_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
+                                             F.lit(0)).alias("__rc_off"))
+    joined = local.join(carried, _PART, "left")
+    return (joined.withColumn(out, (F.col("__rc_off") + F.col("__rc_local")).cast("bigint"))
+                  .drop("__rc_off", "__rc_local", _PART))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column], value: str,
                 out: str) -> DataFrame:
     """Running sum of ``value`` over each key's rows in order (rows frame), null until the first
     non-null value; computed chunk-wise."""
-    part = [*keys, chunk]
-    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("__local", F.sum(value).over(w_local))
-    sums = df.groupBy(*part).agg(F.sum(value).alias("__s"))
-    prior = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*part, F.sum("__s").over(prior).alias("__off"))
-    joined = join_on_keys(local, offsets, part)
-    total = F.when(F.col("__off").isNull() & F.col("__local").isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col("__off"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0)))
-    return joined.withColumn(out, total.cast("bigint")).drop("__off", "__local")
+    w_local = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = _with_part(df, keys, chunk).withColumn("__rs_local", F.sum(value).over(w_local))
+    sums = local.groupBy(_PART).agg(F.sum(value).alias("__rs_s"))
+    before = F.sum("__rs_s")
+    by_key = Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]).orderBy(F.col(f"{_PART}.__chunk"))
+    carried = sums.select(_PART, before.over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("__rs_off"))
+    joined = local.join(carried, _PART, "left")
+    total = F.when(F.col("__rs_off").isNull() & F.col("__rs_local").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("__rs_off"), F.lit(0)) + F.coalesce(F.col("__rs_local"), F.lit(0)))
+    return joined.withColumn(out, total.cast("bigint")).drop("__rs_off", "__rs_local", _PART)
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str,
@@ -66,26 +83,24 @@ def previous_value(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequen
     ``order`` is a list of column names; the last row of each chunk is found with ``max_by`` on the
     ordering struct, so no chunk is ever sorted as a whole outside its own window partition.
     """
-    part = [*keys, chunk]
-    w_local = Window.partitionBy(*part).orderBy(*order)
-    local = df.withColumn("__lag", F.lag(value).over(w_local)).withColumn(
-        "__first", F.row_number().over(w_local) == 1)
-    lasts = df.groupBy(*part).agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
-    prior = Window.partitionBy(*keys).orderBy(chunk)
-    carry = lasts.select(*part, F.lag("__last").over(prior).alias("__carry"))
-    joined = join_on_keys(local, carry, part)
-    prev = F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag"))
-    return joined.withColumn(out, prev).drop("__lag", "__first", "__carry")
+    w_local = Window.partitionBy(_PART).orderBy(*order)
+    local = (_with_part(df, keys, chunk)
+             .withColumn("__pv_lag", F.lag(value).over(w_local))
+             .withColumn("__pv_first", F.row_number().over(w_local) == 1))
+    lasts = local.groupBy(_PART).agg(F.max_by(F.col(value), F.struct(*order)).alias("__pv_last"))
+    joined = _carry_back(local, lasts, keys, chunk, F.lag("__pv_last"), "__pv_carry")
+    prev = F.when(F.col("__pv_first"), F.col("__pv_carry")).otherwise(F.col("__pv_lag"))
+    return joined.withColumn(out, prev).drop("__pv_lag", "__pv_first", "__pv_carry", _PART)
 
 
 def running_max(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column], value: str,
                 out: str) -> DataFrame:
     """Running maximum of ``value`` over each key's rows in order, computed chunk-wise."""
-    part = [*keys, chunk]
-    w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn("__local", F.max(value).over(w_local))
-    maxes = df.groupBy(*part).agg(F.max(value).alias("__m"))
-    prior = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = maxes.select(*part, F.max("__m").over(prior).alias("__carry"))
-    joined = join_on_keys(local, carry, part)
-    return joined.withColumn(out, F.greatest("__carry", "__local")).drop("__carry", "__local")
+    w_local = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = _with_part(df, keys, chunk).withColumn("__rm_local", F.max(value).over(w_local))
+    maxes = local.groupBy(_PART).agg(F.max(value).alias("__rm_m"))
+    by_key = Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]).orderBy(F.col(f"{_PART}.__chunk"))
+    carried = maxes.select(_PART, F.max("__rm_m").over(by_key.rowsBetween(Window.unboundedPreceding, -1))
+                           .alias("__rm_carry"))
+    joined = local.join(carried, _PART, "left")
+    return joined.withColumn(out, F.greatest("__rm_carry", "__rm_local")).drop("__rm_carry", "__rm_local", _PART)
