@@ -77,3 +77,15 @@ def test_control_switch_ties_and_carry(spark):
                                      "ctl_id bigint, ts bigint, value string")
     got = {r.reading_id: r.mode for r in control.control_switch(readings, controls, bucket_ms=50).collect()}
     assert got == {1: "other", 2: "1", 3: "other", 4: "other"}
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_chunked_runs_agree_with_window_runs(spark, request, folder_fixture):
+    from rillflow.sources.tables import read_table
+    folder = request.getfixturevalue(folder_fixture)
+    o, r = read_table(spark, folder, "order_events"), read_table(spark, folder, "receipts")
+    plain = {tuple(x) for x in ops.payment_reconcile(o, r).collect()}
+    chunked = {tuple(x) for x in ops.payment_reconcile(o, r, max_group_records=0).collect()}
+    assert plain == chunked
+    assert {tuple(x) for x in ops.payment_unmatched(o, r, max_group_records=0).collect()} == \
+           {tuple(x) for x in ops.payment_unmatched(o, r).collect()}
