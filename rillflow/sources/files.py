@@ -65,3 +65,15 @@ def read_day_buckets(spark: SparkSession, path: str) -> DataFrame:
     """Lines written by the day-bucket sinks, with ``dt`` as text from the folder name."""
     df = spark.read.text(path)
     return df.select(F.col("dt").cast("string").alias("dt"), F.col("value").alias("line"))
+
+
+def read_json_documents(spark: SparkSession, path: str, schema: str | None = None,
+                        multi_line: bool = True) -> DataFrame:
+    """JSON messages stored as files: one (possibly pretty-printed) document per file with
+    ``multi_line``, or one document per line without it. A malformed document lands in
+    ``_corrupt_record`` instead of failing the read."""
+    reader = spark.read.option("multiLine", multi_line).option("mode", "PERMISSIVE") \
+                  .option("columnNameOfCorruptRecord", "_corrupt_record")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

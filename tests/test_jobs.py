@@ -185,3 +185,17 @@ def test_windowed_streams(spark, odd, sf001):
     from rillflow.plans import text
     tokens = text.tokenize(spark, sf001).count()
     assert sum(r.n for r in slide.collect()) == 2 * tokens
+
+
+def test_pretty_printed_binlog_documents(spark, tmp_path):
+    from rillflow.operators import binlog
+    from rillflow.sources.files import read_json_documents
+    # a made-up, pretty-printed binlog message
+    (tmp_path / "m.json").write_text('{\n  "data": [{"id": "1", "name": "x"}],\n  "database": "demo",\n'
+                                     '  "es": 1000, "id": 7, "isDdl": false,\n  "sqlType": {"id": 4},\n'
+                                     '  "table": "t", "ts": 1001, "type": "INSERT"\n}\n')
+    doc = read_json_documents(spark, str(tmp_path))
+    as_topic = doc.selectExpr("'ods_binlog' AS topic", "0 AS shard", "CAST(1 AS BIGINT) AS log_offset",
+                              "to_json(struct(*)) AS value")
+    lines = [r.line for r in binlog.binlog_flatten(as_topic).collect()]
+    assert lines == ["7,1000,1001,INSERT-->4,id-->1,name-->x"]
