@@ -38,3 +38,27 @@ def sensor_hourly_stats(readings: DataFrame) -> DataFrame:
     return r.groupBy("id", "hour").agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(F.col("vc").isNull()).alias("missing"),
         F.min("vc").alias("min_vc"), F.max("vc").alias("max_vc"), F.avg("vc").alias("avg_vc"))
+
+
+def new_device_retention(lines: DataFrame) -> DataFrame:
+    """Per UTC day of a device's first new-visitor claim: devices first claimed that day, those
+    active again on the next day, and those active again within the next seven days.
+
+    Activity is reduced to distinct ``(device, day)`` pairs before it meets the one-row-per-device
+    first claims, so a device with many messages costs no more than one with a message a day.
+    """
+    from rillflow.operators.applog import first_claims, parsed_logs
+
+    parsed = parsed_logs(lines).where(F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    first = first_claims(parsed).select("mid", F.floor(F.col("__first.ts") / 86_400_000).alias("first_day"))
+    days = parsed.select("mid", F.floor(F.col("ts") / 86_400_000).alias("day")).distinct()
+    later = days.join(first, "mid").where((F.col("day") > F.col("first_day")) & (F.col("day") <= F.col("first_day") + 7))
+    per_device = later.groupBy("mid", "first_day").agg(
+        F.max(F.col("day") == F.col("first_day") + 1).alias("next_day"))
+    joined = first.join(per_device, ["mid", "first_day"], "left")
+    return (joined.groupBy("first_day")
+                  .agg(F.count(F.lit(1)).alias("new_devices"),
+                       F.count_if(F.coalesce(F.col("next_day"), F.lit(False))).alias("returned_next_day"),
+                       F.count_if(F.col("next_day").isNotNull()).alias("returned_within_7_days"))
+                  .select(F.date_format(F.date_from_unix_date(F.col("first_day").cast("int")), "yyyy-MM-dd")
+                          .alias("dt"), "new_devices", "returned_next_day", "returned_within_7_days"))

@@ -40,3 +40,28 @@ def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sensor_hourly_stats(read_table(spark, folder, "sensor_readings"))
+
+
+# New devices per UTC day of their first claim and their return on the next day or within a week.
+NEW_DEVICE_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT ON (shard, log_offset) shard, log_offset,
+                  CASE WHEN json_valid(value) THEN value END AS v FROM app_log_lines),
+p AS (SELECT shard, log_offset, json_extract_string(v, '$.common.mid') AS mid,
+             json_extract_string(v, '$.common.is_new') AS is_new,
+             CASE WHEN json_type(v, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(v, '$.ts') AS BIGINT) END AS ts
+      FROM m WHERE json_type(v) = 'OBJECT'),
+u AS (SELECT * FROM p WHERE mid IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT mid, floor(arg_min(ts, (ts, shard, log_offset)) / 86400000) AS first_day FROM u WHERE is_new = '1' GROUP BY mid),
+d AS (SELECT DISTINCT mid, floor(ts / 86400000) AS day FROM u),
+r AS (SELECT f.mid, f.first_day, bool_or(d.day = f.first_day + 1) AS next_day, count(d.day) AS later_days
+      FROM f LEFT JOIN d ON d.mid = f.mid AND d.day > f.first_day AND d.day <= f.first_day + 7
+      GROUP BY f.mid, f.first_day)
+SELECT strftime(make_timestamp(CAST(first_day AS BIGINT) * 86400000000), '%Y-%m-%d') AS dt, count(*) AS new_devices,
+       count(*) FILTER (WHERE next_day) AS returned_next_day,
+       count(*) FILTER (WHERE later_days > 0) AS returned_within_7_days
+FROM r GROUP BY first_day
+"""
+
+
+def new_device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.new_device_retention(read_table(spark, folder, "app_log_lines", spread=True))

@@ -17,3 +17,9 @@ def test_payment_latency_totals(spark, odd):
     assert sum(r.matches for r in rows) == len(matches)
     for r in rows:
         assert r.min_lag_s <= r.avg_lag_s <= r.max_lag_s
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_new_device_retention_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_same_rows(reports.new_device_retention(spark, folder), folder, reports.NEW_DEVICE_RETENTION_SQL)
