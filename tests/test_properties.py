@@ -118,3 +118,41 @@ def test_recompute_sink_with_lookback_matches_batch(spark, rows, splits):
     cols = ["reading_id", "id", "ts", "vc", "prev_vc", "diff"]
     got = {tuple(r) for r in recompute.read_result(spark, out, ["reading_id"], cols).collect()}
     assert got == {tuple(r) for r in sensors.jump_alert(df).collect()}
+
+
+changes = st.lists(st.tuples(st.sampled_from(["order_info", "order_detail"]), st.sampled_from(["c", "u", "d", "r"]),
+                             st.integers(1, 4), st.integers(1, 3), st.sampled_from(["0", "1", "2"])),
+                   min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(rows=changes)
+def test_paid_order_wide_model(spark, rows):
+    import json
+
+    from rillflow.operators import cdc
+    data = []
+    for pos, (tbl, op, key, other, status) in enumerate(rows):
+        if tbl == "order_info":
+            image = {"id": str(key), "user_id": "u", "province_id": "p", "create_time": "c",
+                     "operate_time": None, "order_status": status}
+        else:
+            image = {"id": str(10 + key), "order_id": str(other), "sku_id": "s", "sku_name": "n",
+                     "sku_num": "1", "order_price": "1.00000"}
+        before = json.dumps(image) if op in ("u", "d") else None
+        after = None if op == "d" else json.dumps(image)
+        data.append((op, pos, "shopdb", tbl, before, after, "binlog.000001", pos, 0))
+    df = spark.createDataFrame(data, "op string, ts_ms bigint, db string, tbl string, before string, after string, "
+                                     "binlog_file string, binlog_pos bigint, row_in_event int")
+    current = {}
+    for op, _, _, tbl, before, after, _, _, _ in data:
+        image = json.loads(after if after else before)
+        current[(tbl, image["id"])] = None if op == "d" else image
+    orders = {k[1]: v for k, v in current.items() if k[0] == "order_info" and v is not None}
+    want = set()
+    for (tbl, _), d in current.items():
+        if tbl == "order_detail" and d is not None and d["order_id"] in orders and orders[d["order_id"]]["order_status"] == "1":
+            o = orders[d["order_id"]]
+            want.add((d["id"], d["order_id"], o["user_id"], o["province_id"], d["sku_id"], d["sku_name"],
+                      d["sku_num"], d["order_price"], o["create_time"], o["operate_time"]))
+    assert {tuple(r) for r in cdc.paid_order_wide(df).collect()} == want
