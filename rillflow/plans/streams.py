@@ -396,8 +396,11 @@ def trailing_max_stream(spark: SparkSession, folder: str, out: str, max_files: i
 
 
 def cumulative_sum_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
-    return readings_recomputed(spark, folder, out, windows.cumulative_sum, ["reading_id"],
-                               ["reading_id", "id", "ts", "sum_vc"], max_files)
+    """Running sums per sensor on a stream; each batch rewrites only rows from a sensor's earliest
+    new reading on, seeded with the published sum just before it."""
+    stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
+    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=recompute.running_sum_sink(out))
+    return recompute.read_result(spark, out, ["reading_id"], ["reading_id", "id", "ts", "sum_vc"])
 
 
 def running_top_k_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:

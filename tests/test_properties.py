@@ -156,3 +156,24 @@ def test_paid_order_wide_model(spark, rows):
             want.add((d["id"], d["order_id"], o["user_id"], o["province_id"], d["sku_id"], d["sku_name"],
                       d["sku_num"], d["order_price"], o["create_time"], o["operate_time"]))
     assert {tuple(r) for r in cdc.paid_order_wide(df).collect()} == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 60), st.one_of(st.none(), st.integers(0, 30))),
+                     min_size=2, max_size=20),
+       splits=st.lists(st.integers(0, 2), min_size=20, max_size=20))
+def test_seeded_running_sum_sink_matches_batch(spark, rows, splits):
+    from rillflow.operators import windows
+    from rillflow.session import work_dir
+    from rillflow.streaming import recompute
+    data = [(i, k, t * 1000, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "reading_id bigint, id string, ts bigint, vc int")
+    out = work_dir(spark, "seeded")
+    sink = recompute.running_sum_sink(out, lookback=3000)
+    for b in range(3):
+        part = [d for d, s in zip(data, splits) if s == b]
+        if part:
+            sink(spark.createDataFrame(part, df.schema), b)
+    cols = ["reading_id", "id", "ts", "sum_vc"]
+    got = {tuple(r) for r in recompute.read_result(spark, out, ["reading_id"], cols).collect()}
+    assert got == {tuple(r) for r in windows.cumulative_sum(df).collect()}
