@@ -399,13 +399,20 @@ def cumulative_sum_stream(spark: SparkSession, folder: str, out: str, max_files:
     """Running sums per sensor on a stream; each batch rewrites only rows from a sensor's earliest
     new reading on, seeded with the published sum just before it."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
-    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=recompute.running_sum_sink(out))
+    sink = recompute.seeded_prefix_sink(out, windows.cumulative_sum, "sum_vc", "bigint", recompute.add_running)
+    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
     return recompute.read_result(spark, out, ["reading_id"], ["reading_id", "id", "ts", "sum_vc"])
 
 
-def running_top_k_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
-    return readings_recomputed(spark, folder, out, sensors.running_top_k, ["reading_id"],
-                               ["reading_id", "id", "top_vc"], max_files)
+def running_top_k_stream(spark: SparkSession, folder: str, out: str, k: int = 3,
+                         max_files: int | None = None) -> DataFrame:
+    """Running top-k per sensor on a stream; each batch rewrites only rows from a sensor's earliest
+    new reading on, seeded with the published top-k just before it."""
+    stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
+    sink = recompute.seeded_prefix_sink(out, lambda rows: sensors.running_top_k(rows, k), "top_vc", "array<int>",
+                                        recompute.top_of_both(k))
+    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
+    return recompute.read_result(spark, out, ["reading_id"], ["reading_id", "id", "top_vc"])
 
 
 def rising_alert_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:

@@ -169,7 +169,8 @@ def test_seeded_running_sum_sink_matches_batch(spark, rows, splits):
     data = [(i, k, t * 1000, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "reading_id bigint, id string, ts bigint, vc int")
     out = work_dir(spark, "seeded")
-    sink = recompute.running_sum_sink(out, lookback=3000)
+    sink = recompute.seeded_prefix_sink(out, windows.cumulative_sum, "sum_vc", "bigint", recompute.add_running,
+                                        lookback=3000)
     for b in range(3):
         part = [d for d, s in zip(data, splits) if s == b]
         if part:
