@@ -112,10 +112,12 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``most_bytes`` of text, so memory per step stays small; a
-    longer text is a slice of its own."""
+    """The same rows in slices of about ``most_bytes`` bytes of text (or list entries), so memory per
+    step stays small; a longer text is a slice of its own."""
     for batch in batches:
-        lengths = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+        column = batch.column(text)
+        lengths = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+        lengths = lengths.fill_null(0).to_numpy(zero_copy_only=False)
         group = (np.cumsum(lengths) - lengths) // most_bytes
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
