@@ -28,8 +28,11 @@ from rillflow.sources.tables import read_table
 # Unicode white space, as the split pattern's \s takes it.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACES}\p{{L}}\p{{N}}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-# White space with the word after it. No token crosses such a piece's end.
+# No token crosses the end of white space with the word after it. Without apostrophes, which can bind
+# to letters, none crosses a change between letters and other signs either; the shorter pieces repeat
+# more often.
 PIECE = re.compile(rf"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+SHORT_PIECE = re.compile(rf"[{SPACES}]*[^\W\d_]+|[{SPACES}]*(?:(?![{SPACES}])[\W\d_])+|[{SPACES}]+")
 SHORT_WORD = 200
 MOST_REMEMBERED = 300_000
 NO_MERGE = np.iinfo(np.int32).max
@@ -163,18 +166,20 @@ class _Encoder:
 
     def pieces(self, text: str) -> list[str | int]:
         out, at = [], 0
+        cut = PIECE if "'" in text else SHORT_PIECE
         for match in self.find_special.finditer(text):
-            out += [*PIECE.findall(text[at:match.start()]), self.vocabulary.special[match.group()]]
+            out += [*cut.findall(text[at:match.start()]), self.vocabulary.special[match.group()]]
             at = match.end()
-        return out + PIECE.findall(text[at:]) if at else PIECE.findall(text)
+        return out + cut.findall(text[at:]) if at else cut.findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of 32-bit integers."""
         pieces = [self.pieces(t) for t in texts]
-        if len(self.known) > MOST_REMEMBERED:
-            self.known = dict(self.special)
+        distinct = set().union(*pieces)
+        if len(self.known) > MOST_REMEMBERED:  # keep those still in use
+            self.known = self.special | {p: self.known[p] for p in distinct & self.known.keys()}
         known = self.known
-        words = {p: SPLIT.findall(p) for p in set().union(*pieces) - known.keys()}
+        words = {p: SPLIT.findall(p) for p in distinct - known.keys()}
         words = {p: [w.encode() for w in split] for p, split in words.items()}
         ids = self.vocabulary.encode_words(list({w for split in words.values() for w in split}))
         for piece, split in words.items():

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from rillflow.sources.tables import read_table
 
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
-SAMPLE_DOCS = 400  # per language, at most
+SAMPLE_DOCS = 200  # per language, about
 DICTIONARY_BYTES = 48 << 10
 BLOCK_BYTES = 2000  # compressed on its own, so that a long text can't serve as its own dictionary
 MIN_MARGIN = 0.003
@@ -38,17 +38,20 @@ def letters_only(text: str) -> bytes:
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> list[tuple[str, bytes]]:
     """Dictionary text per language, most frequent language first.
 
-    Fitted on at most ``SAMPLE_DOCS`` labelled documents per language, picked by a hash of their id,
-    of which at most ``DICTIONARY_BYTES`` are taken. Rows without a label or text are left out.
+    Fitted on about ``SAMPLE_DOCS`` labelled documents per language, picked by a hash of their id, of
+    which at most ``DICTIONARY_BYTES`` are taken. Rows without a label or text are left out.
     """
     labelled = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[lang_col].alias("lang")).where(
         "lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id", F.xxhash64("text"))
-    picked = labelled.select("id", "lang", F.substring("text", 1, DICTIONARY_BYTES).alias("text"))
-    picked = picked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_DOCS)
+    if not counts:
+        return []
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])[F.col("lang")]
+    place = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5  # evenly spread from 0 to 1
+    picked = labelled.withColumn("place", place).where(F.col("place") <= share)
+    picked = picked.select("lang", F.substring("text", 1, DICTIONARY_BYTES).alias("text"), "place")
     samples: dict[str, bytes] = defaultdict(bytes)
-    for row in picked.orderBy("lang", "n").toLocalIterator():
+    for row in sorted(picked.collect(), key=lambda r: (r.place, r.text)):
         if len(samples[row.lang]) < DICTIONARY_BYTES:
             samples[row.lang] += b" " + letters_only(row.text)
     return [(lang, samples[lang][:DICTIONARY_BYTES]) for lang in sorted(samples, key=lambda x: (-counts[x], x))]

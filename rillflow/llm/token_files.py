@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,28 @@ from rillflow.sources.tables import read_table
 BLOCK_IDS = 1 << 16
 SEGMENT_IDS = 1 << 20
 MOST_REMEMBERED = 300_000
+ENCODED_AT_ONCE = 5000
 WORD = re.compile(rf"[^{SPACES}]+")
+# Letters and other signs never share a token; this holds for lower-case, composed text without the
+# characters of NOT_PLAIN, which bind to letters, change by context or mark special tokens.
+SHORT_WORD = re.compile(rf"[^\W\d_]+|(?:(?![{SPACES}])[\W\d_])+")
+NOT_PLAIN = re.compile("['<İΣ]")
+LETTERS = re.compile("[a-zà-öø-ÿ]+")
 SCHEMA = ("part INT, segment INT, first BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<INT>, "
           "blocks ARRAY<STRUCT<ids: INT, planes: ARRAY<BINARY>>>")
 _known: dict[str, dict[str, bytes]] = {}
 
 
+@lru_cache(maxsize=1)
+def _library(tokenizer: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, and for each id whether it ends a word."""
+    library = Tokenizer.from_str(tokenizer)
+    last = np.zeros(library.get_vocab_size(), dtype=bool)
+    suffix = library.model.end_of_word_suffix
+    last[[i for token, i in library.get_vocab().items() if token.endswith(suffix)]] = True
+    return library, last
+
+
 def to_planes(ids: np.ndarray, bits: bool, level: int = 3) -> list[bytes]:
     """One block's compressed planes, lowest first; as many as its largest id needs."""
     compress = zstandard.ZstdCompressor(level=level).compress
@@ -56,18 +74,39 @@ def from_planes(count: int, planes: list[bytes], bits: bool) -> np.ndarray:
     return (np.packbits(rows, axis=1, bitorder="little") if bits else rows).view("<u4").reshape(-1)
 
 
+def _words(text: str) -> list[str]:
+    if NOT_PLAIN.search(text) or not unicodedata.is_normalized("NFC", text):
+        return WORD.findall(text)
+    return SHORT_WORD.findall(text.lower())
+
+
 def _word_ids(tokenizer: str, texts: list[str | None]) -> list[bytes]:
-    """The ids of each text. The tokenizer drops white space and splits there, so each distinct word is
-    encoded once and remembered by the worker."""
+    """The ids of each text. The tokenizer folds case, drops white space and splits there, so each
+    distinct word is encoded once and remembered by the worker."""
     known = _known.setdefault(tokenizer, {})
-    if len(known) > MOST_REMEMBERED:
+    words = [_words(t or "") for t in texts]
+    distinct = set().union(*words)
+    if len(known) > MOST_REMEMBERED:  # keep those still in use
+        kept = {w: known[w] for w in distinct & known.keys()}
         known.clear()
-    words = [WORD.findall(t or "") for t in texts]
-    new = list(set().union(*words) - known.keys())
+        known |= kept
+    new = list(distinct - known.keys())
     if new:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        encodings = Tokenizer.from_str(tokenizer).encode_batch_fast(new, add_special_tokens=False)
-        known |= {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, encodings)}
+        library, last = _library(tokenizer)
+        single = [w for w in new if LETTERS.fullmatch(w)]
+        for i in range(0, len(single), ENCODED_AT_ONCE):
+            # Letters alone are one word to the tokenizer too, and a word's last token is marked as such.
+            some = single[i:i + ENCODED_AT_ONCE]
+            ids = np.array(library.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            cuts = [0, *(4 * (np.flatnonzero(last[ids]) + 1)).tolist()]
+            ids = ids.tobytes()
+            known |= {w: ids[a:b] for w, a, b in zip(some, cuts[:-1], cuts[1:], strict=True)}
+        rest = [w for w in new if w not in known]
+        for i in range(0, len(rest), ENCODED_AT_ONCE):
+            some = rest[i:i + ENCODED_AT_ONCE]
+            for word, found in zip(some, library.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = np.array(found.ids, dtype="<u4").tobytes()
     return [b"".join([known[w] for w in text]) for text in words]
 
 
