@@ -40,13 +40,13 @@ def part_of(keys: np.ndarray, groups: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)).astype(np.int32)
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
+def narrow(values: np.ndarray) -> np.ndarray:
     """One row of bytes per value, with as many bytes as the largest value needs."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     return np.ascontiguousarray(values.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width]
 
 
-def _wide(blob: bytes, entries: int) -> np.ndarray:
+def widen(blob: bytes, entries: int) -> np.ndarray:
     out = np.zeros((entries, 8), dtype=np.uint8)
     if blob:
         given = np.frombuffer(blob, dtype=np.uint8).reshape(entries, -1)
@@ -72,8 +72,8 @@ def pack(part: np.ndarray, keys: np.ndarray | None, docs: np.ndarray, places: np
     key_rows = None
     if keys is not None:
         key_rows = np.ascontiguousarray(keys[order]).view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-    place_rows = None if places is None else _narrow(places[order])
-    doc_rows = _narrow(docs.astype(np.uint64) - np.uint64(base & (1 << 64) - 1))
+    place_rows = None if places is None else narrow(places[order])
+    doc_rows = narrow(docs.astype(np.uint64) - np.uint64(base & (1 << 64) - 1))
     return pa.RecordBatch.from_arrays(
         [pa.array(part[cuts[:-1]], pa.int32()), pa.array(np.diff(cuts), pa.int32()),
          pa.array(np.full(len(cuts) - 1, base), pa.int64()), blobs(key_rows), blobs(doc_rows), blobs(place_rows)],
@@ -83,7 +83,7 @@ def pack(part: np.ndarray, keys: np.ndarray | None, docs: np.ndarray, places: np
 def unpack(parts: pa.Array, entries: pa.Array, bases: pa.Array, keys: pa.Array, docs: pa.Array,
            places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All entries of some packed rows: keys, documents and places."""
-    found = [(_wide(k, n), (_wide(d, n) + np.uint64(b & (1 << 64) - 1)).astype(np.int64), _wide(p, n))
+    found = [(widen(k, n), (widen(d, n) + np.uint64(b & (1 << 64) - 1)).astype(np.int64), widen(p, n))
              for n, b, k, d, p in zip(entries.to_pylist(), bases.to_pylist(), keys.to_pylist(), docs.to_pylist(),
                                       places.to_pylist())]
     if not found:
