@@ -17,6 +17,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,7 +217,10 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str
 def _decode(tokens: list[bytes], ids_at: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, ids_at):
-            texts = [b"".join([tokens[i] for i in ids or ()]).decode("utf-8", "replace") for ids in batch.column(ids_at).to_pylist()]
+            column = batch.column(ids_at)
+            ends = np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            pieces = [tokens[i] for i in column.flatten().to_numpy(zero_copy_only=False).tolist()]
+            texts = [b"".join(pieces[a:b]).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
     return run
 

@@ -14,15 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GROUPS_PER_PARTITION = 4
 SCHEMA = "part INT, entries INT, base BIGINT, keys BINARY, docs BINARY, places BINARY"
 ARROW = pa.schema([("part", pa.int32()), ("entries", pa.int32()), ("base", pa.int64()),
                    ("keys", pa.binary()), ("docs", pa.binary()), ("places", pa.binary())])
 NULL_ID = -(1 << 63)
 
 
-def group_count(spark: SparkSession) -> int:
-    return GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def group_count(spark: SparkSession, per_partition: int = 4) -> int:
+    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _runs(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray
     return hashes[inside], row, np.flatnonzero(inside) - first[row]
 
 
-def _probes(block: int, window: int, groups: int):
+def _probes(block: int, window: int, parts: int):
     """All rolling windows of block length; the lowest bit says which are blocks of the index."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = split_on_space()
@@ -55,7 +55,7 @@ def _probes(block: int, window: int, groups: int):
             new = np.ones(len(hashes), dtype=bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
             hashes, row = hashes[new], row[new]
-            yield pack(part_of(hashes, groups), hashes, docs[row], key_bytes=4)
+            yield pack(part_of(hashes, parts), hashes, docs[row], key_bytes=4)
     return run
 
 
@@ -83,7 +83,7 @@ def _hits(groups: int):
     return run
 
 
-def _extend(block: int, window: int, groups: int):
+def _extend(block: int, window: int, parts: int):
     """Windows of full length around the hits in a group of documents."""
     def run(docs: pa.Table, marks: pa.Table) -> pa.Table:
         docs, out = docs.combine_chunks(), []
@@ -92,12 +92,12 @@ def _extend(block: int, window: int, groups: int):
             ids = batch.column(1).to_numpy()
             words, first = word_hashes(*string_buffer(batch.column(2)), split_on_space())
             short = window_hashes(words, block)
-            hit = np.isin(_anchor(part_of(short, groups), short), anchors)
+            hit = np.isin(_anchor(part_of(short, parts), short), anchors)
             hits_before = np.concatenate([[0], np.cumsum(hit)])
             hashes, row, place = _runs(words, first, window)
             start = first[row] + place
             near = hits_before[start + window - block + 1] > hits_before[start]
-            out.append(pack(part_of(hashes[near], groups), hashes[near], ids[row[near]], place[near]))
+            out.append(pack(part_of(hashes[near], parts), hashes[near], ids[row[near]], place[near]))
         return pa.Table.from_batches(out, schema=pack(*[np.zeros(0, t) for t in (np.int32, np.uint64, np.int64)]).schema)
     return run
 
@@ -154,11 +154,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
     one text; they don't count as copies of each other. Other columns are not read.
     """
     block = (window + 1) // 2
-    groups = group_count(docs.sparkSession) | 1
+    # Each group of documents sends a row to each part of the hashes, so both are kept few.
+    parts, groups = group_count(docs.sparkSession, 2), group_count(docs.sparkSession, 1) | 1
     docs = with_id(docs, id_col, text_col)
     texts = docs.select(doc_group(F.col("doc"), groups).alias("part"), "doc", "text")
-    hits = grouped(docs.mapInArrow(_probes(block, window, groups), SCHEMA)).mapInArrow(_hits(groups), SCHEMA)
-    windows = _with_marks(texts, hits, _extend(block, window, groups), SCHEMA)
+    hits = grouped(docs.mapInArrow(_probes(block, window, parts), SCHEMA)).mapInArrow(_hits(groups), SCHEMA)
+    windows = _with_marks(texts, hits, _extend(block, window, parts), SCHEMA)
     copies = grouped(windows).mapInArrow(_later_copies(groups), SCHEMA)
     left = _with_marks(texts, copies, _remove(window), "doc BIGINT, text STRING, n_words BIGINT, n_removed BIGINT")
     return left.select(as_id(F.col("doc")).alias("doc_id"), "text", "n_words", "n_removed")
