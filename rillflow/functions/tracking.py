@@ -53,7 +53,7 @@ def scrub_text_columns(df: DataFrame, event: str = "event", props: str = "props"
 
 
 def _ceil_number(col: Column) -> Column:
-    number = col.try_cast("double")
+    number = F.when(col.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), col.try_cast("double"))
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
     rounded = F.when(finite, F.ceil(number)).try_cast("bigint")
     return F.coalesce(rounded, F.lit(0).cast("bigint"))

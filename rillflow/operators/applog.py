@@ -1,9 +1,8 @@
 """App-log operators: parsing, new-visitor repair, start/page split and display rows.
 
 App logs are JSON objects with a ``common`` block (device ``mid``, ``is_new`` flag, ...), an epoch-ms
-``ts`` and either a ``start`` or a ``page`` block, optionally with ``displays``. Members are parsed as
-raw text first and nested blocks are parsed from that text, so one malformed member never blanks
-the other members of the same message.
+``ts`` and either a ``start`` or a ``page`` block, optionally with ``displays``. A member of an
+unexpected type never blanks the other members of the same message.
 """
 
 from __future__ import annotations
@@ -11,17 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillflow.functions.json import parse_object
 from rillflow.functions.time import day_label
 from rillflow.operators.filters import parsed_once, unique_copies
 
 MESSAGE_ID = ["shard", "log_offset"]
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
-# Top-level members, each kept as raw JSON text except ``ts``, which must be a JSON integer.
-_TOP_STRICT = "common string, ts bigint, start string, page string, displays string, _corrupt string"
-_TOP_LOOSE = "common string, start string, page string, displays string, _corrupt string"
-_COMMON = "mid string, is_new string, uid string"
-_PAGE = "page_id string"
+_LOG = ("ts bigint, common struct<mid: string, is_new: string, uid: string>, page struct<page_id: string>, "
+        "start map<string, string>, displays array<string>")
 _DISPLAY = "display_type string, item string, item_type string, pos_id string"
 
 
@@ -30,33 +26,20 @@ def parse_app_log(df: DataFrame, value: str = "value", keep_value: bool = False)
 
     ``parsed`` is true when ``value`` is a JSON object. ``ts`` is null unless it is a JSON integer.
     ``start_keys`` counts the members of ``start`` (null when it is not an object) and
-    ``display_count`` the entries of ``displays`` (null when it is not an array). The raw ``start``
-    and ``displays`` texts stay available as ``_start`` and ``_displays``. The parsed columns come
-    out of a generator (:func:`parsed_once`), so later filters never re-run the parsing.
+    ``display_count`` the entries of ``displays`` (null when it is not an array), which stay available
+    as ``_displays``. The parsed columns come out of a generator (:func:`parsed_once`), so later
+    filters never re-run the parsing.
     """
-    strict = F.from_json(F.col(value), _TOP_STRICT, _CORRUPT)
-    loose = F.from_json(F.col(value), _TOP_LOOSE, _CORRUPT)
-    top = df.withColumn("__s", strict)
-    # Only messages whose ts is not an integer need the second, ts-free parse.
-    strict_members = F.struct(*[F.col(f"__s.{m}").alias(m)
-                                for m in ("common", "start", "page", "displays", "_corrupt")])
-    strict_ok = F.col("__s").isNotNull() & F.col("__s._corrupt").isNull()
-    top = top.withColumn("__t", F.when(strict_ok, strict_members).otherwise(loose))
-    parsed = F.col("__t").isNotNull() & F.col("__t._corrupt").isNull()
-    common = F.from_json(F.col("__t.common"), _COMMON)
-    start_keys = F.json_object_keys(F.col("__t.start"))
-    out = (top.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
-              .withColumn("__c", common)
-              .withColumn("mid", F.col("__c.mid"))
-              .withColumn("is_new", F.col("__c.is_new"))
-              .withColumn("uid", F.col("__c.uid"))
-              .withColumn("ts", F.when(F.col("__s._corrupt").isNull(), F.col("__s.ts")))
-              .withColumn("page_id", F.from_json(F.col("__t.page"), _PAGE).getField("page_id"))
-              .withColumn("start_keys", F.when(start_keys.isNotNull(), F.size(start_keys).cast("int")))
-              .withColumn("display_count", F.json_array_length(F.col("__t.displays")).cast("int"))
-              .withColumn("_start", F.col("__t.start"))
-              .withColumn("_displays", F.col("__t.displays")))
-    out = out.drop("__s", "__t", "__c")
+    log = df.withColumn("__t", parse_object(F.col(value), _LOG))
+    out = (log.withColumn("parsed", F.col("__t").isNotNull())
+              .withColumn("mid", F.col("__t.common.mid"))
+              .withColumn("is_new", F.col("__t.common.is_new"))
+              .withColumn("uid", F.col("__t.common.uid"))
+              .withColumn("ts", F.col("__t.ts"))
+              .withColumn("page_id", F.col("__t.page.page_id"))
+              .withColumn("start_keys", F.when(F.col("__t.start").isNotNull(), F.size(F.map_keys("__t.start"))))
+              .withColumn("display_count", F.when(F.col("__t.displays").isNotNull(), F.size("__t.displays")))
+              .withColumn("_displays", F.col("__t.displays"))).drop("__t")
     if not keep_value:
         out = out.drop(value)
     return parsed_once(out)
@@ -146,9 +129,8 @@ def explode_displays(msgs: DataFrame, keep: list[str]) -> DataFrame:
 
     ``pos`` counts null entries too; the entry's own ``page_id`` is never used.
     """
-    entries = F.from_json(F.col("_displays"), "array<string>")
     pages = msgs.where(~is_start())
-    rows = (pages.select(*keep, F.posexplode(entries).alias("pos", "__e"))
+    rows = (pages.select(*keep, F.posexplode("_displays").alias("pos", "__e"))
                  .where(F.col("__e").isNotNull())
                  .withColumn("__d", F.from_json(F.col("__e"), _DISPLAY)))
     return rows.select(*keep, F.col("pos").cast("int").alias("pos"),

@@ -15,7 +15,7 @@ record stream is replayed in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.scan import previous_value, running_max, running_sum
@@ -44,41 +44,6 @@ def _records(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     return p.unionByName(r)
 
 
-# A transaction with at most this many records is walked by one window task; larger ones are cut
-# into chunks. One record is a few dozen bytes, so this bounds a window partition to tens of MB.
-MAX_GROUP_RECORDS = 1_000_000
-
-
-def _runs(order_events: DataFrame, receipts: DataFrame, max_group_records: int = MAX_GROUP_RECORDS) -> DataFrame:
-    """One row per run of same-side records: its first and last record and whether a match starts it.
-
-    The size of the largest transaction is measured first (one number comes back to the driver):
-    when every transaction fits comfortably in one task, plain windows per ``tx_id`` are used;
-    otherwise every step becomes a chunked scan, so a transaction id holding a large share of the
-    records is spread over many tasks.
-    """
-    rec = _records(order_events, receipts)
-    largest = rec.groupBy("tx_id").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_group_records:
-        return _runs_by_window(rec)
-    return _runs_chunked(rec)
-
-
-def _runs_by_window(rec: DataFrame) -> DataFrame:
-    order = Window.partitionBy("tx_id").orderBy("event_time", "side", "line_no")
-    rec = rec.withColumn("__new", F.coalesce(F.lag("side").over(order) != F.col("side"), F.lit(True)))
-    rec = rec.withColumn("__run", F.sum(F.col("__new").cast("int")).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = _run_records(rec)
-    by_run = Window.partitionBy("tx_id").orderBy("__run")
-    anchor = (F.col("__run") == 1) | (F.col("__len") >= 2)
-    runs = runs.withColumn("__anchor", F.max(F.when(anchor, F.col("__run"))).over(
-        by_run.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = runs.withColumn("__pending", anchor | (((F.col("__run") - F.col("__anchor")) % 2) == 0))
-    return (runs.withColumn("__match", F.coalesce(F.lag("__pending").over(by_run), F.lit(False)))
-                .withColumn("__prev_last", F.lag("__last").over(by_run)))
-
-
 def _run_records(rec: DataFrame) -> DataFrame:
     key = F.struct("event_time", "side", "line_no")
     record = F.struct("side", "line_no", "event_time", "order_id", "pay_channel")
@@ -87,9 +52,14 @@ def _run_records(rec: DataFrame) -> DataFrame:
         F.max_by(record, key).alias("__last"))
 
 
-def _runs_chunked(rec: DataFrame, chunk_s: int = 3600, runs_per_chunk: int = 1024) -> DataFrame:
-    """:func:`_runs` with every step a chunked scan (:mod:`rillflow.operators.scan`): records are
-    chunked by event hour and runs by blocks of ``runs_per_chunk``."""
+def _runs(order_events: DataFrame, receipts: DataFrame, chunk_s: int = 3600, runs_per_chunk: int = 1024) -> DataFrame:
+    """One row per run of same-side records: its first and last record and whether a match starts it.
+
+    Every step is a chunked scan (:mod:`rillflow.operators.scan`), so a transaction id holding a large
+    share of the records is spread over many tasks: records are chunked by event hour and runs by
+    blocks of ``runs_per_chunk``.
+    """
+    rec = _records(order_events, receipts)
     order = ["event_time", "side", "line_no"]
     rec = rec.withColumn("__c", F.floor(F.col("event_time") / chunk_s))
     rec = previous_value(rec, ["tx_id"], "__c", order, "side", "__prev_side")
@@ -107,10 +77,9 @@ def _runs_chunked(rec: DataFrame, chunk_s: int = 3600, runs_per_chunk: int = 102
                 .withColumn("__match", F.coalesce(F.col("__prev_end.pending"), F.lit(False))))
 
 
-def payment_reconcile(order_events: DataFrame, receipts: DataFrame,
-                      max_group_records: int = MAX_GROUP_RECORDS) -> DataFrame:
+def payment_reconcile(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per match of a pay and a receipt with the same ``tx_id``."""
-    m = _runs(order_events, receipts, max_group_records).where(F.col("__match"))
+    m = _runs(order_events, receipts).where(F.col("__match"))
     pay = F.when(F.col("__first.side") == PAY, F.col("__first")).otherwise(F.col("__prev_last"))
     rcp = F.when(F.col("__first.side") == RECEIPT, F.col("__first")).otherwise(F.col("__prev_last"))
     m = m.select("tx_id", pay.alias("p"), rcp.alias("r"))
@@ -119,10 +88,9 @@ def payment_reconcile(order_events: DataFrame, receipts: DataFrame,
                     F.col("p.event_time").alias("pay_time"), F.col("r.event_time").alias("receipt_time"))
 
 
-def payment_unmatched(order_events: DataFrame, receipts: DataFrame,
-                      max_group_records: int = MAX_GROUP_RECORDS) -> DataFrame:
+def payment_unmatched(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Pays and receipts that take part in no match (replaced while pending, or still pending)."""
-    matches = payment_reconcile(order_events, receipts, max_group_records)
+    matches = payment_reconcile(order_events, receipts)
     matched = (matches.select(F.lit("pay").alias("side"), F.col("pay_line_no").alias("line_no"))
                       .unionByName(matches.select(F.lit("receipt").alias("side"),
                                                   F.col("receipt_line_no").alias("line_no"))))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions import tracking as ft
+from rillflow.functions.json import parse_array, parse_object, text_member
 from rillflow.functions.text import scrub
 from rillflow.functions.time import DEFAULT_NOW, epoch_to_wall_clock, instant_to_wall_clock
 from rillflow.operators.filters import parsed_once
@@ -28,7 +29,7 @@ HOUR_MS = 3_600_000
 PRODUCT_TYPE_LABELS = {"LITE_COURSE": "轻课", "TRAINING": "训练营"}
 
 # Value of the wide row's constant ``project`` column.
-PROJECT_NAME = "parents_product"
+PROJECT_NAME = "course_shop"
 
 
 def envelope_elements(envelopes: DataFrame) -> DataFrame:
@@ -36,8 +37,7 @@ def envelope_elements(envelopes: DataFrame) -> DataFrame:
 
     Bodies that are not JSON objects, lack ``sa``, or whose ``sa`` is not JSON-array text give no rows.
     """
-    sa = F.from_json(F.col("body"), "sa string").getField("sa")
-    arr = F.from_json(sa, "array<string>")
+    arr = parse_array(text_member(parse_object(F.col("body"), "sa variant")["sa"]))
     return (envelopes.select("recv_id", "recv_ts", arr.alias("__arr"))
                      .where(F.col("__arr").isNotNull())
                      .select("recv_id", "recv_ts", F.posexplode("__arr").alias("idx", "__elem"))
@@ -47,15 +47,16 @@ def envelope_elements(envelopes: DataFrame) -> DataFrame:
 def parse_elements(elements: DataFrame) -> DataFrame:
     """Adds ``is_event`` and, for events, ``time``, ``event``, ``properties`` (raw) and ``props``."""
     e = F.from_json(F.col("__elem"), _ELEMENT, _CORRUPT)
-    parsed = elements.withColumn("__e", e)
+    # Properties held as text look the same in ``__e``, but are no object.
+    parsed = elements.withColumn("__e", e).withColumn("__o", parse_object(F.col("__elem"), "properties map<string, string>"))
     ok = (F.col("__e").isNotNull() & F.col("__e._corrupt").isNull() & F.col("__e.time").isNotNull()
-          & F.col("__e.event").isNotNull() & F.json_object_keys(F.col("__e.properties")).isNotNull())
+          & F.col("__e.event").isNotNull() & F.col("__o.properties").isNotNull())
     return parsed_once(parsed.withColumn("is_event", F.coalesce(ok, F.lit(False)))
                              .withColumn("time", F.col("__e.time"))
                              .withColumn("event", F.col("__e.event"))
                              .withColumn("properties", F.col("__e.properties"))
                              .withColumn("props", F.from_json(F.col("__e.properties"), ft.PROPERTIES_SCHEMA))
-                             .drop("__e"))
+                             .drop("__e", "__o"))
 
 
 def tracking_events(envelopes: DataFrame) -> DataFrame:
@@ -170,8 +171,7 @@ def envelope_rows(envelopes: DataFrame) -> DataFrame:
     ``__parsed`` marks bodies that hold a JSON-array ``sa``; ``idx`` is null on the row of an
     envelope without elements. Works on a stream as well as a batch.
     """
-    sa = F.from_json(F.col("body"), "sa string").getField("sa")
-    arr = F.from_json(sa, "array<string>")
+    arr = parse_array(text_member(parse_object(F.col("body"), "sa variant")["sa"]))
     return (envelopes.select("recv_id", "recv_ts", arr.alias("__arr"))
                      .select("recv_id", "recv_ts", F.col("__arr").isNotNull().alias("__parsed"),
                              F.posexplode_outer("__arr").alias("idx", "__elem"))

@@ -34,7 +34,7 @@ def payment_match_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_status_daily(spark: SparkSession, folder: str) -> DataFrame:
-    records = cdc.changelog_scan(read_table(spark, folder, "db_changes", spread=True), "shopdb", ["order_info"])
+    records = cdc.changelog_scan(read_table(spark, folder, "db_changes"), "shopdb", ["order_info"])
     return reports.order_status_daily(records)
 
 
@@ -64,4 +64,4 @@ FROM r GROUP BY first_day
 
 
 def new_device_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.new_device_retention(read_table(spark, folder, "app_log_lines", spread=True))
+    return reports.new_device_retention(read_table(spark, folder, "app_log_lines"))

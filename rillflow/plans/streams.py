@@ -50,7 +50,7 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Publishes each JSON-object app log to ``start_log`` or ``page_log``, keyed ``shard-log_offset``."""
-    lines = read_table(spark, folder, "app_log_lines", spread=True)
+    lines = read_table(spark, folder, "app_log_lines")
     p = applog.parse_app_log(lines.select("shard", "log_offset", "value"), keep_value=True)
     msgs = unique_copies(p.where(F.col("parsed")).select("shard", "log_offset", "value", "start_keys"),
                          ["shard", "log_offset"])
@@ -187,7 +187,7 @@ def read_dimensions(spark: SparkSession, db: jdbc.Database, tables: list[tuple])
 def dim_table_sink(spark: SparkSession, folder: str, db: jdbc.Database | None = None) -> DataFrame:
     """Creates each dimension table and merges the change messages routed to it, keyed by its rule's
     primary key; returns the tables read back as ``(sink_table, pk, data)``."""
-    msgs, rules = read_table(spark, folder, "topic_msgs", spread=True), read_table(spark, folder, "routing_rules")
+    msgs, rules = read_table(spark, folder, "topic_msgs"), read_table(spark, folder, "routing_rules")
     db = db or jdbc.embedded_database(join_path(work_dir(spark, "dimensions"), "db"))
     rows = routing.dimension_rows_with_order(msgs, rules)
     tables = load_dimensions(spark, rows, rules, db)
@@ -439,7 +439,7 @@ def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files:
 def log_split_outputs(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Writes the start and page streams to separate folders (``stream=start``, ``stream=page``) under
     ``out``, which must not exist yet."""
-    applog.log_split(read_table(spark, folder, "app_log_lines", spread=True)).write.mode("error").partitionBy(
+    applog.log_split(read_table(spark, folder, "app_log_lines")).write.mode("error").partitionBy(
         "stream").parquet(out)
     return spark.read.parquet(out)
 

@@ -8,7 +8,7 @@ expected line size, and a processing-time trigger for the age and idle limits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROLL_BYTES = 128 * 1024 * 1024
@@ -36,6 +36,20 @@ def records_per_file(roll_bytes: int = ROLL_BYTES, line_bytes: int = 256) -> int
     return max(1, roll_bytes // max(1, line_bytes))
 
 
+def one_line(text: Column) -> Column:
+    """Text with backslashes and line breaks escaped, so that it stays one line of a file."""
+    for raw, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(raw), F.lit(written))
+    return text
+
+
+def from_one_line(text: Column) -> Column:
+    """Undoes :func:`one_line`."""
+    pieces = F.split(text, r"\\\\", -1)  # at escaped backslashes
+    plain = F.transform(pieces, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(plain, "\\")
+
+
 def write_day_buckets(df: DataFrame, path: str, dt: str = "dt", line: str = "line",
                       roll_bytes: int = ROLL_BYTES, line_bytes: int = 256) -> None:
     """Appends the ``line`` column as text into one folder per ``dt`` value.
@@ -43,7 +57,7 @@ def write_day_buckets(df: DataFrame, path: str, dt: str = "dt", line: str = "lin
     A load is committed as a whole (Spark's commit protocol), so a failed load leaves nothing; the
     streaming form (:func:`stream_day_buckets`) adds exactly-once delivery across restarts.
     """
-    (df.select(F.col(line).alias("value"), F.col(dt).alias("dt"))
+    (df.select(one_line(F.col(line)).alias("value"), F.col(dt).alias("dt"))
        .write.mode("append").partitionBy("dt")
        .option("maxRecordsPerFile", records_per_file(roll_bytes, line_bytes)).text(path))
 
@@ -52,7 +66,7 @@ def stream_day_buckets(df: DataFrame, path: str, checkpoint: str, dt: str = "dt"
                        roll_bytes: int = ROLL_BYTES, line_bytes: int = 256, roll_seconds: int = ROLL_SECONDS,
                        available_now: bool = False):
     """Streams ``line`` text into day folders; a new set of files is started every ``roll_seconds``."""
-    writer = (df.select(F.col(line).alias("value"), F.col(dt).alias("dt")).writeStream
+    writer = (df.select(one_line(F.col(line)).alias("value"), F.col(dt).alias("dt")).writeStream
                 .format("text").option("path", path).option("checkpointLocation", checkpoint)
                 .option("maxRecordsPerFile", records_per_file(roll_bytes, line_bytes))
                 .partitionBy("dt").outputMode("append"))
@@ -64,7 +78,7 @@ def stream_day_buckets(df: DataFrame, path: str, checkpoint: str, dt: str = "dt"
 def read_day_buckets(spark: SparkSession, path: str) -> DataFrame:
     """Lines written by the day-bucket sinks, with ``dt`` as text from the folder name."""
     df = spark.read.text(path)
-    return df.select(F.col("dt").cast("string").alias("dt"), F.col("value").alias("line"))
+    return df.select(F.col("dt").cast("string").alias("dt"), from_one_line(F.col("value")).alias("line"))
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: str | None = None,

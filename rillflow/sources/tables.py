@@ -15,25 +15,9 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Batch read of one landed table.
-
-    With ``spread``, a table stored in fewer splits than the cluster has cores (a small table in one
-    file) is spread round-robin over the cores, so that CPU-heavy per-row work such as JSON
-    parsing runs in parallel. A large table already has many splits and is read as it is.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    return spread_small(df) if spread else df
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin spreads a batch DataFrame held in fewer partitions than there are cores (for
-    example one small file, or a micro-batch of one topic partition), so CPU-heavy per-row work
-    runs on every core; larger inputs are returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of one landed table; the session's file-split settings decide its partitions."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from rillflow.operators.applog import explode_displays, is_start, parse_app_log
 from rillflow.session import join_path
-from rillflow.sources.tables import spread_small
 from rillflow.sources.topics import publish
 from rillflow.streaming.sinks import read_batches, write_batch
 
 RECORD_COLUMNS = ["stream", "shard", "log_offset", "pos", "mid", "is_new", "page_id"]
 RECORD_KEYS = ["stream", "shard", "log_offset", "pos"]
-TOPICS = {"start": "dwd_start_log", "page": "dwd_page_log", "display": "dwd_display_log"}
+TOPICS = {"start": "app_starts", "page": "app_pages", "display": "app_displays"}
 _PARSED = ["shard", "log_offset", "value", "mid", "ts", "is_new", "start_keys", "page_id", "_displays"]
 
 
@@ -40,7 +39,9 @@ def with_repaired_flag(value: Column, is_new: Column, is_new_raw: Column) -> Col
     rewritten = F.to_json(F.transform_values(
         top, lambda k, v: F.when(k == "common", F.to_variant_object(fixed)).otherwise(v)))
     changed = is_new_raw.isNotNull() & is_new.isNotNull() & (is_new != is_new_raw)
-    return F.when(changed, rewritten).otherwise(value)
+    # A repeated member can't be held by a variant; then only the flag's text is changed.
+    patched = F.regexp_replace(value, r'("is_new"\s*:\s*)"1"', '$1"0"')
+    return F.when(changed, F.coalesce(rewritten, patched)).otherwise(value)
 
 
 def layered_records(msgs: DataFrame) -> DataFrame:
@@ -91,19 +92,20 @@ def repair_batch(msgs: DataFrame, claims_dir: str, batch_id: int) -> DataFrame:
     return repaired.select(*cols).unionByName(unkeyed.select(*cols)).unionByName(redo.select(*cols))
 
 
-def layering_sink(out: str):
-    """``foreachBatch`` function: keyed records, topic texts, quarantined rejects."""
+def layering_sink(out: str, topics: dict[str, str] = TOPICS):
+    """``foreachBatch`` function: keyed records, topic texts (``topics`` names each stream's topic),
+    quarantined rejects."""
     records_dir, topics_dir = join_path(out, "records"), join_path(out, "topics")
     quarantine_dir, claims_dir = join_path(out, "quarantine"), join_path(out, "claims")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = spread_small(batch.select("shard", "log_offset", "value"))
+        lines = batch.select("shard", "log_offset", "value").distinct()  # replays and copies count once
         parsed = parse_app_log(lines, keep_value=True).persist()
         try:
             msgs = parsed.where(F.col("parsed")).select(*_PARSED)
             records = layered_records(repair_batch(msgs, claims_dir, batch_id)).persist()
             write_batch(records.select(*RECORD_COLUMNS, F.lit(False).alias("_deleted")), records_dir, batch_id)
-            topic = F.create_map(*[x for k, v in TOPICS.items() for x in (F.lit(k), F.lit(v))])[F.col("stream")]
+            topic = F.create_map(*[x for k, v in topics.items() for x in (F.lit(k), F.lit(v))])[F.col("stream")]
             key = F.concat_ws("-", F.col("shard").cast("string"), F.col("log_offset").cast("string"),
                               F.col("pos").cast("string"))
             publish(records.select(topic.alias("topic"), key.alias("key"), F.col("published").alias("value")),

@@ -1,52 +1,68 @@
-"""Small hand-computed cases: window frames, sessions, top-k and binlog lines."""
+"""Small cases worked out by hand: window frames, sessions, top-k and binlog lines."""
 
-import datetime as dt
 import json
 
-from rillflow.operators import binlog, sensors, windows
+import pytest
 
-# Scores as (offset seconds, name, value); offsets count from 2019-11-01 06:53:00 UTC.
-SCORES = [(0, "a", 999), (9, "b", 303), (12, "c", 888), (21, "d", 908), (31, "d", 555), (41, "b", 666),
-          (51, "a", 777), (61, "a", 213), (71, "b", 300), (81, "d", 112)]
-ORIGIN_MS = int(dt.datetime(2019, 11, 1, 6, 53, tzinfo=dt.timezone.utc).timestamp() * 1000)
+from rillflow.operators import binlog, routing, sensors, tracking, windows
+from rillflow.operators.applog import json_log_scan
 
+# Made-up readings for the test: seconds after midnight UTC, pump and level.
+DAY_MS = 1_741_219_200_000
+LEVELS = [(2, "north", 5), (3, "south", 40), (6, "north", 9), (12, "north", 7), (19, "south", 40), (26, "south", 11)]
 
-def _scores(spark):
-    rows = [(i, name, ORIGIN_MS + off * 1000, v) for i, (off, name, v) in enumerate(SCORES)]
+
+@pytest.fixture
+def levels(spark):
+    rows = [(i, pump, DAY_MS + second * 1000, level) for i, (second, pump, level) in enumerate(LEVELS)]
     return spark.createDataFrame(rows, "reading_id bigint, id string, ts bigint, vc int")
 
 
-def test_trailing_max_over_a_day(spark):
-    got = {r.reading_id: r.max_v for r in windows.trailing_max(_scores(spark)).collect()}
-    assert [got[i] for i in range(10)] == [999, 303, 888, 908, 908, 666, 999, 999, 666, 908]
+def test_windows(levels):
+    highest = {r.reading_id: r.max_v for r in windows.trailing_max(levels).collect()}
+    assert highest == {0: 5, 1: 40, 2: 9, 3: 9, 4: 40, 5: 40}
+    assert sorted(r.total for r in windows.tumbling_sum(levels).collect()) == [11, 47, 54]
+    assert sorted(r.total for r in windows.session_sum(levels).collect()) == [7, 11, 40, 54]
+
+
+def test_running_top_three(levels):
+    got = {r.reading_id: r.top_vc for r in sensors.running_top_k(levels).collect()}
+    assert got == {0: [5], 1: [40], 2: [9, 5], 3: [9, 7, 5], 4: [40, 40], 5: [40, 40, 11]}
+
+
+def topic(spark, name, *values):
+    rows = [(name, 0, i, v if isinstance(v, str) else json.dumps(v)) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "topic string, shard int, log_offset bigint, value string")
 
 
-def test_tumbling_ten_seconds(spark):
-    sums = sorted(r.total for r in windows.tumbling_sum(_scores(spark)).collect())
-    assert sums == sorted([1302, 888, 908, 555, 666, 777, 213, 300, 112])
+def test_binlog_lines(spark):
+    # Made-up messages; the second holds its rows as text, the third has text after its end.
+    message = {"id": 71, "es": 5000, "ts": 5003, "type": "UPDATE", "table": "pump", "isDdl": False, "sqlType": {"id": -5},
+               "data": [{"id": "8", "site": None}, None, {"id": "9"}]}
+    msgs = topic(spark, "ods_binlog", message, message | {"data": '[{"id": "1"}]'}, json.dumps(message) + " more")
+    assert [r.line for r in binlog.binlog_flatten(msgs).orderBy("row_pos").collect()] == [
+        "71,5000,5003,UPDATE-->-5,id-->8,site-->null", "71,5000,5003,UPDATE-->-5,id-->9"]
 
 
-def test_sessions_with_five_second_gap(spark):
-    got = sorted((int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1000 - ORIGIN_MS, r.total)
-                 for r in windows.session_sum(_scores(spark)).collect())
-    assert got[:2] == [(0, 999), (9000, 1191)]
-    assert len(got) == 9
+def test_app_logs_must_be_json_objects(spark):
+    values = ['{"ts": 1, "start": {"a": 1}, "common": {"mid": "m"}, "displays": [{}, null]}',
+              '{"ts": 1, "start": "{\\"a\\": 1}", "common": "{\\"mid\\": \\"m\\"}", "displays": "[1]"}',
+              "{'ts': 1}", '{"ts": 1} xyz', '{"v": NaN}', '{"ts": 1, "ts": 2}', "[1]", "null", ""]
+    lines = topic(spark, "x", *values)
+    got = [tuple(r)[2:] for r in json_log_scan(lines).orderBy("log_offset").collect()]
+    no = (False, *[None] * 7)
+    assert got == [(True, "m", None, None, 1, None, 1, 2), (True, None, None, None, 1, None, None, None), no, no, no,
+                   (True, None, None, None, 2, None, None, None), no, no, no]
 
 
-def test_running_top_three(spark):
-    rows = [(1, "s1", 1, 20), (2, "s1", 2, 40), (3, "s1", 3, 50), (4, "s2", 1, 30), (5, "s2", 2, 15)]
-    df = spark.createDataFrame(rows, "reading_id bigint, id string, ts bigint, vc int")
-    got = {r.reading_id: r.top_vc for r in sensors.running_top_k(df).collect()}
-    assert got == {1: [20], 2: [40, 20], 3: [50, 40, 20], 4: [30], 5: [30, 15]}
+def test_change_messages_need_a_table_name_and_an_object(spark):
+    good = {"table": "pump", "type": "insert", "ts": 1, "data": {"id": "1"}}
+    msgs = topic(spark, "ods_base_db", good, good | {"table": 5}, good | {"data": '{"id": "1"}'}, good | {"data": {"id": None}})
+    assert [r.log_offset for r in routing.cdc_validity_filter(msgs).collect()] == [0]
 
 
-def test_binlog_line(spark):
-    # a made-up binlog message with one changed row
-    message = {"data": [{"id": "338", "city": "成都", "province": "四川省"}], "database": "demo",
-               "es": 1583394964000, "id": 2, "isDdl": False, "mysqlType": {"id": "int"}, "old": None,
-               "pkNames": ["id"], "sql": "", "sqlType": {"id": 4}, "table": "city", "ts": 1583394964361,
-               "type": "INSERT"}
-    df = spark.createDataFrame([("ods_binlog", 0, 1, json.dumps(message, ensure_ascii=False))],
-                               "topic string, shard int, log_offset bigint, value string")
-    line = binlog.binlog_flatten(df).collect()[0].line
-    assert line == "2,1583394964000,1583394964361,INSERT-->4,id-->338,city-->成都,province-->四川省"
+def test_tracking_events_need_text_of_an_array_and_an_object(spark):
+    event = {"time": 5, "event": "open", "properties": {"pid": "p"}}
+    bodies = [{"sa": json.dumps([event, event | {"properties": '{"pid": "p"}'}])}, {"sa": [event]}]
+    rows = spark.createDataFrame([(i, None, json.dumps(b)) for i, b in enumerate(bodies)], "recv_id bigint, recv_ts timestamp, body string")
+    assert [(r.recv_id, r.idx) for r in tracking.tracking_explode(rows).collect()] == [(0, 0)]

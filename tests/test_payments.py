@@ -1,3 +1,4 @@
+import random
 import pandas as pd
 import pytest
 
@@ -79,13 +80,19 @@ def test_control_switch_ties_and_carry(spark):
     assert got == {1: "other", 2: "1", 3: "other", 4: "other"}
 
 
-@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_chunked_runs_agree_with_window_runs(spark, request, folder_fixture):
-    from rillflow.sources.tables import read_table
-    folder = request.getfixturevalue(folder_fixture)
-    o, r = read_table(spark, folder, "order_events"), read_table(spark, folder, "receipts")
-    plain = {tuple(x) for x in ops.payment_reconcile(o, r).collect()}
-    chunked = {tuple(x) for x in ops.payment_reconcile(o, r, max_group_records=0).collect()}
-    assert plain == chunked
-    assert {tuple(x) for x in ops.payment_unmatched(o, r, max_group_records=0).collect()} == \
-           {tuple(x) for x in ops.payment_unmatched(o, r).collect()}
+def test_one_transaction_with_most_records(spark):
+    rng = random.Random(8)
+    events = sorted({(rng.randrange(40_000), rng.randrange(2), i) for i in range(3000)})
+    pays = spark.createDataFrame([(i, i, "pay", "big", t) for t, side, i in events if side == 0],
+                                 "line_no bigint, order_id bigint, event_type string, tx_id string, event_time bigint")
+    receipts = spark.createDataFrame([(i, "big", "card", t) for t, side, i in events if side == 1],
+                                     "line_no bigint, tx_id string, pay_channel string, event_time bigint")
+    pending, want = [None, None], set()
+    for _, side, i in events:
+        if pending[1 - side] is None:
+            pending[side] = i
+        else:
+            want.add((i, pending[1]) if side == 0 else (pending[0], i))
+            pending[1 - side] = None
+    got = {(r.pay_line_no, r.receipt_line_no) for r in ops.payment_reconcile(pays, receipts).collect()}
+    assert got == want

@@ -53,7 +53,7 @@ def test_layering_job_equals_batch_across_restarts(spark, odd):
     assert {tuple(r) for r in first.collect()} == want
     assert {tuple(r) for r in again.collect()} == want
     published = spark.read.parquet(os.path.join(out, "topics")).collect()
-    assert {r.topic for r in published} <= {"dwd_start_log", "dwd_page_log", "dwd_display_log"}
+    assert {r.topic for r in published} <= {"app_starts", "app_pages", "app_displays"}
 
 
 def test_stream_sql_equals_batch(spark, sf001):

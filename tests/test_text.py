@@ -41,3 +41,10 @@ def test_sliding_token_count_brute_force(spark, sf001):
                     want[(start, tok)] = want.get((start, tok), 0) + 1
     got = {(int(r.window_start.timestamp()), r.token): r.n for r in text.sliding_token_count(spark, sf001).collect()}
     assert got == want
+
+
+def test_day_buckets_keep_line_breaks(spark, tmp_path):
+    from rillflow.sources.files import read_day_buckets, write_day_buckets
+    lines = ["a\nb", "c\\nd", "e\\\\\n\r", "plain", ""]
+    write_day_buckets(spark.createDataFrame([("2025-03-04", x) for x in lines], "dt string, line string"), str(tmp_path / "days"))
+    assert sorted(r.line for r in read_day_buckets(spark, str(tmp_path / "days")).collect()) == sorted(lines)

@@ -121,7 +121,7 @@ def test_wide_row_shape(spark, folder):
     rows = df.collect()
     kept = [(r, i) for r, i, t, e, p in m.events(_env(folder)) if m.kept(t, p)]
     assert sorted((x.recv_id, x.idx) for x in rows) == sorted(kept)
-    assert {x.project for x in rows} <= {"parents_product"}
+    assert {x.project for x in rows} <= {"course_shop"}
     assert all(x.dt == "2025-03-17" and x.hour == "00" for x in rows)
 
 
