@@ -16,6 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component's size, and no node's neighbours are ever gathered in one place.
     """
     links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    links = stored(links, "links")  # each round reads them several times
     before = None
     while True:
         both = links.union(links.select("b", "a"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.llm.graph import connected_components
+from rillflow.llm.storage import stored
 
 MARKS = r"^((?:\s{0,3}>)*)\s?(.*)$"
 
@@ -53,11 +54,12 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col:
         F.min(F.struct(messages[order_col].alias("sent"), F.coalesce(messages[text_col], F.lit("")).alias("text"),
                        F.coalesce(thread, F.lit("")).alias("thread"))).alias("m")).select("id", "m.*")
     parts = passages(one).join(one.select("id", "sent", "thread"), "id").withColumn("hash", fingerprint(F.col("text")))
+    parts = stored(parts.withColumn("text", F.when(F.col("level") == 0, F.col("text"))), "passages")
     # One writer for each passage, so a common one multiplies nothing.
     writers = parts.where("level = 0 AND sent IS NOT NULL").groupBy("thread", "hash").agg(F.min(F.struct("sent", "id")).alias("writer"))
     quotes = parts.where("level > 0").join(writers, ["thread", "hash"]).where("writer.sent < sent")
     parents = quotes.groupBy("id").agg(F.min(F.struct("level", F.struct(-F.col("writer.sent").cast("long"), "writer.id"))).alias("p"))
-    replies = parents.select("id", F.col("p")["col2"]["id"].alias("reply_to"))
+    replies = stored(parents.select("id", F.col("p")["col2"]["id"].alias("reply_to")), "replies")
     own = parts.where("level = 0").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("own"))
     labels = connected_components(replies.select(F.col("id").alias("a"), F.col("reply_to").alias("b")))
     turns = one.select("id", "sent").join(replies, "id", "left").join(own, "id", "left").join(
