@@ -36,13 +36,6 @@ def _carry_back(local: DataFrame, summary: DataFrame, keys: Sequence[str], chunk
     return local.join(carried, _PART, "left")
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on columns that may hold nulls, treating null as an ordinary key value."""
-    lk = left.withColumn("__jk", F.struct(*[F.col(c) for c in cols]))
-    rk = right.withColumn("__jk", F.struct(*[F.col(c) for c in cols])).drop(*cols)
-    return lk.join(rk, "__jk", how).drop("__jk")
-
-
 def running_count(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column],
                   out: str) -> DataFrame:
     """1-based position of each row in its key's order (``row_number``), computed chunk-wise.
@@ -104,3 +97,39 @@ def running_max(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[
                            .alias("__rm_carry"))
     joined = local.join(carried, _PART, "left")
     return joined.withColumn(out, F.greatest("__rm_carry", "__rm_local")).drop("__rm_carry", "__rm_local", _PART)
+
+
+def _largest_so_far(df: DataFrame, part: Sequence[Column], order: Sequence[Column | str], value: str, k: int,
+                    out: str) -> DataFrame:
+    """The ``k`` largest values up to each row, descending, by ``k`` running maxima in one sorted window.
+
+    Each maximum hands on what it doesn't keep: the smaller of the row's value and the maximum before
+    it. The maximum of what is handed on is the next largest value.
+    """
+    by_order = Window.partitionBy(*part).orderBy(*order)
+    so_far = by_order.rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("__left0", F.col(value))
+    for i in range(k):
+        left, top, before = f"__left{i}", f"__top{i}", f"__before{i}"
+        df = df.withColumn(top, F.max(left).over(so_far)).withColumn(before, F.lag(top).over(by_order))
+        df = df.withColumn(f"__left{i + 1}", F.when(F.col(left).isNotNull() & F.col(before).isNotNull(), F.least(left, before)))
+    tops = F.filter(F.array(*[f"__top{i}" for i in range(k)]), lambda x: x.isNotNull())
+    helpers = [f"__left{k}", *(f"__{name}{i}" for i in range(k) for name in ("left", "top", "before"))]
+    return df.withColumn(out, tops).drop(*helpers)
+
+
+def running_largest(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str, k: int,
+                    out: str) -> DataFrame:
+    """The ``k`` largest values of each key up to each row in ``order``, descending with repeats, computed
+    chunk-wise: those of the row's own chunk so far, merged with those of all earlier chunks."""
+    local = _largest_so_far(_with_part(df, keys, chunk), [F.col(_PART)], order, value, k, "__rl_local")
+    ends = local.groupBy(_PART).agg(F.max_by("__rl_local", F.struct(*order)).alias("__rl_tops"))
+    # One row for each chunk's largest values; the last row of a chunk has seen all of them.
+    values = ends.select(_PART, F.size("__rl_tops").alias("__rl_n"), F.posexplode("__rl_tops").alias("__rl_at", "__rl_value"))
+    by_key = [F.col(f"{_PART}.{key}") for key in keys]
+    seen = _largest_so_far(values, by_key, [F.col(f"{_PART}.__chunk"), F.col("__rl_at")], "__rl_value", k, "__rl_seen")
+    seen = seen.where(F.col("__rl_at") == F.col("__rl_n") - 1)
+    joined = _carry_back(local, seen, keys, chunk, F.lag("__rl_seen"), "__rl_carry")
+    both = F.when(F.col("__rl_carry").isNull(), F.col("__rl_local")).otherwise(
+        F.slice(F.sort_array(F.concat("__rl_carry", "__rl_local"), asc=False), 1, k))
+    return joined.withColumn(out, both).drop("__rl_local", "__rl_carry", _PART)

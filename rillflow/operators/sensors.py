@@ -4,21 +4,18 @@ Every operator walks a sensor's readings in ``(ts, reading_id)`` order, skipping
 value. Order-dependent state is computed without gathering a sensor's whole history in one place:
 
 * the previous value (``last``) comes from the chunked ``lag`` of :mod:`rillflow.operators.scan`;
-* the running top-k folds per-chunk top-k summaries (a handful of values per chunk) per sensor and
-  then walks each ``(sensor, chunk)`` with that carry-in;
+* the running top-k is a chain of running maxima inside each ``(sensor, chunk)``, joined with the
+  largest values of earlier chunks;
 * a rising alert depends only on the run of consecutive rises it belongs to, so runs are found
-  with window functions and only one run at a time is walked in pandas.
+  with window functions and the times of each run are folded on their own.
 """
 
 from __future__ import annotations
 
-import heapq
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.operators.scan import join_on_keys, previous_value, running_sum
+from rillflow.operators.scan import previous_value, running_largest, running_sum
 
 HOUR_MS = 3_600_000
 
@@ -49,103 +46,47 @@ def jump_alert(df: DataFrame, threshold: int = 10, key: str = "id", ts: str = "t
 
 
 def rising_alert(df: DataFrame, hold_ms: int = 5_000, key: str = "id", ts: str = "ts",
-                 value: str = "vc", row_id: str = "reading_id", chunk_ms: int = HOUR_MS,
-                 runs_per_group: int = 256) -> DataFrame:
+                 value: str = "vc", row_id: str = "reading_id", chunk_ms: int = HOUR_MS) -> DataFrame:
     """``(id, deadline)`` for every rise not followed by a flat or falling reading within ``hold_ms``.
 
     A reading above the previous value arms a deadline ``ts + hold_ms`` unless one is armed; a flat or
     falling reading cancels it, unless it comes after the deadline, which then fires. A deadline still
     armed after the last reading fires. Since a flat or falling reading always leaves nothing armed,
     each run of consecutive rises (with the reading that ends it) is independent of the others.
-
-    Runs are numbered per sensor with a chunked running count, and blocks of ``runs_per_group``
-    consecutive runs are walked together in pandas, so a sensor's history is never one group.
     """
-    return rises_from_previous(with_previous(df, key, ts, value, row_id, chunk_ms), hold_ms, key, ts, value,
-                               row_id, runs_per_group)
+    return rises_from_previous(with_previous(df, key, ts, value, row_id, chunk_ms), hold_ms, key, ts, value, row_id)
 
 
 def rises_from_previous(r: DataFrame, hold_ms: int = 5_000, key: str = "id", ts: str = "ts",
-                        value: str = "vc", row_id: str = "reading_id", runs_per_group: int = 256) -> DataFrame:
-    """:func:`rising_alert` over used readings that already carry ``prev_vc`` and ``__chunk``."""
+                        value: str = "vc", row_id: str = "reading_id") -> DataFrame:
+    """:func:`rising_alert` over used readings that already carry ``prev_vc`` and ``__chunk``.
+
+    Runs are numbered per sensor with a chunked running count, and the times of one run's rises are
+    folded into its deadlines. A run can't be longer than the range of its values, which only rise.
+    """
     r = r.withColumn("__rise", F.col(value) > F.col("prev_vc"))
     r = r.withColumn("__flat", F.when(F.col("__rise"), F.lit(0)).otherwise(F.lit(1)))
     r = running_sum(r, [key], "__chunk", [F.col(ts), F.col(row_id)], "__flat", "__runs")
-    r = r.withColumn("__run", F.col("__runs") - F.col("__flat"))
-    runs = r.select(key, "__run", F.floor(F.col("__run") / runs_per_group).alias("__block"), ts, row_id, "__rise")
-
-    def fire(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__run", ts, row_id])
-        deadlines: list[int] = []
-        deadline, current = None, None
-        for run, t, rise in zip(pdf["__run"].to_numpy(), pdf[ts].to_numpy(), pdf["__rise"].to_numpy()):
-            if run != current:
-                if deadline is not None:  # the previous run had no ending reading
-                    deadlines.append(deadline)
-                deadline, current = None, run
-            if deadline is not None and t > deadline:
-                deadlines.append(deadline)
-                deadline = None
-            if rise:
-                if deadline is None:
-                    deadline = int(t) + hold_ms
-            else:
-                deadline = None
-        if deadline is not None:
-            deadlines.append(deadline)
-        return pd.DataFrame({key: pd.Series([pdf[key].iloc[0]] * len(deadlines), dtype=object),
-                             "deadline": pd.Series(deadlines, dtype="int64")})
-
-    return runs.groupBy(key, "__block").applyInPandas(fire, f"{key} string, deadline bigint")
-
-
-def _top_k_fold(k: int, key: str):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__chunk")
-        carry: list[int] = []
-        carries = []
-        for tops in pdf["__tops"]:
-            carries.append(list(carry))
-            carry = heapq.nlargest(k, carry + [int(v) for v in tops])
-        return pd.DataFrame({key: pdf[key].values, "__chunk": pdf["__chunk"].values, "__carry": carries})
-    return fold
-
-
-def _top_k_walk(k: int, key: str, ts: str, value: str, row_id: str):
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts, row_id])
-        carry = pdf["__carry"].iloc[0]
-        heap = [int(v) for v in (carry if carry is not None else [])]
-        heapq.heapify(heap)
-        out = []
-        for v in pdf[value]:
-            v = int(v)
-            if len(heap) < k:
-                heapq.heappush(heap, v)
-            elif v > heap[0]:
-                heapq.heapreplace(heap, v)
-            out.append(sorted(heap, reverse=True))
-        return pd.DataFrame({row_id: pdf[row_id].values, key: pdf[key].values, "top_vc": out})
-    return walk
+    runs = (r.groupBy(key, (F.col("__runs") - F.col("__flat")).alias("__run"))
+             .agg(F.sort_array(F.collect_list(F.when(F.col("__rise"), F.col(ts).cast("bigint")))).alias("__rises"),
+                  F.max(F.when(~F.col("__rise"), F.col(ts))).alias("__end"))
+             .where(F.size("__rises") > 0))
+
+    def arm(armed: Column, t: Column) -> Column:
+        last = F.get(armed, F.size(armed) - 1)
+        return F.when(last.isNull() | (t > last), F.concat(armed, F.array(t + hold_ms))).otherwise(armed)
+
+    armed = F.aggregate("__rises", F.array().cast("array<bigint>"), arm)
+    # A later rise has passed every deadline but the last one, so only that one can be cancelled.
+    fired = F.filter(armed, lambda deadline: F.col("__end").isNull() | (F.col("__end") > deadline))
+    return runs.select(key, F.explode(fired).alias("deadline"))
 
 
 def running_top_k(df: DataFrame, k: int = 3, key: str = "id", ts: str = "ts", value: str = "vc",
                   row_id: str = "reading_id", chunk_ms: int = HOUR_MS) -> DataFrame:
-    """After each used reading, the ``k`` largest values of its sensor so far, descending.
-
-    Level one keeps the ``k`` largest values of every ``(sensor, chunk)`` and folds them per sensor
-    into the carry-in of each chunk (one small row per chunk). Level two walks each chunk's readings
-    with a ``k``-element heap starting from that carry-in.
-    """
+    """After each used reading, the ``k`` largest values of its sensor so far, descending."""
     r = used_readings(df, key, ts, value, row_id, chunk_ms)
-    rank = F.row_number().over(Window.partitionBy(key, "__chunk").orderBy(F.col(value).desc()))
-    tops = (r.withColumn("__rank", rank).where(F.col("__rank") <= k)
-              .groupBy(key, "__chunk").agg(F.collect_list(value).alias("__tops")))
-    carries = tops.groupBy(key).applyInPandas(
-        _top_k_fold(k, key), f"{key} string, __chunk bigint, __carry array<int>")
-    rows = join_on_keys(r, carries, [key, "__chunk"])
-    return rows.groupBy(key, "__chunk").applyInPandas(
-        _top_k_walk(k, key, ts, value, row_id), f"{row_id} bigint, {key} string, top_vc array<int>")
+    return running_largest(r, [key], "__chunk", [ts, row_id], value, k, "top_vc").select(row_id, key, "top_vc")
 
 
 def top_k_values(df: DataFrame, k: int = 3, key: str = "id", value: str = "vc") -> DataFrame:

@@ -54,7 +54,7 @@ def test_rising_alert_model(spark, rows):
             deadline = None
         state[sid] = (v, deadline)
     want |= {(sid, d) for sid, (_, d) in state.items() if d is not None}
-    got = {(r.id, r.deadline) for r in sensors.rising_alert(df, chunk_ms=7000, runs_per_group=2).collect()}
+    got = {(r.id, r.deadline) for r in sensors.rising_alert(df, chunk_ms=7000).collect()}
     assert got == want
 
 
