@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
+BUCKETS_PER_SPAN = 1440
 
 
 def control_switch(readings: DataFrame, controls: DataFrame, bucket_ms: int = MINUTE_MS,
@@ -48,11 +49,15 @@ def control_switch(readings: DataFrame, controls: DataFrame, bucket_ms: int = MI
         "__b", F.lit(1).alias("__kind"), "__ctl")
     markers = r.select("__b").distinct().select("__b", F.lit(0).alias("__kind"),
                                                F.lit(None).cast(c.schema["__ctl"].dataType).alias("__ctl"))
-    order = Window.orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, 0)
-    carry = (markers.unionByName(summaries)
-                    .withColumn("__carry", F.last("__ctl", ignorenulls=True).over(order))
-                    .where(F.col("__kind") == 0)
-                    .select("__b", "__carry"))
+    # Buckets are ordered inside spans of many buckets; only one row per span is ordered as a whole.
+    buckets = markers.unionByName(summaries).withColumn("__span", F.floor(F.col("__b") / BUCKETS_PER_SPAN))
+    in_span = Window.partitionBy("__span").orderBy("__b", "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy("__span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (buckets.groupBy("__span").agg(F.max("__ctl").alias("__last"))
+                    .select("__span", F.last("__last", ignorenulls=True).over(earlier).alias("__before")))
+    carry = (buckets.withColumn("__carry", F.last("__ctl", ignorenulls=True).over(in_span))
+                    .where(F.col("__kind") == 0).join(spans, "__span")
+                    .select("__b", F.coalesce("__carry", "__before").alias("__carry")))
 
     gov = F.coalesce(F.col("__local"), F.col("__carry"))
     mode = (F.when(gov.isNull(), F.lit("other"))

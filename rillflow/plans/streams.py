@@ -457,12 +457,14 @@ def trailing_revenue_stream(spark: SparkSession, folder: str, out: str, max_file
 
 def tumbling_sum_stream(spark: SparkSession, folder: str, out: str, size: str = "10 seconds",
                         delay: str = "20 seconds", max_files: int | None = None) -> DataFrame:
-    """Tumbling sums on a readings stream; a window is emitted once the watermark passes its end."""
+    """Tumbling sums on a readings stream: each micro-batch publishes the windows it changed, so those
+    still open at the end are there too. The watermark only bounds the state."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
     timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
-    run_until_caught_up(window_sum(timed, "event_ts", "vc", size), join_path(out, "_checkpoint"),
-                        path=join_path(out, "data"))
-    return spark.read.parquet(join_path(out, "data"))
+    result = join_path(out, "data")
+    run_until_caught_up(window_sum(timed, "event_ts", "vc", size), join_path(out, "_checkpoint"), output_mode="update",
+                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    return read_latest(spark, result, ["window_start", "window_end"], ["window_start", "window_end", "total"])
 
 
 def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5 seconds",

@@ -1,12 +1,12 @@
 """Bulk loading into an analytics store in batches.
 
 Rows build up in a stream; a processing-time trigger flushes what has arrived every ``every``
-seconds, a row cap (``max_rows``) bounds a micro-batch, and stopping the query (or an
-``availableNow`` run reaching the end) flushes the rest. Each micro-batch is one bulk load. A load
-that fails raises, so the batch is replayed from the checkpoint rather than counted and dropped.
+seconds, every task flushes whenever it has gathered ``max_rows`` rows, and stopping the query (or an
+``availableNow`` run reaching the end) flushes the rest. A load that fails raises, so the batch is
+replayed from the checkpoint rather than counted and dropped.
 
-The default store is a columnar Parquet table with one folder per load (a replayed load replaces its
-own folder). With a JDBC ``Database`` the rows are bulk-inserted ``max_rows`` per insert batch.
+The default store is a columnar Parquet table with one folder per micro-batch, which a replay
+replaces, and one file per flush. With a JDBC ``Database`` the rows are bulk-inserted ``max_rows`` per insert batch.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def bulk_loader(table_path: str | None = None, db: jdbc.Database | None = None,
         if db is not None:
             jdbc.append(batch, db, table, batch_size=max_rows)
         else:
-            write_batch(batch, table_path, batch_id)
+            write_batch(batch, table_path, batch_id, max_rows=max_rows)
     return load
 
 

@@ -21,9 +21,12 @@ DELETED = "_deleted"
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Writes one micro-batch into its own sub-folder, replacing what a failed attempt left there."""
-    writer = df.write.mode("overwrite")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = (), max_rows: int = 0) -> None:
+    """Writes one micro-batch into its own sub-folder, replacing what a failed attempt left there.
+
+    With ``max_rows``, a file is closed when it holds that many rows.
+    """
+    writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_rows)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(join_path(path, f"{BATCH}={batch_id}"))

@@ -57,6 +57,13 @@ def test_batched_olap_sink(spark, odd):
     assert got == {(r, i, t, e) for r, i, t, e, p in m.events(env)}
 
 
+def test_bulk_loads_flush_by_row_count(spark, tmp_path):
+    from rillflow.sources import olap
+    olap.bulk_loader(str(tmp_path), max_rows=10)(spark.range(0, 95, 1, 1), 0)
+    loads = olap.read_loaded(spark, str(tmp_path)).groupBy("_metadata.file_path").count().collect()
+    assert sorted(r["count"] for r in loads) == [5, *[10] * 9]
+
+
 def test_tracking_etl_job(spark, odd):
     got = streams.tracking_etl(spark, odd, work_dir(spark, "etl-test"))
     want = {(r.recv_id, r.idx) for r in tracking.tracking_wide_row(spark, odd).collect()}
@@ -176,7 +183,7 @@ def test_windowed_streams(spark, odd, sf001):
     tum = streams.tumbling_sum_stream(spark, odd, work_dir(spark, "tum"))
     batch = {tuple(r) for r in sensors.tumbling_sum(spark, odd).collect()}
     got = {tuple(r) for r in tum.collect()}
-    assert got <= batch and len(got) >= len(batch) - 5
+    assert got == batch
     ses = {tuple(r) for r in streams.session_sum_stream(spark, odd, work_dir(spark, "ses")).collect()}
     assert ses <= {tuple(r) for r in sensors.session_sum(spark, odd).collect()}
     wj = streams.window_join_stream(spark, odd, work_dir(spark, "wj"))
