@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.time import day_label, epoch_to_wall_clock
 
+_INTEGER = "^[+-]?[0-9]+$"
+_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+
 
 def payment_match_latency(matches: DataFrame) -> DataFrame:
     """Per pay channel (trimmed, lower case) and UTC day of the pay: matches and the spread of
@@ -62,3 +65,23 @@ def new_device_retention(lines: DataFrame) -> DataFrame:
                        F.count_if(F.col("next_day").isNotNull()).alias("returned_within_7_days"))
                   .select(F.date_format(F.date_from_unix_date(F.col("first_day").cast("int")), "yyyy-MM-dd")
                           .alias("dt"), "new_devices", "returned_next_day", "returned_within_7_days"))
+
+
+def brand_sales_report(lines: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Orders, units and revenue per day of the order and brand.
+
+    ``lines`` are paid order lines as text and ``dimensions`` the rows ``(sink_table, pk, data)`` of the
+    dimension tables. Lines of unknown products stay, under a null brand. Brand names are looked up
+    after the sums, once for each row of the report.
+    """
+    def dimension(table: str, key: str, member: str) -> DataFrame:
+        rows = dimensions.where(F.col("sink_table") == table)
+        return rows.select(F.col("pk").alias(key), F.col("data")[member].alias(member))
+    sold = lines.where(F.col("sku_num").rlike(_INTEGER) & F.col("order_price").rlike(_DECIMAL)).select(
+        F.substring("create_time", 1, 10).alias("dt"), "order_id", "sku_id",
+        F.col("sku_num").try_cast("bigint").alias("n"), F.col("order_price").try_cast("decimal(18,5)").alias("price"))
+    sales = sold.join(dimension("dim_sku_info", "sku_id", "tm_id"), "sku_id", "left").groupBy("dt", "tm_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("n").alias("units"),
+        F.sum(F.col("n").cast("decimal(19,0)") * F.col("price")).cast("decimal(38,5)").alias("revenue"))
+    named = sales.join(dimension("dim_base_trademark", "tm_id", "tm_name"), "tm_id", "left")
+    return named.select("dt", "tm_id", "tm_name", "orders", "units", "revenue")

@@ -86,6 +86,19 @@ def previous_value(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequen
     return joined.withColumn(out, prev).drop("__pv_lag", "__pv_first", "__pv_carry", _PART)
 
 
+def next_value(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str,
+               out: str) -> DataFrame:
+    """Value of the next row of the same key in ``order`` (null for the last), chunk-wise."""
+    w_local = Window.partitionBy(_PART).orderBy(*order)
+    local = (_with_part(df, keys, chunk)
+             .withColumn("__nv_lead", F.lead(value).over(w_local))
+             .withColumn("__nv_last", F.lead(F.lit(True)).over(w_local).isNull()))
+    firsts = local.groupBy(_PART).agg(F.min_by(F.col(value), F.struct(*order)).alias("__nv_first"))
+    joined = _carry_back(local, firsts, keys, chunk, F.lead("__nv_first"), "__nv_carry")
+    following = F.when(F.col("__nv_last"), F.col("__nv_carry")).otherwise(F.col("__nv_lead"))
+    return joined.withColumn(out, following).drop("__nv_lead", "__nv_last", "__nv_carry", _PART)
+
+
 def running_max(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[Column], value: str,
                 out: str) -> DataFrame:
     """Running maximum of ``value`` over each key's rows in order, computed chunk-wise."""

@@ -38,6 +38,18 @@ def window_sum(timed: DataFrame, event_ts: str, value: str, size: str, keys: Seq
                       *keys, "total")
 
 
+def session_starts(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], gap_ms: int, chunk_ms: int,
+                   out: str) -> DataFrame:
+    """Adds the start of each row's session; a row more than ``gap_ms`` after the one before it starts a new one.
+
+    Starts are found with a chunked ``lag`` and handed on with a chunked running maximum.
+    """
+    r = df.withColumn("__chunk", F.floor(F.col(ts) / chunk_ms))
+    r = previous_value(r, keys, "__chunk", order, ts, "__prev")
+    r = r.withColumn("__start", F.when(F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > gap_ms), F.col(ts)))
+    return running_max(r, keys, "__chunk", [F.col(c) for c in order], "__start", out).drop("__chunk", "__prev", "__start")
+
+
 def session_sum(df: DataFrame, ts: str = "ts", value: str = "vc", gap_ms: int = 5_000,
                 keys: Sequence[str] = (), row_id: str = "reading_id",
                 chunk_ms: int = HOUR_MS) -> DataFrame:
@@ -49,12 +61,8 @@ def session_sum(df: DataFrame, ts: str = "ts", value: str = "vc", gap_ms: int =
     grouped aggregation, so the work stays spread over all tasks.
     """
     keys = list(keys)
-    r = (df.where(F.col(ts).isNotNull()).select(*keys, ts, value, row_id)
-           .withColumn("__chunk", F.floor(F.col(ts) / chunk_ms)))
-    r = previous_value(r, keys, "__chunk", [ts, row_id], ts, "__prev")
-    r = r.withColumn("__start", F.when(F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > gap_ms),
-                                       F.col(ts)))
-    r = running_max(r, keys, "__chunk", [F.col(ts), F.col(row_id)], "__start", "__session")
+    r = df.where(F.col(ts).isNotNull()).select(*keys, ts, value, row_id)
+    r = session_starts(r, keys, ts, [ts, row_id], gap_ms, chunk_ms, "__session")
     agg = r.groupBy(*keys, "__session").agg(F.max(ts).alias("__last"), F.sum(value).alias("total"))
     return agg.select(epoch_to_instant("__session").alias("window_start"),
                       epoch_to_instant(F.col("__last") + gap_ms).alias("window_end"),

@@ -8,7 +8,7 @@ from rillflow.operators import applog
 from rillflow.sources.tables import read_table
 
 # Shared SQL prefix: one row per message id, parsed fields of JSON-object values.
-_PARSED_SQL = """
+PARSED_SQL = """
 WITH m AS (SELECT DISTINCT ON (shard, log_offset) shard, log_offset,
                   CASE WHEN json_valid(value) THEN value END AS value FROM app_log_lines),
 p AS (
@@ -40,7 +40,7 @@ FROM (SELECT log_offset, shard, CASE WHEN json_valid(value) THEN value END AS v
 """
 
 # First "1" claim per device kept, later claims rewritten to "0".
-NEW_VISITOR_FIX_SQL = _PARSED_SQL + """
+NEW_VISITOR_FIX_SQL = PARSED_SQL + """
 SELECT shard, log_offset, mid, ts, is_new_raw,
        CASE WHEN is_new_raw = '1' AND coalesce(sum(CASE WHEN is_new_raw = '1' THEN 1 ELSE 0 END) OVER (
               PARTITION BY mid ORDER BY ts, shard, log_offset
@@ -50,7 +50,7 @@ FROM p WHERE mid IS NOT NULL AND ts IS NOT NULL
 """
 
 # Repeated claims rewritten only on days after the device's first claim (UTC days).
-NEW_VISITOR_FIX_BY_DAY_SQL = _PARSED_SQL + """,
+NEW_VISITOR_FIX_BY_DAY_SQL = PARSED_SQL + """,
 u AS (SELECT * FROM p WHERE mid IS NOT NULL AND ts IS NOT NULL),
 f AS (SELECT mid, arg_min(ts, (ts, shard, log_offset)) AS first_ts FROM u WHERE is_new_raw = '1' GROUP BY mid)
 SELECT shard, log_offset, u.mid, ts, is_new_raw,
@@ -61,12 +61,12 @@ FROM u LEFT JOIN f ON u.mid = f.mid
 """
 
 # Start or page stream of every JSON-object message.
-LOG_SPLIT_SQL = _PARSED_SQL + """
+LOG_SPLIT_SQL = PARSED_SQL + """
 SELECT shard, log_offset, CASE WHEN coalesce(start_keys > 0, false) THEN 'start' ELSE 'page' END AS stream
 FROM p
 """
 
-_DISPLAYS_SQL = _PARSED_SQL + """,
+_DISPLAYS_SQL = PARSED_SQL + """,
 pg AS (SELECT *, json_extract(value, '$.displays[*]') AS arr FROM p
        WHERE NOT coalesce(start_keys > 0, false) AND json_type(value, '$.displays') = 'ARRAY'),
 d AS (
@@ -93,7 +93,7 @@ FROM d WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
 
 # Active devices, new devices and start logs per UTC day.
-DAILY_NEW_DEVICES_SQL = _PARSED_SQL + """,
+DAILY_NEW_DEVICES_SQL = PARSED_SQL + """,
 u AS (SELECT * FROM p WHERE mid IS NOT NULL AND ts IS NOT NULL),
 r AS (
   SELECT *, CASE WHEN is_new_raw = '1' AND coalesce(sum(CASE WHEN is_new_raw = '1' THEN 1 ELSE 0 END) OVER (
@@ -143,7 +143,7 @@ def page_display_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Published start, page and display records of the layering job, with repaired flags.
-APP_LOG_LAYERING_JOB_SQL = _PARSED_SQL + """,
+APP_LOG_LAYERING_JOB_SQL = PARSED_SQL + """,
 r AS (
   SELECT shard, log_offset,
          CASE WHEN mid IS NOT NULL AND ts IS NOT NULL AND is_new_raw = '1'

@@ -8,7 +8,7 @@ from rillflow.operators import binlog, cdc, routing
 from rillflow.sources.tables import read_table
 
 # Current change per id of one changelog table (commit order, deletes removed).
-_CURRENT_SQL = """
+CURRENT_SQL = """
 {name} AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY coalesce(json_extract_string(after, '$.id'),
@@ -19,7 +19,7 @@ _CURRENT_SQL = """
 )"""
 
 # Typed current order table.
-CDC_TABLE_SQL = "WITH " + _CURRENT_SQL.format(name="o", table="order_info") + """
+CDC_TABLE_SQL = "WITH " + CURRENT_SQL.format(name="o", table="order_info") + """
 SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
        TRY_CAST(json_extract_string(after, '$.user_id') AS BIGINT) AS user_id,
        TRY_CAST(json_extract_string(after, '$.create_time') AS TIMESTAMP) AS create_time,
@@ -31,7 +31,7 @@ FROM o
 """
 
 # The typed current order table cast to the sink's text columns.
-CONFORM_TO_SCHEMA_SQL = "WITH " + _CURRENT_SQL.format(name="o", table="order_info") + """,
+CONFORM_TO_SCHEMA_SQL = "WITH " + CURRENT_SQL.format(name="o", table="order_info") + """,
 t AS (SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
              TRY_CAST(json_extract_string(after, '$.user_id') AS BIGINT) AS user_id,
              TRY_CAST(json_extract_string(after, '$.create_time') AS TIMESTAMP) AS create_time,
@@ -47,8 +47,8 @@ FROM t
 """
 
 # Current details of current paid orders.
-PAID_ORDER_WIDE_SQL = ("WITH " + _CURRENT_SQL.format(name="o", table="order_info") + ","
-                       + _CURRENT_SQL.format(name="d", table="order_detail") + """
+PAID_ORDER_WIDE_SQL = ("WITH " + CURRENT_SQL.format(name="o", table="order_info") + ","
+                       + CURRENT_SQL.format(name="d", table="order_detail") + """
 SELECT json_extract_string(d.after, '$.id') AS id, json_extract_string(d.after, '$.order_id') AS order_id,
        json_extract_string(o.after, '$.user_id') AS user_id,
        json_extract_string(o.after, '$.province_id') AS province_id,
@@ -63,7 +63,7 @@ WHERE json_extract_string(o.after, '$.order_status') = '1'
 """)
 
 # Trailing one-day revenue per group of current revenue orders.
-TRAILING_REVENUE_SQL = "WITH " + _CURRENT_SQL.format(name="c", table="order_copy") + """,
+TRAILING_REVENUE_SQL = "WITH " + CURRENT_SQL.format(name="c", table="order_copy") + """,
 u0 AS (SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
               TRY_CAST(json_extract_string(after, '$.createtimestamp') AS BIGINT) AS ts,
               TRY_CAST(json_extract_string(after, '$.true_cost') AS BIGINT) AS cost,

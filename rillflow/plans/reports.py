@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.operators import cdc, payments, reports
+from rillflow.operators import cdc, payments, reports, routing
+from rillflow.plans.cdc import CURRENT_SQL
 from rillflow.sources.tables import read_table
 
 # Order changes entering each status per UTC commit day (replayed copies once).
@@ -65,3 +66,44 @@ FROM r GROUP BY first_day
 
 def new_device_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.new_device_retention(read_table(spark, folder, "app_log_lines"))
+
+
+# Status of orders that are paid, and of those that are shipped as well.
+SOLD_STATUS = ("1", "2")
+
+# Sales per day and brand; dimension rows are the newest routed message of each table and key.
+BRAND_SALES_REPORT_SQL = "WITH " + CURRENT_SQL.format(name="o", table="order_info") + "," + CURRENT_SQL.format(
+    name="d", table="order_detail") + """,
+rule AS (SELECT * FROM routing_rules
+         QUALIFY row_number() OVER (PARTITION BY source_table, operate_type ORDER BY rule_id DESC) = 1),
+msg AS (SELECT DISTINCT ON (topic, shard, log_offset) shard, log_offset, CASE WHEN json_valid(value) THEN value END AS v
+        FROM topic_msgs WHERE topic = 'ods_base_db'),
+routed AS (SELECT sink_table, json_extract_string(v, '$.data.' || coalesce(nullif(sink_pk, ''), 'id')) AS pk,
+                  json_extract_string(v, '$.data.tm_id') AS tm_id, json_extract_string(v, '$.data.tm_name') AS tm_name,
+                  string_split(sink_columns, ',') AS names, TRY_CAST(json_extract_string(v, '$.ts') AS BIGINT) AS ts, shard, log_offset
+           FROM msg JOIN rule ON source_table = json_extract_string(v, '$.table') AND operate_type = json_extract_string(v, '$.type')
+           WHERE json_type(v, '$.data') = 'OBJECT' AND lower(sink_type) = 'hbase'),
+dim AS (SELECT sink_table, pk, CASE WHEN list_contains(names, 'tm_id') THEN tm_id END AS tm_id,
+               CASE WHEN list_contains(names, 'tm_name') THEN tm_name END AS tm_name
+        FROM routed WHERE pk IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY sink_table, pk ORDER BY ts DESC NULLS LAST, shard DESC, log_offset DESC) = 1),
+line AS (SELECT json_extract_string(o.after, '$.create_time')[1:10] AS dt, json_extract_string(d.after, '$.order_id') AS order_id,
+                json_extract_string(d.after, '$.sku_id') AS sku_id, json_extract_string(d.after, '$.sku_num') AS n,
+                json_extract_string(d.after, '$.order_price') AS price
+         FROM d JOIN o ON json_extract_string(d.after, '$.order_id') =
+                          coalesce(json_extract_string(o.after, '$.id'), json_extract_string(o.before, '$.id'))
+         WHERE json_extract_string(o.after, '$.order_status') IN ('1', '2')),
+sold AS (SELECT dt, tm_id, count(DISTINCT order_id) AS orders, CAST(sum(CAST(n AS BIGINT)) AS BIGINT) AS units,
+                CAST(sum(CAST(n AS BIGINT) * CAST(price AS DECIMAL(18, 5))) AS DECIMAL(38, 5)) AS revenue
+         FROM line LEFT JOIN (SELECT pk, tm_id FROM dim WHERE sink_table = 'dim_sku_info') ON pk = sku_id
+         WHERE regexp_full_match(n, '[+-]?[0-9]+') AND regexp_full_match(price, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+         GROUP BY dt, tm_id)
+SELECT dt, sold.tm_id, tm.tm_name, orders, units, revenue
+FROM sold LEFT JOIN (SELECT pk, tm_name FROM dim WHERE sink_table = 'dim_base_trademark') tm ON tm.pk = sold.tm_id
+"""
+
+
+def brand_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    lines = cdc.paid_order_wide(read_table(spark, folder, "db_changes"), SOLD_STATUS)
+    dimensions = routing.dimension_rows(read_table(spark, folder, "topic_msgs"), read_table(spark, folder, "routing_rules"))
+    return reports.brand_sales_report(lines, dimensions)

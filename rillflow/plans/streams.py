@@ -2,6 +2,7 @@
 
 Each function runs its Structured Streaming query over everything available (``availableNow``)
 into a fresh folder under the session's shared checkpoint folder and returns its result read back.
+Given an interval as ``every``, a job runs until it is stopped.
 Called again with the same folders, a job resumes from its checkpoint; every sink is keyed or
 batch-id partitioned, so nothing is lost or repeated.
 """
@@ -22,9 +23,9 @@ from rillflow.sources.tables import read_table, stream_table
 from rillflow.streaming import applog as applog_stream
 from rillflow.streaming import cdc as cdc_stream
 from rillflow.streaming import payments as payment_stream
-from rillflow.streaming import recompute
+from rillflow.streaming import orders, recompute
 from rillflow.streaming import sensors as sensor_stream
-from rillflow.streaming.sinks import read_latest, run_until_caught_up, write_batch
+from rillflow.streaming.sinks import read_latest, run_stream, write_batch
 
 # Default query of the stream-SQL job: readings of at least 10 over the registered view.
 DEFAULT_READINGS_SQL = "SELECT reading_id, id, ts, vc FROM readings WHERE vc >= 10"
@@ -34,12 +35,13 @@ STREAM_SQL_QUERY_SQL = "SELECT reading_id, id, ts, vc FROM sensor_readings WHERE
 
 
 def consume_topic(spark: SparkSession, folder: str, table: str, out: str, start: str = "earliest",
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = None,
+                  every: str | None = None) -> DataFrame:
     """Consumes a landed topic into Parquet files under ``out`` (resumable) and reads them back."""
     ckpt = join_path(out, "_checkpoint")
     stream = topics.read_topic_stream(spark, folder, table, start=start, checkpoint=ckpt, max_files=max_files)
     data = join_path(out, "data")
-    run_until_caught_up(stream, ckpt, path=data)
+    run_stream(stream, ckpt, path=data, every=every)
     return spark.read.parquet(data)
 
 
@@ -62,13 +64,14 @@ def topic_sink(spark: SparkSession, folder: str, bootstrap_servers: str | None =
     return topics.read_published(spark, path).select("topic", F.col("key").alias("source_key"), "value")
 
 
-def app_log_layering(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def app_log_layering(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                     every: str | None = None) -> DataFrame:
     """Runs (or resumes) the layering job into ``out`` and returns the keyed records."""
     ckpt = join_path(out, "_checkpoint")
     # Every output is keyed by message, so replays need no streaming de-duplication state.
     lines = topics.read_topic_stream(spark, folder, "app_log_lines", checkpoint=ckpt, max_files=max_files,
                                      dedupe=False)
-    run_until_caught_up(lines, ckpt, sink=applog_stream.layering_sink(out))
+    run_stream(lines, ckpt, sink=applog_stream.layering_sink(out), every=every)
     return read_latest(spark, join_path(out, "records"), applog_stream.RECORD_KEYS, applog_stream.RECORD_COLUMNS)
 
 
@@ -83,7 +86,7 @@ def stream_sql_query(spark: SparkSession, folder: str, sql: str = DEFAULT_READIN
     stream.createOrReplaceTempView(view)
     result = spark.sql(sql)
     out = work_dir(spark, "stream_sql")
-    run_until_caught_up(result, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    run_stream(result, join_path(out, "_checkpoint"), path=join_path(out, "data"))
     return spark.read.parquet(join_path(out, "data"))
 
 
@@ -99,7 +102,7 @@ def event_time_watermark(spark: SparkSession, folder: str, delay: str = "20 seco
     timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
     sums = window_sum(timed, "event_ts", "vc", size)
     out = work_dir(spark, "watermark")
-    run_until_caught_up(sums, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    run_stream(sums, join_path(out, "_checkpoint"), path=join_path(out, "data"))
     return spark.read.parquet(join_path(out, "data"))
 
 
@@ -112,11 +115,12 @@ def _order_changes(spark: SparkSession, folder: str, tables, max_files: int | No
 
 
 def cdc_snapshot(spark: SparkSession, folder: str, out: str, status: str = "1",
-                 now=DEFAULT_NOW, max_files: int | None = None) -> DataFrame:
+                 now=DEFAULT_NOW, max_files: int | None = None,
+                 every: str | None = None) -> DataFrame:
     """Streams ``order_info`` changes into its current state and keeps rows with ``status``."""
     snap = cdc_stream.snapshot_dir(out)
-    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), join_path(out, "_checkpoint"),
-                        sink=cdc_stream.snapshot_sink(snap, cdc_stream.ORDER_INFO_TEXT))
+    run_stream(_order_changes(spark, folder, ["order_info"], max_files), join_path(out, "_checkpoint"),
+               sink=cdc_stream.snapshot_sink(snap, cdc_stream.ORDER_INFO_TEXT), every=every)
     return cdc_stream.snapshot_with_status(spark, snap, status, now)
 
 
@@ -125,12 +129,13 @@ def cdc_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jdbc_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
-                table: str = "order_info", max_files: int | None = None) -> DataFrame:
+                table: str = "order_info", max_files: int | None = None,
+                every: str | None = None) -> DataFrame:
     """Streams ``order_info`` changes into a database table keyed by ``id`` and reads it back."""
     db = db or jdbc.embedded_database(join_path(out, "db"))
     sink = cdc_stream.jdbc_upsert_sink(db, table, cdc_stream.ORDER_INFO_TEXT)
-    run_until_caught_up(_order_changes(spark, folder, ["order_info"], max_files), join_path(out, "_checkpoint"),
-                        sink=sink, options={"maxFilesPerTrigger": max_files} if max_files else None)
+    run_stream(_order_changes(spark, folder, ["order_info"], max_files), join_path(out, "_checkpoint"),
+               sink=sink, options={"maxFilesPerTrigger": max_files} if max_files else None, every=every)
     return jdbc.read_keyed(spark, db, table, cdc_stream.ORDER_INFO_TEXT)
 
 
@@ -139,11 +144,12 @@ def jdbc_upsert_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_wide_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
-                      paid: str = "1", max_files: int | None = None) -> DataFrame:
+                      paid: str = "1", max_files: int | None = None,
+                      every: str | None = None) -> DataFrame:
     """Streams the order changelog and keeps the paid-order wide table current in a database."""
     db = db or jdbc.embedded_database(join_path(out, "db"))
     changes = _order_changes(spark, folder, ["order_info", "order_detail"], max_files)
-    run_until_caught_up(changes, join_path(out, "_checkpoint"), sink=cdc_stream.order_wide_sink(db, paid))
+    run_stream(changes, join_path(out, "_checkpoint"), sink=cdc_stream.order_wide_sink(db, paid), every=every)
     return jdbc.read_keyed(spark, db, "order_wide", cdc_stream.WIDE_COLUMNS)
 
 
@@ -195,7 +201,8 @@ def dim_table_sink(spark: SparkSession, folder: str, db: jdbc.Database | None =
 
 
 def db_layering(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
-                max_files: int | None = None) -> DataFrame:
+                max_files: int | None = None,
+                every: str | None = None) -> DataFrame:
     """Consumes the change topic, routes messages by the current rules and writes dimension tables
     and fact topics; returns the routed messages. Rules are re-read for every micro-batch."""
     db = db or jdbc.embedded_database(join_path(out, "db"))
@@ -221,7 +228,7 @@ def db_layering(spark: SparkSession, folder: str, out: str, db: jdbc.Database |
                                     F.to_json("data").alias("value")), topics_dir, batch_id)
         routed.unpersist()
 
-    run_until_caught_up(stream, ckpt, sink=sink)
+    run_stream(stream, ckpt, sink=sink, every=every)
     return read_latest(spark, routed_dir, ["shard", "log_offset"],
                        ["shard", "log_offset", "sink_type", "sink_table", "data"])
 
@@ -230,7 +237,8 @@ def db_layering_job(spark: SparkSession, folder: str) -> DataFrame:
     return db_layering(spark, folder, work_dir(spark, "db_layering"))
 
 
-def binlog_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def binlog_archive(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                   every: str | None = None) -> DataFrame:
     """Archives flattened binlog rows as text in day folders (by business time); reads them back."""
     ckpt = join_path(out, "_checkpoint")
     stream = topics.read_topic_stream(spark, folder, "topic_msgs", checkpoint=ckpt, max_files=max_files)
@@ -266,21 +274,23 @@ def jdbc_append_sink(spark: SparkSession, folder: str, db: jdbc.Database | None
 
 
 def jdbc_append_stream(spark: SparkSession, folder: str, out: str, db: jdbc.Database | None = None,
-                       table: str = "sensor_readings", max_files: int | None = None) -> DataFrame:
+                       table: str = "sensor_readings", max_files: int | None = None,
+                       every: str | None = None) -> DataFrame:
     """The streaming form: every micro-batch of readings is appended (at-least-once)."""
     db = db or jdbc.embedded_database(join_path(out, "db"))
     stream = stream_table(spark, folder, "sensor_readings", max_files)
-    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=lambda df, _: jdbc.append(df, db, table))
+    run_stream(stream, join_path(out, "_checkpoint"), sink=lambda df, _: jdbc.append(df, db, table), every=every)
     return jdbc.jdbc_scan(spark, db, table=table, to_camel=False)
 
 
 def batched_olap(spark: SparkSession, folder: str, out: str, max_rows: int = olap.MAX_ROWS,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = None,
+                 every: str | None = None) -> DataFrame:
     """Loads tracking events into the analytics store in micro-batches and reads the table back."""
     env = stream_table(spark, folder, "tracking_envelopes", max_files)
     events = tracking.tracking_events(env).select("recv_id", "idx", "time", "event")
     table = join_path(out, "table")
-    run_until_caught_up(events, join_path(out, "_checkpoint"), sink=olap.bulk_loader(table, max_rows=max_rows))
+    run_stream(events, join_path(out, "_checkpoint"), sink=olap.bulk_loader(table, max_rows=max_rows), every=every)
     return olap.read_loaded(spark, table)
 
 
@@ -289,7 +299,8 @@ def batched_olap_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracking_etl(spark: SparkSession, folder: str, out: str, now=DEFAULT_NOW,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = None,
+                 every: str | None = None) -> DataFrame:
     """Whole tracking job: envelopes to wide rows, bulk-loaded per micro-batch, with counters.
 
     The counters are published as observed metrics of the streaming query (``tracking_counters`` in
@@ -310,7 +321,7 @@ def tracking_etl(spark: SparkSession, folder: str, out: str, now=DEFAULT_NOW,
         write_batch(batch.agg(*tracking.counter_columns(now)), counters, batch_id)
         batch.unpersist()
 
-    run_until_caught_up(observed, join_path(out, "_checkpoint"), sink=sink)
+    run_stream(observed, join_path(out, "_checkpoint"), sink=sink, every=every)
     return olap.read_loaded(spark, table)
 
 
@@ -335,34 +346,37 @@ class DimensionCache:
 
 
 def running_record_count_stream(spark: SparkSession, folder: str, out: str, keys=("id",),
-                                max_files: int | None = None) -> DataFrame:
+                                max_files: int | None = None,
+                                every: str | None = None) -> DataFrame:
     """Streaming record counts per key; counts live in the checkpointed state and survive restarts."""
     stream = stream_table(spark, folder, "sensor_readings", max_files)
     counts = sensors.running_record_count(stream, keys)
     result = join_path(out, "counts")
-    run_until_caught_up(counts, join_path(out, "_checkpoint"), output_mode="update",
-                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    run_stream(counts, join_path(out, "_checkpoint"), output_mode="update",
+               sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid), every=every)
     return read_latest(spark, result, list(keys), [*keys, "n"])
 
 
-def ad_click_count_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def ad_click_count_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                          every: str | None = None) -> DataFrame:
     """Streaming click counts per province and ad, updated every trigger and resumable."""
     counts = ads.ad_click_count(stream_table(spark, folder, "ad_clicks", max_files))
     result = join_path(out, "counts")
-    run_until_caught_up(counts, join_path(out, "_checkpoint"), output_mode="update",
-                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    run_stream(counts, join_path(out, "_checkpoint"), output_mode="update",
+               sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid), every=every)
     return read_latest(spark, result, ["province", "ad_id"], ["province", "ad_id", "clicks"])
 
 
 def resumable_jump_alerts(spark: SparkSession, topic_folder: str, out: str, threshold: int = 10,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None,
+                          every: str | None = None) -> DataFrame:
     """Topic-to-topic jump alerts over ``id,ts,vc`` text lines keyed by reading id.
 
     ``topic_folder`` holds a landed topic table ``sensor_lines`` with ``key`` and ``value`` columns.
     """
     stream = stream_table(spark, topic_folder, "sensor_lines", max_files)
     parsed = sensor_stream.parse_lines(stream)
-    run_until_caught_up(parsed, join_path(out, "_checkpoint"), sink=sensor_stream.alert_sink(out, threshold))
+    run_stream(parsed, join_path(out, "_checkpoint"), sink=sensor_stream.alert_sink(out, threshold), every=every)
     return sensor_stream.read_alerts(spark, out)
 
 
@@ -371,58 +385,65 @@ def resumable_jump_alerts(spark: SparkSession, topic_folder: str, out: str, thre
 # ---------------------------------------------------------------------------------------------
 
 def payment_reconcile_stream(spark: SparkSession, folder: str, out: str, expire_after_ms: int | None = None,
-                             max_files: int | None = None) -> DataFrame:
+                             max_files: int | None = None,
+                             every: str | None = None) -> DataFrame:
     """Reconciles pay and receipt streams with per-transaction state; returns the current matches."""
     pays = payments.pays(stream_table(spark, folder, "order_events", max_files))
     receipts = payments.receipts_with_id(stream_table(spark, folder, "receipts", max_files))
     matches = payment_stream.reconcile_stream(payment_stream.tagged(pays, receipts), expire_after_ms)
     result = join_path(out, "matches")
-    run_until_caught_up(matches, join_path(out, "_checkpoint"), sink=lambda df, bid: write_batch(df, result, bid))
+    run_stream(matches, join_path(out, "_checkpoint"), sink=lambda df, bid: write_batch(df, result, bid), every=every)
     return read_latest(spark, result, ["pay_line_no"], payment_stream.MATCH_COLUMNS)
 
 
 def readings_recomputed(spark: SparkSession, folder: str, out: str, operator, result_key, columns,
-                        max_files: int | None = None, lookback: int | None = None) -> DataFrame:
+                        max_files: int | None = None,
+                        every: str | None = None, lookback: int | None = None) -> DataFrame:
     """Keeps ``operator`` over a readings stream exact by recomputing the sensors each batch touches."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
     sink = recompute.recompute_sink(out, operator, ["id"], result_key, ["reading_id"], lookback=lookback)
-    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
+    run_stream(stream, join_path(out, "_checkpoint"), sink=sink, every=every)
     return recompute.read_result(spark, out, result_key, columns)
 
 
-def trailing_max_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def trailing_max_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                        every: str | None = None) -> DataFrame:
     return readings_recomputed(spark, folder, out, windows.trailing_max, ["reading_id"],
-                               ["reading_id", "id", "ts", "max_v"], max_files, lookback=windows.DAY_MS)
+                               ["reading_id", "id", "ts", "max_v"], max_files, every, lookback=windows.DAY_MS)
 
 
-def cumulative_sum_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def cumulative_sum_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                          every: str | None = None) -> DataFrame:
     """Running sums per sensor on a stream; each batch rewrites only rows from a sensor's earliest
     new reading on, seeded with the published sum just before it."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
     sink = recompute.seeded_prefix_sink(out, windows.cumulative_sum, "sum_vc", "bigint", recompute.add_running)
-    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
+    run_stream(stream, join_path(out, "_checkpoint"), sink=sink, every=every)
     return recompute.read_result(spark, out, ["reading_id"], ["reading_id", "id", "ts", "sum_vc"])
 
 
 def running_top_k_stream(spark: SparkSession, folder: str, out: str, k: int = 3,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None,
+                         every: str | None = None) -> DataFrame:
     """Running top-k per sensor on a stream; each batch rewrites only rows from a sensor's earliest
     new reading on, seeded with the published top-k just before it."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
     sink = recompute.seeded_prefix_sink(out, lambda rows: sensors.running_top_k(rows, k), "top_vc", "array<int>",
                                         recompute.top_of_both(k))
-    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
+    run_stream(stream, join_path(out, "_checkpoint"), sink=sink, every=every)
     return recompute.read_result(spark, out, ["reading_id"], ["reading_id", "id", "top_vc"])
 
 
-def rising_alert_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def rising_alert_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                        every: str | None = None) -> DataFrame:
     """Rising alerts on a stream; a deadline fires when a later reading (or the end of the data
     landed so far) shows that nothing cancelled it, and is retracted if a late reading cancels it."""
     return readings_recomputed(spark, folder, out, sensors.rising_alert, ["id", "deadline"],
-                               ["id", "deadline"], max_files)
+                               ["id", "deadline"], max_files, every)
 
 
-def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                          every: str | None = None) -> DataFrame:
     """Labels a readings stream by the control table as it stands at each micro-batch."""
     stream = stream_table(spark, folder, "sensor_readings", max_files)
     result = join_path(out, "modes")
@@ -432,7 +453,7 @@ def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files:
         modes = control.control_switch(batch, controls).withColumn("_deleted", F.lit(False))
         write_batch(modes, result, batch_id)
 
-    run_until_caught_up(stream, join_path(out, "_checkpoint"), sink=sink)
+    run_stream(stream, join_path(out, "_checkpoint"), sink=sink, every=every)
     return read_latest(spark, result, ["reading_id"], ["reading_id", "mode"])
 
 
@@ -444,10 +465,11 @@ def log_split_outputs(spark: SparkSession, folder: str, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def trailing_revenue_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None) -> DataFrame:
+def trailing_revenue_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                            every: str | None = None) -> DataFrame:
     """Trailing revenue kept exact over a stream of revenue-order changes."""
     changes = cdc_stream.change_stream(stream_table(spark, folder, "db_changes", max_files), ["order_copy"])
-    run_until_caught_up(changes, join_path(out, "_checkpoint"), sink=cdc_stream.trailing_revenue_sink(out))
+    run_stream(changes, join_path(out, "_checkpoint"), sink=cdc_stream.trailing_revenue_sink(out), every=every)
     return read_latest(spark, join_path(out, "result"), ["id"], ["id", "t", "groupbase", "sum_cost"])
 
 
@@ -456,19 +478,21 @@ def trailing_revenue_stream(spark: SparkSession, folder: str, out: str, max_file
 # ---------------------------------------------------------------------------------------------
 
 def tumbling_sum_stream(spark: SparkSession, folder: str, out: str, size: str = "10 seconds",
-                        delay: str = "20 seconds", max_files: int | None = None) -> DataFrame:
+                        delay: str = "20 seconds", max_files: int | None = None,
+                        every: str | None = None) -> DataFrame:
     """Tumbling sums on a readings stream: each micro-batch publishes the windows it changed, so those
     still open at the end are there too. The watermark only bounds the state."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
     timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
     result = join_path(out, "data")
-    run_until_caught_up(window_sum(timed, "event_ts", "vc", size), join_path(out, "_checkpoint"), output_mode="update",
-                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    run_stream(window_sum(timed, "event_ts", "vc", size), join_path(out, "_checkpoint"), output_mode="update",
+               sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid), every=every)
     return read_latest(spark, result, ["window_start", "window_end"], ["window_start", "window_end", "total"])
 
 
 def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5 seconds",
-                       delay: str = "20 seconds", max_files: int | None = None) -> DataFrame:
+                       delay: str = "20 seconds", max_files: int | None = None,
+                       every: str | None = None) -> DataFrame:
     """Keyless event-time sessions on a readings stream.
 
     Spark's streaming session windows need a grouping key, so a constant key stands in; that puts
@@ -482,17 +506,18 @@ def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5
     sessions = (timed.groupBy(one_key, F.session_window("event_ts", gap).alias("w"))
                      .agg(F.sum("vc").cast("bigint").alias("total"))
                      .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total"))
-    run_until_caught_up(sessions, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    run_stream(sessions, join_path(out, "_checkpoint"), path=join_path(out, "data"), every=every)
     return spark.read.parquet(join_path(out, "data"))
 
 
 def window_join_stream(spark: SparkSession, folder: str, out: str, size_s: int = 5,
-                       max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None,
+                       every: str | None = None) -> DataFrame:
     """Pay/receipt pairs per tumbling window joined as two streams (an inner stream-stream join)."""
     orders = stream_table(spark, folder, "order_events", max_files)
     receipts = stream_table(spark, folder, "receipts", max_files)
     pairs = payments.window_join(orders, receipts, size_s)
-    run_until_caught_up(pairs, join_path(out, "_checkpoint"), path=join_path(out, "data"))
+    run_stream(pairs, join_path(out, "_checkpoint"), path=join_path(out, "data"), every=every)
     return spark.read.parquet(join_path(out, "data"))
 
 
@@ -504,8 +529,8 @@ def sliding_token_count_stream(spark: SparkSession, folder: str, out: str, size:
     tokens = text_fn.tokenize(docs, "text", keep=["doc_id"]).withColumn("time", F.current_timestamp())
     counts = windows.sliding_count(tokens, "time", "token", size, slide)
     result = join_path(out, "counts")
-    run_until_caught_up(counts, join_path(out, "_checkpoint"), output_mode="update",
-                        sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
+    run_stream(counts, join_path(out, "_checkpoint"), output_mode="update",
+               sink=lambda df, bid: write_batch(df.withColumn("_deleted", F.lit(False)), result, bid))
     return read_latest(spark, result, ["window_start", "token"], ["window_start", "window_end", "token", "n"])
 
 
@@ -521,3 +546,59 @@ SELECT strftime(make_timestamp(ts * 1000), '%Y-%m-%d') AS dt,
        id || ',' || CAST(ts AS VARCHAR) || ',' || coalesce(CAST(vc AS VARCHAR), '') AS line
 FROM sensor_readings WHERE ts IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Orders over time
+# ---------------------------------------------------------------------------------------------
+
+def order_history(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
+                  every: str | None = None) -> DataFrame:
+    """Streams order changes into a history with the time span in which each version was current."""
+    versions = orders.order_versions(stream_table(spark, folder, "db_changes", max_files))
+    run_stream(versions, join_path(out, "_checkpoint"), sink=orders.order_history_sink(out), every=every)
+    return recompute.read_result(spark, out, orders.SEQ, orders.HISTORY_COLUMNS)
+
+
+def order_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return order_history(spark, folder, work_dir(spark, "order_history"))
+
+
+def order_timeouts(spark: SparkSession, folder: str, out: str, limit_s: int = 600, max_files: int | None = None,
+                   every: str | None = None) -> DataFrame:
+    """Streams order events and raises alerts for orders not paid within ``limit_s``, and for late payments."""
+    times = orders.order_times(stream_table(spark, folder, "order_events", max_files))
+    run_stream(times, join_path(out, "_checkpoint"), output_mode="update", sink=orders.order_timeout_sink(out, limit_s),
+               every=every)
+    return orders.read_order_alerts(spark, out, limit_s)
+
+
+def order_timeout_job(spark: SparkSession, folder: str) -> DataFrame:
+    return order_timeouts(spark, folder, work_dir(spark, "order_timeouts"))
+
+
+# Every version of an order, valid until the order's next change.
+ORDER_HISTORY_JOB_SQL = """
+WITH c AS (SELECT DISTINCT ON (binlog_file, binlog_pos, row_in_event) *,
+                  coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS id
+           FROM db_changes WHERE tbl = 'order_info'),
+v AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY binlog_file, binlog_pos, row_in_event) AS valid_to
+      FROM c WHERE id IS NOT NULL)
+SELECT binlog_file AS seq_file, binlog_pos AS seq_pos, row_in_event AS seq_row, id,
+       json_extract_string(after, '$.user_id') AS user_id, json_extract_string(after, '$.create_time') AS create_time,
+       json_extract_string(after, '$.operate_time') AS operate_time, json_extract_string(after, '$.province_id') AS province_id,
+       json_extract_string(after, '$.order_status') AS order_status, json_extract_string(after, '$.total_amount') AS total_amount,
+       ts_ms AS valid_from, valid_to
+FROM v WHERE op <> 'd'
+"""
+
+# Orders not paid within 600 seconds, and payments after that.
+ORDER_TIMEOUT_JOB_SQL = """
+WITH o AS (SELECT order_id, min(event_time) FILTER (WHERE event_type = 'create') AS created,
+                  min(event_time) FILTER (WHERE event_type = 'pay') AS paid
+           FROM order_events GROUP BY order_id)
+SELECT order_id, 'timeout' AS alert, created, created + 600 AS alert_time FROM o
+WHERE created IS NOT NULL AND (paid IS NULL OR paid > created + 600)
+UNION ALL
+SELECT order_id, 'late_pay', created, paid FROM o WHERE paid > created + 600
+"""

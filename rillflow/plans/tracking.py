@@ -10,18 +10,18 @@ from rillflow.operators import tracking
 from rillflow.sources.tables import read_table
 
 
-def _prop_sql(key: str) -> str:
+def prop_sql(key: str) -> str:
     """DuckDB text of property ``key``: its last occurrence (a repeated key keeps its later value)."""
     pos = f"list_position(list_reverse(k), '{key}')"
     return f"(CASE WHEN {pos} IS NULL THEN NULL ELSE json_extract_string(v[len(k) - {pos} + 1], '$') END)"
 
 
-def _scrub_sql(expr: str) -> str:
+def scrub_sql(expr: str) -> str:
     return f"replace(replace(replace({expr}, chr(9), ''), chr(10), ''), chr(13), '')"
 
 
 # Well-formed events of every envelope, with property keys ``k`` and values ``v`` in source order.
-_EVENTS_SQL = """
+EVENTS_SQL = """
 WITH env AS (SELECT recv_id, CASE WHEN json_valid(body) THEN body END AS b FROM tracking_envelopes),
 sa AS (SELECT recv_id, json_extract_string(b, '$.sa') AS s FROM env WHERE json_type(b) = 'OBJECT'),
 arr AS (SELECT recv_id, CASE WHEN json_valid(s) AND json_type(CASE WHEN json_valid(s) THEN s END) = 'ARRAY'
@@ -39,44 +39,44 @@ e AS (SELECT *, json_keys(p) AS k, json_extract(p, '$.*') AS v FROM ev)
 
 _NOW_MS = 1742169600000  # 2025-03-17 00:00:00 UTC, the default processing time
 _IN_RANGE_SQL = f"time >= {_NOW_MS - 10 * 86_400_000} AND time < {_NOW_MS + 3_600_000}"
-_SHORT_SKU_SQL = (f"(coalesce({_prop_sql('spu_id')}, {_prop_sql('spuid')}) IS NULL AND "
-                  f"coalesce({_prop_sql('sku_id')}, {_prop_sql('skuid')}) IS NOT NULL AND "
-                  f"length(coalesce({_prop_sql('sku_id')}, {_prop_sql('skuid')})) < 12)")
+_SHORT_SKU_SQL = (f"(coalesce({prop_sql('spu_id')}, {prop_sql('spuid')}) IS NULL AND "
+                  f"coalesce({prop_sql('sku_id')}, {prop_sql('skuid')}) IS NOT NULL AND "
+                  f"length(coalesce({prop_sql('sku_id')}, {prop_sql('skuid')})) < 12)")
 
 # Events with pid and number of distinct property keys.
-TRACKING_EXPLODE_SQL = _EVENTS_SQL + f"""
-SELECT recv_id, idx, time, event, {_prop_sql('pid')} AS pid, CAST(len(list_distinct(k)) AS INTEGER) AS n_props FROM e
+TRACKING_EXPLODE_SQL = EVENTS_SQL + f"""
+SELECT recv_id, idx, time, event, {prop_sql('pid')} AS pid, CAST(len(list_distinct(k)) AS INTEGER) AS n_props FROM e
 """
 
 # Events within ten days before to one hour after the processing time.
-TIME_RANGE_FILTER_SQL = _EVENTS_SQL + f"SELECT recv_id, idx, time FROM e WHERE {_IN_RANGE_SQL}"
+TIME_RANGE_FILTER_SQL = EVENTS_SQL + f"SELECT recv_id, idx, time FROM e WHERE {_IN_RANGE_SQL}"
 
 # Event names and search keywords without tabs, line feeds and carriage returns.
-SCRUB_TEXT_COLUMNS_SQL = _EVENTS_SQL + f"""
-SELECT recv_id, idx, {_scrub_sql('event')} AS event_clean,
-       coalesce({_scrub_sql(_prop_sql('$latest_search_keyword'))}, '') AS keyword_clean FROM e
+SCRUB_TEXT_COLUMNS_SQL = EVENTS_SQL + f"""
+SELECT recv_id, idx, {scrub_sql('event')} AS event_clean,
+       coalesce({scrub_sql(prop_sql('$latest_search_keyword'))}, '') AS keyword_clean FROM e
 """
 
 
 def _ceil_sql(key: str) -> str:
-    x = f"TRY_CAST({_prop_sql(key)} AS DOUBLE)"
+    x = f"TRY_CAST({prop_sql(key)} AS DOUBLE)"
     return f"coalesce(TRY_CAST(CASE WHEN isfinite({x}) THEN ceil({x}) ELSE 0 END AS BIGINT), 0)"
 
 
 def _flag_sql(key: str) -> str:
-    return f"CAST(CASE WHEN lower({_prop_sql(key)}) = 'true' THEN 1 ELSE 0 END AS INTEGER)"
+    return f"CAST(CASE WHEN lower({prop_sql(key)}) = 'true' THEN 1 ELSE 0 END AS INTEGER)"
 
 
 # Screen sizes rounded up and device flags as 0/1.
-NORMALIZE_DEVICE_COLUMNS_SQL = _EVENTS_SQL + f"""
+NORMALIZE_DEVICE_COLUMNS_SQL = EVENTS_SQL + f"""
 SELECT recv_id, idx, {_ceil_sql('$screen_width')} AS screen_width, {_ceil_sql('$screen_height')} AS screen_height,
        {_flag_sql('$wifi')} AS wifi, {_flag_sql('$is_login_id')} AS is_login_id,
        {_flag_sql('$is_first_day')} AS is_first_day FROM e
 """
 
 # Campaign code split into channel and activity.
-CAMPAIGN_CODE_SPLIT_SQL = _EVENTS_SQL + f""",
-b AS (SELECT recv_id, idx, coalesce({_prop_sql('bd')}, {_prop_sql('_bd')}, '') AS bd FROM e),
+CAMPAIGN_CODE_SPLIT_SQL = EVENTS_SQL + f""",
+b AS (SELECT recv_id, idx, coalesce({prop_sql('bd')}, {prop_sql('_bd')}, '') AS bd FROM e),
 parts AS (SELECT *, string_split(regexp_replace(bd, '-+$', ''), '-') AS ps FROM b)
 SELECT recv_id, idx, bd,
        CASE WHEN len(ps) IN (3, 4) THEN array_to_string(ps[1:3], '-') ELSE '' END AS bd_channel,
@@ -85,21 +85,21 @@ FROM parts
 """
 
 _RESOLVED_SQL = f"""
-SELECT recv_id, idx, coalesce({_prop_sql('sku_id')}, {_prop_sql('skuid')}, '') AS sku_id,
-       coalesce({_prop_sql('spu_id')}, {_prop_sql('spuid')},
-                substr(coalesce({_prop_sql('sku_id')}, {_prop_sql('skuid')}), 1, 12), '') AS spu_id
+SELECT recv_id, idx, coalesce({prop_sql('sku_id')}, {prop_sql('skuid')}, '') AS sku_id,
+       coalesce({prop_sql('spu_id')}, {prop_sql('spuid')},
+                substr(coalesce({prop_sql('sku_id')}, {prop_sql('skuid')}), 1, 12), '') AS spu_id
 FROM e WHERE NOT {_SHORT_SKU_SQL}
 """
 
 # SKU and product ids of events not dropped by the short-SKU rule.
-PRODUCT_ID_RESOLVE_SQL = _EVENTS_SQL + _RESOLVED_SQL
+PRODUCT_ID_RESOLVE_SQL = EVENTS_SQL + _RESOLVED_SQL
 
 # Promoted property columns.
-JSON_PROPERTY_COLUMNS_SQL = _EVENTS_SQL + "SELECT recv_id, idx, " + ", ".join(
-    f"coalesce({_prop_sql(key)}, '') AS {col}" for col, key in ft.DEFAULT_PROPERTY_COLUMNS.items()) + " FROM e"
+JSON_PROPERTY_COLUMNS_SQL = EVENTS_SQL + "SELECT recv_id, idx, " + ", ".join(
+    f"coalesce({prop_sql(key)}, '') AS {col}" for col, key in ft.DEFAULT_PROPERTY_COLUMNS.items()) + " FROM e"
 
 # Product type label of every resolved event.
-DIM_ENRICH_SQL = _EVENTS_SQL + f""",
+DIM_ENRICH_SQL = EVENTS_SQL + f""",
 r AS ({_RESOLVED_SQL}),
 d AS (SELECT spuid, arg_max(sputype, updated_at) AS sputype FROM product_dim
       WHERE spuid IS NOT NULL AND spuid <> '' GROUP BY spuid)
@@ -110,7 +110,7 @@ FROM r LEFT JOIN d ON r.spu_id = d.spuid
 """
 
 # Envelope and event counters of the tracking job.
-ETL_COUNTERS_SQL = _EVENTS_SQL + f"""
+ETL_COUNTERS_SQL = EVENTS_SQL + f"""
 SELECT (SELECT count(*) FROM tracking_envelopes) AS raw_envelopes,
        (SELECT count(*) FROM arr WHERE l IS NOT NULL) AS parsed_envelopes,
        (SELECT count(*) FROM el) AS raw_events,
@@ -119,13 +119,13 @@ SELECT (SELECT count(*) FROM tracking_envelopes) AS raw_envelopes,
 """
 
 # Event rows loaded into the analytics table.
-BATCHED_OLAP_SINK_SQL = _EVENTS_SQL + "SELECT recv_id, idx, time, event FROM e"
+BATCHED_OLAP_SINK_SQL = EVENTS_SQL + "SELECT recv_id, idx, time, event FROM e"
 
 # Kept events and distinct devices per UTC hour and scrubbed event name.
-TRACKING_EVENT_HOURLY_COUNTS_SQL = _EVENTS_SQL + f"""
-SELECT strftime(make_timestamp(time * 1000), '%Y-%m-%d %H') AS hour, {_scrub_sql('event')} AS event_clean,
+TRACKING_EVENT_HOURLY_COUNTS_SQL = EVENTS_SQL + f"""
+SELECT strftime(make_timestamp(time * 1000), '%Y-%m-%d %H') AS hour, {scrub_sql('event')} AS event_clean,
        count(*) AS events,
-       count(DISTINCT CASE WHEN {_prop_sql('$device_id')} <> '' THEN {_prop_sql('$device_id')} END) AS devices
+       count(DISTINCT CASE WHEN {prop_sql('$device_id')} <> '' THEN {prop_sql('$device_id')} END) AS devices
 FROM e WHERE {_IN_RANGE_SQL} AND NOT {_SHORT_SKU_SQL}
 GROUP BY 1, 2
 """

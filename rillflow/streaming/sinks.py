@@ -32,14 +32,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(join_path(path, f"{BATCH}={batch_id}"))
 
 
-def has_batches(spark: SparkSession, path: str) -> bool:
-    """Whether any micro-batch has been written under ``path``."""
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the micro-batches written under ``path``."""
     if not path_exists(spark, path):
-        return False
+        return []
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(join_path(path, f"{BATCH}=*"))
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found is not None and len(found) > 0
+    return [int(status.getPath().getName().split("=")[1]) for status in found or []]
+
+
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether any micro-batch has been written under ``path``."""
+    return bool(batch_ids(spark, path))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -64,10 +69,11 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Se
     return live.select(*[F.col(c) if c in keys else F.col(f"__r.{c}").alias(c) for c in columns])
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
-                        output_mode: str = "append", path: str | None = None, fmt: str = "parquet",
-                        partition_by: Sequence[str] = (), options: dict | None = None) -> StreamingQuery:
-    """Runs a streaming query over everything available now, then stops (``availableNow``).
+def run_stream(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
+               output_mode: str = "append", path: str | None = None, fmt: str = "parquet",
+               partition_by: Sequence[str] = (), options: dict | None = None, every: str | None = None) -> StreamingQuery:
+    """Runs a streaming query over everything available now, then stops; with ``every`` (for example
+    ``"2 seconds"``) it takes up new input at that interval until it is stopped.
 
     Either ``sink`` (a ``foreachBatch`` function) or a file ``path`` receives the output. The same
     call resumes from ``checkpoint`` after a stop, without losing or repeating input.
@@ -81,7 +87,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[Data
         writer = writer.format(fmt).option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-    query = writer.trigger(availableNow=True).start()
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

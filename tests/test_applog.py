@@ -58,9 +58,9 @@ def test_json_log_scan_on_a_stream_equals_batch(spark, odd):
 
     from rillflow.session import work_dir
     from rillflow.sources.tables import read_table, stream_table
-    from rillflow.streaming.sinks import run_until_caught_up
+    from rillflow.streaming.sinks import run_stream
     out = work_dir(spark, "scan-stream")
-    run_until_caught_up(ops.json_log_scan(stream_table(spark, odd, "app_log_lines")),
+    run_stream(ops.json_log_scan(stream_table(spark, odd, "app_log_lines")),
                         os.path.join(out, "_checkpoint"), path=os.path.join(out, "data"))
     got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "data")).collect())
     want = sorted(tuple(r) for r in ops.json_log_scan(read_table(spark, odd, "app_log_lines")).collect())

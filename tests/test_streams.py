@@ -131,10 +131,10 @@ def test_order_wide_job_equals_batch_join(spark, odd):
 
 def test_topic_stream_bounded_dedupe(spark, odd):
     from rillflow.sources import topics
-    from rillflow.streaming.sinks import run_until_caught_up
+    from rillflow.streaming.sinks import run_stream
     out = work_dir(spark, "bounded-dedupe")
     stream = topics.read_topic_stream(spark, odd, "app_log_lines", dedupe_within="1 day")
-    run_until_caught_up(stream, os.path.join(out, "_checkpoint"), path=os.path.join(out, "data"))
+    run_stream(stream, os.path.join(out, "_checkpoint"), path=os.path.join(out, "data"))
     got = spark.read.parquet(os.path.join(out, "data"))
     pdf = pd.read_parquet(f"{odd}/app_log_lines.parquet")
     assert got.count() == len(pdf.drop_duplicates(["shard", "log_offset"]))
