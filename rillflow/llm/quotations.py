@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillflow.llm.graph import connected_components
 from rillflow.llm.storage import stored
 
 MARKS = r"^((?:\s{0,3}>)*)\s?(.*)$"
@@ -38,6 +37,23 @@ def fingerprint(text: Column) -> Column:
     return F.md5(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
 
 
+def conversation_starts(replies: DataFrame) -> DataFrame:
+    """``id`` and ``start``, the message that began its conversation, for every reply (``id``, ``reply_to``).
+
+    Each pass replaces what a reply points at by what that points at, so the way covered doubles and
+    the passes grow with the logarithm of the longest chain. Each pass joins every reply with one row.
+    """
+    starts = replies.select("id", F.col("reply_to").alias("start"))
+    moved = True
+    while moved:
+        further = starts.select(F.col("id").alias("start"), F.col("start").alias("further"))
+        starts = stored(starts.join(further, "start", "left").select(
+            "id", F.coalesce("further", "start").alias("start"), F.col("further").isNotNull().alias("moved")), "starts")
+        moved = not starts.where("moved").isEmpty()
+        starts = starts.select("id", "start")
+    return starts
+
+
 def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col: str = "sent", text_col: str = "text",
                     thread_col: str | None = None) -> DataFrame:
     """Messages as turns of conversations: ``conversation`` (its smallest message id), ``id``, ``sent``,
@@ -61,8 +77,10 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", order_col:
     parents = quotes.groupBy("id").agg(F.min(F.struct("level", F.struct(-F.col("writer.sent").cast("long"), "writer.id"))).alias("p"))
     replies = stored(parents.select("id", F.col("p")["col2"]["id"].alias("reply_to")), "replies")
     own = parts.where("level = 0").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("own"))
-    labels = connected_components(replies.select(F.col("id").alias("a"), F.col("reply_to").alias("b")))
-    turns = one.select("id", "sent").join(replies, "id", "left").join(own, "id", "left").join(
-        labels.select(F.col("node").alias("id"), "label"), "id", "left")
-    return turns.select(F.coalesce("label", "id").alias("conversation"), "id", "sent", "reply_to",
+    starts = conversation_starts(replies)
+    # A conversation is named after its smallest id, which need not be that of its first message.
+    names = starts.groupBy("start").agg(F.min("id").alias("smallest")).select("start", F.least("start", "smallest").alias("conversation"))
+    turns = one.select("id", "sent").join(replies, "id", "left").join(own, "id", "left").join(starts, "id", "left")
+    turns = turns.withColumn("start", F.coalesce("start", "id")).join(names, "start", "left")
+    return turns.select(F.coalesce("conversation", "id").alias("conversation"), "id", "sent", "reply_to",
                         F.coalesce(F.array_join("own.text", "\n\n"), F.lit("")).alias("text"))

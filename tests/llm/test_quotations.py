@@ -40,3 +40,11 @@ def test_plan_has_no_python(spark):
     df = spark.createDataFrame(MESSAGES, "message_id INT, sent INT, text STRING").select("*", F.lit(1).alias("x"))
     plan = link_quotations(df)._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_a_long_chain_of_replies_is_one_conversation(spark):
+    # Messages made up for the test; each quotes the one before it, and the smallest id comes last.
+    rows = [(20 - i, i, f"> words {i - 1}\n\nwords {i}") for i in range(20)]
+    turns = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {(r.conversation, r.id, r.reply_to, r.text) for r in turns} == {
+        (1, 20 - i, 21 - i if i else None, f"words {i}") for i in range(20)}
