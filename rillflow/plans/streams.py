@@ -243,7 +243,7 @@ def binlog_archive(spark: SparkSession, folder: str, out: str, max_files: int |
     ckpt = join_path(out, "_checkpoint")
     stream = topics.read_topic_stream(spark, folder, "topic_msgs", checkpoint=ckpt, max_files=max_files)
     lines = binlog.archive_lines(stream)
-    q = files.stream_day_buckets(lines, join_path(out, "archive"), ckpt, available_now=True)
+    q = files.stream_day_buckets(lines, join_path(out, "archive"), ckpt, available_now=every is None, every=every)
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))

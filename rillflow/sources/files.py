@@ -64,14 +64,15 @@ def write_day_buckets(df: DataFrame, path: str, dt: str = "dt", line: str = "lin
 
 def stream_day_buckets(df: DataFrame, path: str, checkpoint: str, dt: str = "dt", line: str = "line",
                        roll_bytes: int = ROLL_BYTES, line_bytes: int = 256, roll_seconds: int = ROLL_SECONDS,
-                       available_now: bool = False):
-    """Streams ``line`` text into day folders; a new set of files is started every ``roll_seconds``."""
+                       available_now: bool = False, every: str | None = None):
+    """Streams ``line`` text into day folders; a new set of files is started every ``roll_seconds``, or at
+    the interval ``every``."""
     writer = (df.select(one_line(F.col(line)).alias("value"), F.col(dt).alias("dt")).writeStream
                 .format("text").option("path", path).option("checkpointLocation", checkpoint)
                 .option("maxRecordsPerFile", records_per_file(roll_bytes, line_bytes))
                 .partitionBy("dt").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{roll_seconds} seconds")
+        processingTime=every or f"{roll_seconds} seconds")
     return writer.start()
 
 
