@@ -52,7 +52,7 @@ def shingle_sets(text: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def set_ids(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One number for each set, equal for equal sets."""
-    total = np.concatenate([[0], np.cumsum(mix(hashes ^ _SALT))]).astype(np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ _SALT))])
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).astype(np.int64)
 
 

@@ -2,9 +2,10 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from rillflow.llm.jaccard_join import document_groups, near_duplicate_groups, one_of_each_group
+from rillflow.llm.jaccard_join import document_groups, near_duplicate_groups, one_of_each_group, set_ids, shingle_sets
 from rillflow.sources.tables import read_table
 
 
@@ -56,6 +57,13 @@ def test_random_chains(spark, percent, length, most):
     assert got == plain(rows, percent, length)
 
 
+def test_a_text_has_one_id_wherever_it_stands():
+    texts = [text for _, text in made_up(random.Random(7), 200)]
+    alone = [int(set_ids(*shingle_sets(pa.array([text]), 4))[0]) for text in texts]
+    assert set_ids(*shingle_sets(pa.array(texts), 4)).tolist() == alone
+    assert set_ids(*shingle_sets(pa.array(texts[::-1]), 4)).tolist() == alone[::-1]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (3, "other"), (4, None), (5, None)], "doc_id BIGINT, text STRING")
