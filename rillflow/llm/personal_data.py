@@ -74,15 +74,17 @@ DIGIT_NAMES = {name: str(i % 10) for names in (
 _NAME = "(?:" + "|".join(sorted(DIGIT_NAMES, key=len, reverse=True)) + ")"
 _OPEN, _CLOSE = r"[\x20]?[\[({<][\x20]?", r"[\x20]?[\])}>][\x20]?"
 _DOT = rf"(?:{_OPEN}(?:dot|punkt|point|punto){_CLOSE}|\x20dot\x20)"
+# Characters of other scripts that stand for a Latin letter, a sign or a digit.
+_FOREIGN = rf"[{''.join(LOOK_ALIKES)}！-～]|[^\D0-9]"
 # Each disguise is only undone where what surrounds it makes it one: "at" needs a disguised dot or
 # brackets, and digit names need company.
 DISGUISES = re.compile(
     rf"(?P<at>(?<=[A-Za-z0-9]){_OPEN}(?:at|arroba){_CLOSE}(?=[A-Za-z0-9])|(?<=[A-Za-z0-9])\x20at\x20(?=[A-Za-z0-9-]{{1,63}}{_DOT}[A-Za-z]))"
     rf"|(?P<dot>(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<digits>(?:\bplus[\x20-])?\b{_NAME}(?:[\x20-]{_NAME}){{6,}}\b)"
-    rf"|(?P<letter>[{''.join(LOOK_ALIKES)}！-～]|(?![0-9])\d)", re.IGNORECASE)
+    rf"|(?P<letter>{_FOREIGN})", re.IGNORECASE)
 # Without any of these there is nothing to undo.
-_HINT = re.compile(rf"[\[({{<]\x20?(?:at|arroba|dot|punkt|point|punto)\b|\x20dot\x20|[Ͱ-ӿԀ-ԯ٠-٩۰-۹०-९！-～]|\b{_NAME}[\x20-]{_NAME}[\x20-]{_NAME}\b", re.IGNORECASE)
+_HINT = re.compile(rf"[\[({{<]\x20?(?:at|arroba|dot|punkt|point|punto)\b|\x20dot\x20|{_FOREIGN}|\b{_NAME}[\x20-]{_NAME}[\x20-]{_NAME}\b", re.IGNORECASE)
 
 
 def _undone(match: re.Match) -> str:

@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 import re
+import sys
+import unicodedata
 
 from rillflow.llm.personal_data import KINDS, document_personal_data, find_personal_data, find_spans, plain_spans
 from rillflow.sources.tables import read_table
@@ -50,6 +52,14 @@ def test_disguised_finds():
         assert found == ([want] if want else []), text
 
 
+def test_digits_of_every_script():
+    # A made-up address and number for the test.
+    for zero in (chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.decimal(chr(c), None) == 0):
+        for kind, text in (("ip", "192.168.0.1"), ("phone", "+1 415 555 0132")):
+            written = re.sub("[0-9]", lambda m: chr(ord(zero) + int(m.group())), text)
+            assert find_spans(written) == [(kind, 0, len(text), True)], written
+
+
 def test_odd_rows_and_long_text(spark):
     rows = [(1, None), (1, None), (2, ""), (3, "a" * 2_000_000 + " x@y.zz"), (4, "1" * 500_000), (5, "a@b.cc " * 1000)]
     docs = spark.createDataFrame([(i, t, "old") for i, t in rows], "doc_id INT, text STRING, spans STRING")
