@@ -137,9 +137,11 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    """Kind, start, end and whether it was disguised; plain finds win over disguised ones they touch."""
+    """Kind, start, end and whether it was disguised. Plain finds always stay; a disguised one that
+    reaches further than a plain one is given besides it."""
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text) if not any(a < s[2] and s[1] < b for _, a, b in plain)]
+    known = set(plain)
+    more = [s for s in disguised_spans(text) if s not in known]
     return sorted([*((*s, False) for s in plain), *((*s, True) for s in more)], key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -52,6 +52,13 @@ def test_disguised_finds():
         assert found == ([want] if want else []), text
 
 
+def test_a_disguised_find_stays_beside_the_plain_part_of_it():
+    # Made-up addresses for the test, each with one Cyrillic letter.
+    assert find_spans("jоhn@example.com") == [("email", 0, 16, True), ("email", 2, 16, False)]
+    assert find_spans("to john@example.cоm") == [("email", 3, 17, False), ("email", 3, 19, True)]
+    assert find_spans("john@example.com оn") == [("email", 0, 16, False)]
+
+
 def test_digits_of_every_script():
     # A made-up address and number for the test.
     for zero in (chr(c) for c in range(128, sys.maxunicode + 1) if unicodedata.decimal(chr(c), None) == 0):
