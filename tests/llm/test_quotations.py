@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from rillflow.llm.quotations import link_quotations, passages
@@ -48,3 +50,23 @@ def test_a_long_chain_of_replies_is_one_conversation(spark):
     turns = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
     assert {(r.conversation, r.id, r.reply_to, r.text) for r in turns} == {
         (1, 20 - i, 21 - i if i else None, f"words {i}") for i in range(20)}
+
+
+def test_a_repeated_passage_is_traced_to_its_latest_writer(spark):
+    # Messages made up for the test. The second one sent at 5 has the larger id; the last ones quote a whole message with its greeting.
+    rows = [(1, 1, "The plan is ready.\n\nThanks."), (2, 3, "> Thanks.\nAny time."), (5, 5, "Thanks."), (6, 5, "Thanks."), (7, 5, "> Thanks.\nSure."),
+            (8, 6, "> Thanks.\nNo problem."), (9, 900, "> Thanks.\nLate."), (10, 901, "> The plan is ready.\n>\n> Thanks.\nGood.")]
+    turns = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r.id: r.reply_to for r in turns} == {1: None, 2: 1, 5: None, 6: None, 7: 1, 8: 5, 9: 5, 10: 1}
+
+
+def test_random_repeated_passages_match_a_plain_search(spark):
+    rng = random.Random(4)
+    # Messages made up for the test: each writes or quotes one of a few passages.
+    rows = [(i, rng.choice((None, *range(60))), rng.choice("> |".split("|")) + rng.choice("abc")) for i in range(300)]
+    want = {}
+    for i, sent, text in rows:
+        earlier = [(s, -j) for j, s, t in rows if text == "> " + t and None not in (s, sent) and s < sent]
+        want[i] = -max(earlier)[1] if earlier else None
+    turns = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r.id: r.reply_to for r in turns} == want
