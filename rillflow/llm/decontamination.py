@@ -47,13 +47,14 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return with_id(docs, id_col, text_col).mapInArrow(_build, INDEX)
 
 
-def _phrases(items: list, window: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Term hashes and item number of every phrase, grouped by phrase length."""
+def _phrases(items: list, window: int, short: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Term hashes and item number of every phrase, grouped by phrase length; with ``short``, also items
+    of fewer words than a phrase."""
     words, first = word_hashes(*string_buffer(pa.array([r.text for r in items], pa.large_string())), alphanumeric_folded())
     groups: dict[int, tuple[list, list]] = {}
     for k, (a, b) in enumerate(zip(first, first[1:])):
         length = min(window, int(b - a))
-        if length:
+        if length == window or short and length:
             found, owner = groups.setdefault(length, ([], []))
             found.append(np.lib.stride_tricks.sliding_window_view(words[a:b], length))
             owner.append(np.full(b - a - length + 1, k))
@@ -134,11 +135,11 @@ def _search(phrases: list[tuple[np.ndarray, np.ndarray]], slop: int):
 
 
 def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0,
-                 id_col: str = "item_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "item_id", text_col: str = "text", short: bool = True) -> DataFrame:
     """Where documents hold ``window`` consecutive words of an item: ``doc``, ``item_id``, and the first
     and end word (``start``, ``stop``) of each stretch.
 
-    An item with fewer words, but not none, is searched whole. With ``slop`` above 0 each word may stand
+    An item with fewer words, but not none, is searched whole, or not at all without ``short``. With ``slop`` above 0 each word may stand
     that many places off, which finds near phrases. Items without text have no words. Items with one id
     count as one. Item texts are sent out in blocks of ``ITEMS_AT_ONCE`` rows; each block is one pass
     over the index.
@@ -147,7 +148,7 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     found, block = [], []
 
     def search(rows: list) -> DataFrame:
-        hits = index.mapInArrow(_search(_phrases(rows, window), slop), MATCHES)
+        hits = index.mapInArrow(_search(_phrases(rows, window, short), slop), MATCHES)
         names = index.sparkSession.createDataFrame([(k, r.item_id) for k, r in enumerate(rows)],
                                                    T.StructType([T.StructField("item", T.LongType()), ids.schema["item_id"]]))
         return hits.join(F.broadcast(names), "item").select("doc", "item_id", "start", "stop")
@@ -182,9 +183,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, id_col: s
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
-def without_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that hold no phrase of an item, unchanged."""
-    found = find_phrases(build_index(docs, id_col, text_col), items, window).select(F.col("doc").alias("__doc")).distinct()
+def without_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text",
+                       short: bool = True) -> DataFrame:
+    """The documents that hold no phrase of an item, unchanged. Without ``short``, items of fewer than
+    ``window`` words drop nothing."""
+    found = find_phrases(build_index(docs, id_col, text_col), items, window, short=short).select(F.col("doc").alias("__doc")).distinct()
     return docs.join(found, F.coalesce(docs[id_col].cast("long"), F.lit(NULL_ID)) == F.col("__doc"), "left_anti")
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_benchmark_passages
 from rillflow.llm.decontamination import build_index, contamination, document_contamination, find_phrases, without_benchmarks
 from rillflow.sources.tables import read_table
 
@@ -68,3 +69,10 @@ def test_whole_table(spark, folder):
             for d, (n, hit, found) in plain(rows("documents"), rows("benchmark")).items()}
     assert any(w[4] for w in want.values())
     assert {r.doc_id: tuple(r)[1:6] for r in document_contamination(spark, folder).collect()} == want
+
+
+def test_short_items_drop_no_document_from_the_corpus(spark, tmp_path):
+    items = spark.createDataFrame([(1, "rare"), (2, TEN)], "item_id BIGINT, text STRING")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, "a rare word"), (2, "x " + TEN), (3, "rare")], "doc_id BIGINT, text STRING")
+    assert sorted(r.doc_id for r in drop_benchmark_passages(spark, docs, str(tmp_path)).collect()) == [1, 3]
