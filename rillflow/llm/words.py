@@ -111,6 +111,17 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
+def word_lists(text: bytes, table: bytes) -> Iterator[list[bytes]]:
+    """The words of a text in order, in lists of about ``CHUNK`` bytes, so that a very long text isn't split
+    all at once. ``table`` stands for each byte; white space in it separates words."""
+    text, at = text.translate(table), 0
+    while at < len(text):
+        end = text.find(b" ", at + CHUNK)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end
+
+
 def row_slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most_bytes`` bytes of text (or list entries), so memory per
     step stays small; a longer text is a slice of its own."""
