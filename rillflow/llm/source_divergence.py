@@ -23,7 +23,7 @@ from rillflow.sources.tables import read_table
 
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 MOST_COUNTED = 400_000  # terms that a task counts before it hands them on
-BLOCK_BITS = 13  # 2 ** 13 term ids in a block
+TERMS_PER_BLOCK = 1 << 16
 SCALE = 1_000_000_000
 _COUNTED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
 _PRICED = "lang STRING, a STRING, b STRING, used BIGINT, ab BIGINT, ba BIGINT"
@@ -159,11 +159,13 @@ def source_pairs(terms: DataFrame, groups: DataFrame) -> DataFrame:
 
     The value sums ``excess`` over all terms of the language; it isn't symmetric.
     """
-    a, b = (groups.select("lang", F.col("source").alias(s), F.col("total").alias(f"total_{s}")) for s in "ab")
-    pairs = stored(a.join(b.join(groups.groupBy("lang").agg(F.max("vocabulary").alias("vocabulary")), "lang"), "lang").where("a < b"), "source-pairs")
+    a, b = (groups.select("lang", F.col("source").alias(s), F.col("total").alias(f"total_{s}"), *more) for s, more in (("a", []), ("b", ["vocabulary"])))
+    pairs = stored(a.join(b, "lang").where("a < b"), "source-pairs")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("vocabulary") / TERMS_PER_BLOCK))
     entries = F.sort_array(F.collect_list(F.struct("id", "n")))
-    arrays = (terms.where(F.col("term").isNotNull()).groupBy("lang", F.shiftright("id", BLOCK_BITS).alias("block"), "source")
-              .agg(entries.alias("e")).select("lang", "block", "source", F.col("e.id").alias("ids"), F.col("e.n").alias("ns")))
+    arrays = (terms.where(F.col("term").isNotNull()).join(groups.select("lang", "source", "vocabulary"), ["lang", "source"])
+              .groupBy("lang", block.alias("block"), "source").agg(entries.alias("e"))
+              .select("lang", "block", "source", F.col("e.id").alias("ids"), F.col("e.n").alias("ns")))
     keys = ["lang", "block", "a", "b"]
     left, right = (arrays.withColumnRenamed("source", s).join(pairs.drop("vocabulary"), ["lang", s]).select(
         *[F.col(c).alias(c) for c in (*keys, "total_a", "total_b", "ids", "ns")]) for s in "ab")

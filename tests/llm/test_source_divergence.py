@@ -44,7 +44,7 @@ ROWS = [("en", "a", "One two-two THREE été"), ("en", "b", "one two 3 été ét
 @pytest.mark.parametrize("small", [True, False])
 def test_small_rows(spark, monkeypatch, small):
     if small:  # many blocks, and counts handed on after every slice
-        monkeypatch.setattr(source_divergence, "BLOCK_BITS", 0)
+        monkeypatch.setattr(source_divergence, "TERMS_PER_BLOCK", 1)
         monkeypatch.setattr(source_divergence, "MOST_COUNTED", 1)
         monkeypatch.setattr(words, "CHUNK", 7)
     docs = spark.createDataFrame([(*r, 1, "x") for r in ROWS], "lang STRING, source STRING, text STRING, term INT, value STRING")
