@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +25,19 @@ def parse_array(value: Column, element: str = "string") -> Column:
 
 
 def _parse_one(value: Column, kind: str, end: str) -> Column:
-    # Inside brackets, text after the value makes the whole invalid or a second element.
-    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{kind}>", _STANDARD)
-    return F.when((F.size(parsed) == 1) & F.endswith(F.rtrim(F.translate(value, "\t\r\n", "   ")), F.lit(end)), parsed[0])
+    def parse(text: Column) -> Column:
+        # Inside brackets, text after the value makes the whole invalid or a second element.
+        parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", _STANDARD)
+        closed = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit(end))
+        return once(parsed, lambda found: F.when((F.size(found) == 1) & closed, found[0]))
+    return once(value, parse)
 
 
 def text_member(member: Column) -> Column:
     """A member declared as ``variant``, if it is a JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(member) == "STRING", F.variant_get(member, "$", "string"))
+    return once(member, lambda m: F.when(F.schema_of_variant(m) == "STRING", F.variant_get(m, "$", "string")))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]

@@ -36,11 +36,14 @@ def receipts_with_id(receipts: DataFrame) -> DataFrame:
                     .select("tx_id", "line_no", "pay_channel", "event_time"))
 
 
+def tagged(pays: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the same columns, ``side`` telling them apart."""
+    return (pays.select("tx_id", F.lit(PAY).alias("side"), "line_no", "event_time", "order_id", F.lit(None).cast("string").alias("pay_channel")),
+            receipts.select("tx_id", F.lit(RECEIPT).alias("side"), "line_no", "event_time", F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
+
+
 def _records(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
-    p = pays(order_events).select("tx_id", F.lit(PAY).alias("side"), "line_no", "event_time",
-                                  "order_id", F.lit(None).cast("string").alias("pay_channel"))
-    r = receipts_with_id(receipts).select("tx_id", F.lit(RECEIPT).alias("side"), "line_no", "event_time",
-                                          F.lit(None).cast("bigint").alias("order_id"), "pay_channel")
+    p, r = tagged(pays(order_events), receipts_with_id(receipts))
     return p.unionByName(r)
 
 
@@ -114,3 +117,12 @@ def window_join(order_events: DataFrame, receipts: DataFrame, size_s: int = 5) -
     return j.select("tx_id", "pay_line_no", "receipt_line_no",
                     F.timestamp_seconds("__w").alias("window_start"),
                     F.timestamp_seconds(F.col("__w") + size_s).alias("window_end"))
+
+
+def window_join_streams(order_events: DataFrame, receipts: DataFrame, size_s: int, delay: str) -> DataFrame:
+    """:func:`window_join` of two streams. The window is part of the join, so the watermark bounds what is kept."""
+    def windowed(df: DataFrame, line: str) -> DataFrame:
+        timed = df.select("tx_id", F.col("line_no").alias(line), F.timestamp_seconds("event_time").alias("event_ts")).withWatermark("event_ts", delay)
+        return timed.select("tx_id", line, F.window("event_ts", f"{size_s} seconds").alias("w"))
+    pairs = windowed(pays(order_events), "pay_line_no").join(windowed(receipts_with_id(receipts), "receipt_line_no"), ["tx_id", "w"])
+    return pairs.select("tx_id", "pay_line_no", "receipt_line_no", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))

@@ -37,11 +37,8 @@ def envelope_elements(envelopes: DataFrame) -> DataFrame:
 
     Bodies that are not JSON objects, lack ``sa``, or whose ``sa`` is not JSON-array text give no rows.
     """
-    arr = parse_array(text_member(parse_object(F.col("body"), "sa variant")["sa"]))
-    return (envelopes.select("recv_id", "recv_ts", arr.alias("__arr"))
-                     .where(F.col("__arr").isNotNull())
-                     .select("recv_id", "recv_ts", F.posexplode("__arr").alias("idx", "__elem"))
-                     .withColumn("idx", F.col("idx").cast("int")))
+    # Spark would put a filter before a plain explode, and so parse every body again.
+    return envelope_rows(envelopes).where(F.col("idx").isNotNull()).drop("__parsed")
 
 
 def parse_elements(elements: DataFrame) -> DataFrame:
@@ -172,10 +169,8 @@ def envelope_rows(envelopes: DataFrame) -> DataFrame:
     envelope without elements. Works on a stream as well as a batch.
     """
     arr = parse_array(text_member(parse_object(F.col("body"), "sa variant")["sa"]))
-    return (envelopes.select("recv_id", "recv_ts", arr.alias("__arr"))
-                     .select("recv_id", "recv_ts", F.col("__arr").isNotNull().alias("__parsed"),
-                             F.posexplode_outer("__arr").alias("idx", "__elem"))
-                     .withColumn("idx", F.col("idx").cast("int")))
+    rows = envelopes.select("recv_id", "recv_ts", arr.alias("__arr")).select("*", F.posexplode_outer("__arr").alias("idx", "__elem"))
+    return rows.select("recv_id", "recv_ts", F.col("__arr").isNotNull().alias("__parsed"), F.col("idx").cast("int").alias("idx"), "__elem")
 
 
 def counter_columns(now: dt.datetime = DEFAULT_NOW, past_ms: int = 10 * DAY_MS,

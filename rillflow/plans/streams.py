@@ -9,6 +9,8 @@ batch-id partitioned, so nothing is lost or repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,12 @@ from rillflow.sources import dimensions, files, jdbc, olap, topics
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.streaming import applog as applog_stream
 from rillflow.streaming import cdc as cdc_stream
-from rillflow.streaming import payments as payment_stream
-from rillflow.streaming import orders, recompute
+from rillflow.streaming import ordered, orders, recompute
 from rillflow.streaming import sensors as sensor_stream
 from rillflow.streaming.sinks import read_latest, run_stream, write_batch
 
+LATE_MS = 900_000  # how long the streams in order of event time wait for late rows
+
 # Default query of the stream-SQL job: readings of at least 10 over the registered view.
 DEFAULT_READINGS_SQL = "SELECT reading_id, id, ts, vc FROM readings WHERE vc >= 10"
 
@@ -384,32 +387,81 @@ def resumable_jump_alerts(spark: SparkSession, topic_folder: str, out: str, thre
 # Streaming forms of ordered per-key operators
 # ---------------------------------------------------------------------------------------------
 
-def payment_reconcile_stream(spark: SparkSession, folder: str, out: str, expire_after_ms: int | None = None,
-                             max_files: int | None = None,
-                             every: str | None = None) -> DataFrame:
-    """Reconciles pay and receipt streams with per-transaction state; returns the current matches."""
-    pays = payments.pays(stream_table(spark, folder, "order_events", max_files))
-    receipts = payments.receipts_with_id(stream_table(spark, folder, "receipts", max_files))
-    matches = payment_stream.reconcile_stream(payment_stream.tagged(pays, receipts), expire_after_ms)
-    result = join_path(out, "matches")
-    run_stream(matches, join_path(out, "_checkpoint"), sink=lambda df, bid: write_batch(df, result, bid), every=every)
-    return read_latest(spark, result, ["pay_line_no"], payment_stream.MATCH_COLUMNS)
-
-
-def readings_recomputed(spark: SparkSession, folder: str, out: str, operator, result_key, columns,
-                        max_files: int | None = None,
-                        every: str | None = None, lookback: int | None = None) -> DataFrame:
-    """Keeps ``operator`` over a readings stream exact by recomputing the sensors each batch touches."""
-    stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
-    sink = recompute.recompute_sink(out, operator, ["id"], result_key, ["reading_id"], lookback=lookback)
-    run_stream(stream, join_path(out, "_checkpoint"), sink=sink, every=every)
-    return recompute.read_result(spark, out, result_key, columns)
+def run_in_order(result: Callable[[str], DataFrame], out: str, end: DataFrame | None = None, grace: int = 0,
+                 every: str | None = None) -> DataFrame:
+    """Runs a stream of :mod:`rillflow.streaming.ordered` into ``out`` and returns its rows so far.
 
+    ``result`` makes the stream from its folder of clock ticks. Rows newer than the watermark wait in the
+    state for the next run. If the input has ended, ``end`` gives its last event time; the clock then moves on
+    to ``grace`` after it, and what waited comes out.
+    """
+    clock, ckpt, data = (join_path(out, leaf) for leaf in ("_clock", "_checkpoint", "data"))
+    rows = result(clock)
+    run_stream(rows, ckpt, path=data, every=every)
+    last = end.first()[0] if end is not None else None
+    if last is not None:
+        ordered.tick(rows.sparkSession, clock, last + grace)
+        run_stream(result(clock), ckpt, path=data)
+    return rows.sparkSession.read.schema(rows.schema).parquet(data)
+
+
+def readings_in_order(spark: SparkSession, folder: str, out: str, walk: ordered.Walk, memory: str, output: str, late_ms: int,
+                      ended: bool, hold_ms: int = 0, max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Applies ``walk`` to each sensor's readings in order, waiting ``late_ms`` for late ones."""
+    def result(clock: str) -> DataFrame:
+        readings = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
+        timed = ordered.timed(readings, "ts", f"{late_ms} milliseconds", clock)
+        return ordered.in_order(timed, ["id"], ["ts", "reading_id"], walk, memory, output)
+    end = read_table(spark, folder, "sensor_readings").agg(F.max("ts")) if ended else None
+    return run_in_order(result, out, end, late_ms + hold_ms, every).where(F.col("id").isNotNull())
+
+
+def trailing_max_stream(spark: SparkSession, folder: str, out: str, range_ms: int = windows.DAY_MS, late_ms: int = LATE_MS,
+                        ended: bool = False, max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Every reading once, with its sensor's highest value in the range before it, as soon as no reading of
+    that time or an earlier one can come any more."""
+    return readings_in_order(spark, folder, out, ordered.trailing_maxima(range_ms), ordered.MAXIMA_MEMORY, ordered.MAXIMA_OUTPUT,
+                             late_ms, ended, max_files=max_files, every=every)
+
+
+def rising_alert_stream(spark: SparkSession, folder: str, out: str, hold_ms: int = 5_000, late_ms: int = LATE_MS,
+                        ended: bool = False, max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Rising alerts as event time passes their deadlines, whether or not the sensor sends another reading."""
+    return readings_in_order(spark, folder, out, ordered.rising(hold_ms), ordered.RISING_MEMORY, ordered.RISING_OUTPUT,
+                             late_ms, ended, hold_ms, max_files, every)
+
+
+def sensor_outages(spark: SparkSession, folder: str, out: str, limit_ms: int = 300_000, late_ms: int = LATE_MS,
+                   ended: bool = False, max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Silences of sensors for more than ``limit_ms``: ``id``, the ``last_ts`` before it, its ``alert_time``, and
+    ``back_ts`` when the sensor is heard again.
+
+    An alert comes out once event time passes it. A sensor without a value is still alive.
+    """
+    found = readings_in_order(spark, folder, out, ordered.outages(limit_ms), ordered.OUTAGE_MEMORY, ordered.OUTAGE_OUTPUT,
+                              late_ms, ended, max_files=max_files, every=every)
+    return found.groupBy("id", "last_ts", "alert_time").agg(F.max("back_ts").alias("back_ts"))  # an outage comes again when it ends
 
-def trailing_max_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
-                        every: str | None = None) -> DataFrame:
-    return readings_recomputed(spark, folder, out, windows.trailing_max, ["reading_id"],
-                               ["reading_id", "id", "ts", "max_v"], max_files, every, lookback=windows.DAY_MS)
+
+def sensor_outage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages in all readings, taking them as ended."""
+    return sensor_outages(spark, folder, work_dir(spark, "sensor_outages"), ended=True)
+
+
+def payment_reconcile_stream(spark: SparkSession, folder: str, out: str, expire_ms: int | None = None, late_ms: int = LATE_MS,
+                             ended: bool = False, max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Matches of pay and receipt streams. A transaction keeps one pending record at most, besides records
+    newer than the watermark; it is dropped ``expire_ms`` after its own time if that is given."""
+    def result(clock: str) -> DataFrame:
+        pays = payments.pays(stream_table(spark, folder, "order_events", max_files))
+        receipts = payments.receipts_with_id(stream_table(spark, folder, "receipts", max_files))
+        # Each side has its own watermark, and the slower one counts.
+        sides = [ordered.timed(side, "event_time", f"{late_ms} milliseconds", clock, "seconds") for side in payments.tagged(pays, receipts)]
+        return ordered.in_order(sides[0].unionByName(sides[1]), ["tx_id"], ["event_time", "side", "line_no"], ordered.matching(expire_ms),
+                                ordered.MATCH_MEMORY, ordered.MATCH_OUTPUT, "seconds")
+    both = [read_table(spark, folder, t).select("event_time") for t in ("order_events", "receipts")]
+    end = both[0].union(both[1]).agg(F.max("event_time")) if ended else None
+    return run_in_order(result, out, end, -(-late_ms // 1000), every)
 
 
 def cumulative_sum_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
@@ -434,14 +486,6 @@ def running_top_k_stream(spark: SparkSession, folder: str, out: str, k: int = 3,
     return recompute.read_result(spark, out, ["reading_id"], ["reading_id", "id", "top_vc"])
 
 
-def rising_alert_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
-                        every: str | None = None) -> DataFrame:
-    """Rising alerts on a stream; a deadline fires when a later reading (or the end of the data
-    landed so far) shows that nothing cancelled it, and is retracted if a late reading cancels it."""
-    return readings_recomputed(spark, folder, out, sensors.rising_alert, ["id", "deadline"],
-                               ["id", "deadline"], max_files, every)
-
-
 def control_switch_stream(spark: SparkSession, folder: str, out: str, max_files: int | None = None,
                           every: str | None = None) -> DataFrame:
     """Labels a readings stream by the control table as it stands at each micro-batch."""
@@ -510,14 +554,14 @@ def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5
     return spark.read.parquet(join_path(out, "data"))
 
 
-def window_join_stream(spark: SparkSession, folder: str, out: str, size_s: int = 5,
-                       max_files: int | None = None,
-                       every: str | None = None) -> DataFrame:
-    """Pay/receipt pairs per tumbling window joined as two streams (an inner stream-stream join)."""
+def window_join_stream(spark: SparkSession, folder: str, out: str, size_s: int = 5, late_ms: int = LATE_MS,
+                       max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Pay/receipt pairs per tumbling window joined as two streams. Records leave the state once both sides
+    have passed their window by ``late_ms``."""
     orders = stream_table(spark, folder, "order_events", max_files)
     receipts = stream_table(spark, folder, "receipts", max_files)
-    pairs = payments.window_join(orders, receipts, size_s)
-    run_stream(pairs, join_path(out, "_checkpoint"), path=join_path(out, "data"), every=every)
+    run_stream(payments.window_join_streams(orders, receipts, size_s, f"{late_ms} milliseconds"), join_path(out, "_checkpoint"),
+               path=join_path(out, "data"), every=every)
     return spark.read.parquet(join_path(out, "data"))
 
 
@@ -602,3 +646,10 @@ WHERE created IS NOT NULL AND (paid IS NULL OR paid > created + 600)
 UNION ALL
 SELECT order_id, 'late_pay', created, paid FROM o WHERE paid > created + 600
 """
+
+# Silences of over five minutes between a sensor's readings, or up to the last reading of all.
+SENSOR_OUTAGE_JOB_SQL = """
+WITH r AS (SELECT DISTINCT id, ts FROM sensor_readings WHERE ts IS NOT NULL),
+n AS (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS back_ts, max(ts) OVER () AS newest FROM r)
+SELECT id, ts AS last_ts, ts + 300000 AS alert_time, back_ts FROM n WHERE coalesce(back_ts, newest) > ts + 300000
+"""

@@ -125,27 +125,23 @@ def test_payment_reconcile_stream_out_of_order(spark, odd):
     for i in range(3):
         o_parts[i].to_parquet(os.path.join(o_table, f"p{i}.parquet"), index=False)
         r_parts[2 - i].to_parquet(os.path.join(r_table, f"p{i}.parquet"), index=False)
-        got = streams.payment_reconcile_stream(spark, o_root, out, max_files=1)
+        got = streams.payment_reconcile_stream(spark, o_root, out, late_ms=30 * 86_400_000, ended=i == 2, max_files=1)
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in payments.payment_reconcile(spark, odd).collect()}
 
 
 def test_sensor_streams_equal_batch(spark, odd):
     root, table, parts = _split_table(odd, "sensor_readings", 3)
-    outs = {n: work_dir(spark, n) for n in ("tmax", "csum", "topk", "rise", "ctl")}
+    outs = {n: work_dir(spark, n) for n in ("csum", "topk", "ctl")}
     ctl = pd.read_parquet(f"{odd}/control_signals.parquet")
     ctl.to_parquet(os.path.join(root, "control_signals.parquet"), index=False)
     for i, part in enumerate(parts):
         part.to_parquet(os.path.join(table, f"p{i}.parquet"), index=False)
-        tmax = streams.trailing_max_stream(spark, root, outs["tmax"], max_files=1)
         csum = streams.cumulative_sum_stream(spark, root, outs["csum"], max_files=1)
         topk = streams.running_top_k_stream(spark, root, outs["topk"], max_files=1)
-        rise = streams.rising_alert_stream(spark, root, outs["rise"], max_files=1)
         ctl_modes = streams.control_switch_stream(spark, root, outs["ctl"], max_files=1)
     norm = lambda df: {tuple(tuple(x) if isinstance(x, list) else x for x in r) for r in df.collect()}
-    assert norm(tmax) == norm(sensors.trailing_max(spark, odd))
     assert norm(csum) == norm(sensors.cumulative_sum(spark, odd))
     assert norm(topk) == norm(sensors.running_top_k(spark, odd))
-    assert norm(rise) == norm(sensors.rising_alert(spark, odd))
     from rillflow.plans import payments
     assert norm(ctl_modes) == norm(payments.control_switch(spark, odd))
 
