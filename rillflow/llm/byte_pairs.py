@@ -35,7 +35,7 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPAC
 PIECE = re.compile(rf"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 SHORT_PIECE = re.compile(rf"[{SPACES}]*[^\W\d_]+|[{SPACES}]*(?:(?![{SPACES}])[\W\d_])+|[{SPACES}]+")
 SHORT_WORD = 200
-MOST_REMEMBERED = 300_000
+MOST_REMEMBERED = 150_000
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -195,7 +195,7 @@ def _encode(vocabulary: Vocabulary, text_at: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash((len(vocabulary.tokens), vocabulary.pairs.tobytes()))
         encoder = _encoders.setdefault(key, _Encoder(vocabulary))  # kept for the worker's next tasks
-        for batch in row_slices(batches, text_at):
+        for batch in row_slices(batches, text_at, 1 << 20):
             ids = encoder.encode([t or "" for t in batch.column(text_at).to_pylist()])
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))

@@ -69,7 +69,7 @@ class Classifier:
     def predict(self, text: str | None, min_margin: float) -> tuple[str, float, bool]:
         """Language, share of bytes saved over the next language, and whether the text is rejected."""
         words = letters_only(text or "")
-        if not words or not self.compressors:
+        if not self.compressors or not any(map(str.isalpha, text or "")):  # numerals such as a half are no letters
             return UNKNOWN, 0.0, True
         blocks = [words[i:i + BLOCK_BYTES] for i in range(0, len(words), BLOCK_BYTES)]
         sizes = [sum(len(c.compress(b)) for b in blocks) for _, c in self.compressors]
@@ -92,16 +92,17 @@ def _predict(samples: list[tuple[str, bytes]], min_margin: float, text_at: int,
 
 
 def identify_language(docs: DataFrame, samples: list[tuple[str, bytes]], min_margin: float = MIN_MARGIN,
-                      text_col: str = "text") -> DataFrame:
-    """Adds ``lang_pred``, ``score`` (0 to 1) and ``rejected``, which replace columns of that name.
+                      text_col: str = "text", prefix: str = "") -> DataFrame:
+    """Adds ``lang_pred``, ``score`` (0 to 1) and ``rejected``, which replace columns of that name. Their names
+    start with ``prefix``.
 
     ``samples`` come from ``learn_languages``. Whole texts are used; nothing but the text decides. A
     text that is null or has no letter is ``und`` and rejected. Equal sizes go to the language that
     was more frequent in learning. Repeated rows get equal results.
     """
-    docs = docs.drop("lang_pred", "score", "rejected")
-    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
-                           T.StructField("rejected", T.BooleanType())])
+    added = {"lang_pred": T.StringType(), "score": T.DoubleType(), "rejected": T.BooleanType()}
+    docs = docs.drop(*(prefix + c for c in added))
+    schema = T.StructType([*docs.schema, *(T.StructField(prefix + c, t) for c, t in added.items())])
     return docs.mapInArrow(_predict(samples, min_margin, docs.columns.index(text_col), schema.names), schema)
 
 

@@ -134,3 +134,4 @@ def row_slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 4
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # the process stays for later tasks

@@ -20,9 +20,9 @@ def test_odd_rows(spark):
         ("der Hund liegt vor der Tür und wartet auf seinen Herrn im Garten", "de"))]
     samples = learn_languages(spark.createDataFrame([*known, (9, None, "fr"), (None, "x", None)], "doc_id INT, text STRING, lang STRING"))
     assert sorted(lang for lang, _ in samples) == ["de", "en"]
-    rows = [(1, None), (1, None), (2, ""), (3, "12 34 !!"), (4, "the birds looked at the cat"), (5, "der Herr wartet im Garten " * 20_000)]
+    rows = [(1, None), (1, None), (2, ""), (3, "12 34 !!"), (4, "the birds looked at the cat"), (5, "der Herr wartet im Garten " * 20_000), (6, "½ ² Ⅷ")]
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "id INT, text STRING, score INT")
     out = sorted((r.id, r.lang_pred, r.rejected) for r in identify_language(docs, samples).collect())
-    assert out == [(1, "und", True), (1, "und", True), (2, "und", True), (3, "und", True), (4, "en", False), (5, "de", False)]
+    assert out == [(1, "und", True), (1, "und", True), (2, "und", True), (3, "und", True), (4, "en", False), (5, "de", False), (6, "und", True)]
     assert identify_language(docs.limit(0), samples).count() == 0
     assert {r.lang_pred for r in identify_language(docs, []).collect()} == {"und"}

@@ -53,6 +53,12 @@ def test_repeated_rows_and_empty_table(spark):
     twice = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (2, "a")], "doc_id BIGINT, text STRING")
     out = drop_lines(twice, line_keep_bitmaps(twice, min_docs=2, keep_first=False))
     assert sorted((r.doc_id, r.text, r.n_dropped) for r in out.collect()) == [(1, "b", 1), (1, "b", 1), (2, "", 1)]
+    two_texts = spark.createDataFrame([(1, "a\nb"), (1, "c\nd"), (2, "a")], twice.schema)
+    out = drop_lines(two_texts, line_keep_bitmaps(two_texts, min_docs=2, keep_first=False))
+    assert sorted((r.doc_id, r.text) for r in out.collect()) == [(1, "b"), (1, "c\nd"), (2, "")]
+    again = twice.union(twice)  # the first occurrence is in a repeated row
+    out = drop_lines(again, line_keep_bitmaps(again, min_docs=2))
+    assert sorted((r.doc_id, r.text) for r in out.collect()) == [(1, "a\nb")] * 4 + [(2, "")] * 2
     none = twice.limit(0)
     assert drop_lines(none, line_keep_bitmaps(none)).count() == 0
 
