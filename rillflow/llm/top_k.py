@@ -14,35 +14,61 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillflow.llm.storage import stored
 from rillflow.sources.tables import read_table
 
 ROWS_PER_BLOCK = 1 << 16
-QUERIES_PER_BLOCK = 128
+QUERIES_PER_BLOCK = 256
 Bitmap = np.ndarray
 
 
-def quantise(vectors: list[list[float]], scale: int) -> np.ndarray:
+_PACKED = "block INT, ids BINARY, type STRING, vals BINARY, maps BINARY"
+
+
+def quantise(vectors: pa.Array, scale: int) -> np.ndarray:
     """Rounded-down multiples of 1 / ``scale``; shorter vectors are filled up with zeros."""
-    width = max((len(v) for v in vectors), default=0)
-    return np.array([np.pad(np.floor(scale * np.array(v, dtype=np.float64)), (0, width - len(v))) for v in vectors]).astype(np.int64)
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    flat = np.floor(scale * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)).astype(np.int64)
+    out = np.zeros((len(vectors), lengths.max(initial=0)), dtype=np.int64)
+    out[np.repeat(np.arange(len(vectors)), lengths), np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = flat
+    return out
+
+
+def slice_bits(values: np.ndarray) -> np.ndarray:
+    """Bitmaps of every component's bits above its lowest value, by component and bit."""
+    above = values - values.min(axis=0)
+    bits = max(1, int(above.max(initial=0)).bit_length())
+    padded = np.zeros((above.shape[1], -len(values) % 64 + len(values)), dtype=np.int64)
+    padded[:, :len(values)] = above.T
+    return np.array([[np.packbits(row >> b & 1, bitorder="little").view(np.uint64) for b in range(bits)] for row in padded])
+
+
+def _pack(scale: int, sliced: bool):
+    """A block of vectors as one row: sorted ids, components in as few bytes as they need, and bitmaps if ``sliced``."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id").combine_chunks()
+        values = quantise(table.column("vector").chunk(0), scale)
+        maps = slice_bits(values).tobytes() if sliced else b""
+        low, high = values.min(initial=0), values.max(initial=0)
+        kind = next(k for k in ("i1", "i2", "i4", "i8") if np.iinfo(k).min <= low and high <= np.iinfo(k).max)
+        row = [table.column("block")[0].as_py(), table.column("id").to_numpy().tobytes(), kind, values.astype(kind).tobytes(), maps]
+        return pa.table([pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.binary(), pa.string(), pa.binary(), pa.binary()))],
+                        names=["block", "ids", "type", "vals", "maps"])
+    return run
 
 
 class Slices:
     """The bitmaps of one block of rows, sorted by id."""
 
-    def __init__(self, ids: np.ndarray, values: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.values = ids[order], values[order]
-        lowest = self.values.min(axis=0)
-        above = self.values - lowest
-        self.bits = max(1, int(above.max(initial=0)).bit_length())
-        padded = np.zeros((above.shape[1], -len(ids) % 64 + len(ids)), dtype=np.int64)
-        padded[:, :len(ids)] = above.T
-        self.maps = [[np.packbits(row >> b & 1, bitorder="little").view(np.uint64) for b in range(self.bits)] for row in padded]
-        self.all = np.packbits(np.arange(padded.shape[1]) < len(ids), bitorder="little").view(np.uint64)
+    def __init__(self, ids: np.ndarray, values: np.ndarray, maps: bytes):
+        self.ids, self.values = ids, values
+        self.all = np.packbits(np.arange(-len(ids) % 64 + len(ids)) < len(ids), bitorder="little").view(np.uint64)
+        width = values.shape[1]
+        self.maps = np.frombuffer(maps, np.uint64).reshape(width, -1, len(self.all)) if width else []
 
     def scores(self, query: np.ndarray) -> list[Bitmap]:
         """Bitmaps of each row's score plus a constant, least significant first."""
@@ -87,22 +113,27 @@ class Slices:
                 left &= ~bitmap
         rows = lambda bitmap: np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
         found = np.concatenate([rows(taken), rows(left)[:k]])
-        return self.ids[found], self.values[found] @ query
+        return self.ids[found], self.values[found].astype(np.int64) @ query
 
 
-def _search(k: int, scale: int):
+def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, queries in zip(batch.column("rows").to_pylist(), batch.column("queries").to_pylist()):
-                slices = Slices(np.array([r["id"] for r in rows]), quantise([r["vector"] for r in rows], scale))
-                values = quantise([q["vector"] for q in queries], scale)
-                found = [slices.top(q["id"], v, k) for q, v in zip(queries, values)]
-                owner = np.repeat([q["id"] for q in queries], [len(ids) for ids, _ in found])
-                yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(np.concatenate([f[0] for f in found]), pa.int64()),
+            for pair in batch.to_pylist():
+                (ids, values), (query_ids, queries) = (_unpacked(pair[side]) for side in ("rows", "queries"))
+                slices = Slices(ids, values, pair["rows"]["maps"])
+                found = [slices.top(q, v, k) for q, v in zip(query_ids.tolist(), queries.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, [len(ids) for ids, _ in found])),
+                                                  pa.array(np.concatenate([f[0] for f in found]), pa.int64()),
                                                   pa.array(np.concatenate([f[1] for f in found]), pa.int64())], names=["query_id", "vec_id", "score"])
     return run
 
 
+def _unpacked(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(block["ids"], np.int64)
+    return ids, np.frombuffer(block["vals"], block["type"]).reshape(len(ids), -1)
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Per query its k rows of highest score: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
@@ -113,18 +144,19 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
     Repeated rows are rows of their own. Blocks of queries meet blocks of rows, so no task holds more
     than one of each.
     """
-    def blocks(df: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    def blocks(df: DataFrame, size: int, sliced: bool) -> tuple[DataFrame, int]:
         usable = df.select(df[id_col].cast("long").alias("id"), df[vector_col].alias("vector")).where(
             F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
         count = max(1, -(-usable.count() // size))
         number = F.pmod(F.xxhash64("id", "vector"), F.lit(count)).cast("int")
-        return usable.groupBy(number.alias(f"{name}_block")).agg(F.collect_list(F.struct("id", "vector")).alias(name)), count
-
-    rows, n_rows = blocks(vectors, ROWS_PER_BLOCK, "rows")
-    asked, n_queries = blocks(queries, QUERIES_PER_BLOCK, "queries")
-    pairs = rows.withColumn("queries_block", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1)))).join(asked, "queries_block")
-    pairs = pairs.repartition(n_rows * n_queries, "rows_block", "queries_block").select("rows", "queries")
-    found = pairs.mapInArrow(_search(k, scale), "query_id BIGINT, vec_id BIGINT, score BIGINT")
+        return usable.withColumn("block", number).groupBy("block").applyInArrow(_pack(scale, sliced), _PACKED), count
+
+    rows, n_rows = blocks(vectors, ROWS_PER_BLOCK, True)
+    asked, n_queries = blocks(queries, QUERIES_PER_BLOCK, False)
+    rows = stored(rows, "bit-slices").select(F.struct("*").alias("rows"), F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("block"))
+    pairs = rows.join(asked.select("block", F.struct("*").alias("queries")), "block")
+    pairs = pairs.repartition(n_rows * n_queries, "rows.block", "block").select("rows", "queries")
+    found = pairs.mapInArrow(_search(k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
