@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.operators.scan import previous_value, running_max, running_sum
+from rillflow.operators.scan import look_back, run_numbers
 
 PAY, RECEIPT = 0, 1
 
@@ -62,22 +62,13 @@ def _runs(order_events: DataFrame, receipts: DataFrame, chunk_s: int = 3600, run
     share of the records is spread over many tasks: records are chunked by event hour and runs by
     blocks of ``runs_per_chunk``.
     """
-    rec = _records(order_events, receipts)
-    order = ["event_time", "side", "line_no"]
-    rec = rec.withColumn("__c", F.floor(F.col("event_time") / chunk_s))
-    rec = previous_value(rec, ["tx_id"], "__c", order, "side", "__prev_side")
-    rec = rec.withColumn("__new", F.when(F.col("__prev_side").isNull() | (F.col("__prev_side") != F.col("side")),
-                                         F.lit(1)).otherwise(F.lit(0)))
-    rec = running_sum(rec, ["tx_id"], "__c", [F.col(c) for c in order], "__new", "__run")
+    rec = _records(order_events, receipts).withColumn("__c", F.floor(F.col("event_time") / chunk_s))
+    rec = run_numbers(rec, ["tx_id"], "__c", ["event_time", "side", "line_no"], "side", "__run")
     runs = _run_records(rec).withColumn("__rc", F.floor(F.col("__run") / runs_per_chunk))
-    anchor = (F.col("__run") == 1) | (F.col("__len") >= 2)
-    runs = runs.withColumn("__anchor_run", F.when(anchor, F.col("__run")))
-    runs = running_max(runs, ["tx_id"], "__rc", [F.col("__run")], "__anchor_run", "__anchor")
-    runs = runs.withColumn("__pending", anchor | (((F.col("__run") - F.col("__anchor")) % 2) == 0))
-    runs = runs.withColumn("__end", F.struct(F.col("__pending").alias("pending"), F.col("__last").alias("last")))
-    runs = previous_value(runs, ["tx_id"], "__rc", ["__run"], "__end", "__prev_end")
-    return (runs.withColumn("__prev_last", F.col("__prev_end.last"))
-                .withColumn("__match", F.coalesce(F.col("__prev_end.pending"), F.lit(False))))
+    anchor = F.when((F.col("__run") == 1) | (F.col("__len") >= 2), F.col("__run"))
+    runs = look_back(runs, ["tx_id"], "__rc", ["__run"], "__last", anchor, "__prev_last", "__anchor")
+    # The run before ended with something pending if it is an even number of runs after the last anchor.
+    return runs.withColumn("__match", F.coalesce((F.col("__run") - 1 - F.col("__anchor")) % 2 == 0, F.lit(False)))
 
 
 def payment_reconcile(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -94,9 +85,9 @@ def payment_reconcile(order_events: DataFrame, receipts: DataFrame) -> DataFrame
 def payment_unmatched(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Pays and receipts that take part in no match (replaced while pending, or still pending)."""
     matches = payment_reconcile(order_events, receipts)
-    matched = (matches.select(F.lit("pay").alias("side"), F.col("pay_line_no").alias("line_no"))
-                      .unionByName(matches.select(F.lit("receipt").alias("side"),
-                                                  F.col("receipt_line_no").alias("line_no"))))
+    lines = F.array(F.struct(F.lit("pay").alias("side"), F.col("pay_line_no").alias("line_no")),
+                    F.struct(F.lit("receipt").alias("side"), F.col("receipt_line_no").alias("line_no")))
+    matched = matches.select(F.inline(lines))
     rec = (pays(order_events).select(F.lit("pay").alias("side"), "line_no", "tx_id", "event_time")
            .unionByName(receipts_with_id(receipts).select(F.lit("receipt").alias("side"), "line_no",
                                                           "tx_id", "event_time")))

@@ -146,3 +146,37 @@ def running_largest(df: DataFrame, keys: Sequence[str], chunk: str, order: Seque
     both = F.when(F.col("__rl_carry").isNull(), F.col("__rl_local")).otherwise(
         F.slice(F.sort_array(F.concat("__rl_carry", "__rl_local"), asc=False), 1, k))
     return joined.withColumn(out, both).drop("__rl_local", "__rl_carry", _PART)
+
+
+def run_numbers(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Numbers each key's runs of neighbouring rows with the same ``value``, from 1, computed chunk-wise in one scan.
+
+    ``value`` isn't null.
+    """
+    by_order = Window.partitionBy(_PART).orderBy(*order)
+    local = _with_part(df, keys, chunk).withColumn("__rn_new", F.when(F.lag(value).over(by_order) != F.col(value), 1).otherwise(0))
+    local = local.withColumn("__rn_local", F.sum("__rn_new").over(by_order.rowsBetween(Window.unboundedPreceding, 0)))
+    position = F.struct(*order)
+    ends = local.groupBy(_PART).agg(F.min_by(value, position).alias("__rn_first"), F.max_by(value, position).alias("__rn_last"),
+                                    F.max("__rn_local").alias("__rn_n"))
+    by_key = Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]).orderBy(F.col(f"{_PART}.__chunk"))
+    goes_on = F.lag("__rn_last").over(by_key) == F.col("__rn_first")
+    ends = ends.withColumn("__rn_starts", F.when(goes_on, 0).otherwise(1))
+    so_far = F.sum(F.col("__rn_starts") + F.col("__rn_n")).over(by_key.rowsBetween(Window.unboundedPreceding, 0))
+    joined = local.join(ends.select(_PART, (so_far - F.col("__rn_n")).alias("__rn_off")), _PART, "left")
+    return joined.withColumn(out, F.col("__rn_off") + F.col("__rn_local")).drop("__rn_new", "__rn_local", "__rn_off", _PART)
+
+
+def look_back(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], last: str, largest: Column,
+              out_last: str, out_largest: str) -> DataFrame:
+    """The previous row's ``last`` (never null itself) and the maximum of ``largest`` over all rows before, chunk-wise in one scan."""
+    by_order = Window.partitionBy(_PART).orderBy(*order)
+    local = (_with_part(df, keys, chunk).withColumn("__lb_largest", largest).withColumn("__lb_last", F.lag(last).over(by_order))
+             .withColumn("__lb_most", F.max("__lb_largest").over(by_order.rowsBetween(Window.unboundedPreceding, -1))))
+    ends = local.groupBy(_PART).agg(F.max_by(last, F.struct(*order)).alias("__lb_end"), F.max("__lb_largest").alias("__lb_max"))
+    by_key = Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]).orderBy(F.col(f"{_PART}.__chunk"))
+    carried = ends.select(_PART, F.lag("__lb_end").over(by_key).alias("__lb_carry"),
+                          F.max("__lb_max").over(by_key.rowsBetween(Window.unboundedPreceding, -1)).alias("__lb_before"))
+    joined = local.join(carried, _PART, "left")
+    return (joined.withColumn(out_last, F.coalesce("__lb_last", "__lb_carry")).withColumn(out_largest, F.greatest("__lb_most", "__lb_before"))
+            .drop("__lb_largest", "__lb_last", "__lb_most", "__lb_carry", "__lb_before", _PART))
