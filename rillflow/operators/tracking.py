@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions import tracking as ft
-from rillflow.functions.json import parse_array, parse_object, text_member
+from rillflow.functions.json import once, parse_array, parse_object, text_member
 from rillflow.functions.text import scrub
 from rillflow.functions.time import DEFAULT_NOW, epoch_to_wall_clock, instant_to_wall_clock
 from rillflow.operators.filters import parsed_once
@@ -162,15 +162,36 @@ def wide_row(events: DataFrame, dim: DataFrame, now: dt.datetime = DEFAULT_NOW,
         F.col("bd_activity").alias("_bd_activity"))
 
 
-def envelope_rows(envelopes: DataFrame) -> DataFrame:
+def envelope_rows(envelopes: DataFrame, keep_body: bool = False) -> DataFrame:
     """Every envelope with each of its elements, keeping envelopes without elements as one row.
 
     ``__parsed`` marks bodies that hold a JSON-array ``sa``; ``idx`` is null on the row of an
-    envelope without elements. Works on a stream as well as a batch.
+    envelope without elements. With ``keep_body``, ``__is_object`` tells whether the body is a JSON object, and
+    ``__body`` keeps one that isn't parsed. Works on a stream as well as a batch.
     """
-    arr = parse_array(text_member(parse_object(F.col("body"), "sa variant")["sa"]))
-    rows = envelopes.select("recv_id", "recv_ts", arr.alias("__arr")).select("*", F.posexplode_outer("__arr").alias("idx", "__elem"))
-    return rows.select("recv_id", "recv_ts", F.col("__arr").isNotNull().alias("__parsed"), F.col("idx").cast("int").alias("idx"), "__elem")
+    def read(found: Column) -> Column:
+        return F.struct(found.isNotNull().alias("is_object"), parse_array(text_member(found["sa"])).alias("events"))
+    rows = envelopes.withColumn("__b", once(parse_object(F.col("body"), "sa variant"), read))
+    parsed = F.col("__b.events").isNotNull()
+    rows = rows.select("recv_id", "recv_ts", parsed.alias("__parsed"), F.posexplode_outer("__b.events").alias("idx", "__elem"),
+                       *([F.col("__b.is_object").alias("__is_object"), F.when(~parsed, F.col("body")).alias("__body")] if keep_body else []))
+    return rows.withColumn("idx", F.col("idx").cast("int"))
+
+
+def rejected_rows(rows: DataFrame, now: dt.datetime = DEFAULT_NOW, past_ms: int = 10 * DAY_MS, future_ms: int = HOUR_MS) -> DataFrame:
+    """What of parsed :func:`envelope_rows` (with bodies) isn't loaded: ``recv_id``, ``idx``, ``reason`` and ``raw``.
+
+    An envelope has ``idx`` -1 and the reason 'body' (no JSON object) or 'sa' (no text of a JSON array in it), an
+    element 'event' (no well-formed event), 'time' (out of range) or 'sku' (too short). ``raw`` is the body or
+    element as it came, so that it can be mended and loaded again.
+    """
+    is_element = F.col("idx").isNotNull()
+    reason = (F.when(~is_element, F.when(~F.col("__parsed"), F.when(F.col("__is_object"), "sa").otherwise("body")))
+              .when(~F.col("is_event"), "event").when(~in_time_range(now, past_ms, future_ms), "time").when(ft.short_sku(), "sku"))
+    quoted = F.to_json(F.array("__elem"))
+    element = F.when(F.col("__elem").isNull(), "null").when(F.get_json_object("__elem", "$").isNull(), F.expr("substring(q, 2, length(q) - 2)")).otherwise(F.col("__elem"))
+    return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).withColumn("q", quoted)
+            .select("recv_id", F.coalesce("idx", F.lit(-1)).alias("idx"), "reason", F.when(is_element, element).otherwise(F.col("__body")).alias("raw")))
 
 
 def counter_columns(now: dt.datetime = DEFAULT_NOW, past_ms: int = 10 * DAY_MS,

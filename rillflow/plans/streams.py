@@ -26,7 +26,7 @@ from rillflow.streaming import applog as applog_stream
 from rillflow.streaming import cdc as cdc_stream
 from rillflow.streaming import ordered, orders, recompute
 from rillflow.streaming import sensors as sensor_stream
-from rillflow.streaming.sinks import read_latest, run_stream, write_batch
+from rillflow.streaming.sinks import count_load, read_batches, read_latest, run_stream, write_batch
 
 LATE_MS = 900_000  # how long the streams in order of event time wait for late rows
 
@@ -307,27 +307,48 @@ def tracking_etl(spark: SparkSession, folder: str, out: str, now=DEFAULT_NOW,
     """Whole tracking job: envelopes to wide rows, bulk-loaded per micro-batch, with counters.
 
     The counters are published as observed metrics of the streaming query (``tracking_counters`` in
-    each progress report) and also appended per micro-batch to a ``counters`` table. The product
-    dimension is loaded before the first batch and reloaded whole once it is older than the
-    refresh interval.
+    each progress report) and kept per micro-batch (see :func:`tracking_counts`). What isn't loaded goes to a
+    quarantine table (see :func:`tracking_quarantine`). The product dimension is loaded before the first batch
+    and reloaded whole once it is older than the refresh interval.
     """
     env = stream_table(spark, folder, "tracking_envelopes", max_files)
-    rows = tracking.parse_elements(tracking.envelope_rows(env))
+    rows = tracking.parse_elements(tracking.envelope_rows(env, keep_body=True))
     observed = rows.observe("tracking_counters", *tracking.counter_columns(now))
-    table, counters = join_path(out, "table"), join_path(out, "counters")
+    table, counters, loads, quarantine = (join_path(out, leaf) for leaf in ("table", "counters", "loads", "quarantine"))
     dim = DimensionCache(lambda: read_table(spark, folder, "product_dim"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        events = batch.where(F.col("idx").isNotNull() & F.col("is_event"))
-        write_batch(tracking.wide_row(events, dim.get(), now), table, batch_id)
         write_batch(batch.agg(*tracking.counter_columns(now)), counters, batch_id)
+        write_batch(tracking.rejected_rows(batch, now), quarantine, batch_id)
+        kept = read_batches(spark, counters).where(F.col("batch_id") == batch_id).first()["kept_events"]
+        events = batch.where(F.col("idx").isNotNull() & F.col("is_event"))
+        count_load(lambda wide: write_batch(wide, table, batch_id), tracking.wide_row(events, dim.get(), now), kept, loads, batch_id)
         batch.unpersist()
 
     run_stream(observed, join_path(out, "_checkpoint"), sink=sink, every=every)
     return olap.read_loaded(spark, table)
 
 
+def tracking_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Totals of a tracking job so far, also after one of its batches failed: envelopes and events, raw and parsed,
+    events to keep, and rows received, written and failed in loading."""
+    both = read_batches(spark, join_path(out, "counters")).unionByName(read_batches(spark, join_path(out, "loads")), allowMissingColumns=True)
+    return both.drop("batch_id").agg(*[F.sum(c).alias(c) for c in both.columns if c != "batch_id"])
+
+
+def tracking_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """What a tracking job has not loaded, with the reason (see ``operators.tracking.rejected_rows``)."""
+    return read_batches(spark, join_path(out, "quarantine")).drop("batch_id")
+
+
+def tracking_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads all tracking events and returns what could not be loaded."""
+    out = work_dir(spark, "tracking_quarantine")
+    tracking_etl(spark, folder, out)
+    return tracking_quarantine(spark, out)
+
+
 def tracking_etl_job(spark: SparkSession, folder: str) -> DataFrame:
     return tracking_etl(spark, folder, work_dir(spark, "tracking_etl"))
 

@@ -185,3 +185,15 @@ def tracking_event_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 def batched_olap_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The event rows the analytics-store loader receives."""
     return _events(spark, folder).select("recv_id", "idx", "time", F.col("event"))
+
+# Envelopes (idx -1) and events that are not loaded, with the first reason that applies.
+TRACKING_QUARANTINE_JOB_SQL = EVENTS_SQL + f""",
+bad AS (SELECT t.recv_id, CASE WHEN json_valid(t.body) AND json_type(CASE WHEN json_valid(t.body) THEN t.body END) = 'OBJECT' THEN 'sa' ELSE 'body' END AS reason,
+               t.body AS raw
+        FROM tracking_envelopes t LEFT JOIN arr USING (recv_id) WHERE arr.l IS NULL),
+lost AS (SELECT el.recv_id, el.idx, CAST(el.e AS VARCHAR) AS raw,
+                CASE WHEN e.recv_id IS NULL THEN 'event' WHEN NOT ({_IN_RANGE_SQL}) THEN 'time' WHEN {_SHORT_SKU_SQL} THEN 'sku' END AS reason
+         FROM el LEFT JOIN e ON e.recv_id = el.recv_id AND e.idx = el.idx)
+SELECT recv_id, -1 AS idx, reason, raw FROM bad
+UNION ALL SELECT recv_id, idx, reason, raw FROM lost WHERE reason IS NOT NULL
+"""

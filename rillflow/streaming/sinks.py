@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +32,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     writer.parquet(join_path(path, f"{BATCH}={batch_id}"))
 
 
+def count_load(load: Callable[[DataFrame], None], rows: DataFrame, received: int, path: str, batch_id: int) -> None:
+    """Runs ``load(rows)`` and keeps the micro-batch's numbers of ``received``, ``written`` and ``failed`` rows under ``path``,
+    also when it fails. A replay that succeeds replaces them."""
+    written, seen = 0, Observation()
+    try:
+        load(rows.observe(seen, F.count(F.lit(1)).alias("n")))
+        written = seen.get["n"]
+    finally:
+        counts = rows.sparkSession.createDataFrame([(received, written, received - written)], "received BIGINT, written BIGINT, failed BIGINT")
+        write_batch(counts, path, batch_id)
+
+
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the micro-batches written under ``path``."""
     if not path_exists(spark, path):

@@ -2,11 +2,14 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from rillflow.plans import cdc, sensors, streams, tracking
 from rillflow.session import work_dir
 from rillflow.sources import jdbc
 from tests import tracking_model as m
+from tests.oracle import assert_same_rows
 
 
 def test_dim_table_sink_matches_dimension_rows(spark, odd):
@@ -174,6 +177,27 @@ def test_tracking_job_counters_add_up(spark, odd):
     assert tuple(sums) == tuple(tracking.etl_counters(spark, odd).collect()[0])
 
 
+def test_rejected_events_are_set_aside(spark, odd, sf001):
+    for folder in (odd, sf001):
+        assert_same_rows(streams.tracking_quarantine_job(spark, folder), folder, tracking.TRACKING_QUARANTINE_JOB_SQL)
+
+
+def test_counts_after_a_failed_batch(spark, odd, monkeypatch):
+    out = work_dir(spark, "etl-failed")
+    wide_row = streams.tracking.wide_row
+    monkeypatch.setattr(streams.tracking, "wide_row", lambda *a: wide_row(*a).withColumn("pid", F.raise_error(F.lit("store is full"))))
+    with pytest.raises(Exception, match="store is full"):
+        streams.tracking_etl(spark, odd, out)
+    counts = streams.tracking_counts(spark, out).first()
+    assert counts.failed == counts.received == counts.kept_events > 0 and counts.written == 0
+    monkeypatch.undo()
+    loaded = streams.tracking_etl(spark, odd, out).count()
+    counts = streams.tracking_counts(spark, out).first()
+    assert (counts.received, counts.written, counts.failed) == (loaded, loaded, 0)
+    rejected = streams.tracking_quarantine(spark, out).selectExpr("count_if(idx = -1) AS envelopes", "count_if(idx >= 0) AS events").first()
+    assert tuple(rejected) == (counts.raw_envelopes - counts.parsed_envelopes, counts.raw_events - counts.kept_events)
+
+
 def test_windowed_streams(spark, odd, sf001):
     from rillflow.plans import payments
     tum = streams.tumbling_sum_stream(spark, odd, work_dir(spark, "tum"))
