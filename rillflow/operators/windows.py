@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,7 +123,14 @@ def cumulative_sum(df: DataFrame, key: str = "id", ts: str = "ts", value: str =
 
 def sliding_count(tokens: DataFrame, time_col: str, key: str = "token", size: str = "10 seconds",
                   slide: str = "5 seconds") -> DataFrame:
-    """Occurrences per sliding window and key; a time falls in every window containing it."""
-    agg = tokens.groupBy(F.window(time_col, size, slide).alias("w"), key).agg(
-        F.count(F.lit(1)).alias("n"))
+    """Occurrences per sliding window and key; a time falls in every window containing it.
+
+    Where a window is a whole number of slides long, each slide is counted once and the counts are added up to
+    windows. A stream counts its windows directly, as it can't aggregate twice while they are open.
+    """
+    n = F.count(F.lit(1))
+    if not tokens.isStreaming and pd.Timedelta(size) % pd.Timedelta(slide) == pd.Timedelta(0):
+        tokens = tokens.groupBy(F.window(time_col, slide).alias("pane"), key).agg(n.alias("n")).select(F.col("pane.start").alias(time_col), key, "n")
+        n = F.sum("n")
+    agg = tokens.groupBy(F.window(time_col, size, slide).alias("w"), key).agg(n.alias("n"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n")

@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import Row
 
+from rillflow.functions.time import epoch_to_instant
 from rillflow.operators import payments as payment_ops
+from rillflow.operators import windows
 from rillflow.plans import payments, sensors, streams
 from rillflow.session import work_dir
 from rillflow.sources.tables import stream_table
@@ -49,9 +51,21 @@ def test_rows_come_out_once_their_time_is_complete(spark, tmp_path):
     first = [(1, "a", 1000, 5), (2, "a", 1000, 5)]
     assert maxima() == first
     land(folder, "sensor_readings", 1, [(4, "a", 1030, 7), (5, "a", 1005, 99)])  # out of order; the last one is too late
-    assert [r for r in maxima() if r not in first] in ([], [(5, "a", 1005, 99)])
+    assert maxima() == first
     land(folder, "sensor_readings", 2, [(6, "b", 3000, 1)])
-    assert {(3, "a", 1060, 7), (4, "a", 1030, 7)} <= set(maxima()) or (5, "a", 1005, 99) in maxima()
+    assert maxima() == [*first, (3, "a", 1060, 7), (4, "a", 1030, 7)]
+
+
+def test_watermark_drops_late_readings(spark, tmp_path):
+    folder = str(tmp_path)
+    for part, ts in enumerate((1_000, 60_000, 61_000, 2_000, 120_000)):  # the fourth comes after its window was closed
+        land(folder, "sensor_readings", part, [(part, "a", ts, 10 ** part)])
+        os.utime(tmp_path / "sensor_readings.parquet" / f"p{part}.parquet", (part + 1, part + 1))
+    stream = stream_table(spark, folder, "sensor_readings", max_files=1)
+    sums = windows.window_sum(stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", "20 seconds"), "event_ts", "vc", "10 seconds")
+    data = work_dir(spark, "late")
+    run_stream(sums, work_dir(spark, "late-checkpoint"), path=data)
+    assert sorted(r.total for r in spark.read.parquet(data).collect()) == [1, 110]
 
 
 @pytest.mark.parametrize("job, batch", [(streams.rising_alert_stream, sensors.rising_alert), (streams.trailing_max_stream, sensors.trailing_max)])
