@@ -236,3 +236,27 @@ SELECT k AS id, json_extract_string(after, '$.user_id') AS user_id, json_extract
        json_extract_string(after, '$.order_status') AS order_status, json_extract_string(after, '$.total_amount') AS total_amount
 FROM l
 """
+
+
+def cdc_gap_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Signs of lost or misordered changes in the whole captured log."""
+    return cdc.change_gaps(read_table(spark, folder, "db_changes"))
+
+
+def _members_sql(image: str) -> str:
+    value = f"json_extract_string({image}, '$.\"' || k || '\"')"
+    return f"list_sort(list_filter(list_transform(coalesce(json_keys({image}), []), lambda k: k || '=' || {value}), lambda x: x IS NOT NULL))"
+
+
+# Changes that contradict the one before them.
+CDC_GAP_AUDIT_JOB_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (binlog_file, binlog_pos, row_in_event) *,
+                  coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS id FROM db_changes),
+m AS (SELECT *, {_members_sql("before")} AS was, {_members_sql("after")} AS image FROM c WHERE id IS NOT NULL),
+p AS (SELECT *, lag(op) OVER w AS last_op, lag(image) OVER w AS last_image FROM m
+      WINDOW w AS (PARTITION BY db, tbl, id ORDER BY binlog_file, binlog_pos, row_in_event)),
+f AS (SELECT *, CASE WHEN op IN ('u', 'd') AND coalesce(last_op, 'd') = 'd' THEN 'missing'
+                     WHEN op = 'c' AND coalesce(last_op, 'd') <> 'd' THEN 'unexpected'
+                     WHEN op IN ('u', 'd') AND was <> last_image THEN 'different' END AS problem FROM p)
+SELECT binlog_file AS seq_file, binlog_pos AS seq_pos, row_in_event AS seq_row, db, tbl, id, problem FROM f WHERE problem IS NOT NULL
+"""

@@ -469,6 +469,26 @@ def sensor_outage_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_outages(spark, folder, work_dir(spark, "sensor_outages"), ended=True)
 
 
+def ad_click_billing(spark: SparkSession, folder: str, out: str, pause_s: int = 3600, late_ms: int = 3 * 3_600_000,
+                     ended: bool = False, max_files: int | None = None, every: str | None = None) -> DataFrame:
+    """Per UTC day and ad, the clicks and those to charge: of a user's clicks on an ad, the first and every one at least
+    ``pause_s`` after the last charged one."""
+    def result(clock: str) -> DataFrame:
+        clicks = stream_table(spark, folder, "ad_clicks", max_files).select("user_id", "ad_id", "ts")
+        timed = ordered.timed(clicks, "ts", f"{late_ms} milliseconds", clock, "seconds")
+        return ordered.in_order(timed, ["user_id", "ad_id"], ["ts"], ordered.charged_clicks(pause_s), ordered.CLICK_MEMORY,
+                                ordered.CLICK_OUTPUT, "seconds")
+    end = read_table(spark, folder, "ad_clicks").agg(F.max("ts")) if ended else None
+    counted = run_in_order(result, out, end, -(-late_ms // 1000), every).where(F.col("ad_id").isNotNull())
+    return counted.groupBy(F.date_from_unix_date(F.col("day").cast("int")).cast("string").alias("dt"), "ad_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("charged").alias("charged"))
+
+
+def ad_click_billing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks to charge in the whole click log, taking it as ended."""
+    return ad_click_billing(spark, folder, work_dir(spark, "ad_click_billing"), ended=True)
+
+
 def payment_reconcile_stream(spark: SparkSession, folder: str, out: str, expire_ms: int | None = None, late_ms: int = LATE_MS,
                              ended: bool = False, max_files: int | None = None, every: str | None = None) -> DataFrame:
     """Matches of pay and receipt streams. A transaction keeps one pending record at most, besides records
@@ -674,3 +694,17 @@ WITH r AS (SELECT DISTINCT id, ts FROM sensor_readings WHERE ts IS NOT NULL),
 n AS (SELECT id, ts, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS back_ts, max(ts) OVER () AS newest FROM r)
 SELECT id, ts AS last_ts, ts + 300000 AS alert_time, back_ts FROM n WHERE coalesce(back_ts, newest) > ts + 300000
 """
+
+# Per day and ad, all clicks and the charged ones: each user's first and every one an hour or more after the last charged.
+AD_CLICK_BILLING_JOB_SQL = """
+WITH RECURSIVE c AS (
+  SELECT user_id, ad_id, min(ts) AS ts FROM ad_clicks GROUP BY ALL
+  UNION ALL
+  SELECT c.user_id, c.ad_id, min(a.ts) FROM c JOIN ad_clicks a ON a.user_id = c.user_id AND a.ad_id = c.ad_id AND a.ts >= c.ts + 3600
+  GROUP BY c.user_id, c.ad_id
+),
+charged AS (SELECT ts // 86400 AS day, ad_id, count(*) AS charged FROM c GROUP BY ALL),
+clicks AS (SELECT ts // 86400 AS day, ad_id, count(*) AS clicks FROM ad_clicks GROUP BY ALL)
+SELECT strftime(DATE '1970-01-01' + CAST(day AS INTEGER), '%Y-%m-%d') AS dt, ad_id, clicks, coalesce(charged, 0) AS charged
+FROM clicks LEFT JOIN charged USING (day, ad_id)
+"""

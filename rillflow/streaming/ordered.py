@@ -9,6 +9,7 @@ than the watermark, and lives in the checkpoint.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -207,3 +208,24 @@ def outages(limit_ms: int) -> Walk:
 
 
 OUTAGE_MEMORY, OUTAGE_OUTPUT = "last BIGINT", "id STRING, last_ts BIGINT, alert_time BIGINT, back_ts BIGINT"
+
+
+def charged_clicks(pause_s: int) -> Walk:
+    """Clicks and charged clicks per day of one user on one ad. A click is charged if it comes at least ``pause_s``
+    after the last charged one. Memory: the time of that one."""
+    result = Row("ad_id", "day", "clicks", "charged")
+
+    def walk(key, memory, rows, until):
+        last = memory[0] if memory else None
+        clicks, charged = Counter(), Counter()
+        for row in rows:
+            day = row.ts // 86_400
+            clicks[day] += 1
+            if last is None or row.ts >= last + max(pause_s, 1):
+                charged[day] += 1
+                last = row.ts
+        return (last,), [result(key[1], day, n, charged[day]) for day, n in clicks.items()], None
+    return walk
+
+
+CLICK_MEMORY, CLICK_OUTPUT = "last BIGINT", "ad_id BIGINT, day BIGINT, clicks BIGINT, charged BIGINT"
