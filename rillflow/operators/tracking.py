@@ -28,10 +28,6 @@ HOUR_MS = 3_600_000
 # Product-type codes and the display labels they map to; other codes pass through unchanged.
 PRODUCT_TYPE_LABELS = {"LITE_COURSE": "轻课", "TRAINING": "训练营"}
 
-# Value of the wide row's constant ``project`` column.
-PROJECT_NAME = "course_shop"
-
-
 def envelope_elements(envelopes: DataFrame) -> DataFrame:
     """One row per element of every well-formed envelope: ``recv_id``, ``idx`` and the raw element.
 
@@ -119,12 +115,12 @@ def dim_enrich(events: DataFrame, dim: DataFrame, key: str = "spu_id",
 
 
 def wide_row(events: DataFrame, dim: DataFrame, now: dt.datetime = DEFAULT_NOW, zone: str = "UTC",
-             past_ms: int = 10 * DAY_MS, future_ms: int = HOUR_MS) -> DataFrame:
+             past_ms: int = 10 * DAY_MS, future_ms: int = HOUR_MS, project: str = "shop") -> DataFrame:
     """The 42-column tracking wide row (plus ``recv_id`` and ``idx``) from parsed events.
 
     Steps: time-range filter, text scrubbing, property promotion, device normalisation, campaign
     split, product id resolution (dropping short SKU fallbacks) and the product-type lookup.
-    ``dt``, ``dtt`` and ``hour`` are the load partitions of ``now``, not of the event time.
+    ``project`` is the value of the column of that name. ``dt``, ``dtt`` and ``hour`` are the load partitions of ``now``, not of the event time.
     """
     ev = time_range_filter(events, now, past_ms, future_ms)
     ev = ft.normalize_device_columns(ft.product_id_resolve(ev))
@@ -138,7 +134,7 @@ def wide_row(events: DataFrame, dim: DataFrame, now: dt.datetime = DEFAULT_NOW,
         F.date_format(load, "yyyy-MM-dd").alias("dt"),
         F.date_format(epoch_to_wall_clock("time", "milliseconds", zone), "yyyy-MM-dd HH:mm:ss").alias("time"),
         scrub("event").alias("event"),
-        F.lit(PROJECT_NAME).alias("project"),
+        F.lit(project).alias("project"),
         t(p("pid")).alias("pid"), t(p("platform")).alias("platform"), t(p("$ip")).alias("ip"),
         t(p("$lib_version")).alias("lib_version"), t(p("$lib")).alias("lib"),
         t(p("$country")).alias("country"), "screen_width", "screen_height",

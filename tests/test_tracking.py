@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pandas as pd
 import pytest
@@ -121,10 +122,46 @@ def test_wide_row_shape(spark, folder):
     rows = df.collect()
     kept = [(r, i) for r, i, t, e, p in m.events(_env(folder)) if m.kept(t, p)]
     assert sorted((x.recv_id, x.idx) for x in rows) == sorted(kept)
-    assert {x.project for x in rows} <= {"course_shop"}
+    assert {x.project for x in rows} <= {"shop"}
     assert all(x.dt == "2025-03-17" and x.hour == "00" for x in rows)
 
 
+# Wide-row columns that hold a property's text.
+PLAIN = {"pid": "pid", "platform": "platform", "business": "business", **{c: f"${c}" for c in (
+    "ip", "lib_version", "lib", "country", "app_version", "os", "os_version", "latest_traffic_source_type", "browser", "browser_version",
+    "bot_name", "province", "city", "latest_referrer", "latest_referrer_host", "network_type", "device_id", "manufacturer", "model", "carrier")}}
+# Wide-row columns that another job makes, by their names there.
+DERIVED = {
+    tracking.scrub_text_columns: {"event": "event_clean", "latest_search_keyword": "keyword_clean"},
+    tracking.normalize_device_columns: {c: c for c in ("screen_width", "screen_height", "wifi", "is_login_id", "is_first_day")},
+    tracking.campaign_code_split: {"_bd": "bd", "_bd_channel": "bd_channel", "_bd_activity": "bd_activity"},
+    tracking.product_id_resolve: {"sku_id": "sku_id", "spu_id": "spu_id"}, tracking.dim_enrich: {"spu_type": "spu_type"}}
+
+
+def test_every_value_of_the_wide_row(spark, folder):
+    rows = {(r.recv_id, r.idx): r.asDict() for r in tracking.tracking_wide_row(spark, folder).collect()}
+    times = {(r, i): t for r, i, t, _, _ in m.events(_env(folder))}
+    checked = {"recv_id", "idx", "extra_01", "dt", "dtt", "hour", "project", "time", *PLAIN}
+    for key, row in rows.items():
+        given = json.loads(row["extra_01"])
+        for column, name in PLAIN.items():
+            value = given.get(name)
+            assert row[column] == ("" if value is None else value if isinstance(value, str) else json.dumps(value)), (key, column)
+        assert row["time"] == dt.datetime.fromtimestamp(times[key] // 1000, dt.UTC).strftime("%Y-%m-%d %H:%M:%S")
+        assert row["dtt"] == row["dt"]
+    for job, names in DERIVED.items():
+        made = {(r.recv_id, r.idx): r for r in job(spark, folder).collect()}
+        checked |= names.keys()
+        for key, row in rows.items():
+            assert {c: row[c] for c in names} == {c: made[key][name] for c, name in names.items()}
+    assert not rows or checked == rows[next(iter(rows))].keys()
+
+
+def test_json_is_parsed_once(spark, sf001):
+    plan = tracking.tracking_explode(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 5  # body, array of events; event, its properties as an object and as columns
+
+
 SQL_CASES = ["TRACKING_EXPLODE", "TIME_RANGE_FILTER", "SCRUB_TEXT_COLUMNS", "NORMALIZE_DEVICE_COLUMNS",
              "CAMPAIGN_CODE_SPLIT", "PRODUCT_ID_RESOLVE", "JSON_PROPERTY_COLUMNS", "DIM_ENRICH", "ETL_COUNTERS",
              "TRACKING_EVENT_HOURLY_COUNTS"]
