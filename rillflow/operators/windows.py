@@ -40,13 +40,14 @@ def window_sum(timed: DataFrame, event_ts: str, value: str, size: str, keys: Seq
 
 
 def session_starts(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], gap_ms: int, chunk_ms: int,
-                   out: str) -> DataFrame:
+                   out: str, end: str | None = None) -> DataFrame:
     """Adds the start of each row's session; a row more than ``gap_ms`` after the one before it starts a new one.
 
-    Starts are found with a chunked ``lag`` and handed on with a chunked running maximum.
+    Rows that last for some time have their last moment in ``end``. Starts are found with a chunked ``lag`` and
+    handed on with a chunked running maximum.
     """
     r = df.withColumn("__chunk", F.floor(F.col(ts) / chunk_ms))
-    r = previous_value(r, keys, "__chunk", order, ts, "__prev")
+    r = previous_value(r, keys, "__chunk", order, end or ts, "__prev")
     r = r.withColumn("__start", F.when(F.col("__prev").isNull() | (F.col(ts) - F.col("__prev") > gap_ms), F.col(ts)))
     return running_max(r, keys, "__chunk", [F.col(c) for c in order], "__start", out).drop("__chunk", "__prev", "__start")
 
@@ -70,6 +71,18 @@ def session_sum(df: DataFrame, ts: str = "ts", value: str = "vc", gap_ms: int =
                       *keys, F.col("total").cast("bigint").alias("total"))
 
 
+def merged_spans(spans: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+    """Joins the spans (``first``, ``last``, ``total``) of equal keys that overlap or are at most ``gap_ms`` apart.
+
+    One task sorts all spans of a key, so keys should bound them, as short stretches of time do.
+    """
+    by_time = Window.partitionBy(*keys).orderBy("first", "last")
+    reached = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("__opened", F.when(reached.isNull() | (F.col("first") - reached > gap_ms), F.col("first")))
+    marked = opened.withColumn("__first", F.max("__opened").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy(*keys, "__first").agg(F.max("last").alias("last"), F.sum("total").alias("total")).withColumnRenamed("__first", "first")
+
+
 def trailing_frame(df: DataFrame, key: str, ts: str, value: str, range_len: int, agg: str, out: str,
                    carry: Sequence[str] = ()) -> DataFrame:
     """Per row, ``agg`` (``"max"`` or ``"sum"``) of ``value`` over its key's rows with time in

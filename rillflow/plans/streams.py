@@ -24,7 +24,7 @@ from rillflow.sources import dimensions, files, jdbc, olap, topics
 from rillflow.sources.tables import read_table, stream_table
 from rillflow.streaming import applog as applog_stream
 from rillflow.streaming import cdc as cdc_stream
-from rillflow.streaming import ordered, orders, recompute
+from rillflow.streaming import ordered, orders, recompute, sessions
 from rillflow.streaming import sensors as sensor_stream
 from rillflow.streaming.sinks import count_load, read_batches, read_latest, run_stream, write_batch
 
@@ -152,7 +152,7 @@ def order_wide_upsert(spark: SparkSession, folder: str, out: str, db: jdbc.Datab
     """Streams the order changelog and keeps the paid-order wide table current in a database."""
     db = db or jdbc.embedded_database(join_path(out, "db"))
     changes = _order_changes(spark, folder, ["order_info", "order_detail"], max_files)
-    run_stream(changes, join_path(out, "_checkpoint"), sink=cdc_stream.order_wide_sink(db, paid), every=every)
+    run_stream(changes, join_path(out, "_checkpoint"), sink=cdc_stream.order_wide_sink(out, db, paid), every=every)
     return jdbc.read_keyed(spark, db, "order_wide", cdc_stream.WIDE_COLUMNS)
 
 
@@ -575,24 +575,13 @@ def tumbling_sum_stream(spark: SparkSession, folder: str, out: str, size: str =
     return read_latest(spark, result, ["window_start", "window_end"], ["window_start", "window_end", "total"])
 
 
-def session_sum_stream(spark: SparkSession, folder: str, out: str, gap: str = "5 seconds",
-                       delay: str = "20 seconds", max_files: int | None = None,
+def session_sum_stream(spark: SparkSession, folder: str, out: str, gap_ms: int = 5_000, max_files: int | None = None,
                        every: str | None = None) -> DataFrame:
-    """Keyless event-time sessions on a readings stream.
-
-    Spark's streaming session windows need a grouping key, so a constant key stands in; that puts
-    every session of the stream in one state partition, which is why the batch form
-    (:func:`rillflow.operators.windows.session_sum`) is the one to use at scale, or a real key.
-    """
+    """Keyless event-time sessions on a readings stream, those still open included. A late reading may join two
+    sessions, however late it is."""
     stream = stream_table(spark, folder, "sensor_readings", max_files).where(F.col("ts").isNotNull())
-    timed = stream.withColumn("event_ts", epoch_to_instant("ts")).withWatermark("event_ts", delay)
-    # A column-derived constant; a literal key would be folded away by the optimizer.
-    one_key = (F.col("ts") * 0).alias("__all")
-    sessions = (timed.groupBy(one_key, F.session_window("event_ts", gap).alias("w"))
-                     .agg(F.sum("vc").cast("bigint").alias("total"))
-                     .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total"))
-    run_stream(sessions, join_path(out, "_checkpoint"), path=join_path(out, "data"), every=every)
-    return spark.read.parquet(join_path(out, "data"))
+    run_stream(stream, join_path(out, "_checkpoint"), sink=sessions.span_sink(out, gap_ms), every=every)
+    return sessions.read_sessions(spark, out, gap_ms)
 
 
 def window_join_stream(spark: SparkSession, folder: str, out: str, size_s: int = 5, late_ms: int = LATE_MS,

@@ -3,8 +3,8 @@
 A keyed result table is a folder with one sub-folder per micro-batch (``batch_id=N``) holding the
 rows that batch upserted, with a ``_deleted`` flag for removals. Re-running a batch after a failure
 overwrites its own sub-folder, so replays are harmless; reading the table keeps, per key, the row
-of the latest batch and hides removals. The read is one grouped aggregation, so it scales with the
-table; compaction is a rewrite of that same read.
+of the latest batch and hides removals. :mod:`rillflow.streaming.keyed` merges the folders of tables
+that live long.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.session import join_path, path_exists
+from rillflow.session import join_path
 
 DELETED = "_deleted"
 BATCH = "batch_id"
@@ -44,14 +44,16 @@ def count_load(load: Callable[[DataFrame], None], rows: DataFrame, received: int
         write_batch(counts, path, batch_id)
 
 
+def file_names(spark: SparkSession, pattern: str, parent: bool = False) -> list[str]:
+    """Names of the files and folders that match ``pattern``, or of the folders that they are in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [(status.getPath().getParent() if parent else status.getPath()).getName() for status in found or []]
+
+
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the micro-batches written under ``path``."""
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(join_path(path, f"{BATCH}=*"))
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return [int(status.getPath().getName().split("=")[1]) for status in found or []]
+    return [int(name.split("=")[1]) for name in file_names(spark, join_path(path, f"{BATCH}=*"))]
 
 
 def has_batches(spark: SparkSession, path: str) -> bool:

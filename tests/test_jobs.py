@@ -205,7 +205,7 @@ def test_windowed_streams(spark, odd, sf001):
     got = {tuple(r) for r in tum.collect()}
     assert got == batch
     ses = {tuple(r) for r in streams.session_sum_stream(spark, odd, work_dir(spark, "ses")).collect()}
-    assert ses <= {tuple(r) for r in sensors.session_sum(spark, odd).collect()}
+    assert ses == {tuple(r) for r in sensors.session_sum(spark, odd).collect()}
     wj = streams.window_join_stream(spark, odd, work_dir(spark, "wj"))
     assert {tuple(r) for r in wj.collect()} == {tuple(r) for r in payments.window_join(spark, odd).collect()}
     slide = streams.sliding_token_count_stream(spark, sf001, work_dir(spark, "slide"))
