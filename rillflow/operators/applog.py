@@ -16,7 +16,7 @@ from rillflow.operators.filters import parsed_once, unique_copies
 
 MESSAGE_ID = ["shard", "log_offset"]
 
-_LOG = ("ts bigint, common struct<mid: string, is_new: string, uid: string>, page struct<page_id: string>, "
+_LOG = ("ts bigint, common struct<mid: string, is_new: string, uid: string>, page struct<page_id: string, item: string>, "
         "start map<string, string>, displays array<string>")
 _DISPLAY = "display_type string, item string, item_type string, pos_id string"
 
@@ -37,6 +37,7 @@ def parse_app_log(df: DataFrame, value: str = "value", keep_value: bool = False)
               .withColumn("uid", F.col("__t.common.uid"))
               .withColumn("ts", F.col("__t.ts"))
               .withColumn("page_id", F.col("__t.page.page_id"))
+              .withColumn("page_item", F.col("__t.page.item"))
               .withColumn("start_keys", F.when(F.col("__t.start").isNotNull(), F.size(F.map_keys("__t.start"))))
               .withColumn("display_count", F.when(F.col("__t.displays").isNotNull(), F.size("__t.displays")))
               .withColumn("_displays", F.col("__t.displays"))).drop("__t")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions import tracking as ft
 from rillflow.functions.time import day_label
-from rillflow.operators.applog import MESSAGE_ID, is_start, parsed_logs
+from rillflow.operators.applog import MESSAGE_ID, explode_displays, is_start, parsed_logs, unique_parsed_logs
 from rillflow.operators.filters import parsed_once
 from rillflow.operators.scan import running_max
 from rillflow.operators.tracking import tracking_events
@@ -80,3 +80,26 @@ def campaign_attribution(envelopes: DataFrame, lookback_ms: int = 7 * DAY_MS) ->
         "recv_id", "idx", "device_id", "time", F.col("credit.time").alias("touch_time"),
         ft.text_or_empty(F.col("credit.bd_channel")).alias("bd_channel"),
         ft.text_or_empty(F.col("credit.bd_activity")).alias("bd_activity"))
+
+
+def display_click_through(lines: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
+    """Per UTC day, display type and position: products shown (``impressions``), and how many of them were then ``opened``.
+
+    Opening a product's page counts for the last time it was shown on the same device in an earlier message, unless that was
+    more than ``within_ms`` before. That last time is found day by day, so a device with very many
+    messages is spread over many tasks.
+    """
+    logs = unique_parsed_logs(lines, extra=["page_item", "_displays"]).where(~is_start() & F.col("mid").isNotNull() & F.col("ts").isNotNull())
+    shown = explode_displays(logs, keep=["mid", *_ORDER]).where((F.col("item_type") == "sku_id") & F.col("item").isNotNull())
+    shown = shown.select("mid", "item", *_ORDER, "pos", F.struct(*_ORDER, "pos", "display_type", "pos_id").alias("display"))
+    # An opened page comes before what the same message shows.
+    opened = logs.where((F.col("page_id") == "good_detail") & F.col("page_item").isNotNull()).select(
+        "mid", F.col("page_item").alias("item"), *_ORDER, F.lit(-1).alias("pos"), F.lit(None).cast(shown.schema["display"].dataType).alias("display"))
+    both = shown.unionByName(opened).withColumn("__day", F.floor(F.col("ts") / DAY_MS))
+    seen = running_max(both, ["mid", "item"], "__day", [F.col(c) for c in (*_ORDER, "pos")], "display", "last")
+    credited = seen.where(F.col("display").isNull() & (F.col("last.ts") >= F.col("ts") - within_ms))
+    # A display is credited once, however often its product is opened.
+    credits = credited.groupBy("mid", "item", F.col("last").alias("display")).agg(F.lit(0).alias("shown"), F.lit(1).alias("opened"))
+    counted = shown.select("display", F.lit(1).alias("shown"), F.lit(0).alias("opened")).unionByName(credits.drop("mid", "item"))
+    return counted.groupBy(day_label("display.ts").alias("dt"), "display.display_type", "display.pos_id").agg(
+        F.sum("shown").alias("impressions"), F.sum("opened").alias("opened"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import day_label, epoch_to_wall_clock
+from rillflow.operators.scan import running_sum
 
 _INTEGER = "^[+-]?[0-9]+$"
 _DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
@@ -85,3 +86,45 @@ def brand_sales_report(lines: DataFrame, dimensions: DataFrame) -> DataFrame:
         F.sum(F.col("n").cast("decimal(19,0)") * F.col("price")).cast("decimal(38,5)").alias("revenue"))
     named = sales.join(dimension("dim_base_trademark", "tm_id", "tm_name"), "tm_id", "left")
     return named.select("dt", "tm_id", "tm_name", "orders", "units", "revenue")
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Per ordered pair of products that share an order: the orders with both (``together``), their share of the orders with the
+    first product (``confidence``), and how many times more often they meet than by chance (``lift``).
+
+    Each pair is counted once, then written both ways.
+    """
+    bought = lines.where(F.col("sku_id").isNotNull()).groupBy("order_id", "sku_id").agg(F.lit(1).alias("one")).drop("one")
+    a, b = bought.alias("a"), bought.alias("b")
+    pairs = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.sku_id") < F.col("b.sku_id"))).groupBy(
+        F.col("a.sku_id").alias("one"), F.col("b.sku_id").alias("two")).agg(F.count(F.lit(1)).alias("together"))
+    ways = F.inline(F.array(F.struct(F.col("one").alias("sku_id"), F.col("two").alias("other_sku_id")),
+                            F.struct(F.col("two").alias("sku_id"), F.col("one").alias("other_sku_id"))))
+    orders = bought.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
+    everything = bought.agg(F.count_distinct("order_id").alias("all"))  # one row
+    both = (pairs.select("together", ways).join(orders, "sku_id")
+                 .join(orders.select(F.col("sku_id").alias("other_sku_id"), F.col("n").alias("other_n")), "other_sku_id").crossJoin(everything))
+    return both.select("sku_id", "other_sku_id", "together", (F.col("together") / F.col("n")).alias("confidence"),
+                       (F.col("together") * F.col("all") / (F.col("n").cast("double") * F.col("other_n"))).alias("lift"))
+
+
+def _with_score(rows: DataFrame, value: str, stretch: Column, out: str) -> DataFrame:
+    """Rates ``value`` from 1 to 5 by the share of rows with a smaller one. ``stretch`` grows with the value and cuts
+    the values into pieces that are counted in parallel."""
+    counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias("n")).withColumn("__stretch", stretch)
+    ranked = running_sum(counts, [], "__stretch", [F.col(value)], "n", "upto").crossJoin(rows.agg(F.count(F.lit(1)).alias("all")))
+    return rows.join(ranked.select(value, F.expr("CAST(1 + 5 * (upto - n) DIV all AS INT)").alias(out)), value)
+
+
+def customer_segments(orders: DataFrame, sold: tuple[str, ...]) -> DataFrame:
+    """Per customer with a ``sold`` order: the last order, their number and value, and a score from 1 to 5 for each of these.
+
+    A score tells into which fifth of all customers a value falls; equal values get equal scores.
+    """
+    used = orders.where(F.col("order_status").isin(list(sold))).dropna(subset=["user_id", "create_time", "total_amount"])
+    customers = used.groupBy("user_id").agg(F.max("create_time").alias("last_order"), F.count(F.lit(1)).alias("orders"),
+                                            F.sum("total_amount").cast("decimal(38,5)").alias("spend"))
+    scored = _with_score(customers, "last_order", F.datediff(F.to_date("last_order"), F.lit("1970-01-01")), "r_score")
+    scored = _with_score(scored, "orders", F.floor(F.col("orders") / 1000), "f_score")
+    scored = _with_score(scored, "spend", F.floor(F.col("spend") / 100), "m_score")
+    return scored.select("user_id", "last_order", "orders", "spend", "r_score", "f_score", "m_score")

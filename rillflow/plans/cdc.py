@@ -11,16 +11,17 @@ from rillflow.sources.tables import read_table
 CURRENT_SQL = """
 {name} AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY coalesce(json_extract_string(after, '$.id'),
-                                                       json_extract_string(before, '$.id'))
-                                 ORDER BY binlog_file DESC, binlog_pos DESC, row_in_event DESC) AS rn
-    FROM (SELECT DISTINCT ON (binlog_file, binlog_pos, row_in_event) * FROM db_changes WHERE tbl = '{table}')
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY binlog_file DESC, binlog_pos DESC, row_in_event DESC) AS rn
+    FROM (SELECT DISTINCT ON (binlog_file, binlog_pos, row_in_event) *,
+                 coalesce(json_extract_string(after, '$.id'), json_extract_string(before, '$.id')) AS id
+          FROM db_changes WHERE tbl = '{table}')
+    WHERE id IS NOT NULL
   ) WHERE rn = 1 AND op <> 'd'
 )"""
 
 # Typed current order table.
 CDC_TABLE_SQL = "WITH " + CURRENT_SQL.format(name="o", table="order_info") + """
-SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+SELECT TRY_CAST(id AS BIGINT) AS id,
        TRY_CAST(json_extract_string(after, '$.user_id') AS BIGINT) AS user_id,
        TRY_CAST(json_extract_string(after, '$.create_time') AS TIMESTAMP) AS create_time,
        TRY_CAST(json_extract_string(after, '$.operate_time') AS TIMESTAMP) AS operate_time,
@@ -32,7 +33,7 @@ FROM o
 
 # The typed current order table cast to the sink's text columns.
 CONFORM_TO_SCHEMA_SQL = "WITH " + CURRENT_SQL.format(name="o", table="order_info") + """,
-t AS (SELECT TRY_CAST(json_extract_string(after, '$.id') AS BIGINT) AS id,
+t AS (SELECT TRY_CAST(id AS BIGINT) AS id,
              TRY_CAST(json_extract_string(after, '$.user_id') AS BIGINT) AS user_id,
              TRY_CAST(json_extract_string(after, '$.create_time') AS TIMESTAMP) AS create_time,
              TRY_CAST(json_extract_string(after, '$.operate_time') AS TIMESTAMP) AS operate_time,
@@ -49,7 +50,7 @@ FROM t
 # Current details of current paid orders.
 PAID_ORDER_WIDE_SQL = ("WITH " + CURRENT_SQL.format(name="o", table="order_info") + ","
                        + CURRENT_SQL.format(name="d", table="order_detail") + """
-SELECT json_extract_string(d.after, '$.id') AS id, json_extract_string(d.after, '$.order_id') AS order_id,
+SELECT d.id, json_extract_string(d.after, '$.order_id') AS order_id,
        json_extract_string(o.after, '$.user_id') AS user_id,
        json_extract_string(o.after, '$.province_id') AS province_id,
        json_extract_string(d.after, '$.sku_id') AS sku_id, json_extract_string(d.after, '$.sku_name') AS sku_name,

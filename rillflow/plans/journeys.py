@@ -60,3 +60,26 @@ def page_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.campaign_attribution(read_table(spark, folder, "tracking_envelopes"))
+
+
+# Products shown, and those opened within a day of the last time they were shown on the device.
+DISPLAY_CLICK_THROUGH_JOB_SQL = PARSED_SQL + """,
+u AS (SELECT mid, ts, page_id, value, (ts, shard, log_offset) AS place FROM p
+      WHERE coalesce(start_keys, 0) = 0 AND mid IS NOT NULL AND ts IS NOT NULL),
+e AS (SELECT mid, ts, place, i AS pos, json_extract(value, '$.displays[' || i || ']') AS d
+      FROM u, LATERAL (SELECT unnest(range(CAST(CASE WHEN json_type(value, '$.displays') = 'ARRAY' THEN json_array_length(value, '$.displays') ELSE 0 END AS BIGINT))) AS i)),
+s AS (SELECT mid, ts, place, pos, json_extract_string(d, '$.item') AS item, json_extract_string(d, '$.display_type') AS display_type,
+             TRY_CAST(json_extract_string(d, '$.pos_id') AS INTEGER) AS pos_id
+      FROM e WHERE json_extract_string(d, '$.item_type') = 'sku_id' AND json_extract_string(d, '$.item') IS NOT NULL),
+c AS (SELECT DISTINCT o.mid, max((s.place, s.pos)) AS shown
+      FROM (SELECT mid, ts, place, json_extract_string(value, '$.page.item') AS item FROM u WHERE page_id = 'good_detail') o
+      JOIN s ON s.mid = o.mid AND s.item = o.item AND s.place < o.place
+      GROUP BY o.mid, o.place, o.ts, o.item HAVING max(s.ts) >= o.ts - 86400000)
+SELECT strftime(make_timestamp(s.ts * 1000), '%Y-%m-%d') AS dt, display_type, pos_id, count(*) AS impressions, count(c.mid) AS opened
+FROM s LEFT JOIN c ON c.mid = s.mid AND c.shown = (s.place, s.pos)
+GROUP BY ALL
+"""
+
+
+def display_click_through_job(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.display_click_through(read_table(spark, folder, "app_log_lines"))

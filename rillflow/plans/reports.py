@@ -107,3 +107,37 @@ def brand_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     lines = cdc.paid_order_wide(read_table(spark, folder, "db_changes"), SOLD_STATUS)
     dimensions = routing.dimension_rows(read_table(spark, folder, "topic_msgs"), read_table(spark, folder, "routing_rules"))
     return reports.brand_sales_report(lines, dimensions)
+
+
+_CURRENT_ORDERS_SQL = CURRENT_SQL.format(name="o", table="order_info")
+
+# Pairs of products in the same sold order.
+BOUGHT_TOGETHER_REPORT_SQL = "WITH " + _CURRENT_ORDERS_SQL + "," + CURRENT_SQL.format(name="d", table="order_detail") + """,
+l AS (SELECT DISTINCT o.id AS order_id, json_extract_string(d.after, '$.sku_id') AS sku_id
+      FROM d JOIN o ON json_extract_string(d.after, '$.order_id') = o.id
+      WHERE json_extract_string(o.after, '$.order_status') IN ('1', '2') AND json_extract_string(d.after, '$.sku_id') IS NOT NULL),
+n AS (SELECT sku_id, count(*) AS n FROM l GROUP BY sku_id)
+SELECT a.sku_id, b.sku_id AS other_sku_id, count(*) AS together, count(*) / any_value(na.n) AS confidence,
+       count(*) * (SELECT count(DISTINCT order_id) FROM l) / (any_value(na.n) * any_value(nb.n)) AS lift
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.sku_id <> b.sku_id JOIN n na ON na.sku_id = a.sku_id JOIN n nb ON nb.sku_id = b.sku_id
+GROUP BY a.sku_id, b.sku_id
+"""
+
+# Customers by their last sold order, the number of orders and what they spent.
+CUSTOMER_SEGMENTS_JOB_SQL = "WITH " + _CURRENT_ORDERS_SQL + """,
+t AS (SELECT TRY_CAST(json_extract_string(after, '$.user_id') AS BIGINT) AS user_id,
+             TRY_CAST(json_extract_string(after, '$.create_time') AS TIMESTAMP) AS create_time,
+             TRY_CAST(json_extract_string(after, '$.total_amount') AS DECIMAL(18, 5)) AS amount
+      FROM o WHERE json_extract_string(after, '$.order_status') IN ('1', '2')),
+c AS (SELECT user_id, max(create_time) AS last_order, count(*) AS orders, sum(amount) AS spend
+      FROM t WHERE user_id IS NOT NULL AND create_time IS NOT NULL AND amount IS NOT NULL GROUP BY user_id)
+SELECT *, """ + ", ".join(f"1 + 5 * (rank() OVER (ORDER BY {value}) - 1) // count(*) OVER () AS {score}" for value, score in (
+    ("last_order", "r_score"), ("orders", "f_score"), ("spend", "m_score"))) + " FROM c"
+
+
+def bought_together_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.bought_together(cdc.paid_order_wide(read_table(spark, folder, "db_changes"), SOLD_STATUS))
+
+
+def customer_segments_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_segments(cdc.cdc_table(read_table(spark, folder, "db_changes")), SOLD_STATUS)

@@ -23,3 +23,10 @@ def test_payment_latency_totals(spark, odd):
 def test_new_device_retention_matches_sql(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     assert_same_rows(reports.new_device_retention(spark, folder), folder, reports.NEW_DEVICE_RETENTION_SQL)
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_sales_reports_match_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_same_rows(reports.bought_together_report(spark, folder), folder, reports.BOUGHT_TOGETHER_REPORT_SQL)
+    assert_same_rows(reports.customer_segments_job(spark, folder), folder, reports.CUSTOMER_SEGMENTS_JOB_SQL)
