@@ -52,6 +52,40 @@ def test_disguised_finds():
         assert found == ([want] if want else []), text
 
 
+def test_disguised_finds_match_a_search_of_the_plain_text():
+    """Random texts made up for the test are written twice, plain and disguised, noting where each plain character went."""
+    rng = random.Random(4)
+
+    def word():
+        inner = rng.choices([("a", "a"), ("а", "a"), ("о", "o"), ("7", "7"), ("７", "7"), ("٣", "3"), ("-", "-")], k=rng.randrange(4))
+        return [("x", "x"), *inner, ("y", "y")]
+
+    def address():
+        at, dots = rng.choice([("@", "@"), ("[at]", "@"), (" (at) ", "@")]), [(".", "."), ("[dot]", "."), (" dot ", "."), ("{ punkt }", ".")]
+        return [*word(), at, *word(), *(x for _ in range(rng.randrange(3)) for x in [rng.choice(dots), *word()])]
+
+    def number():
+        digits = [[(d, d), (chr(ord("０") + int(d)), d)] for d in "".join(rng.choices("0129", k=rng.randrange(7, 18)))]
+        return [("+", "+"), *(rng.choice(d) for d in digits)]
+
+    disguised = 0
+    for _ in range(3000):
+        pieces = [x for _ in range(rng.randrange(1, 5)) for x in [*rng.choice([address, number, word])(), ("; ", "; ")]]
+        text, plain, start, end = "", "", [], []
+        for written, meant in pieces:
+            for i in range(len(meant)):
+                start.append(len(text) + i)
+                end.append(len(text) + (i + 1 if i + 1 < len(meant) else len(written)))
+            text, plain = text + written, plain + meant
+        base = set(simple(text))
+        want = {(k, start[a], end[b - 1]) for k, a, b in simple(plain)} - base
+        found = find_spans(text)
+        assert {x[:3] for x in found if not x[3]} == base, text
+        assert {x[:3] for x in found if x[3]} == want, text
+        disguised += len(want)
+    assert disguised > 1000
+
+
 def test_a_disguised_find_stays_beside_the_plain_part_of_it():
     # Made-up addresses for the test, each with one Cyrillic letter.
     assert find_spans("jоhn@example.com") == [("email", 0, 16, True), ("email", 2, 16, False)]
