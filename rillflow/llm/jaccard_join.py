@@ -5,6 +5,7 @@ other one: pivots form Voronoi cells, and the triangle inequality tells which do
 of a cell can still be linked with another cell's. In a large corpus nearly all documents are at the
 greatest distance from each other, where pivots say nothing. So the corpus is first cut into regions
 that no link can leave: similar sets agree in at least one of many fixed parts of the hash range.
+Pivots divide what is too large for one task, again and again, and join the rest inside a task.
 Documents with equal sets are one node throughout.
 """
 
@@ -18,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.llm.cells import Region, divide_by_pivots, divide_by_rare_members
 from rillflow.llm.graph import connected_components
 from rillflow.llm.packed import SCHEMA, as_id, by_part, group_count, grouped, pack, part_of, with_id
 from rillflow.llm.storage import stored
 from rillflow.llm.words import mix, row_slices, split_on_space_folded, string_buffer, window_hashes, word_hashes
 from rillflow.sources.tables import read_table
 
-REGION_NODES = 4000  # a larger region is first thinned out by distributed pivots
+REGION_NODES = 4000  # a larger region is first divided into cells over many tasks
 SAMPLE_DOCS = 20_000  # only steers the work; results don't depend on it
 COMMON_SHARE = 0.001
 _SALT = np.uint64(0xA5A5A5A55A5A5A5B)
@@ -155,54 +157,6 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
-class Region:
-    """Joins the sets of one region."""
-
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.sizes = np.array([len(s) for s in sets])
-        self.hashes, self.starts = np.concatenate(sets), np.cumsum(self.sizes) - self.sizes
-        self.sets, self.percent, self.label = sets, percent, np.arange(len(sets))
-
-    def compare(self, one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distance of every set to ``one``, and whether it is linked with it."""
-        at = np.minimum(np.searchsorted(one, self.hashes), len(one) - 1)
-        common = np.add.reduceat((one[at] == self.hashes).astype(np.int64), self.starts)
-        union = self.sizes + len(one) - common
-        return 1 - common / union, 100 * common >= self.percent * union
-
-    def merge(self, members: np.ndarray) -> None:
-        labels = np.unique(self.label[members])
-        if len(labels) > 1:
-            self.label[np.isin(self.label, labels)] = labels[0]
-
-    def join(self) -> np.ndarray:
-        """The component of each set."""
-        radius, slack = 1 - self.percent / 100, 1e-9
-        cell, pivots, distances = np.full(len(self.sets), -1), [], []
-        for i in range(len(self.sets)):
-            if cell[i] < 0:
-                distance, linked = self.compare(self.sets[i])
-                cell[linked & (cell < 0)] = len(pivots)
-                self.merge(np.flatnonzero(linked))
-                pivots.append(i)
-                distances.append(distance.astype(np.float32))
-        distances = np.array(distances)
-        # Linked documents of two cells are within one radius of each other and of their pivots.
-        for p, q in np.argwhere(np.triu(distances[:, pivots] <= 3 * radius + 1e-6, 1)):
-            if self.label[pivots[p]] == self.label[pivots[q]]:
-                continue
-            border = [np.flatnonzero((cell == a) & (distances[b] <= 2 * radius + 1e-6)) for a, b in ((p, q), (q, p))]
-            if len(border[0]) and len(border[1]):
-                fewer, more = sorted(border, key=len)
-                inner = Region([self.sets[i] for i in more], self.percent)
-                for i in fewer:
-                    linked = inner.compare(self.sets[i])[1]
-                    if linked.any():
-                        self.merge(np.array([i, more[np.argmax(linked)]]))
-                        break
-        return self.label
-
-
 def _join_region(percent: int):
     def run(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
@@ -211,39 +165,6 @@ def _join_region(percent: int):
     return run
 
 
-def _to_pivot(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, 2):
-            distance, linked = [], []
-            for mine, pivot in zip(batch.column(2).to_pylist(), batch.column(4).to_pylist()):
-                d, link = Region([np.frombuffer(mine, dtype=np.uint64)], percent).compare(np.frombuffer(pivot, dtype=np.uint64))
-                distance.append(float(d[0]))
-                linked.append(bool(link[0]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(distance), pa.array(linked)],
-                                             names=["region", "node", "hashes", "pivot", "distance", "linked"])
-    return run
-
-
-def _thin_out(members: DataFrame, percent: int, most: int) -> tuple[DataFrame, list[DataFrame]]:
-    """Links the nodes of each region with over ``most`` of them to one pivot after the other. Linked
-    nodes leave the region unless an unlinked one may be within their reach."""
-    edges: list[DataFrame] = []
-    radius = 1 - percent / 100
-    while True:
-        large = members.groupBy("region").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where(F.col("n") > most).drop("n")
-        large = stored(large, "large-regions")
-        if large.isEmpty():
-            return members, edges
-        pivots = large.join(members.select("region", F.col("node").alias("pivot"), F.col("hashes").alias("pivot_hashes")), ["region", "pivot"])
-        measured = stored(members.join(pivots, "region").mapInArrow(
-            _to_pivot(percent), "region BIGINT, node BIGINT, hashes BINARY, pivot BIGINT, distance DOUBLE, linked BOOLEAN"), "distances")
-        edges.append(measured.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
-        outside = measured.where("NOT linked").groupBy("region").agg(F.min("distance").alias("nearest"))
-        stay = measured.join(outside, "region").where(~F.col("linked") | (F.col("distance") >= F.col("nearest") - radius - 1e-9))
-        stay = stay.where("node != pivot").select("region", "node", "hashes")
-        members = stored(members.join(large, "region", "left_anti").union(stay), "regions")
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5, most: int = REGION_NODES,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` (its distinct word n-grams) and ``component_id``.
@@ -263,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5, mo
     wanted = regions.join(of_node, "node").select("region", "node", F.col("doc").alias("of"))
     texts = docs.join(wanted, F.col("doc") == F.col("of")).select("region", "node", "text").dropDuplicates(["region", "node"])
     members = stored(texts.mapInArrow(_sets(words), "region BIGINT, node BIGINT, hashes BINARY"), "regions")
-    members, edges = _thin_out(members, percent, most)
+    members, edges = divide_by_pivots(divide_by_rare_members(members, percent, most), percent, most)
     joined = members.groupBy("region").applyInArrow(_join_region(percent), "a BIGINT, b BIGINT")
     labels = connected_components(reduce(DataFrame.union, edges, joined))
     of_label = labels.join(of_node, "node").groupBy("label").agg(F.min("doc").alias("component"))
