@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rillflow.llm.cells import Region, divide_by_pivots, divide_by_rare_members
 from rillflow.llm.graph import connected_components
-from rillflow.llm.packed import SCHEMA, as_id, by_part, group_count, grouped, pack, part_of, with_id
+from rillflow.llm.packed import SCHEMA, as_id, by_part, group_count, grouped, pack, part_of, split_frequent, with_id
 from rillflow.llm.storage import stored
 from rillflow.llm.words import mix, row_slices, split_on_space_folded, string_buffer, window_hashes, word_hashes
 from rillflow.sources.tables import read_table
@@ -137,12 +137,8 @@ def _signatures(length: int, percent: int, common: np.ndarray, groups: int):
                 keys += [mix(content[sent] + mix((c[sent] * (1 << 32) + part[sent]).astype(np.uint64))),
                          mix(size_class[needs_empty].astype(np.uint64) ^ _SALT)]
                 owners += [nodes[r[sent]], nodes[needs_empty]]
-            keys, owners = np.concatenate(keys), np.concatenate(owners)
-            order = np.lexsort((owners, keys))
-            keys, owners = keys[order], owners[order]
-            new = np.ones(len(keys), dtype=bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-            yield pack(part_of(keys[new], groups), keys[new], owners[new], key_bytes=6)
+            keys, owners = split_frequent(np.concatenate(keys), np.concatenate(owners))
+            yield pack(part_of(keys, groups), keys, owners, key_bytes=6)
     return run
 
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.llm.words import mix
+
 SCHEMA = "part INT, entries INT, base BIGINT, keys BINARY, docs BINARY, places BINARY"
 ARROW = pa.schema([("part", pa.int32()), ("entries", pa.int32()), ("base", pa.int64()),
                    ("keys", pa.binary()), ("docs", pa.binary()), ("places", pa.binary())])
@@ -39,6 +41,28 @@ def part_of(keys: np.ndarray, groups: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)).astype(np.int32)
 
 
+def split_frequent(keys: np.ndarray, docs: np.ndarray, least: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct entries in which a key with ``least`` documents or more keeps only the smallest.
+
+    The others move to a new key, together with a copy of the smallest. So documents that share a key
+    stay tied to each other, directly or over that one, but a key that stands in every document gets
+    one entry from each slice of rows and not one from each document.
+    """
+    order = np.lexsort((docs, keys))
+    keys, docs = keys[order], docs[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
+    keys, docs = keys[new], docs[new]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    length = np.diff(np.append(starts, len(keys)))
+    moved_key = mix(keys[starts] ^ mix(docs[starts].astype(np.uint64)))
+    frequent = length >= least
+    moves = np.repeat(frequent, length)
+    moves[starts] = False
+    return (np.concatenate([np.where(moves, np.repeat(moved_key, length), keys), moved_key[frequent]]),
+            np.concatenate([docs, docs[starts][frequent]]))
+
+
 def narrow(values: np.ndarray) -> np.ndarray:
     """One row of bytes per value, with as many bytes as the largest value needs."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
