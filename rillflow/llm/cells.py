@@ -61,8 +61,11 @@ class Region:
                 pivots.append(i)
                 distances.append(distance.astype(np.float32))
         distances = np.array(distances)
-        # Linked documents of two cells are within one radius of each other and of their pivots.
-        for p, q in np.argwhere(np.triu(distances[:, pivots] <= 3 * radius + 1e-6, 1)):
+        # Linked documents of two cells are within one radius of each other and of their pivots. Pivots have
+        # met every set, so a cell with nothing else in it has no link left to find.
+        filled = np.flatnonzero(np.bincount(cell, minlength=len(pivots)) > 1)
+        close = distances[filled][:, np.array(pivots)[filled]] <= 3 * radius + 1e-6
+        for p, q in filled[np.argwhere(np.triu(close, 1))]:
             if self.label[pivots[p]] == self.label[pivots[q]]:
                 continue
             border = [np.flatnonzero((cell == a) & (distances[b] <= 2 * radius + 1e-6)) for a, b in ((p, q), (q, p))]

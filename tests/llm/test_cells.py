@@ -85,3 +85,11 @@ def test_twenty_thousand_texts_on_one_template(spark):
     context.setLocalProperty("spark.jobGroup.id", None)
     assert got == {doc: doc - 100_000 if doc >= 100_000 else doc for doc, _ in rows}
     assert 0 < len(jobs) < 200
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_joining_one_region(percent):
+    for seed in range(5):
+        sets = drifting_sets(random.Random(seed), 200)
+        label = Region([np.array(sorted(s), dtype=np.uint64) for s in sets], percent).join()
+        assert components(len(sets), enumerate(label.tolist())) == components(len(sets), linked_pairs(sets, percent))
