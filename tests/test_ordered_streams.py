@@ -136,3 +136,23 @@ def test_window_join_drops_records_of_closed_windows(spark, tmp_path):
         held.append(query.lastProgress.stateOperators[0].numRowsTotal)
     assert max(held) <= 100  # one part's records, not all those before
     assert {tuple(r) for r in spark.read.parquet(data).collect()} == {tuple(r) for r in payments.window_join(spark, folder).collect()}
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@pytest.fixture
+def default_state_store(spark):
+    """The session as it is where nobody has chosen a state store."""
+    chosen = spark.conf.get(STATE_STORE)
+    plain = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, plain)
+    yield plain
+    spark.conf.set(STATE_STORE, chosen)
+
+
+def test_outages_in_a_session_with_the_default_state_store(spark, tmp_path, default_state_store):
+    land(str(tmp_path), "sensor_readings", 0, [(1, "a", 1000, 5), (2, "a", 401_000, 5), (3, "b", 1000, 1)])
+    found = streams.sensor_outage_job(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == [("a", 1000, 301_000, 401_000), ("b", 1000, 301_000, None)]
+    assert spark.conf.get(STATE_STORE) == default_state_store
