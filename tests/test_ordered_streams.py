@@ -156,3 +156,9 @@ def test_outages_in_a_session_with_the_default_state_store(spark, tmp_path, defa
     found = streams.sensor_outage_job(spark, str(tmp_path)).collect()
     assert sorted(tuple(r) for r in found) == [("a", 1000, 301_000, 401_000), ("b", 1000, 301_000, None)]
     assert spark.conf.get(STATE_STORE) == default_state_store
+
+
+def test_click_billing_in_a_session_with_the_default_state_store(spark, tmp_path, default_state_store):
+    clicks = {"user_id": "int64", "ad_id": "int64", "province": "str", "city": "str", "ts": "int64"}
+    land(str(tmp_path), "ad_clicks", 0, [(1, 7, "p", "c", 1000), (1, 7, "p", "c", 1001), (1, 7, "p", "c", 4600)], clicks)
+    assert [tuple(r) for r in streams.ad_click_billing_job(spark, str(tmp_path)).collect()] == [("1970-01-01", 7, 3, 2)]
