@@ -20,6 +20,10 @@ from rillflow.operators.scan import previous_value, running_max, running_sum
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
 
+# Sliding counts hold the windows that start in this many slides in one row, if they are at most so many slides long.
+BLOCK_SLIDES = 8
+MOST_SLIDES = 8
+
 
 def tumbling_sum(df: DataFrame, ts: str = "ts", value: str = "vc", size: str = "10 seconds",
                  keys: Sequence[str] = (), unit: str = "milliseconds") -> DataFrame:
@@ -138,12 +142,30 @@ def sliding_count(tokens: DataFrame, time_col: str, key: str = "token", size: st
                   slide: str = "5 seconds") -> DataFrame:
     """Occurrences per sliding window and key; a time falls in every window containing it.
 
-    Where a window is a whole number of slides long, each slide is counted once and the counts are added up to
-    windows. A stream counts its windows directly, as it can't aggregate twice while they are open.
+    Where a window is a few whole slides long, counts are shuffled once, as one row for a key's slides in a stretch
+    of time, and added up to windows there. A stream counts its windows directly.
     """
-    n = F.count(F.lit(1))
-    if not tokens.isStreaming and pd.Timedelta(size) % pd.Timedelta(slide) == pd.Timedelta(0):
-        tokens = tokens.groupBy(F.window(time_col, slide).alias("pane"), key).agg(n.alias("n")).select(F.col("pane.start").alias(time_col), key, "n")
-        n = F.sum("n")
-    agg = tokens.groupBy(F.window(time_col, size, slide).alias("w"), key).agg(n.alias("n"))
+    slides, rest = divmod(pd.Timedelta(size), pd.Timedelta(slide))
+    if not tokens.isStreaming and not rest and slides <= MOST_SLIDES and tokens.select(time_col).dtypes[0][1] == "timestamp":
+        return _count_by_slides(tokens, time_col, key, slides, pd.Timedelta(slide).value // 1000)
+    agg = tokens.groupBy(F.window(time_col, size, slide).alias("w"), key).agg(F.count(F.lit(1)).alias("n"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "n")
+
+
+def _count_by_slides(tokens: DataFrame, time_col: str, key: str, slides: int, slide_us: int) -> DataFrame:
+    """Counts per window of ``slides`` slides. The windows that start in one block of time are counted together;
+    the slides that they share with the block before are counted in both."""
+    micros = F.unix_micros(time_col)
+    number = ((micros - F.pmod(micros, F.lit(slide_us))) / slide_us).cast("bigint")
+    rows = tokens.where(F.col(time_col).isNotNull()).select(number.alias("__slide"), key)
+    place = F.pmod("__slide", F.lit(BLOCK_SLIDES))
+    first = F.col("__slide") - place
+    rows = rows.select("__slide", key, F.explode(F.when(place < slides - 1, F.array(first, first - BLOCK_SLIDES)).otherwise(F.array(first))).alias("__first"))
+    counts = [F.count_if(F.col("__slide") - F.col("__first") == i).alias(f"__n{i}") for i in range(BLOCK_SLIDES + slides - 1)]
+    blocks = rows.groupBy("__first", key).agg(*counts)
+    windows = [F.struct((F.col("__first") + i).alias("at"), sum((F.col(f"__n{j}") for j in range(i + 1, i + slides)), F.col(f"__n{i}")).alias("n"))
+               for i in range(BLOCK_SLIDES)]
+    found = blocks.select(key, F.explode(F.array(*windows)).alias("__w")).where(F.col("__w.n") > 0)
+    start = F.col("__w.at") * slide_us
+    return found.select(F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + slides * slide_us).alias("window_end"),
+                        key, F.col("__w.n").alias("n"))

@@ -48,3 +48,19 @@ def test_day_buckets_keep_line_breaks(spark, tmp_path):
     lines = ["a\nb", "c\\nd", "e\\\\\n\r", "plain", ""]
     write_day_buckets(spark.createDataFrame([("2025-03-04", x) for x in lines], "dt string, line string"), str(tmp_path / "days"))
     assert sorted(r.line for r in read_day_buckets(spark, str(tmp_path / "days")).collect()) == sorted(lines)
+
+
+def test_sliding_counts_shuffle_once(spark):
+    from rillflow.operators.windows import sliding_count
+    seconds = [-61, -5, 0, 4, 5, 34, 35, 39, 40, 41, 75, 80, 80, 1000]
+    rows = [(s, w) for s in seconds for w in ("a", "b", None) if w != "b" or s % 2] + [(None, "a")]
+    tokens = spark.createDataFrame(rows, "s BIGINT, token STRING").selectExpr("timestamp_seconds(s) AS time", "token")
+    for size, slide in ((10, 5), (5, 5), (40, 5), (60, 5), (7, 5)):
+        got = sliding_count(tokens, "time", "token", f"{size} seconds", f"{slide} seconds")
+        want = {}
+        for s, w in rows:
+            for start in range(-200, 1100, slide) if s is not None else ():
+                if start <= s < start + size:
+                    want[start, start + size, w] = want.get((start, start + size, w), 0) + 1
+        assert {(int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.token): r.n for r in got.collect()} == want
+        assert got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
