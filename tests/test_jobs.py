@@ -1,4 +1,6 @@
 import os
+import random
+import shutil
 import tempfile
 
 import pandas as pd
@@ -226,3 +228,21 @@ def test_pretty_printed_binlog_documents(spark, tmp_path):
                               "to_json(struct(*)) AS value")
     lines = [r.line for r in binlog.binlog_flatten(as_topic).collect()]
     assert lines == ["7,1000,1001,INSERT-->4,id-->1,name-->x"]
+
+
+def test_envelopes_of_one_file_are_unpacked_by_several_tasks(spark, tmp_path, sf001):
+    rng = random.Random(1)
+    # Bodies made up for the test: long texts that are no JSON, so that each comes out as rejected.
+    bodies = [rng.randbytes(500_000).hex() for _ in range(24)]
+    rows = pd.DataFrame({"recv_id": range(24), "recv_ts": pd.Timestamp("2025-03-16", tz="UTC"), "body": bodies})
+    rows.to_parquet(tmp_path / "tracking_envelopes.parquet", row_group_size=1, compression=None, index=False)
+    shutil.copy(f"{sf001}/product_dim.parquet", tmp_path)
+    out, cores = work_dir(spark, "envelopes"), spark.conf.get("spark.sql.files.minPartitionNum", None)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        streams.tracking_etl(spark, str(tmp_path), out)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum") if cores is None else spark.conf.set("spark.sql.files.minPartitionNum", cores)
+    rejected = streams.tracking_quarantine(spark, out)
+    assert rejected.count() == 24
+    assert len(rejected.inputFiles()) > 1
