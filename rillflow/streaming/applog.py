@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rillflow.operators.applog import explode_displays, is_start, parse_app_log
 from rillflow.session import join_path
 from rillflow.sources.topics import publish
-from rillflow.streaming.sinks import read_batches, write_batch
+from rillflow.streaming.sinks import partitions_of_input, read_batches, write_batch
 
 RECORD_COLUMNS = ["stream", "shard", "log_offset", "pos", "mid", "is_new", "page_id"]
 RECORD_KEYS = ["stream", "shard", "log_offset", "pos"]
@@ -99,6 +99,10 @@ def layering_sink(out: str, topics: dict[str, str] = TOPICS):
     quarantine_dir, claims_dir = join_path(out, "quarantine"), join_path(out, "claims")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        with partitions_of_input(batch):
+            layer(batch, batch_id)
+
+    def layer(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("shard", "log_offset", "value").distinct()  # replays and copies count once
         parsed = parse_app_log(lines, keep_value=True).persist()
         try:

@@ -78,6 +78,20 @@ def test_layering_job_with_late_files_and_restart(spark, odd):
     assert {tuple(r) for r in final.collect()} == batch_layering(spark, odd)
 
 
+def test_layering_job_has_more_tasks_for_more_input(spark, tmp_path):
+    table = tmp_path / "app_log_lines.parquet"
+    table.mkdir()
+    for i in range(40):  # lines made up for the test, no JSON, so that each comes out as rejected
+        rows = pd.DataFrame({"log_offset": range(5), "shard": i, "recv_ts": pd.Timestamp("2025-03-16", tz="UTC"), "value": "cut off {"})
+        rows.astype({"shard": "int32"}).to_parquet(table / f"part-{i}.parquet", index=False)
+    out, shuffles = work_dir(spark, "layering-large"), spark.conf.get("spark.sql.shuffle.partitions")
+    assert streams.app_log_layering(spark, str(tmp_path), out).count() == 0
+    rejected = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert rejected.count() == 200
+    assert len(rejected.inputFiles()) > int(shuffles)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffles
+
+
 def _split_changes(odd, pieces=4):
     import tempfile
     src = pd.read_parquet(f"{odd}/db_changes.parquet")
