@@ -2,10 +2,14 @@
 
 import os
 import random
+import subprocess
+import sys
 
 import pandas as pd
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
 from rillflow.functions.time import epoch_to_instant
 from rillflow.operators import payments as payment_ops
@@ -26,6 +30,14 @@ def land(folder, name, part, rows, columns=READINGS):
     pd.DataFrame(rows, columns=list(columns)).astype(columns).to_parquet(os.path.join(table, f"p{part}.parquet"), index=False)
 
 
+@pytest.mark.parametrize("walk", [ordered.charged_clicks(1)])
+def test_processor_starts_where_the_library_is_not_installed(walk):
+    processor = ordered._InOrder(walk, StructType(), "last INT", ["ts"], 1)
+    load = "import pickle, sys; print(pickle.load(sys.stdin.buffer).order)"
+    found = subprocess.run([sys.executable, "-I", "-c", load], input=CloudPickleSerializer().dumps(processor), capture_output=True, check=True)
+    assert found.stdout.strip() == b"['ts']"
+
+
 def test_alert_fires_while_its_sensor_is_silent(spark, tmp_path):
     folder, out = str(tmp_path), work_dir(spark, "rise")
 
