@@ -30,7 +30,7 @@ def land(folder, name, part, rows, columns=READINGS):
     pd.DataFrame(rows, columns=list(columns)).astype(columns).to_parquet(os.path.join(table, f"p{part}.parquet"), index=False)
 
 
-@pytest.mark.parametrize("walk", [ordered.charged_clicks(1)])
+@pytest.mark.parametrize("walk", [ordered.rising(), ordered.trailing_maxima(1), ordered.matching(), ordered.outages(1), ordered.charged_clicks(1)])
 def test_processor_starts_where_the_library_is_not_installed(walk):
     processor = ordered._InOrder(walk, StructType(), "last INT", ["ts"], 1)
     load = "import pickle, sys; print(pickle.load(sys.stdin.buffer).order)"
