@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.words import mix
+from rillflow.llm.words import free_memory, mix
 
 SCHEMA = "part INT, entries INT, base BIGINT, keys BINARY, docs BINARY, places BINARY"
 ARROW = pa.schema([("part", pa.int32()), ("entries", pa.int32()), ("base", pa.int64()),
@@ -129,6 +129,7 @@ def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
             waiting.append(batch.slice(a, b - a))
     if waiting:
         yield _joined(waiting)
+    free_memory()
 
 
 def _joined(rows: list[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:

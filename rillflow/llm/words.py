@@ -6,6 +6,8 @@ Python object is made per word. Hashes have 64 bits and are the same in every pr
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,6 +124,16 @@ def word_lists(text: bytes, table: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
+def free_memory() -> None:
+    """Gives unused memory back to the system. A Python worker stays for later tasks, and would keep its largest task's
+    memory beside that of Spark's own process."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # what numpy has freed; only glibc has this
+        if trim is not None:
+            trim(0)
+
+
 def row_slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most_bytes`` bytes of text (or list entries), so memory per
     step stays small; a longer text is a slice of its own."""
@@ -134,4 +146,4 @@ def row_slices(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 4
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()  # the process stays for later tasks
+    free_memory()
