@@ -93,12 +93,12 @@ def test_layering_job_has_more_tasks_for_more_input(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == shuffles
 
 
-def test_tracking_job_takes_small_pieces_of_a_large_file(spark, tmp_path, odd):
+def test_tracking_job_takes_small_pieces_of_a_large_file(spark, tmp_path):
     # Bodies made up for the test, no JSON, so that each comes out as rejected.
-    given = pd.read_parquet(f"{odd}/tracking_envelopes.parquet").iloc[:1]
-    rows = pd.concat([given] * 12, ignore_index=True).assign(recv_id=range(12), body=[os.urandom(500_000).hex() for _ in range(12)])
+    now = pd.Timestamp("2025-03-16", tz="UTC")
+    rows = pd.DataFrame({"recv_id": range(12), "recv_ts": now, "client_ip": "", "body": [os.urandom(500_000).hex() for _ in range(12)]})
     rows.to_parquet(tmp_path / "tracking_envelopes.parquet", index=False, row_group_size=1, compression=None)
-    pd.read_parquet(f"{odd}/product_dim.parquet").to_parquet(tmp_path / "product_dim.parquet", index=False)
+    pd.DataFrame({"spuid": ["p"], "sputype": ["t"], "updated_at": now}).to_parquet(tmp_path / "product_dim.parquet", index=False)
     out = work_dir(spark, "tracking-large")
     with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
         streams.tracking_etl(spark, str(tmp_path), out)
