@@ -34,6 +34,8 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPAC
 # more often.
 PIECE = re.compile(rf"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 SHORT_PIECE = re.compile(rf"[{SPACES}]*[^\W\d_]+|[{SPACES}]*(?:(?![{SPACES}])[\W\d_])+|[{SPACES}]+")
+# A space before anything but white space begins a token, so a text without other spaces can be cut at each.
+OTHER_SPACE = re.compile(r" (?!\S)")
 SHORT_WORD = 200
 MOST_REMEMBERED = 150_000
 NO_MERGE = np.iinfo(np.int32).max
@@ -155,6 +157,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def cut_text(text: str) -> list[str]:
+    """Pieces that share no token."""
+    if "\0" in text or OTHER_SPACE.search(text):
+        return (PIECE if "'" in text else SHORT_PIECE).findall(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
 class _Encoder:
     """Encodes texts by pieces, remembering those met before."""
 
@@ -167,11 +176,10 @@ class _Encoder:
 
     def pieces(self, text: str) -> list[str | int]:
         out, at = [], 0
-        cut = PIECE if "'" in text else SHORT_PIECE
         for match in self.find_special.finditer(text):
-            out += [*cut.findall(text[at:match.start()]), self.vocabulary.special[match.group()]]
+            out += [*cut_text(text[at:match.start()]), self.vocabulary.special[match.group()]]
             at = match.end()
-        return out + cut.findall(text[at:]) if at else cut.findall(text)
+        return out + cut_text(text[at:]) if at else cut_text(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of 32-bit integers."""
@@ -181,11 +189,11 @@ class _Encoder:
             self.known = self.special | {p: self.known[p] for p in distinct & self.known.keys()}
         known = self.known
         words = {p: SPLIT.findall(p) for p in distinct - known.keys()}
-        words = {p: [w.encode() for w in split] for p, split in words.items()}
-        ids = self.vocabulary.encode_words(list({w for split in words.values() for w in split}))
-        for piece, split in words.items():
-            known[piece] = ids[split[0]] if len(split) == 1 else b"".join([ids[w] for w in split])
-        return [b"".join([known[p] for p in text]) for text in pieces]
+        new = {w: w.encode() for w in set().union(*words.values()) - known.keys()}
+        ids = self.vocabulary.encode_words(list(new.values()))
+        known |= {w: ids[raw] for w, raw in new.items()}
+        known |= {p: b"".join([known[w] for w in split]) for p, split in words.items() if len(split) != 1}
+        return [b"".join(map(known.__getitem__, text)) for text in pieces]
 
 
 _encoders: dict[int, _Encoder] = {}

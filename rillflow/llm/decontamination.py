@@ -29,9 +29,9 @@ CANDIDATES_AT_ONCE = 1 << 21
 _SHIFT = np.uint64(32)
 
 
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build(batches: Iterator[pa.RecordBatch], segment_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     table = alphanumeric_folded()
-    for batch in row_slices(batches, 1, 16 << 20):
+    for batch in row_slices(batches, 1, segment_bytes):
         words, first = word_hashes(*string_buffer(batch.column(1)), table)
         order = np.argsort(words, kind="stable").astype(np.uint64)
         terms, counts = np.unique(words, return_counts=True)
@@ -121,9 +121,9 @@ class _Segment:
         return self.doc_ids[doc[first]], item[first], start[first] - doc_start, start[last] + length - doc_start[:len(last)]
 
 
-def _search(phrases: list[tuple[np.ndarray, np.ndarray]], slop: int):
+def _search(phrases: list[tuple[np.ndarray, np.ndarray]], slop: int, indexed: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batches if indexed else _build(batches, 4 << 20):
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 segment = _Segment(*row)
                 for words, owner in phrases:
@@ -135,20 +135,21 @@ def _search(phrases: list[tuple[np.ndarray, np.ndarray]], slop: int):
 
 
 def find_phrases(index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0,
-                 id_col: str = "item_id", text_col: str = "text", short: bool = True) -> DataFrame:
+                 id_col: str = "item_id", text_col: str = "text", short: bool = True, indexed: bool = True) -> DataFrame:
     """Where documents hold ``window`` consecutive words of an item: ``doc``, ``item_id``, and the first
     and end word (``start``, ``stop``) of each stretch.
 
     An item with fewer words, but not none, is searched whole, or not at all without ``short``. With ``slop`` above 0 each word may stand
     that many places off, which finds near phrases. Items without text have no words. Items with one id
     count as one. Item texts are sent out in blocks of ``ITEMS_AT_ONCE`` rows; each block is one pass
-    over the index.
+    over the index. For a single search, ``index`` can be the documents as ``with_id`` gives them, without
+    ``indexed``: each task then searches small segments as it builds them, and none leaves the task.
     """
     ids = items.select(items[id_col].alias("item_id"), items[text_col].cast("string").alias("text")).where("text IS NOT NULL")
     found, block = [], []
 
     def search(rows: list) -> DataFrame:
-        hits = index.mapInArrow(_search(_phrases(rows, window, short), slop), MATCHES)
+        hits = index.mapInArrow(_search(_phrases(rows, window, short), slop, indexed), MATCHES)
         names = index.sparkSession.createDataFrame([(k, r.item_id) for k, r in enumerate(rows)],
                                                    T.StructType([T.StructField("item", T.LongType()), ids.schema["item_id"]]))
         return hits.join(F.broadcast(names), "item").select("doc", "item_id", "start", "stop")
@@ -187,7 +188,8 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, id_c
                        short: bool = True) -> DataFrame:
     """The documents that hold no phrase of an item, unchanged. Without ``short``, items of fewer than
     ``window`` words drop nothing."""
-    found = find_phrases(build_index(docs, id_col, text_col), items, window, short=short).select(F.col("doc").alias("__doc")).distinct()
+    found = find_phrases(with_id(docs, id_col, text_col), items, window, short=short, indexed=False)
+    found = stored(found.select(F.col("doc").alias("__doc")).distinct(), "found")  # its size is known now, so texts need no shuffle if it is small
     return docs.join(found, F.coalesce(docs[id_col].cast("long"), F.lit(NULL_ID)) == F.col("__doc"), "left_anti")
 
 

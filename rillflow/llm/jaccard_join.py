@@ -195,6 +195,7 @@ def one_of_each_group(docs: DataFrame, percent: int = 80, words: int = 5, id_col
     """The documents without those that are near duplicates of one with a smaller id."""
     groups = near_duplicate_groups(docs, percent, words, id_col=id_col, text_col=text_col)
     later = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__doc")).distinct()
+    later = stored(later, "later")  # its size is known now, so texts need no shuffle if it is small
     return docs.join(later, docs[id_col].eqNullSafe(F.col("__doc")), "left_anti")
 
 
