@@ -35,6 +35,9 @@ SEGMENT_IDS = 1 << 20
 MOST_REMEMBERED = 300_000
 ENCODED_AT_ONCE = 5000
 WORD = re.compile(rf"[^{SPACES}]+")
+# Lower case of a text is that of its words, and str.split finds these, without special tokens ("<"), letters
+# that change by context and control characters that only Python takes as white space.
+NOT_SPLIT = "<İΣ\x1c\x1d\x1e\x1f"
 # Letters and other signs never share a token; this holds for lower-case, composed text without the
 # characters of NOT_PLAIN, which bind to letters, change by context or mark special tokens.
 SHORT_WORD = re.compile(rf"[^\W\d_]+|(?:(?![{SPACES}])[\W\d_])+")
@@ -75,9 +78,17 @@ def from_planes(count: int, planes: list[bytes], bits: bool) -> np.ndarray:
 
 
 def _words(text: str) -> list[str]:
-    if NOT_PLAIN.search(text) or not unicodedata.is_normalized("NFC", text):
+    """What stands between white space."""
+    if any(c in text for c in NOT_SPLIT) or not unicodedata.is_normalized("NFC", text):
         return WORD.findall(text)
-    return SHORT_WORD.findall(text.lower())
+    return text.lower().split()
+
+
+def _parts(word: str) -> list[str]:
+    """Parts of a word that share no token; they repeat more often than words with their punctuation."""
+    if NOT_PLAIN.search(word) or not unicodedata.is_normalized("NFC", word):
+        return [word]
+    return SHORT_WORD.findall(word.lower())
 
 
 def _word_ids(tokenizer: str, texts: list[str | None]) -> list[bytes]:
@@ -90,7 +101,10 @@ def _word_ids(tokenizer: str, texts: list[str | None]) -> list[bytes]:
         kept = {w: known[w] for w in distinct & known.keys()}
         known.clear()
         known |= kept
-    new = list(distinct - known.keys())
+    new = distinct - known.keys()
+    letters = set(filter(LETTERS.fullmatch, new))
+    parts = {w: _parts(w) for w in new - letters}
+    new = list(letters.union(*parts.values()) - known.keys())
     if new:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         library, last = _library(tokenizer)
@@ -98,7 +112,7 @@ def _word_ids(tokenizer: str, texts: list[str | None]) -> list[bytes]:
         for i in range(0, len(single), ENCODED_AT_ONCE):
             # Letters alone are one word to the tokenizer too, and a word's last token is marked as such.
             some = single[i:i + ENCODED_AT_ONCE]
-            ids = np.array(library.encode(" ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            ids = np.array(library.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = [0, *(4 * (np.flatnonzero(last[ids]) + 1)).tolist()]
             ids = ids.tobytes()
             known |= {w: ids[a:b] for w, a, b in zip(some, cuts[:-1], cuts[1:], strict=True)}
@@ -107,7 +121,8 @@ def _word_ids(tokenizer: str, texts: list[str | None]) -> list[bytes]:
             some = rest[i:i + ENCODED_AT_ONCE]
             for word, found in zip(some, library.encode_batch_fast(some, add_special_tokens=False)):
                 known[word] = np.array(found.ids, dtype="<u4").tobytes()
-    return [b"".join([known[w] for w in text]) for text in words]
+    known |= {w: b"".join([known[p] for p in some]) for w, some in parts.items() if len(some) > 1 or some[0] != w}
+    return [b"".join(map(known.__getitem__, text)) for text in words]
 
 
 def _write(tokenizer: str, end_id: int, bits: bool):
